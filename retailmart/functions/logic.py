@@ -1,0 +1,27 @@
+"""Combining conditions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True if some condition holds; false if there are none."""
+    conditions = list(conditions)
+    return reduce(or_, conditions) if conditions else F.lit(False)
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """True if every condition holds, also if there are none."""
+    conditions = list(conditions)
+    return reduce(and_, conditions) if conditions else F.lit(True)
+
+
+def any_null(columns: Iterable[str]) -> Column:
+    """True if some of the columns is null."""
+    return any_of(F.isnull(name) for name in columns)
