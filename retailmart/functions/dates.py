@@ -2,43 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # What source systems send for "no date".
 PLACEHOLDER_TIMESTAMP = "1900-01-01 00:00:00"
 
 
-def placeholder_to_null(timestamp: Column) -> Column:
+def placeholder_to_null(timestamp: str) -> str:
     """Null for ``PLACEHOLDER_TIMESTAMP``."""
-    return F.when(timestamp != F.lit(PLACEHOLDER_TIMESTAMP).cast("timestamp_ntz"), timestamp)
+    return f"if({timestamp} = TIMESTAMP_NTZ '{PLACEHOLDER_TIMESTAMP}', NULL, {timestamp})"
 
 
-def day_of(timestamp: Column | str) -> Column:
+def day_of(timestamp: str) -> str:
     """The calendar day of a timestamp."""
-    return (F.col(timestamp) if isinstance(timestamp, str) else timestamp).cast("date")
+    return f"CAST({timestamp} AS date)"
 
 
-def month_of(timestamp: Column | str) -> Column:
+def month_of(timestamp: str) -> str:
     """The first day of a timestamp's month."""
-    return F.trunc(day_of(timestamp), "month")
+    return f"trunc({day_of(timestamp)}, 'month')"
 
 
-def month_number(day: Column | str) -> Column:
-    """Months counted from year 0, so that subtracting two gives calendar months."""
-    return F.year(day) * 12 + F.month(day) - 1
+def days_between(start: str, end: str) -> str:
+    """Midnights crossed from ``start`` to ``end``: 23:59:59 to 00:00:01 is one day."""
+    return f"datediff({day_of(end)}, {day_of(start)})"
 
 
-def days_between(start: Column | str, end: Column | str) -> Column:
-    """Midnights crossed from ``start`` to ``end``: 23:59:59 to 00:00:01 is one day."""
-    return F.datediff(day_of(end), day_of(start))
+def months_between(start: str, end: str) -> str:
+    """Month ends crossed from one date to another."""
+    return f"((year({end}) - year({start})) * 12 + month({end}) - month({start}))"
 
 
-def date_key(day: Column | str) -> Column:
+def date_key(day: str) -> str:
     """The date as the number yyyyMMdd."""
-    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
+    return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
 
 
-def sunday_week(day: Column | str) -> Column:
+def sunday_week(day: str) -> str:
     """Week of the year where January 1 is in week 1 and every Sunday starts a new one."""
-    return F.floor((F.dayofyear(day) - F.dayofweek(day) + 13) / 7)
+    return f"((dayofyear({day}) - dayofweek({day}) + 13) div 7)"

@@ -2,31 +2,41 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from retailmart.schema import MONEY_SUM
 
-LARGEST_MONEY = Decimal("9999999999999999.99")
+LARGEST_MONEY = "9999999999999999.99"
 
 
-def fits_money(amount: Column) -> Column:
+def fits_money(amount: str) -> str:
     """Whether ``amount`` can be stored as decimal(18,2)."""
-    return F.abs(amount) <= F.lit(LARGEST_MONEY)
+    return f"(abs({amount}) <= {LARGEST_MONEY})"
+
+
+def as_money_sum(amount: str) -> str:
+    """``amount`` in the type of all reported totals, however often it was summed before."""
+    return f"CAST({amount} AS {MONEY_SUM})"
 
 
-def money_sum(amount: Column | str) -> Column:
-    """The exact sum as decimal(28,2), however often the amounts were summed before."""
-    return F.sum(amount).cast(MONEY_SUM)
+def money_sum(amount: str) -> str:
+    """The exact sum; null without rows."""
+    return as_money_sum(f"sum({amount})")
 
 
-def or_zero(amount: Column | str) -> Column:
-    """A money sum with 0 in place of null."""
-    return F.coalesce(amount, F.lit(0)).cast(MONEY_SUM)
+def money_sum_or_zero(amount: str) -> str:
+    """The exact sum; 0 without rows."""
+    return as_money_sum(f"coalesce(sum({amount}), 0)")
 
 
-def truncated_mean(total: Column, count: Column) -> Column:
+def truncated_mean(total: str, count: str) -> str:
     """The mean of whole numbers, cut toward zero: 1, 2, 2 give 1 and -1, -2, -2 give -1."""
-    return F.call_function("div", total, count).cast("int")
+    return f"CAST(({total}) div ({count}) AS int)"
+
+
+def clamped(number: str, low: int, high: int) -> str:
+    """``number`` kept within the bounds; ``low`` for null."""
+    return f"least(greatest({number}, {low}), {high})"
+
+
+def log_scale(number: str) -> str:
+    """ln(1 + x), with null and negative numbers taken as 0."""
+    return f"log1p(greatest(CAST({number} AS double), 0D))"

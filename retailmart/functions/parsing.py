@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from retailmart.functions.sql import literal
 from retailmart.schema import MONEY, TIMESTAMP
 
 # The spellings accepted per type. Spark's casts alone would also take '1e3', '2020' or '2020-1-5'.
@@ -15,10 +13,10 @@ ACCEPTED_FORMATS = {
 }
 
 
-def parse(text: Column, data_type: str) -> Column:
+def parse(text: str, data_type: str) -> str:
     """``text`` without surrounding spaces as ``data_type``; null unless it is valid and fits.
 
     Amounts are taken to the nearest cent, halves away from zero. A date alone means midnight.
     """
-    pattern = rf"\A *{ACCEPTED_FORMATS[data_type]} *\z"
-    return F.when(text.rlike(pattern), F.trim(text).try_cast(data_type))
+    pattern = literal(rf"\A *{ACCEPTED_FORMATS[data_type]} *\z")
+    return f"if({text} RLIKE {pattern}, try_cast(trim({text}) AS {data_type}), NULL)"

@@ -1,0 +1,40 @@
+"""Writing expression text, and handing it to the DataFrame calls that want columns."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """Aliased columns, for ``agg``."""
+    return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
+
+
+def by_name(**expressions: str) -> dict[str, Column]:
+    """Columns by name, for ``withColumns``."""
+    return {name: F.expr(sql) for name, sql in expressions.items()}
+
+
+def literal(value: str | int) -> str:
+    """A text or a whole number as a SQL constant."""
+    if isinstance(value, int):
+        return str(value)
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def listed(expressions: Iterable[str]) -> str:
+    """The expressions separated by commas."""
+    return ", ".join(expressions)
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    """True if some condition holds; false if there are none."""
+    return f"({' OR '.join(conditions) or 'false'})"
+
+
+def any_null(columns: Iterable[str]) -> str:
+    """True if some of the columns is null."""
+    return any_of(f"{name} IS NULL" for name in columns)

@@ -2,42 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+# Code points of the control characters that some review sources leave in free text.
+STRAY_CONTROL_CHARACTERS = (0, 1)
 
-# Control characters that some review sources leave in free text.
-STRAY_CONTROL_CHARACTERS = "\x00\x01"
 
-
-def utf16_length(text: Column | str) -> Column:
+def utf16_length(text: str) -> str:
     """Length in UTF-16 units, the unit of declared column sizes: most emoji count 2."""
-    return F.shiftright(F.octet_length(F.encode(text, "UTF-16BE")), 1)
+    recoded = f"shiftright(octet_length(encode({text}, 'UTF-16BE')), 1)"
+    return f"if(length({text}) = octet_length({text}), octet_length({text}), {recoded})"
 
 
-def longer_than(text: Column | str, limit: int) -> Column:
+def longer_than(text: str, limit: int) -> str:
     """Whether ``text`` has more than ``limit`` UTF-16 units; null for null."""
-    # A text never has more UTF-16 units than UTF-8 bytes, which spares most values the recoding.
-    return (F.octet_length(text) > limit) & (utf16_length(text) > limit)
+    # A text never has more UTF-16 units than UTF-8 bytes, which spares most values the count.
+    return f"(octet_length({text}) > {limit} AND {utf16_length(text)} > {limit})"
 
 
-def empty_to_null(text: Column) -> Column:
+def empty_to_null(text: str) -> str:
     """Null for the empty string; spaces are a value."""
-    return F.when(text != "", text)
+    return f"if({text} = '', NULL, {text})"
 
 
-def blank_to_null(text: Column) -> Column:
+def blank_to_null(text: str) -> str:
     """Null for a text that is empty or only spaces (U+0020); any other text is kept as it is."""
-    return F.when(F.rtrim(text) != "", text)
+    return f"if(rtrim({text}) = '', NULL, {text})"
 
 
-def strip_control_characters(text: Column) -> Column:
+def strip_control_characters(text: str) -> str:
     """Remove ``STRAY_CONTROL_CHARACTERS``."""
-    for character in STRAY_CONTROL_CHARACTERS:
-        text = F.replace(text, F.lit(character))
+    for code_point in STRAY_CONTROL_CHARACTERS:
+        text = f"replace({text}, chr({code_point}))"
     return text
 
 
-def fold_case(text: Column | str) -> Column:
+def fold_case(text: str) -> str:
     """A key under which texts are equal if they differ only in case or trailing spaces."""
     # The UNICODE collation lower-cases the same way whatever the executor's locale is.
-    return F.collate(F.lower(F.collate(F.rtrim(text), "UNICODE")), "UTF8_BINARY")
+    return f"collate(lower(collate(rtrim({text}), 'UNICODE')), 'UTF8_BINARY')"

@@ -1,0 +1,145 @@
+"""Applying a new batch to the stored tables, writing only the rows that change.
+
+Batches are merged into the base tables. Tables derived from those are then *refreshed*: each
+knows which versions of its sources it reflects, and recomputes the keys that changed since. A
+refresh that was missed or stopped is therefore made up for by the next one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from retailmart import tables
+from retailmart.jobs.star_schema import FACT_QUARANTINE, build_calendar
+from retailmart.operators.frames import union_all
+from retailmart.operators.joins import lookup, matching
+from retailmart.operators.keys import with_dense_key
+from retailmart.operators.merge import ANY_DIFFERENCE, differences, merge_changes, updated_rows
+from retailmart.plans import cleaning, item_measures, star
+from retailmart.schema import Table
+from retailmart.session import for_each, together
+from retailmart.storage.scratch import materialize, temporary_copy
+from retailmart.storage.warehouse import Batch, Warehouse
+from retailmart.tables import FACT_ORDER_ITEMS as FACT
+
+# When a row of a batch replaces the stored one. In the other tables the newer batch always wins.
+UPDATE_WHEN = {
+    tables.ORDER_ITEMS: "new.shipping_limit_date > old.shipping_limit_date",
+    tables.ORDER_PAYMENTS: "new.payment_value > old.payment_value",
+    tables.ORDER_REVIEWS: "new.review_creation_date > old.review_creation_date",
+}
+
+
+def merge_batch(warehouse: Warehouse, table: Table, staged: DataFrame, batch: Batch) -> DataFrame:
+    """Clean a batch by itself and upsert it into a base table; nothing is deleted.
+
+    Returns the rows it changed, with their ``merge_action``. Merging it again changes none.
+    """
+    with temporary_copy(warehouse.spark, cleaning.clean(staged, table)) as source:
+
+        def merge() -> DataFrame:
+            update_when = UPDATE_WHEN.get(table, ANY_DIFFERENCE)
+            changes = materialize(merge_changes(warehouse.read(table), source, table, update_when))
+            upsert_base_rows(warehouse, table, changes, batch)
+            return changes
+
+        def set_aside() -> None:
+            refused = cleaning.quarantined(staged, source, table)
+            warehouse.append(tables.quarantine(table), refused, batch)
+
+        return together(warehouse.spark, merge, set_aside)[0]
+
+
+def upsert_base_rows(warehouse: Warehouse, table: Table, rows: DataFrame, batch: Batch) -> None:
+    """Upsert clean rows, filling in any calculated columns that were added to the table."""
+    stored = warehouse.as_stored(table)
+    complete = item_measures.with_calculated_columns(rows, stored.columns, warehouse.read)
+    warehouse.upsert(stored, complete, batch)
+
+
+def update_delivery_days(warehouse: Warehouse, orders: DataFrame) -> None:
+    """Set the stored items' delivery days from clean orders; undelivered ones change nothing."""
+    days = item_measures.delivered_orders(orders)
+    _update_items(warehouse, days, {"calc_delivery_time_days": "delivery_time_days"})
+
+
+def update_payment_counts(warehouse: Warehouse, payments: DataFrame) -> None:
+    """Set the stored items' installments from all the clean payments of some orders."""
+    totals = item_measures.installments(payments)
+    _update_items(warehouse, totals, {"calc_payment_count": "payment_count"})
+
+
+def refresh_price_view(warehouse: Warehouse) -> None:
+    """Bring the stored price view in step with the base items."""
+    key = list(tables.ITEM_KEY)
+    changed = warehouse.unseen_keys(tables.PRICE_VIEW, tables.ORDER_ITEMS).distinct()
+    prices = item_measures.price_view(matching(warehouse.read(tables.ORDER_ITEMS), changed, key))
+    rows = changed.join(prices, key, "left")
+    warehouse.upsert(tables.PRICE_VIEW, rows, remove_when="product_id IS NULL")
+
+
+def refresh_dimension(warehouse: Warehouse, dimension: Table) -> None:
+    """Bring a dimension in step with its base table. Members keep their surrogate keys."""
+    (source,) = dimension.sources
+    if warehouse.is_current(dimension):
+        return
+    changed = warehouse.unseen_keys(dimension, source)
+    stored, wanted = (matching(warehouse.read(t), changed, source.key) for t in (dimension, source))
+    _synchronize(warehouse, dimension, stored, wanted)
+
+
+def refresh_fact(warehouse: Warehouse) -> None:
+    """Insert, update and delete the fact rows of every order that a change of a source touches."""
+    if warehouse.is_current(FACT):
+        return
+    items, orders, *dimensions = map(warehouse.read, FACT.sources)
+    changed = partial(warehouse.unseen_keys, FACT)
+    causes = (
+        changed(tables.ORDER_ITEMS),
+        changed(tables.ORDERS),
+        matching(orders, changed(tables.DIM_CUSTOMERS), "customer_id"),
+        matching(items, changed(tables.DIM_PRODUCTS), "product_id"),
+        matching(items, changed(tables.DIM_SELLERS), "seller_id"),
+    )
+    order_ids = union_all(rows.select("order_id") for rows in causes).distinct()
+    warehouse.replace(FACT_QUARANTINE, item_measures.unstorable(items))
+    with temporary_copy(warehouse.spark, order_ids) as touched:
+        stored, items, orders = (
+            lookup(rows, touched, "order_id", "left_semi")
+            for rows in (warehouse.read(FACT), items, orders)
+        )
+        _synchronize(warehouse, FACT, stored, star.sold_items(items, orders, *dimensions))
+
+
+def apply_batch(warehouse: Warehouse, staged: Mapping[Table, DataFrame], batch: Batch) -> None:
+    """Merge a batch of several tables into the base layer, and refresh the star schema."""
+    spark = warehouse.spark
+    for_each(spark, staged, lambda table: merge_batch(warehouse, table, staged[table], batch))
+    together(
+        spark,
+        partial(build_calendar, warehouse, warehouse.read(tables.ORDERS)),
+        *(partial(refresh_dimension, warehouse, table) for table in tables.KEYED_DIMENSIONS),
+    )
+    refresh_fact(warehouse)
+
+
+def _update_items(warehouse: Warehouse, source: DataFrame, assignments: Mapping[str, str]) -> None:
+    table = warehouse.as_stored(tables.ORDER_ITEMS)
+    warehouse.upsert(table, updated_rows(warehouse.read(table), source, "order_id", assignments))
+
+
+def _synchronize(warehouse: Warehouse, table: Table, stored: DataFrame, wanted: DataFrame) -> None:
+    """Turn some stored rows into the wanted ones. New rows get keys above all that were ever used."""
+    spark, key = warehouse.spark, table.surrogate_key
+    highest = warehouse.read(table).selectExpr(f"coalesce(max({key}), 0)").first()[0]
+    spent = max(highest, warehouse.version(table).spent_keys)
+    is_new = "merge_action = 'inserted'"
+    with (
+        temporary_copy(spark, differences(stored, wanted, table)) as changes,
+        temporary_copy(spark, changes.where(is_new).drop(key)) as inserted,
+    ):
+        rows = changes.where(f"NOT {is_new}").unionByName(with_dense_key(inserted, key, spent))
+        warehouse.upsert(table, rows, remove_when="merge_action = 'deleted'", spent_keys=spent)

@@ -1 +1,4 @@
-"""General DataFrame operators that know nothing about the marketplace and tolerate hot keys."""
+"""General DataFrame operators that know nothing about the marketplace and tolerate hot keys.
+
+Columns are passed by name and must be plain SQL identifiers.
+"""

@@ -1,0 +1,147 @@
+"""Mining baskets, given as rows of a ``basket`` and a ``member``: frequent sets and centrality."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+from fractions import Fraction
+
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import DataFrame
+
+from retailmart.functions.sql import named
+from retailmart.operators.frames import empty_frame, union_all
+from retailmart.operators.joins import lookup
+from retailmart.operators.keys import with_dense_key
+from retailmart.session import shuffle_partitions
+from retailmart.storage.scratch import materialize
+
+# Members of a basket up to this size are linked directly. Larger baskets are summed as a whole.
+MAX_LINKED_BASKET = 128
+# How many of a member's largest baskets can be summed as a whole; its others are linked directly.
+MAX_SUMMED_BASKETS = 8
+
+ITERATIONS_PER_CHECKPOINT = 5
+
+
+def frequent_sets(memberships: DataFrame, min_count: int, min_share: Fraction) -> DataFrame:
+    """The sets of two or more ``members`` in at least ``min_count`` and ``min_share`` of baskets.
+
+    Each comes sorted, with its ``basket_count`` and ``support``. Rare members are left out before
+    a basket is gathered, so its size is bounded by the number of frequent members.
+    """
+    spark = memberships.sparkSession
+    memberships = materialize(memberships.distinct())
+    baskets = memberships.select("basket").distinct().count()
+    needed = max(min_count, math.ceil(baskets * min_share))
+    if needed > baskets:
+        members = f"array<{dict(memberships.dtypes)['member']}>"
+        return empty_frame(spark, dict(members=members, basket_count="bigint", support="double"))
+
+    frequent = memberships.groupBy("member").count().where(f"count >= {needed}")
+    gathered = named(items="collect_set(if(count IS NULL, NULL, member))")
+    contents = lookup(memberships, frequent, "member", "left").groupBy("basket").agg(*gathered)
+    # The miner takes the ceiling of support times baskets; half a basket absorbs the float error.
+    miner = FPGrowth(minSupport=(needed - 0.5) / baskets, numPartitions=shuffle_partitions(spark))
+    found = miner.fit(contents).freqItemsets.where("size(items) > 1")
+    return found.selectExpr(
+        "array_sort(items) AS members", "freq AS basket_count", f"freq / {baskets} AS support"
+    )
+
+
+@dataclass(frozen=True)
+class Neighbourhoods:
+    """Who shares a basket with whom, without listing the pairs of a large basket.
+
+    A node's neighbours are split into disjoint *parts*, one per basket: those members that none
+    of its larger baskets holds. The parts of large baskets are stored once and shared by all
+    their ``users``. The others are spelled out as ``links``, where a user also has a link of
+    weight -1 to itself, because its first part includes it.
+    """
+
+    links: DataFrame
+    parts: DataFrame | None = None
+    users: DataFrame | None = None
+
+    def contributions(self, values: DataFrame) -> DataFrame:
+        """Rows whose ``amount`` sums, per ``node``, to the values of its distinct neighbours."""
+        values = values.toDF("neighbour", "value")
+        direct = lookup(self.links, values, "neighbour").selectExpr("*", "weight * value AS amount")
+        if self.parts is None:
+            return direct
+        valued = lookup(self.parts, values, "neighbour")
+        sums = valued.groupBy("part").agg(*named(amount="sum(value)"))
+        return union_all([direct, lookup(self.users, sums, "part")])
+
+
+def page_rank(
+    memberships: DataFrame, iterations: int, damping: float, max_linked: int = MAX_LINKED_BASKET
+) -> DataFrame:
+    """PageRank of the graph in which members are neighbours if they share a basket.
+
+    One row per ``member`` that has a neighbour, with its ``degree`` and ``score``.
+    """
+    distinct = materialize(memberships.distinct())
+    sizes = distinct.groupBy("basket").agg(*named(size="count(*)")).where("size > 1")
+    shared = lookup(distinct, sizes, "basket")
+    # Numbers are much cheaper than ids to shuffle and compare in every iteration.
+    nodes = materialize(shared.groupBy("member").agg(*named(largest="max(size)")))
+    count, largest = nodes.selectExpr("greatest(count(*), 1)", "coalesce(max(largest), 0)").first()
+    nodes = with_dense_key(nodes, "node")
+    members = materialize(lookup(shared, nodes, "member").select("basket", "size", "node"))
+    graph = _linked(members) if largest <= max_linked else _partly_summed(members, max_linked)
+
+    ones = graph.contributions(nodes.selectExpr("node", "1L"))
+    degrees = ones.groupBy("node").agg(*named(degree="sum(amount)"))
+    links = materialize(lookup(graph.links, degrees, "node"))
+    graph = Neighbourhoods(links, graph.parts, graph.users)
+
+    ranks = degrees.selectExpr("node", "degree", f"1 / {count} AS score")
+    score = f"(1 - {damping}D) / {count} + {damping}D * sum(amount)"
+    step = named(degree="max(degree)", score=score)
+    for done in range(1, iterations + 1):
+        passed_on = graph.contributions(ranks.selectExpr("node", "score / degree"))
+        ranks = passed_on.groupBy("node").agg(*step)
+        # With parts, an iteration reads the one before twice, so the plan must not grow at all.
+        if graph.parts is not None or done % ITERATIONS_PER_CHECKPOINT == 0:
+            ranks = materialize(ranks)
+    return ranks.join(nodes, "node").select("member", "degree", "score")
+
+
+def _linked(members: DataFrame) -> Neighbourhoods:
+    others = members.selectExpr("basket", "node AS neighbour")
+    return Neighbourhoods(materialize(_links(members.join(others, "basket"))))
+
+
+def _partly_summed(members: DataFrame, max_linked: int) -> Neighbourhoods:
+    place = "row_number() OVER (PARTITION BY node ORDER BY size DESC, basket)"
+    summed = (
+        members.where(f"size > {max_linked}")
+        .selectExpr("node", "basket", f"{place} AS place")
+        .where(f"place <= {MAX_SUMMED_BASKETS}")
+        .groupBy("node")
+        .agg(*named(summed="sort_array(collect_list(struct(place, basket))).basket"))
+    )
+    larger = "coalesce(if(place > 0, slice(summed, 1, place - 1), summed), array())"
+    uses = materialize(
+        lookup(members, summed, "node", "left")
+        .selectExpr("*", "coalesce(array_position(summed, basket), 0) AS place")
+        .selectExpr("node", "place > 0 AS is_summed", f"struct(basket, {larger} AS larger) AS part")
+    )
+
+    holds = members.selectExpr("basket", "node AS neighbour")
+    wanted = materialize(uses.selectExpr("part", "part.basket").distinct())
+    candidates = holds.join(wanted, "basket").select("part", "neighbour")
+    elsewhere = candidates.selectExpr("*", "explode(part.larger) AS basket")
+    covered = elsewhere.join(holds, ["basket", "neighbour"], "left_semi")
+    parts = materialize(candidates.join(covered, ["part", "neighbour"], "left_anti"))
+
+    users = uses.where("is_summed").select("node", "part")
+    own_share = users.selectExpr("node", "node AS neighbour", "-1 AS weight").distinct()
+    links = _links(uses.where("NOT is_summed").join(parts, "part")).unionByName(own_share)
+    shared_parts = lookup(parts, users.select("part").distinct(), "part", "left_semi")
+    return Neighbourhoods(materialize(links), materialize(shared_parts), materialize(users))
+
+
+def _links(pairs: DataFrame) -> DataFrame:
+    return pairs.where("node != neighbour").selectExpr("node", "neighbour", "1 AS weight").distinct()

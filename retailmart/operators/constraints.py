@@ -1,15 +1,19 @@
-"""Finding the rows that break a table's constraints. Parquet enforces none of them itself."""
+"""Finding the rows that break a table's constraints. Parquet enforces none of them itself.
+
+There are three ways to act on them: the profiles *report*, :func:`with_violations` marks rows so
+that they can be *set aside*, and :func:`enforce` *refuses* the whole table.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from retailmart.functions.logic import any_null
-from retailmart.functions.text import utf16_length
+from retailmart.functions.sql import any_null, listed, named
+from retailmart.functions.text import longer_than, utf16_length
 from retailmart.operators.frames import union_all
+from retailmart.operators.joins import lookup
 from retailmart.schema import Table
 
 
@@ -19,63 +23,73 @@ class ConstraintError(ValueError):
     def __init__(self, table: Table, violations: Mapping[str, int]):
         self.table = table
         self.violations = dict(violations)
-        listed = ", ".join(f"{name}: {count}" for name, count in sorted(violations.items()))
-        super().__init__(f"{table} refused, violations of {listed}")
+        counts = listed(f"{name}: {count}" for name, count in sorted(violations.items()))
+        super().__init__(f"{table} refused, violations of {counts}")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Key values held by more than one row, with their ``row_count``."""
-    return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
+    return rows.groupBy(*key).agg(*named(row_count="count(*)")).where("row_count > 1")
 
 
 def key_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Like :func:`repeated_keys`, plus ``version_count``, the number of different rows."""
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    return (
-        versions.groupBy(*key)
-        .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("version_count"))
-        .where("row_count > 1")
-    )
+    versions = rows.groupBy(*rows.columns).agg(*named(_copies="count(*)"))
+    counts = named(row_count="sum(_copies)", version_count="count(*)")
+    return versions.groupBy(*key).agg(*counts).where("row_count > 1")
 
 
 def orphans(children: DataFrame, parents: DataFrame, column: str) -> DataFrame:
     """Values of ``column`` that ``parents`` lacks, with the number of ``child_rows`` for each."""
-    used = children.groupBy(column).agg(F.count("*").alias("child_rows"))
-    return used.where(F.col(column).isNotNull()).join(parents.select(column), column, "left_anti")
+    linked = children.where(f"{column} IS NOT NULL")
+    used = linked.groupBy(column).agg(*named(child_rows="count(*)"))
+    return used.join(parents, column, "left_anti")
 
 
 def null_profile(rows: DataFrame, table: Table) -> DataFrame:
     """One row per required column of ``table`` with its number of nulls, from a single scan."""
     per_column = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-        )
+        f"'{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count"
         for name in table.required
     ]
-    counted = rows.agg(F.array(*per_column).alias("profile")).select(F.inline("profile"))
-    return counted.withColumn("passed", F.col("null_count") == 0)
+    return _profile(rows, per_column).selectExpr("*", "null_count = 0 AS passed")
 
 
 def length_profile(rows: DataFrame, table: Table) -> DataFrame:
     """One row per size-limited column of ``table`` with its overlong values, from a single scan."""
-    limits = {field.name: field.max_length for field in table.fields if field.max_length}
-    lengths = rows.select(*(utf16_length(name).alias(name) for name in limits))
+    lengths = rows.selectExpr(*(f"{utf16_length(name)} AS {name}" for name in table.max_lengths))
     per_column = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(limit).alias("length_limit"),
-            F.count_if(F.col(name) > limit).alias("too_long_rows"),
-            F.max(name).alias("longest"),
-        )
-        for name, limit in limits.items()
+        f"'{name}' AS column_name, {limit} AS length_limit, "
+        f"count_if({name} > {limit}) AS too_long_rows, max({name}) AS longest"
+        for name, limit in table.max_lengths.items()
     ]
-    return lengths.agg(F.array(*per_column).alias("profile")).select(F.inline("profile"))
+    return _profile(lengths, per_column)
+
+
+def with_violations(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
+    """Add ``violations``: the constraints of ``table`` that the row breaks, sizes included.
+
+    They read like 'missing:price', 'too_long:order_id', 'repeated_key' and 'unknown:seller_id'.
+    """
+    tests = {f"missing:{name}": f"{name} IS NULL" for name in table.required}
+    for name, limit in table.max_lengths.items():
+        tests[f"too_long:{name}"] = longer_than(name, limit)
+    marked = rows
+    if table.key:
+        repeated = repeated_keys(rows, table.key).selectExpr(*table.key, "true AS _repeated")
+        marked = lookup(marked, repeated, table.key, "left")
+        tests["repeated_key"] = "_repeated"
+    for link in table.foreign_keys:
+        name = link.column
+        known = parents[link.parent].selectExpr(name, f"true AS _known_{name}").distinct()
+        marked = lookup(marked, known, name, "left")
+        tests[f"unknown:{name}"] = f"{name} IS NOT NULL AND _known_{name} IS NULL"
+    found = listed(f"if({test}, '{name}', NULL)" for name, test in tests.items())
+    return marked.selectExpr(*rows.columns, f"array_compact(array({found})) AS violations")
 
 
 def enforce(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> None:
-    """Raise :class:`ConstraintError` if ``rows`` break a constraint of ``table``.
+    """Raise :class:`ConstraintError` if ``rows`` break a key or required column of ``table``.
 
     All constraints are checked by one query that reads only the columns they name. The null
     check is a pushed-down filter, which Parquet answers from its column statistics.
@@ -84,14 +98,19 @@ def enforce(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -
     if table.required:
         checks["required columns"] = rows.where(any_null(table.required))
     if table.key:
-        checks[f"key ({', '.join(table.key)})"] = repeated_keys(rows, table.key)
-    for column in table.unique:
-        checks[f"unique ({column})"] = repeated_keys(rows, [column])
+        checks[f"key ({listed(table.key)})"] = repeated_keys(rows, table.key)
+    if table.surrogate_key:
+        checks[f"key ({table.surrogate_key})"] = repeated_keys(rows, [table.surrogate_key])
     for link in table.foreign_keys:
         checks[f"foreign key ({link.column})"] = orphans(rows, parents[link.parent], link.column)
     if not checks:
         return
-    broken = union_all(found.select(F.lit(name).alias("name")) for name, found in checks.items())
+    broken = union_all(found.selectExpr(f"'{name}' AS name") for name, found in checks.items())
     violations = dict(broken.groupBy("name").count().collect())
     if violations:
         raise ConstraintError(table, violations)
+
+
+def _profile(rows: DataFrame, per_column: Sequence[str]) -> DataFrame:
+    structs = listed(f"struct({measures})" for measures in per_column)
+    return rows.selectExpr(f"array({structs}) AS profile").selectExpr("inline(profile)")

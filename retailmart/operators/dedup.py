@@ -6,39 +6,43 @@ before the shuffle, and the same definitions run on streams, whose state they ke
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from retailmart.schema import TIMESTAMP, Table
-
-CONFLICTING = "conflicting"
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 
-def attributes(table: Table) -> list[str]:
-    """The columns of a table outside its key."""
-    return [name for name in table.columns if name not in table.key]
+from retailmart.functions.sql import listed, named
+from retailmart.schema import TIMESTAMP, Table
 
 
-def preference(table: Table, highest: str) -> Column:
-    """A struct of a row's attributes that sorts the preferred version of a key first.
+def preference(table: Table, highest: str, attributes: Sequence[str]) -> str:
+    """A struct of a row's ``attributes`` that sorts the preferred version of a key first.
 
     The version with the highest ``highest`` is preferred, and null loses to any value. Ties go
-    to the lowest of the other attributes in declared order, where null is lowest.
+    to the lowest of the attributes in turn, where null is lowest.
     """
-    value = F.col(highest)
-    origin = F.lit("1970-01-01").cast(TIMESTAMP)
-    inverted = origin - value if table.field(highest).type == TIMESTAMP else -value
-    return F.struct(value.isNull().alias("_null"), inverted.alias("_inverted"), *attributes(table))
+    origin = "TIMESTAMP_NTZ '1970-01-01'" if table.types[highest] == TIMESTAMP else ""
+    ranking = f"{highest} IS NULL AS _absent, {origin} - {highest} AS _inverted"
+    return f"struct({ranking}, {listed(attributes)})"
+
 
+def best_version(
+    rows: DataFrame, table: Table, highest: str, through: str | None = None
+) -> DataFrame:
+    """The preferred row of each key of ``table``; see :func:`preference`.
 
-def best_version(rows: DataFrame, table: Table, highest: str) -> DataFrame:
-    """The preferred whole row of each key of ``table``; see :func:`preference`."""
-    best = rows.groupBy(*table.key).agg(F.min(preference(table, highest)).alias("_best"))
-    return best.select(*table.key, *(f"_best.{name}" for name in attributes(table)))
+    With ``through``, the columns after that one are left out. They only decide between versions
+    that agree so far, so the others come out the same and less is read and shuffled.
+    """
+    attributes = table.attributes
+    if through:
+        attributes = attributes[: attributes.index(through) + 1]
+    best = named(_best=f"min({preference(table, highest, attributes)})")
+    unpacked = (f"_best.{name}" for name in attributes)
+    return rows.groupBy(*table.key).agg(*best).selectExpr(*table.key, *unpacked)
 
 
 def sole_version(rows: DataFrame, table: Table) -> DataFrame:
-    """One row per key of ``table``; ``CONFLICTING`` tells if its rows differ in any column."""
-    version = F.struct(*attributes(table))
-    ends = rows.groupBy(*table.key).agg(F.min(version).alias("_low"), F.max(version).alias("_high"))
-    return ends.select(*table.key, "_low.*", (F.col("_low") != F.col("_high")).alias(CONFLICTING))
+    """One row per key of ``table``; ``conflicting`` tells if its rows differ in any column."""
+    version = f"struct({listed(table.attributes)})"
+    ends = rows.groupBy(*table.key).agg(*named(_low=f"min({version})", _high=f"max({version})"))
+    return ends.selectExpr(*table.key, "_low.*", "_low != _high AS conflicting")

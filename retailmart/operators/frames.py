@@ -5,35 +5,39 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from retailmart.schema import Field
+from retailmart.functions.sql import listed, literal
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+    """All rows of all frames. Columns match by name, and are null where a frame lacks them."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def empty_frame(spark: SparkSession, fields: Sequence[Field]) -> DataFrame:
-    """No rows, in a form that the optimizer knows to be empty."""
-    nulls = (f"CAST(NULL AS {field.type}) AS `{field.name}`" for field in fields)
-    return spark.range(1).selectExpr(*nulls).limit(0)
-
-
-def literal_frame(spark: SparkSession, fields: Sequence[Field], rows: Iterable[tuple]) -> DataFrame:
-    """A handful of status rows as a DataFrame, without starting Python workers for them."""
-    structs = [
-        F.struct(*(F.lit(value).cast(f.type).alias(f.name) for f, value in zip(fields, row)))
-        for row in rows
-    ]
-    return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))
+def labelled_union(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """All rows of all frames, each with the name of its frame in a first column ``label``."""
+    return union_all(
+        rows.selectExpr(f"{literal(name)} AS {label}", "*") for name, rows in frames.items()
+    )
 
 
 def row_counts(frames: Mapping[str, DataFrame], label: str, count: str = "row_count") -> DataFrame:
     """One row per frame, with its name in ``label`` and its number of rows, also if that is 0."""
-    return union_all(
-        rows.agg(F.lit(name).alias(label), F.count("*").alias(count))
-        for name, rows in frames.items()
-    )
+    counted = {name: rows.selectExpr(f"count(*) AS {count}") for name, rows in frames.items()}
+    return labelled_union(counted, label)
+
+
+def empty_frame(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty."""
+    nulls = listed(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in types.items())
+    return spark.sql(f"SELECT {nulls} WHERE false")
+
+
+def local_frame(spark: SparkSession, types: Mapping[str, str], rows: Sequence[tuple]) -> DataFrame:
+    """Bookkeeping rows as a DataFrame, without starting Python workers for them."""
+    if not rows:
+        return empty_frame(spark, types)
+    schema = listed(f"{name} {data_type}" for name, data_type in types.items())
+    return spark.createDataFrame(pa.table(dict(zip(types, zip(*rows)))), schema)

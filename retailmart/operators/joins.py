@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from retailmart.functions.sql import by_name
 
 
 def lookup(
@@ -13,15 +14,20 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has at most one row per value of ``on``.
 
-    Spark broadcasts ``table`` if its measured size allows, and otherwise splits the partitions of
-    hot keys over several tasks. But it only splits a join whose sides both come straight from a
-    shuffle, which a table that was just grouped by its key does not. Restating the key hides that
-    grouping, so the split stays possible whatever ``table`` was computed from.
+    Spark broadcasts a side if its size allows, and otherwise splits the partitions of hot keys
+    over several tasks. But it only splits a join whose sides both come straight from a shuffle,
+    which a table that was just grouped by its key does not. Restating the key as
+    ``greatest(key, key)`` hides that grouping, so the split stays possible.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    keys = _names(on)
+    restated = by_name(**{key: f"greatest({key}, {key})" for key in keys})
+    return rows.join(table.withColumns(restated), keys, how)
 
 
 def matching(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose ``on`` value occurs in ``others``, which may repeat it."""
-    return lookup(rows, others.select(on).distinct(), on, "left_semi")
+    return lookup(rows, others.select(_names(on)).distinct(), on, "left_semi")
+
+
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

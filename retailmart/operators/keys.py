@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailmart.operators.frames import local_frame
+
 # A file's path and offset take about 200 bytes, so this many stay under 100 MB.
 MAX_BROADCAST_FILES = 500_000
 
@@ -13,18 +17,13 @@ def with_dense_key(stored: DataFrame, name: str, after: int = 0) -> DataFrame:
     """Number the rows ``after + 1``, ``after + 2``, ... in a new first column ``name``.
 
     ``stored`` must be an unfiltered scan of Parquet files. A row's key is its index in its file
-    plus the rows of the files before, so a task that is run again hands out the same keys.
+    plus the rows of the files before, so a task that is run again hands out the same keys. One
+    count per file is collected, which is no more than listing the files took.
     """
-    rows = stored.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_index"),
-    )
-    sizes = rows.groupBy("_file").count()
-    # This window has one row per file, not per row.
-    so_far = F.sum("count").over(Window.orderBy("_file"))
-    offsets = sizes.select("_file", (so_far - F.col("count")).alias("_offset"))
-    if len(stored.inputFiles()) <= MAX_BROADCAST_FILES:
+    rows = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index")
+    sizes = dict(sorted(rows.groupBy("_file").count().collect()))
+    first_keys = list(zip(sizes, accumulate(sizes.values(), initial=after + 1)))
+    offsets = local_frame(stored.sparkSession, {"_file": "string", "_first": "bigint"}, first_keys)
+    if len(sizes) <= MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
-    key = F.col("_offset") + F.col("_index") + (after + 1)
-    return rows.join(offsets, "_file").select(key.alias(name), *stored.columns)
+    return rows.join(offsets, "_file").selectExpr(f"_first + _index AS {name}", *stored.columns)

@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailmart.functions.sql import by_name, listed, named
 from retailmart.operators.joins import lookup
 from retailmart.session import shuffle_partitions
 from retailmart.storage.scratch import materialize
@@ -40,20 +41,24 @@ class WholeGroups:
         and ``group_sum`` cover the whole group. For each n in ``last``, ``sum_last_<n>`` covers
         the row and up to n - 1 rows before it.
         """
-        ordered = Window.partitionBy(self.by).orderBy(*order)
-        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        totals = {"group_rows": F.count("*").over(whole), "group_sum": F.sum(value).over(whole)}
-        return rows.withColumns(_running_measures(ordered, value, last) | totals)
+        ordered = f"PARTITION BY {self.by} ORDER BY {listed(order)}"
+        whole = f"OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+        return rows.selectExpr(
+            "*",
+            *_running_measures(ordered, value, last),
+            f"count(*) {whole} AS group_rows",
+            f"sum({value}) {whole} AS group_sum",
+        )
 
     def rank(self, rows: DataFrame, value: str, descending: bool = False) -> DataFrame:
         """Add ``rank``: 1 plus the number of the group's rows strictly ahead by ``value``."""
-        ordered = Window.partitionBy(self.by).orderBy(F.desc(value) if descending else value)
-        return rows.withColumn("rank", F.rank().over(ordered).cast("bigint"))
+        ordered = f"PARTITION BY {self.by} ORDER BY {value} {'DESC' if descending else 'ASC'}"
+        return rows.selectExpr("*", f"CAST(rank() OVER ({ordered}) AS bigint) AS rank")
 
     def sum_to_date(self, rows: DataFrame, date: str, value: str) -> DataFrame:
         """Add ``sum_to_date``: the group's ``value`` up to this row's ``date``, ties included."""
-        ordered = Window.partitionBy(self.by).orderBy(date)
-        return rows.withColumn("sum_to_date", F.sum(value).over(ordered))
+        ordered = f"PARTITION BY {self.by} ORDER BY {date}"
+        return rows.selectExpr("*", f"sum({value}) OVER ({ordered}) AS sum_to_date")
 
 
 @dataclass(frozen=True)
@@ -68,9 +73,9 @@ class SlicedGroups:
         slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
         ranged = rows.repartitionByRange(slices, self.by, *order)
         # Range bounds come from a sample; writing the slices makes every reader see the same ones.
-        sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-        in_slice = Window.partitionBy(self.by, "_slice").orderBy(*order)
-        local = sliced.withColumns(_running_measures(in_slice, value, last))
+        sliced = materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice"))
+        in_slice = f"PARTITION BY _slice, {self.by} ORDER BY {listed(order)}"
+        local = sliced.selectExpr("*", *_running_measures(in_slice, value, last))
         sum_type = dict(local.dtypes)["running_sum"]
 
         carried = self._totals_before(sliced, value, sum_type)
@@ -78,76 +83,71 @@ class SlicedGroups:
             recent = self._recent_sums(sliced, order, value, max(last) - 1, sum_type)
             carried = carried.join(recent, [self.by, "_slice"])
 
-        position = F.col("position")
         measures = {
-            "position": position + F.col("_rows_before"),
-            "running_sum": (F.col("running_sum") + F.col("_sum_before")).cast(sum_type),
+            "position": "position + _rows_before",
+            "running_sum": f"CAST(running_sum + _sum_before AS {sum_type})",
         }
         for n in (n for n in last if n > 1):
-            missing = F.when(position < n, F.element_at("_recent", (n - position).cast("int")))
-            name = f"sum_last_{n}"
-            measures[name] = (F.col(name) + missing.otherwise(0)).cast(sum_type)
+            missing = f"if(position < {n}, element_at(_recent, CAST({n} - position AS int)), 0)"
+            measures[f"sum_last_{n}"] = f"CAST(sum_last_{n} + {missing} AS {sum_type})"
         # One row per slice plus one per hot group: bounded by the task count, not by the data.
         joined = local.join(F.broadcast(carried), [self.by, "_slice"])
-        return joined.withColumns(measures).drop("_slice", "_rows_before", "_sum_before", "_recent")
+        helpers = ("_slice", "_rows_before", "_sum_before", "_recent")
+        return joined.withColumns(by_name(**measures)).drop(*helpers)
 
     def rank(self, rows: DataFrame, value: str, descending: bool = False) -> DataFrame:
-        steps = self._cumulate(rows, value, F.lit(1))
-        below = F.col("running_sum") - F.col("_step")
-        above = F.col("group_sum") - F.col("running_sum")
-        ranks = steps.select(self.by, value, ((above if descending else below) + 1).alias("rank"))
+        ahead = "group_sum - running_sum" if descending else "running_sum - _step"
+        ranks = self._cumulate(rows, value, "1").selectExpr(self.by, value, f"{ahead} + 1 AS rank")
         return lookup(rows, ranks, [self.by, value])
 
     def sum_to_date(self, rows: DataFrame, date: str, value: str) -> DataFrame:
-        sum_type = rows.agg(F.sum(value)).dtypes[0][1]
-        steps = self._cumulate(rows, date, F.col(value))
-        sums = steps.select(self.by, date, F.col("running_sum").cast(sum_type).alias("sum_to_date"))
+        _, sum_type = rows.selectExpr(f"sum({value})").dtypes[0]
+        total = f"CAST(running_sum AS {sum_type}) AS sum_to_date"
+        sums = self._cumulate(rows, date, value).selectExpr(self.by, date, total)
         return lookup(rows, sums, [self.by, date])
 
-    def _cumulate(self, rows: DataFrame, along: str, weight: Column) -> DataFrame:
+    def _cumulate(self, rows: DataFrame, along: str, weight: str) -> DataFrame:
         """Ties collapse into one step before anything is ordered, so they cannot be hot either."""
-        steps = rows.groupBy(self.by, along).agg(F.sum(weight).alias("_step"))
-        return over_groups(steps, self.by, lambda part, groups: groups.running(part, [along], "_step"))
+        steps = rows.groupBy(self.by, along).agg(*named(_step=f"sum({weight})"))
+        return over_groups(
+            steps, self.by, lambda part, groups: groups.running(part, [along], "_step")
+        )
 
     def _totals_before(self, sliced: DataFrame, value: str, sum_type: str) -> DataFrame:
         """Per slice: the rows and sum of the group's earlier slices, and of the whole group."""
-        totals = sliced.groupBy(self.by, "_slice").agg(
-            F.count("*").alias("_rows"), F.sum(value).alias("_sum")
-        )
-        so_far = Window.partitionBy(self.by).orderBy("_slice")
-        whole = Window.partitionBy(self.by)
-        return totals.select(
+        totals = named(_rows="count(*)", _sum=f"sum({value})")
+        so_far = f"OVER (PARTITION BY {self.by} ORDER BY _slice)"
+        whole = f"OVER (PARTITION BY {self.by})"
+        per_slice = sliced.groupBy(self.by, "_slice").agg(*totals)
+        return per_slice.selectExpr(
             self.by,
             "_slice",
-            (F.sum("_rows").over(so_far) - F.col("_rows")).alias("_rows_before"),
-            (F.sum("_sum").over(so_far) - F.col("_sum")).cast(sum_type).alias("_sum_before"),
-            F.sum("_rows").over(whole).alias("group_rows"),
-            F.sum("_sum").over(whole).cast(sum_type).alias("group_sum"),
+            f"sum(_rows) {so_far} - _rows AS _rows_before",
+            f"CAST(sum(_sum) {so_far} - _sum AS {sum_type}) AS _sum_before",
+            f"sum(_rows) {whole} AS group_rows",
+            f"CAST(sum(_sum) {whole} AS {sum_type}) AS group_sum",
         )
 
     def _recent_sums(
         self, sliced: DataFrame, order: Sequence[str], value: str, depth: int, sum_type: str
     ) -> DataFrame:
         """Per slice: an array whose j-th entry sums the j rows before the slice, j <= ``depth``."""
-        latest_first = Window.partitionBy(self.by, "_slice").orderBy(*map(F.desc, order))
+        latest_first = listed(f"{name} DESC" for name in order)
+        back = f"row_number() OVER (PARTITION BY _slice, {self.by} ORDER BY {latest_first})"
         tails = (
-            sliced.withColumn("_back", F.row_number().over(latest_first))
-            .where(F.col("_back") <= depth)
+            sliced.selectExpr("*", f"{back} AS _back")
+            .where(f"_back <= {depth}")
             .groupBy(self.by, "_slice")
-            .agg(F.sort_array(F.collect_list(F.struct("_back", value)))[value].alias("_tail"))
+            .agg(*named(_tail=f"sort_array(collect_list(struct(_back, {value}))).{value}"))
         )
         # A slice may be as short as one row, so up to `depth` earlier slices can contribute.
-        earlier = Window.partitionBy(self.by).orderBy("_slice").rowsBetween(-depth, -1)
-        before = F.flatten(F.reverse(F.collect_list("_tail").over(earlier)))
-        sums = F.transform(
-            F.sequence(F.lit(1), F.lit(depth)),
-            lambda j: F.aggregate(
-                F.slice("_before", 1, j),
-                F.lit(0).cast(sum_type),
-                lambda total, item: (total + item).cast(sum_type),
-            ),
+        frame = f"ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING"
+        earlier = f"collect_list(_tail) OVER (PARTITION BY {self.by} ORDER BY _slice {frame})"
+        add = f"(total, item) -> CAST(total + item AS {sum_type})"
+        first_j = f"aggregate(slice(_before, 1, j), CAST(0 AS {sum_type}), {add})"
+        return tails.selectExpr("*", f"flatten(reverse({earlier})) AS _before").selectExpr(
+            self.by, "_slice", f"transform(sequence(1, {depth}), j -> {first_j}) AS _recent"
         )
-        return tails.withColumn("_before", before).select(self.by, "_slice", sums.alias("_recent"))
 
 
 Groups = WholeGroups | SlicedGroups
@@ -158,14 +158,15 @@ def over_groups(
 ) -> DataFrame:
     """Apply ``measures(rows, groups)`` with the kind of ``groups`` that suits each group's size.
 
-    ``rows`` is computed once, into scratch storage, so that the sizes can be measured first.
+    ``by`` is not null. ``rows`` is computed once, into scratch storage, so that the sizes can be
+    measured first.
     """
     rows = materialize(rows)
     hot = hot_groups(rows, by)
     if not hot:
         return measures(rows, WholeGroups(by))
     is_hot = F.col(by).isin(hot)
-    ordinary = measures(rows.where(F.isnull(by) | ~is_hot), WholeGroups(by))
+    ordinary = measures(rows.where(~is_hot), WholeGroups(by))
     return ordinary.unionByName(measures(rows.where(is_hot), SlicedGroups(by)))
 
 
@@ -177,24 +178,13 @@ def hot_groups(rows: DataFrame, by: str) -> list:
     if total <= smallest:
         return []
     limit = max(smallest, total // shuffle_partitions(spark))
-    sizes = rows.where(F.isnotnull(by)).groupBy(by).agg(F.count("*").alias("_rows"))
-    return [row[by] for row in sizes.where(F.col("_rows") > limit).collect()]
+    sizes = rows.groupBy(by).agg(*named(_rows="count(*)"))
+    return [row[by] for row in sizes.where(f"_rows > {limit}").collect()]
 
 
-def top_ranked(rows: DataFrame, by: str, value: str, n: int) -> DataFrame:
-    """The rows whose ``rank`` by descending ``value`` is at most ``n`` in their group, with ties.
-
-    Each task passes on only its best ``n`` rows per group, however many are tied.
-    """
-    best_first = Window.partitionBy(by).orderBy(F.desc(value))
-    leaders = rows.select(by, value, F.row_number().over(best_first).alias("_place"))
-    ranks = leaders.where(F.col("_place") <= n).groupBy(by, value)
-    return lookup(rows, ranks.agg(F.min("_place").cast("bigint").alias("rank")), [by, value])
-
-
-def _running_measures(ordered: WindowSpec, value: str, last: Sequence[int]) -> dict[str, Column]:
-    return {
-        "position": F.row_number().over(ordered).cast("bigint"),
-        "running_sum": F.sum(value).over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
-        **{f"sum_last_{n}": F.sum(value).over(ordered.rowsBetween(1 - n, 0)) for n in last},
-    }
+def _running_measures(ordered: str, value: str, last: Sequence[int]) -> list[str]:
+    return [
+        f"CAST(row_number() OVER ({ordered}) AS bigint) AS position",
+        f"sum({value}) OVER ({ordered} ROWS UNBOUNDED PRECEDING) AS running_sum",
+        *(f"sum({value}) OVER ({ordered} ROWS {n - 1} PRECEDING) AS sum_last_{n}" for n in last),
+    ]

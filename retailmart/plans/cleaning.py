@@ -15,14 +15,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from retailmart import tables
 from retailmart.functions.dates import placeholder_to_null
-from retailmart.functions.logic import any_null
+from retailmart.functions.sql import any_null, listed, literal, named
 from retailmart.functions.text import blank_to_null
-from retailmart.operators.dedup import CONFLICTING, attributes, best_version, sole_version
+from retailmart.operators.dedup import best_version, sole_version
 from retailmart.operators.joins import lookup
 from retailmart.schema import Table
 
@@ -37,24 +36,23 @@ class Rule:
     drop_without: tuple[str, ...]
     quarantine_without: str | None = None
     highest: str | None = None
-    defaults: Mapping[str, object] = field(default_factory=dict)
+    defaults: Mapping[str, str | int] = field(default_factory=dict)
     placeholder_dates: tuple[str, ...] = ()
     blank_texts: tuple[str, ...] = ()
 
     @property
-    def dropped(self) -> Column:
+    def dropped(self) -> str:
         return any_null(self.drop_without)
 
     @property
-    def incomplete(self) -> Column:
+    def incomplete(self) -> str:
         if self.quarantine_without is None:
-            return F.lit(False)
-        return ~self.dropped & F.isnull(self.quarantine_without)
+            return "false"
+        return f"(NOT {self.dropped} AND {self.quarantine_without} IS NULL)"
 
     @property
-    def eligible(self) -> Column:
-        needed = (*self.drop_without, self.quarantine_without)
-        return ~any_null(name for name in needed if name)
+    def eligible(self) -> str:
+        return f"NOT {any_null(filter(None, (*self.drop_without, self.quarantine_without)))}"
 
     @property
     def can_quarantine(self) -> bool:
@@ -62,13 +60,10 @@ class Rule:
 
     def fill(self, rows: DataFrame) -> DataFrame:
         """Put in the defaults, and turn placeholders for "no value" into null."""
-        filled = {
-            name: F.coalesce(name, F.lit(value).cast(self.table.field(name).type))
-            for name, value in self.defaults.items()
-        }
-        dates = {name: placeholder_to_null(F.col(name)) for name in self.placeholder_dates}
-        texts = {name: blank_to_null(F.col(name)) for name in self.blank_texts}
-        return rows.withColumns(filled | dates | texts)
+        filled = {name: f"coalesce({name}, {literal(v)})" for name, v in self.defaults.items()}
+        filled |= {name: placeholder_to_null(name) for name in self.placeholder_dates}
+        filled |= {name: blank_to_null(name) for name in self.blank_texts}
+        return rows.selectExpr(*(f"{filled.get(name, name)} AS {name}" for name in rows.columns))
 
 
 _RULES = (
@@ -130,22 +125,29 @@ _RULES = (
 RULES = {rule.table: rule for rule in _RULES}
 
 
-def clean(staged: DataFrame, table: Table) -> DataFrame:
-    """The base rows of ``table``: one per key, whatever the order or repetition of ``staged``."""
+def clean(staged: DataFrame, table: Table, through: str | None = None) -> DataFrame:
+    """The base rows of ``table``: one per key, whatever the order or repetition of ``staged``.
+
+    A caller that needs no column after ``through`` can say so, to spare them the shuffle.
+    """
     rule = RULES[table]
     eligible = staged.where(rule.eligible)
     if rule.highest:
         # Versions compete as delivered; a default must not win against a real value.
-        return rule.fill(best_version(eligible, table, rule.highest))
+        return rule.fill(best_version(eligible, table, rule.highest, through))
     # Rows that differ only by a null against its default are the same version.
-    return sole_version(rule.fill(eligible), table).where(~F.col(CONFLICTING)).drop(CONFLICTING)
+    return sole_version(rule.fill(eligible), table).where("NOT conflicting").drop("conflicting")
+
+
+def with_reason(rows: DataFrame, reason: str) -> DataFrame:
+    """Mark rows for quarantine."""
+    return rows.selectExpr("*", f"{literal(reason)} AS quarantine_reason")
 
 
 def incomplete_rows(staged: DataFrame, table: Table) -> DataFrame:
     """The staged rows that are quarantined for a missing field, with the reason."""
     rule = RULES[table]
-    reason = F.lit(f"missing_{rule.quarantine_without}")
-    return staged.where(rule.incomplete).withColumn(tables.QUARANTINE_REASON, reason)
+    return with_reason(staged.where(rule.incomplete), f"missing_{rule.quarantine_without}")
 
 
 def quarantined(staged: DataFrame, cleaned: DataFrame, table: Table) -> DataFrame:
@@ -154,47 +156,50 @@ def quarantined(staged: DataFrame, cleaned: DataFrame, table: Table) -> DataFram
     incomplete = incomplete_rows(staged, table)
     if rule.highest:
         return incomplete
-    conflicting = lookup(staged.where(rule.eligible), cleaned.select(*table.key), table.key, "left_anti")
-    return incomplete.unionByName(
-        conflicting.withColumn(tables.QUARANTINE_REASON, F.lit(CONFLICT_REASON))
-    )
+    conflicting = lookup(staged.where(rule.eligible), cleaned, table.key, "left_anti")
+    return incomplete.unionByName(with_reason(conflicting, CONFLICT_REASON))
 
 
 def strict_candidates(staged: DataFrame, table: Table) -> DataFrame:
     """The rows that cleaning would give if nothing were quarantined."""
     rule = RULES[table]
-    kept = staged.where(~rule.dropped)
+    kept = staged.where(f"NOT {rule.dropped}")
     if rule.highest:
         return rule.fill(best_version(kept, table, rule.highest))
     return rule.fill(kept).distinct()
 
 
+def strict_verdict(candidates: DataFrame, table: Table) -> DataFrame:
+    """One row: how many candidates there are, lack a required column, and keys they repeat."""
+    incomplete = any_null(filter(None, [RULES[table].quarantine_without]))
+    counts = named(versions="count(*)", incomplete=f"count_if({incomplete})")
+    per_key = candidates.groupBy(*table.key).agg(*counts)
+    return per_key.selectExpr(
+        "coalesce(sum(versions), 0) AS candidate_rows",
+        "coalesce(sum(incomplete), 0) AS null_rows",
+        "count_if(versions > 1) AS broken_keys",
+    )
+
+
 def row_accounting(staged: DataFrame, table: Table) -> DataFrame:
     """One row that puts every staged row down as dropped, quarantined, duplicate or kept."""
     rule = RULES[table]
-    conflicting = F.lit(False)
+    kept = f"count_if({rule.eligible}) > 0"
     if rule.highest is None:
-        version = F.when(rule.eligible, F.struct(*attributes(table)))
-        conflicting = F.coalesce(F.min(version) != F.max(version), F.lit(False))
-    per_key = (
-        rule.fill(staged)
-        .groupBy(*table.key)
-        .agg(
-            F.count("*").alias("staged"),
-            F.count_if(rule.dropped).alias("dropped"),
-            F.count_if(rule.eligible).alias("eligible"),
-            conflicting.alias(CONFLICTING),
-        )
+        version = f"if({rule.eligible}, struct({listed(table.attributes)}), NULL)"
+        kept = f"min({version}) = max({version})"
+    counts = named(
+        staged="count(*)",
+        dropped=f"count_if({rule.dropped})",
+        eligible=f"count_if({rule.eligible})",
+        kept=kept,
     )
-    kept = (F.col("eligible") > 0) & ~F.col(CONFLICTING)
-    surplus = F.when(kept, F.col("eligible") - 1).otherwise(0)
     outcomes = {
-        "staged_rows": F.col("staged"),
-        "dropped_rows": F.col("dropped"),
-        "quarantined_rows": F.col("staged") - F.col("dropped") - F.when(kept, F.col("eligible")).otherwise(0),
-        "duplicate_rows": surplus,
-        "base_rows": kept.cast("bigint"),
+        "staged_rows": "staged",
+        "dropped_rows": "dropped",
+        "quarantined_rows": "staged - dropped - if(kept, eligible, 0)",
+        "duplicate_rows": "if(kept, eligible - 1, 0)",
+        "base_rows": "if(kept, 1, 0)",
     }
-    return per_key.agg(
-        *(F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in outcomes.items())
-    )
+    per_key = rule.fill(staged).groupBy(*table.key).agg(*counts)
+    return per_key.selectExpr(*(f"coalesce(sum({n}), 0) AS {name}" for name, n in outcomes.items()))

@@ -2,98 +2,112 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Collection
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailmart import tables
 from retailmart.functions.dates import days_between
 from retailmart.functions.numbers import fits_money
+from retailmart.functions.sql import by_name, named
 from retailmart.operators.joins import lookup
+from retailmart.plans.cleaning import with_reason
+from retailmart.schema import Table
 
-OUT_OF_RANGE_REASON = "amount_out_of_range"
-
-
-def total_price() -> Column:
-    """Price plus freight, exact: one digit wider than its parts."""
-    return F.col("price") + F.col("freight_value")
-
-
-def profit_margin() -> Column:
-    """Price minus freight, exact: one digit wider than its parts."""
-    return F.col("price") - F.col("freight_value")
-
-
-def amounts_fit() -> Column:
-    """Whether an item's total price and margin can both be stored as decimal(18,2)."""
-    return fits_money(total_price()) & fits_money(profit_margin())
+# Both amounts are exact: Spark makes them one digit wider than their parts.
+TOTAL_PRICE = "price + freight_value"
+PROFIT_MARGIN = "price - freight_value"
+AMOUNTS_FIT = f"({fits_money(TOTAL_PRICE)} AND {fits_money(PROFIT_MARGIN)})"
 
-
-def delivery_days() -> Column:
-    """Calendar days from an order's purchase to its delivery; null until it is delivered."""
-    return days_between("order_purchase_timestamp", "order_delivered_customer_date")
+# In calendar days, and null until the order is delivered.
+DELIVERY_DAYS = days_between("order_purchase_timestamp", "order_delivered_customer_date")
+DAYS_LATE = days_between("order_estimated_delivery_date", "order_delivered_customer_date")
 
 
 def with_amounts(items: DataFrame) -> DataFrame:
-    """Add ``total_price`` and ``profit_margin``, and call the price ``product_price``."""
-    amounts = {"total_price": total_price(), "profit_margin": profit_margin()}
-    return items.withColumns(amounts).withColumnRenamed("price", "product_price")
+    """The items with ``total_price`` and ``profit_margin``, and the price as ``product_price``."""
+    return items.selectExpr(
+        *tables.ITEM_KEY,
+        "product_id",
+        "seller_id",
+        "shipping_limit_date",
+        "price AS product_price",
+        "freight_value",
+        f"{TOTAL_PRICE} AS total_price",
+        f"{PROFIT_MARGIN} AS profit_margin",
+    )
 
 
-def delivered_orders(orders: DataFrame) -> DataFrame:
-    """``delivery_time_days`` per order that has been delivered."""
-    delivered = orders.where(F.isnotnull("order_delivered_customer_date"))
-    return delivered.select("order_id", delivery_days().alias("delivery_time_days"))
+def delivered_orders(orders: DataFrame, name: str = "delivery_time_days") -> DataFrame:
+    """The delivery days of each order that has been delivered."""
+    delivered = orders.where("order_delivered_customer_date IS NOT NULL")
+    return delivered.selectExpr("order_id", f"{DELIVERY_DAYS} AS {name}")
 
 
-def installments(payments: DataFrame) -> DataFrame:
-    """``payment_count`` per order that has payments: the sum of their installments."""
-    return payments.groupBy("order_id").agg(F.sum("payment_installments").alias("payment_count"))
+def installments(payments: DataFrame, name: str = "payment_count") -> DataFrame:
+    """The sum of installments of each order that has payments."""
+    return payments.groupBy("order_id").agg(*named(**{name: "sum(payment_installments)"}))
 
 
 def calculated_items(items: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Every item with its four measures; the last two are null where nothing is known."""
-    rows = with_amounts(items.select(*tables.ORDER_ITEMS.columns))
-    rows = lookup(rows, delivered_orders(orders), "order_id", "left")
-    return lookup(rows, installments(payments), "order_id", "left")
+    timed = lookup(with_amounts(items), delivered_orders(orders), "order_id", "left")
+    return lookup(timed, installments(payments), "order_id", "left")
 
 
-def extended_items(items: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """The base items under their own column names, followed by the measures as ``calc_*``."""
-    measures = ("total_price", "profit_margin", "delivery_time_days", "payment_count")
-    names = {name: f"calc_{name}" for name in measures} | {"product_price": "price"}
-    return calculated_items(items, orders, payments).withColumnsRenamed(names)
+def with_calculated_columns(
+    items: DataFrame, columns: Collection[str], base: Callable[[Table], DataFrame]
+) -> DataFrame:
+    """Add those ``calc_*`` columns that are among ``columns``, reading only the tables they need."""
+    amounts = {"calc_total_price": TOTAL_PRICE, "calc_profit_margin": PROFIT_MARGIN}
+    items = items.withColumns(by_name(**{k: sql for k, sql in amounts.items() if k in columns}))
+    for name, table, per_order in (
+        ("calc_delivery_time_days", tables.ORDERS, delivered_orders),
+        ("calc_payment_count", tables.ORDER_PAYMENTS, installments),
+    ):
+        if name in columns:
+            items = lookup(items, per_order(base(table), name), "order_id", "left")
+    return items
 
 
 def price_view(items: DataFrame) -> DataFrame:
     """The measures that need nothing but the item itself."""
     names = {name: f"calculated_{name}" for name in ("total_price", "profit_margin")}
-    return with_amounts(items).withColumnsRenamed(names).select(*tables.PRICE_VIEW.columns)
+    return with_amounts(items).withColumnsRenamed(names).drop("shipping_limit_date")
 
 
 def short_price_view(prices: DataFrame) -> DataFrame:
     """The price view cut down to key, total price and margin."""
-    return prices.select(
+    return prices.selectExpr(
         *tables.ITEM_KEY,
-        F.col("calculated_total_price").alias("total_price"),
-        F.col("calculated_profit_margin").alias("profit_margin"),
+        "calculated_total_price AS total_price",
+        "calculated_profit_margin AS profit_margin",
     )
 
 
 def out_of_range(items: DataFrame) -> DataFrame:
     """The items whose total price or margin is too large to store, with both exact amounts."""
-    return items.where(~amounts_fit()).select(
+    return items.where(f"NOT {AMOUNTS_FIT}").selectExpr(
         *tables.ITEM_KEY,
         "price",
         "freight_value",
-        total_price().alias("total_price"),
-        profit_margin().alias("profit_margin"),
+        f"{TOTAL_PRICE} AS total_price",
+        f"{PROFIT_MARGIN} AS profit_margin",
     )
 
 
-def first_items(items: DataFrame, orders: DataFrame, payments: DataFrame, n: int = 100) -> DataFrame:
+def unstorable(items: DataFrame) -> DataFrame:
+    """The items that :func:`out_of_range` lists, as they are, marked for quarantine."""
+    return with_reason(items.where(f"NOT {AMOUNTS_FIT}"), "amount_out_of_range")
+
+
+def first_items(
+    items: DataFrame, orders: DataFrame, payments: DataFrame, n: int = 100
+) -> DataFrame:
     """The first ``n`` calculated items by key. Only those items are joined."""
     head = items.orderBy(*tables.ITEM_KEY).limit(n)
     # At most n order ids.
     wanted = F.broadcast(head.select("order_id"))
-    own_orders, own_payments = (rows.join(wanted, "order_id", "left_semi") for rows in (orders, payments))
-    return calculated_items(head, own_orders, own_payments).orderBy(*tables.ITEM_KEY)
+    orders, payments = (rows.join(wanted, "order_id", "left_semi") for rows in (orders, payments))
+    return calculated_items(head, orders, payments).orderBy(*tables.ITEM_KEY)

@@ -34,22 +34,24 @@ class ForeignKey:
 class Table:
     """A table of the warehouse.
 
-    ``key`` identifies a row and is what updates match on; ``unique`` lists further columns that
-    may not repeat. With ``folder_by``, each value of that column is written to its own folder.
+    ``key`` identifies a row and is what updates match on; ``surrogate_key`` is a generated number
+    that does so too. ``sources`` are the stored tables this one is kept in step with. With
+    ``folder_by``, each value of that column is written to its own folder.
     """
 
     layer: str
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
-    unique: tuple[str, ...] = ()
+    surrogate_key: str | None = None
     foreign_keys: tuple[ForeignKey, ...] = ()
+    sources: tuple[Table, ...] = ()
     folder_by: str | None = None
 
     @classmethod
-    def like(cls, layer: str, name: str, rows: DataFrame, key: tuple[str, ...] = ()) -> Table:
-        """Declare a table with the columns of ``rows``."""
-        return cls(layer, name, tuple(Field(*column) for column in rows.dtypes), key)
+    def like(cls, layer: str, name: str, rows: DataFrame) -> Table:
+        """Declare a table without constraints that has the columns of ``rows``."""
+        return cls(layer, name, tuple(Field(*column) for column in rows.dtypes))
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -58,26 +60,41 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def attributes(self) -> list[str]:
+        """The columns outside both keys."""
+        return [name for name in self.columns if name not in (*self.key, self.surrogate_key)]
+
     @property
     def required(self) -> list[str]:
         return [field.name for field in self.fields if field.required]
 
+    @property
+    def types(self) -> dict[str, str]:
+        return {field.name: field.type for field in self.fields}
+
+    @property
+    def max_lengths(self) -> dict[str, int]:
+        return {field.name: field.max_length for field in self.fields if field.max_length}
+
     @property
     def ddl(self) -> str:
-        return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
+        return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
-    def field(self, name: str) -> Field:
-        return self.fields[self.columns.index(name)]
+    def pick(self, *names: str) -> tuple[Field, ...]:
+        """The named fields, for declaring a table that carries them over."""
+        return tuple(self.fields[self.columns.index(name)] for name in names)
 
     def extended(self, *fields: Field) -> Table:
         """The same table with further columns."""
         return replace(self, fields=self.fields + fields)
 
-    def unconstrained(self, layer: str) -> Table:
+    def unconstrained(self, layer: str, name: str | None = None) -> Table:
         """A table of another layer with the same columns that accepts any row."""
         fields = tuple(replace(field, required=False) for field in self.fields)
-        return Table(layer, self.name, fields)
+        return Table(layer, name or self.name, fields)
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Select the declared columns of ``rows``, in declared order and type."""
-        return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.type}) AS `{f.name}`" for f in self.fields))
+    def conform(self, rows: DataFrame, *further: str) -> DataFrame:
+        """Select the declared columns of ``rows`` in declared order and type, then ``further``."""
+        declared = (f"CAST({field.name} AS {field.type}) AS {field.name}" for field in self.fields)
+        return rows.selectExpr(*declared, *further)

@@ -12,9 +12,12 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Applied to any session the library works in, unless the session sets them itself.
 DEFAULT_SETTINGS = {
     # Split a hot join key even when that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Streams accept rows however late they come, so their state must live on disk, not the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,6 +25,16 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These only take effect when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every column expression triples plan-building time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A build generates several hundred classes; the default cache of 100 compiles them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Apply each of ``DEFAULT_SETTINGS`` that the session does not set itself."""
@@ -33,17 +46,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("retailmart").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            # Recording the Python call site of every column expression doubles plan-building time.
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            # A build plans several hundred stages; the default cache of 100 compiles them again.
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("retailmart")
+    builder = builder.config(map=STARTUP_SETTINGS | (settings or {}))
     if master:
         builder = builder.master(master)
     return apply_defaults(builder.getOrCreate())

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +13,7 @@ class Files:
     """Access to the file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -20,13 +22,26 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, parent: str) -> str:
+    def names_in(self, folder: str) -> list[str]:
+        """The names of a folder's subfolders, sorted."""
+        entries = self._system.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+    def application_folder(self, parent: str) -> str:
         """Create a new folder under ``parent`` that is removed when the application ends."""
-        folder = f"{parent.rstrip('/')}/retailmart-{uuid.uuid4().hex}"
-        self.make_folder(folder)
+        folder = self._new_folder(parent)
         self._system.deleteOnExit(self._path(folder))
         return folder
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Create a new folder under ``parent`` that is removed when the block ends."""
+        folder = self._new_folder(parent)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is not taken."""
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
@@ -48,3 +63,8 @@ class Files:
         finally:
             stream.close()
         self.move(pending, path)
+
+    def _new_folder(self, parent: str) -> str:
+        folder = f"{parent.rstrip('/')}/retailmart-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        return folder

@@ -9,6 +9,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,29 +19,23 @@ from retailmart.storage.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, str] = {}
+_session_folders: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
 _lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may go without one."""
+    """The folder that all executors can reach. Only a session on one machine may go without."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    master = spark.sparkContext.master
-    if master == "local" or master.startswith("local["):
+    if spark.sparkContext.master.startswith("local"):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in this application's scratch folder that nothing has used yet."""
-    application = spark.sparkContext.applicationId
-    with _lock:
-        if application not in _application_folders:
-            parent = shared_folder(spark)
-            _application_folders[application] = Files(spark, parent).make_temporary_folder(parent)
-    return f"{_application_folders[application]}/{label}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,6 +45,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     Spark knows its true size when it decides whether to broadcast it.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    return _copy(spark, rows, scratch_path(spark, "rows"))
+
+
+@contextmanager
+def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but read through ``spark`` and removed when the block ends."""
+    parent = _own_folder(spark)
+    with Files(spark, parent).temporary_folder(parent) as folder:
+        yield _copy(spark, rows, f"{folder}/rows")
+
+
+def _copy(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _own_folder(spark: SparkSession) -> str:
+    with _lock:
+        if spark not in _session_folders:
+            parent = shared_folder(spark)
+            _session_folders[spark] = Files(spark, parent).application_folder(parent)
+        return _session_folders[spark]

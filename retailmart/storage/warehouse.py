@@ -7,7 +7,7 @@ visible through a small numbered record that lists the table's folders::
     <root>/<layer>/<table>/versions/00000007.json
 
 A stop at any point leaves the previous version in force. Nothing is overwritten or deleted, so a
-reader is never disturbed by a writer. A table has one writer at a time.
+reader is never disturbed by a writer. One job at a time writes to a table and its sources.
 """
 
 from __future__ import annotations
@@ -15,22 +15,21 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from retailmart.functions.sql import listed, named
 from retailmart.operators.constraints import enforce
-from retailmart.operators.frames import empty_frame, union_all
+from retailmart.operators.frames import empty_frame
 from retailmart.schema import Field, Table
 from retailmart.session import apply_defaults
 from retailmart.storage.files import Files
 
 log = logging.getLogger(__name__)
 
-# Readers fold pending changes in, so after this many the table is written out whole again.
+# Readers fold upserts in, so after this many the table is written out whole again.
 MAX_PENDING_CHANGES = 16
 
 _CHANGE_FIELDS = (Field("_version", "bigint"), Field("_removed", "boolean"))
@@ -48,13 +47,15 @@ class Version:
     """What a table consists of at one point in time."""
 
     number: int = 0
-    columns: list[str] = field(default_factory=list)
+    types: dict[str, str] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
-    # The version of each parent table that the foreign keys were checked against.
-    parents: dict[str, int] = field(default_factory=dict)
-    notes: dict[str, int] = field(default_factory=dict)
+    # The version of each source table that this one reflects.
+    sources: dict[str, int] = field(default_factory=dict)
+    # Surrogate keys up to here are spent, even if their rows have been deleted since.
+    spent_keys: int = 0
+    operation: str = "replace"
 
 
 class Warehouse:
@@ -66,12 +67,27 @@ class Warehouse:
         self._files = Files(spark, root)
         self._seen: dict[str, Version] = {}
 
+    def tables(self) -> list[Table]:
+        """Every published table with its stored columns, but without its constraints."""
+        found = (
+            Table(layer, name, ())
+            for layer in self._files.names_in(self.root)
+            for name in self._files.names_in(f"{self.root}/{layer}")
+        )
+        return [self.as_stored(table) for table in found if self.exists(table)]
+
+    def as_stored(self, table: Table) -> Table:
+        """``table`` with any columns that were added to it since it was declared."""
+        types = self.version(table).types
+        added = (Field(name, types[name]) for name in types if name not in table.columns)
+        return table.extended(*added)
+
     def version(self, table: Table, number: int | None = None) -> Version:
-        """The current or the given version of a table; number 0 if it was never written."""
+        """The current or the given version of a table; number 0 is the one before any write."""
         known = self._seen.get(str(table), Version())
         wanted = self._latest_number(table, known.number) if number is None else number
-        if wanted == known.number:
-            return known
+        if wanted in (0, known.number):
+            return known if wanted else Version()
         found = Version(**json.loads(self._files.read_text(self._record(table, wanted))))
         if number is None:
             self._seen[str(table)] = found
@@ -82,12 +98,12 @@ class Warehouse:
 
     def holds(self, table: Table, batch: Batch | None) -> bool:
         """Whether ``batch`` has been written to the table."""
-        return batch is not None and self.version(table).batches.get(batch.source, -1) >= batch.number
+        return bool(batch) and self.version(table).batches.get(batch.source, -1) >= batch.number
 
-    def read(self, table: Table, number: int | None = None) -> DataFrame:
-        """The declared columns of a table, as of now or of version ``number``."""
-        version = self.version(table, number)
-        if version.number == 0:
+    def read(self, table: Table) -> DataFrame:
+        """The declared columns of a table as it is now; later writes do not show in the result."""
+        version = self.version(table)
+        if not version.number:
             raise FileNotFoundError(f"{table} has not been written to {self.root}")
         return self._rows(table, version)
 
@@ -95,23 +111,40 @@ class Warehouse:
         """Like :meth:`read`, with no rows for a table that was never written."""
         return self._rows(table, self.version(table))
 
+    def read_as_seen_by(self, table: Table, source: Table) -> DataFrame:
+        """``source`` as it was when ``table`` was last written."""
+        return self._rows(source, self.version(source, self._seen_number(table, source)))
+
+    def is_current(self, table: Table) -> bool:
+        """Whether no source of ``table`` has been written since the table itself."""
+        return self.version(table).sources == self._sources(table)
+
+    def unseen_keys(self, table: Table, source: Table) -> DataFrame:
+        """The keys of ``source``, with repeats, that may have changed since ``table`` was written."""
+        numbers = range(self._seen_number(table, source) + 1, self.version(source).number + 1)
+        later = [self.version(source, number) for number in numbers]
+        if any(version.operation == "replace" for version in later):
+            touched = self.read_as_seen_by(table, source).unionByName(self.read(source))
+        else:
+            touched = self._scan(source, [v.changes[-1] for v in later if v.operation == "upsert"])
+        return touched.select(*source.key)
+
     def replace(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Make ``rows`` the whole content of the table."""
+        """Make ``rows`` the whole content of the table. Earlier batches may then come again."""
         if self.holds(table, batch):
             return
-        current = self.version(table)
-        folder = self._write(table, table.conform(rows))
-        # What was appended before is gone, so those batches may be loaded again.
-        draft = Version(current.number + 1, table.columns, [folder])
-        self._publish(table, self._audit(table, draft, self._rows(table, draft)), batch)
+        draft = Version(self.version(table).number + 1, table.types, sources=self._sources(table))
+        draft = replace(draft, folders=[self._write(table, table.conform(rows))])
+        self._enforce(table, self._rows(table, draft))
+        self._publish(table, draft, batch)
 
     def append(self, table: Table, rows: DataFrame, batch: Batch) -> None:
         """Add ``rows`` to a table without constraints, leaving its files as they are."""
-        if table.key or table.unique or table.foreign_keys or table.required:
+        if table.key or table.required or table.foreign_keys:
             raise ValueError(f"{table} has constraints; use upsert")
         if self.holds(table, batch):
             return
-        draft = self._successor(table)
+        draft = self._successor(table, "append")
         folder = self._write(table, table.conform(rows))
         self._publish(table, replace(draft, folders=[*draft.folders, folder]), batch)
 
@@ -119,81 +152,91 @@ class Warehouse:
         self,
         table: Table,
         rows: DataFrame,
-        removed: DataFrame | None = None,
         batch: Batch | None = None,
-        notes: Mapping[str, int] | None = None,
-        audit_whole_table: bool = True,
+        remove_when: str = "false",
+        spent_keys: int = 0,
     ) -> None:
-        """Insert or replace ``rows`` by key and delete the keys in ``removed``, in one step.
+        """Insert or replace ``rows`` by key; those that meet ``remove_when`` delete their key.
 
-        Only the changes are written. Without ``audit_whole_table`` only they are checked too,
-        which is enough for every constraint but ``Table.unique``.
+        Only the changes are written. The other rows were checked before, so only the changes are
+        checked, unless they bring surrogate keys, which could clash with any row's.
         """
         if self.holds(table, batch):
             return
-        draft = self._successor(table)
-        changes = table.conform(rows).withColumn("_removed", F.lit(False))
-        if removed is not None:
-            removals = removed.select(*table.key, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        folder = self._write(table, changes.withColumn("_version", F.lit(draft.number).cast("bigint")))
-        draft = replace(draft, changes=[*draft.changes, folder], notes={**draft.notes, **(notes or {})})
-        audited = draft if audit_whole_table else replace(draft, folders=[], changes=[folder])
-        checked = self._audit(table, draft, self._rows(table, audited))
-        self._publish(table, checked, batch)
+        draft = replace(self._successor(table, "upsert"), sources=self._sources(table))
+        changes = table.conform(rows, f"{draft.number}L AS _version", f"{remove_when} AS _removed")
+        folder = self._write(table, changes)
+        spent_keys = max(spent_keys, draft.spent_keys)
+        draft = replace(draft, changes=[*draft.changes, folder], spent_keys=spent_keys)
+        audited = draft if table.surrogate_key else Version(changes=[folder])
+        self._enforce(table, self._rows(table, audited))
+        self._publish(table, draft, batch)
         if len(draft.changes) >= MAX_PENDING_CHANGES:
             self.compact(table)
 
     def compact(self, table: Table) -> None:
-        """Write a table with pending changes out whole. Its rows stay the same."""
+        """Write a table out as one folder of plain Parquet files. Its rows stay the same."""
+        table, current = self.as_stored(table), self.version(table)
+        if current.changes or len(current.folders) > 1:
+            self.rewrite(table, self.read(table))
+
+    def rewrite(self, table: Table, rows: DataFrame) -> None:
+        """Store the rows that the table already holds anew, possibly with further columns.
+
+        Unlike :meth:`replace`, this keeps the record of batches and is no change to dependents.
+        """
         current = self.version(table)
-        if current.changes:
-            draft = self._successor(table)
-            folder = self._write(table, self._rows(table, current))
-            self._publish(table, replace(draft, folders=[folder], changes=[]), None)
+        folder = self._write(table, table.conform(rows))
+        draft = replace(current, number=current.number + 1, types=table.types, operation="rewrite")
+        draft = replace(draft, folders=[folder], changes=[])
+        self._enforce(table, self._rows(table, draft))
+        self._publish(table, draft, None)
 
     def _rows(self, table: Table, version: Version) -> DataFrame:
         if not version.changes:
             return self._scan(table, version.folders)
-        changes = self._scan(table.extended(*_CHANGE_FIELDS), version.changes)
-        latest = changes
+        changes = latest = self._scan(table.extended(*_CHANGE_FIELDS), version.changes)
         if len(version.changes) > 1:
-            others = [name for name in changes.columns if name not in table.key]
-            newest = F.max_by(F.struct(*others), "_version").alias("_row")
-            latest = changes.groupBy(*table.key).agg(newest).select(*table.key, "_row.*")
-        parts = [latest.where(~F.col("_removed")).select(*table.columns)]
-        if version.folders:
-            earlier = self._scan(table, version.folders)
-            parts.append(earlier.join(changes.select(*table.key), list(table.key), "left_anti"))
-        return union_all(parts)
+            others = listed(name for name in changes.columns if name not in table.key)
+            newest = named(_row=f"max_by(struct({others}), _version)")
+            latest = changes.groupBy(*table.key).agg(*newest).selectExpr(*table.key, "_row.*")
+        rows = latest.where("NOT _removed").selectExpr(*table.columns)
+        if not version.folders:
+            return rows
+        earlier = self._scan(table, version.folders)
+        return rows.unionByName(earlier.join(changes, list(table.key), "left_anti"))
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
-            return empty_frame(self.spark, table.fields)
+            return empty_frame(self.spark, table.types)
         reader = self.spark.read.schema(table.ddl).option("recursiveFileLookup", "true")
         return reader.parquet(*(f"{self._home(table)}/{folder}" for folder in folders))
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"data/{uuid.uuid4().hex}"
-        writer = rows.write
         if table.folder_by:
-            writer = rows.withColumn("of", F.url_encode(table.folder_by)).write.partitionBy("of")
-        writer.parquet(f"{self._home(table)}/{folder}")
+            rows = rows.selectExpr("*", f"url_encode({table.folder_by}) AS source")
+        path = f"{self._home(table)}/{folder}"
+        rows.write.parquet(path, partitionBy="source" if table.folder_by else None)
         return folder
 
-    def _successor(self, table: Table) -> Version:
+    def _successor(self, table: Table, operation: str) -> Version:
         current = self.version(table)
-        if current.number and current.columns != table.columns:
-            raise ValueError(f"{table} is stored with the columns {current.columns}")
-        return replace(current, number=current.number + 1, columns=table.columns)
+        if current.number and current.types != table.types:
+            raise ValueError(f"{table} is stored with the columns {current.types}")
+        return replace(current, number=current.number + 1, types=table.types, operation=operation)
+
+    def _sources(self, table: Table) -> dict[str, int]:
+        return {str(source): self.version(source).number for source in table.sources}
+
+    def _seen_number(self, table: Table, source: Table) -> int:
+        return self.version(table).sources.get(str(source), 0)
 
-    def _audit(self, table: Table, draft: Version, rows: DataFrame) -> Version:
-        numbers = {link.parent: self.version(link.parent).number for link in table.foreign_keys}
-        enforce(rows, table, {parent: self.read(parent, n) for parent, n in numbers.items()})
-        return replace(draft, parents={str(parent): n for parent, n in numbers.items()})
+    def _enforce(self, table: Table, rows: DataFrame) -> None:
+        enforce(rows, table, {link.parent: self.read(link.parent) for link in table.foreign_keys})
 
     def _publish(self, table: Table, draft: Version, batch: Batch | None) -> None:
-        if batch is not None:
+        if batch:
             draft = replace(draft, batches={**draft.batches, batch.source: batch.number})
         self._files.create_text(self._record(table, draft.number), json.dumps(asdict(draft)))
         self._seen[str(table)] = draft

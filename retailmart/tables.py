@@ -8,17 +8,16 @@ from __future__ import annotations
 
 from retailmart.schema import MONEY, TIMESTAMP, WIDE_MONEY, Field, ForeignKey, Table
 
-QUARANTINE_REASON = "quarantine_reason"
-
 
 def staging(table: Table) -> Table:
     """The staging table that feeds a base table."""
     return table.unconstrained("staging")
 
 
-def quarantine(table: Table) -> Table:
-    """Where rows refused by ``table`` are kept, each with the reason."""
-    return table.unconstrained("quarantine").extended(Field(QUARANTINE_REASON, "string"))
+def quarantine(table: Table, offered: Table | None = None) -> Table:
+    """Where rows refused by ``table`` are kept, with the reason, in the shape of ``offered``."""
+    kept = (offered or table).unconstrained("quarantine", table.name)
+    return kept.extended(Field("quarantine_reason", "string"))
 
 
 def _id(name: str) -> Field:
@@ -54,15 +53,9 @@ CUSTOMERS = Table(
     key=("customer_id",),
 )
 
-PRODUCT_MEASURES = (
-    "product_name_length",
-    "product_description_length",
-    "product_photos_qty",
-    "product_weight_g",
-    "product_length_cm",
-    "product_height_cm",
-    "product_width_cm",
-)
+LISTING_MEASURES = ("product_name_length", "product_description_length", "product_photos_qty")
+PARCEL_MEASURES = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
+PRODUCT_MEASURES = LISTING_MEASURES + PARCEL_MEASURES
 
 PRODUCTS = Table(
     "base",
@@ -144,7 +137,8 @@ BASE_LINKS = (
     (ORDER_REVIEWS, ForeignKey("order_id", ORDERS)),
 )
 
-EXTENDED_ORDER_ITEMS = ORDER_ITEMS.extended(
+# The columns that can be added to the stored base items.
+CALCULATED_FIELDS = (
     Field("calc_total_price", WIDE_MONEY),
     Field("calc_profit_margin", WIDE_MONEY),
     Field("calc_delivery_time_days", "int"),
@@ -155,7 +149,7 @@ CALCULATED_ITEMS = Table(
     "derived",
     "calculated_items",
     (
-        *ORDER_ITEMS.fields[:5],
+        *ORDER_ITEMS.pick(*ITEM_KEY, "product_id", "seller_id", "shipping_limit_date"),
         Field("product_price", MONEY, required=True),
         Field("freight_value", MONEY, required=True),
         Field("total_price", MONEY, required=True),
@@ -172,13 +166,14 @@ PRICE_VIEW = Table(
     "derived",
     "item_prices",
     (
-        *ORDER_ITEMS.fields[:4],
+        *ORDER_ITEMS.pick(*ITEM_KEY, "product_id", "seller_id"),
         Field("product_price", MONEY, required=True),
         Field("freight_value", MONEY, required=True),
         Field("calculated_total_price", WIDE_MONEY, required=True),
         Field("calculated_profit_margin", WIDE_MONEY, required=True),
     ),
     key=ITEM_KEY,
+    sources=(ORDER_ITEMS,),
 )
 
 DIM_DATE = Table(
@@ -202,9 +197,9 @@ DIM_DATE = Table(
 )
 
 
-def _dimension(name: str, surrogate: str, source: Table, columns: list[str]) -> Table:
-    fields = (Field(surrogate, "bigint", required=True), *map(source.field, columns))
-    return Table("star", name, fields, key=source.key, unique=(surrogate,))
+def _dimension(name: str, surrogate_key: str, source: Table, columns: list[str]) -> Table:
+    fields = (Field(surrogate_key, "bigint", required=True), *source.pick(*columns))
+    return Table("star", name, fields, source.key, surrogate_key, sources=(source,))
 
 
 DIM_CUSTOMERS = _dimension("dim_customers", "customer_key", CUSTOMERS, CUSTOMERS.columns)
@@ -213,44 +208,31 @@ DIM_PRODUCTS = _dimension(
     "dim_products",
     "product_key",
     PRODUCTS,
-    [
-        "product_id",
-        "product_category_name",
-        "product_weight_g",
-        "product_length_cm",
-        "product_height_cm",
-        "product_width_cm",
-    ],
+    ["product_id", "product_category_name", *PARCEL_MEASURES],
 )
-
-DIMENSION_SOURCES = {DIM_CUSTOMERS: CUSTOMERS, DIM_PRODUCTS: PRODUCTS, DIM_SELLERS: SELLERS}
+KEYED_DIMENSIONS = (DIM_CUSTOMERS, DIM_PRODUCTS, DIM_SELLERS)
 
 FACT_ORDER_ITEMS = Table(
     "star",
     "fact_order_items",
     (
         Field("order_item_key", "bigint", required=True),
-        _id("order_id"),
-        Field("order_item_id", "int", required=True),
+        *ORDER_ITEMS.pick(*ITEM_KEY),
         Field("customer_key", "bigint", required=True),
         Field("product_key", "bigint", required=True),
         Field("seller_key", "bigint", required=True),
-        _id("product_id"),
-        _id("seller_id"),
-        Field("shipping_limit_date", TIMESTAMP, required=True),
-        Field("product_price", MONEY, required=True),
-        Field("freight_value", MONEY, required=True),
-        Field("total_price", MONEY, required=True),
-        Field("delivery_time_days", "int"),
-        Field("profit_margin", MONEY, required=True),
+        *ORDER_ITEMS.pick("product_id", "seller_id", "shipping_limit_date"),
+        *CALCULATED_ITEMS.pick(
+            "product_price", "freight_value", "total_price", "delivery_time_days", "profit_margin"
+        ),
     ),
     key=ITEM_KEY,
-    unique=("order_item_key",),
-    foreign_keys=(
-        ForeignKey("customer_key", DIM_CUSTOMERS),
-        ForeignKey("product_key", DIM_PRODUCTS),
-        ForeignKey("seller_key", DIM_SELLERS),
-    ),
+    surrogate_key="order_item_key",
+    foreign_keys=tuple(ForeignKey(table.surrogate_key, table) for table in KEYED_DIMENSIONS),
+    sources=(ORDER_ITEMS, ORDERS, *KEYED_DIMENSIONS),
 )
 
-STAR_TABLES = (DIM_DATE, DIM_CUSTOMERS, DIM_PRODUCTS, DIM_SELLERS, FACT_ORDER_ITEMS)
+STAR_TABLES = (DIM_DATE, *KEYED_DIMENSIONS, FACT_ORDER_ITEMS)
+
+# The base tables that the star schema is built from.
+SALES_TABLES = (ORDER_ITEMS, ORDERS, CUSTOMERS, PRODUCTS, SELLERS)
