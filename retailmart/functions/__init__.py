@@ -1,6 +1 @@
-"""Scalar building blocks, all made of Spark's own functions.
-
-Each takes and returns Spark SQL expression text, so it fits ``selectExpr``, ``where`` and
-``spark.sql`` alike. Text also reaches the JVM in one call, where a ``Column`` takes one per
-operator; for the wide rules of loading and cleaning that is most of the time spent on planning.
-"""
+"""Column expressions, all made of Spark's own functions. Like those, they take columns or names."""

@@ -2,40 +2,52 @@
 
 from __future__ import annotations
 
-# What source systems send for "no date".
-PLACEHOLDER_TIMESTAMP = "1900-01-01 00:00:00"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from retailmart.functions.columns import ColumnOrName, as_column
+from retailmart.schema import TIMESTAMP
 
-def placeholder_to_null(timestamp: str) -> str:
-    """Null for ``PLACEHOLDER_TIMESTAMP``."""
-    return f"if({timestamp} = TIMESTAMP_NTZ '{PLACEHOLDER_TIMESTAMP}', NULL, {timestamp})"
+# What source systems send for "no date".
+PLACEHOLDER_TIMESTAMP = "TIMESTAMP_NTZ '1900-01-01 00:00:00'"
 
 
-def day_of(timestamp: str) -> str:
-    """The calendar day of a timestamp."""
-    return f"CAST({timestamp} AS date)"
+def placeholder_to_null(timestamp: ColumnOrName) -> Column:
+    """Null for ``PLACEHOLDER_TIMESTAMP``."""
+    timestamp = as_column(timestamp)
+    return F.when(timestamp != F.expr(PLACEHOLDER_TIMESTAMP), timestamp)
 
 
-def month_of(timestamp: str) -> str:
+def month_of(timestamp: ColumnOrName) -> Column:
     """The first day of a timestamp's month."""
-    return f"trunc({day_of(timestamp)}, 'month')"
+    return F.trunc(F.to_date(timestamp), "month")
 
 
-def days_between(start: str, end: str) -> str:
+def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Midnights crossed from ``start`` to ``end``: 23:59:59 to 00:00:01 is one day."""
-    return f"datediff({day_of(end)}, {day_of(start)})"
+    return F.datediff(end, start)
 
 
-def months_between(start: str, end: str) -> str:
-    """Month ends crossed from one date to another."""
-    return f"((year({end}) - year({start})) * 12 + month({end}) - month({start}))"
+def months_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Month ends crossed from ``start`` to ``end``: January 31 to February 1 is one month."""
+    return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
 
 
-def date_key(day: str) -> str:
+def date_key(day: ColumnOrName) -> Column:
     """The date as the number yyyyMMdd."""
-    return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
+    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
-def sunday_week(day: str) -> str:
+def sunday_week(day: ColumnOrName) -> Column:
     """Week of the year where January 1 is in week 1 and every Sunday starts a new one."""
-    return f"((dayofyear({day}) - dayofweek({day}) + 13) div 7)"
+    return F.floor((F.dayofyear(day) - F.dayofweek(day) + 13) / 7)
+
+
+def day_name(day: ColumnOrName) -> Column:
+    """The full English name of the weekday."""
+    return F.date_format(as_column(day).cast(TIMESTAMP), "EEEE")
+
+
+def month_name(day: ColumnOrName) -> Column:
+    """The full English name of the month."""
+    return F.date_format(as_column(day).cast(TIMESTAMP), "MMMM")

@@ -1,42 +1,39 @@
-"""Exact arithmetic on money and whole numbers."""
+"""Exact arithmetic on money and whole numbers, and scaling numbers for models."""
 
 from __future__ import annotations
 
-from retailmart.schema import MONEY_SUM
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-LARGEST_MONEY = "9999999999999999.99"
+from retailmart.functions.columns import ColumnOrName, as_column
+from retailmart.schema import DOUBLE, INT, MONEY, MONEY_SUM
 
 
-def fits_money(amount: str) -> str:
-    """Whether ``amount`` can be stored as decimal(18,2)."""
-    return f"(abs({amount}) <= {LARGEST_MONEY})"
+def fits_money(amount: ColumnOrName) -> Column:
+    """Whether ``amount``, which is not null, can be stored as decimal(18,2)."""
+    return as_column(amount).try_cast(MONEY).isNotNull()
 
 
-def as_money_sum(amount: str) -> str:
-    """``amount`` in the type of all reported totals, however often it was summed before."""
-    return f"CAST({amount} AS {MONEY_SUM})"
+def money_sum(amount: ColumnOrName) -> Column:
+    """Aggregate: the exact sum, in one type however often the amounts were summed before."""
+    return F.sum(amount).cast(MONEY_SUM)
 
 
-def money_sum(amount: str) -> str:
-    """The exact sum; null without rows."""
-    return as_money_sum(f"sum({amount})")
+def or_zero(number: ColumnOrName) -> Column:
+    """0 for null."""
+    return F.coalesce(number, F.lit(0))
 
 
-def money_sum_or_zero(amount: str) -> str:
-    """The exact sum; 0 without rows."""
-    return as_money_sum(f"coalesce(sum({amount}), 0)")
-
-
-def truncated_mean(total: str, count: str) -> str:
+def truncated_mean(total: ColumnOrName, count: ColumnOrName) -> Column:
     """The mean of whole numbers, cut toward zero: 1, 2, 2 give 1 and -1, -2, -2 give -1."""
-    return f"CAST(({total}) div ({count}) AS int)"
+    return F.call_function("div", total, count).cast(INT)
 
 
-def clamped(number: str, low: int, high: int) -> str:
+def clamped(number: ColumnOrName, low: int, high: int) -> Column:
     """``number`` kept within the bounds; ``low`` for null."""
-    return f"least(greatest({number}, {low}), {high})"
+    return F.least(F.greatest(number, F.lit(low)), F.lit(high))
 
 
-def log_scale(number: str) -> str:
+def log_scale(number: ColumnOrName) -> Column:
     """ln(1 + x), with null and negative numbers taken as 0."""
-    return f"log1p(greatest(CAST({number} AS double), 0D))"
+    return F.log1p(F.greatest(as_column(number).cast(DOUBLE), F.lit(0.0)))

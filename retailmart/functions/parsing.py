@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from retailmart.functions.sql import literal
-from retailmart.schema import MONEY, TIMESTAMP
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from retailmart.functions.columns import ColumnOrName, as_column
+from retailmart.schema import INT, MONEY, TIMESTAMP
 
 # The spellings accepted per type. Spark's casts alone would also take '1e3', '2020' or '2020-1-5'.
 ACCEPTED_FORMATS = {
-    "int": r"[+-]?[0-9]+",
+    INT: r"[+-]?[0-9]+",
     MONEY: r"[+-]?[0-9]+(?:\.[0-9]+)?",
     TIMESTAMP: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?",
 }
 
 
-def parse(text: str, data_type: str) -> str:
+def parse(text: ColumnOrName, data_type: DataType) -> Column:
     """``text`` without surrounding spaces as ``data_type``; null unless it is valid and fits.
 
     Amounts are taken to the nearest cent, halves away from zero. A date alone means midnight.
     """
-    pattern = literal(rf"\A *{ACCEPTED_FORMATS[data_type]} *\z")
-    return f"if({text} RLIKE {pattern}, try_cast(trim({text}) AS {data_type}), NULL)"
+    well_spelled = as_column(text).rlike(rf"\A *{ACCEPTED_FORMATS[data_type]} *\z")
+    return F.when(well_spelled, F.trim(text).try_cast(data_type))

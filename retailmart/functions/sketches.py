@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from retailmart.functions.columns import ColumnOrName
+
 # A sketch keeps the 2^14 smallest hashes (128 KB). Up to that many values it counts exactly, and
 # beyond with a standard error of 0.8%, whatever the order in which the values came.
 SKETCH_SIZE_LOG2 = 14
 
 
-def sketch_of(value: str) -> str:
+def sketch_of(value: ColumnOrName) -> Column:
     """Aggregate: the sketch of a group's values, which are not null."""
     # Sketches skip the empty string, which is an id like any other once it is hashed.
-    return f"theta_sketch_agg(xxhash64({value}), {SKETCH_SIZE_LOG2})"
+    return F.theta_sketch_agg(F.xxhash64(value), SKETCH_SIZE_LOG2)
 
 
-def combined(sketch: str) -> str:
+def combined(sketch: ColumnOrName) -> Column:
     """Aggregate: the sketch of all values in a group's sketches."""
-    return f"theta_union_agg({sketch}, {SKETCH_SIZE_LOG2})"
+    return F.theta_union_agg(sketch, SKETCH_SIZE_LOG2)
 
 
-def distinct_estimate(sketch: str) -> str:
+def distinct_estimate(sketch: ColumnOrName) -> Column:
     """The number of distinct values behind a sketch."""
-    return f"theta_sketch_estimate({sketch})"
+    return F.theta_sketch_estimate(sketch)

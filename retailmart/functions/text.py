@@ -2,40 +2,54 @@
 
 from __future__ import annotations
 
-# Code points of the control characters that some review sources leave in free text.
-STRAY_CONTROL_CHARACTERS = (0, 1)
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from retailmart.functions.columns import ColumnOrName, as_column
 
-def utf16_length(text: str) -> str:
+# The control characters that some review sources leave in free text.
+STRAY_CONTROL_CHARACTERS = ("\x00", "\x01")
+
+_TWO_UNIT_CHARACTER = r"[\x{10000}-\x{10FFFF}]"
+
+
+def utf16_length(text: ColumnOrName) -> Column:
     """Length in UTF-16 units, the unit of declared column sizes: most emoji count 2."""
-    recoded = f"shiftright(octet_length(encode({text}, 'UTF-16BE')), 1)"
-    return f"if(length({text}) = octet_length({text}), octet_length({text}), {recoded})"
+    size = F.octet_length(text)
+    is_ascii = F.length(text) == size
+    return F.when(is_ascii, size).otherwise(_counted_units(text))
 
 
-def longer_than(text: str, limit: int) -> str:
+def longer_than(text: ColumnOrName, limit: int) -> Column:
     """Whether ``text`` has more than ``limit`` UTF-16 units; null for null."""
     # A text never has more UTF-16 units than UTF-8 bytes, which spares most values the count.
-    return f"(octet_length({text}) > {limit} AND {utf16_length(text)} > {limit})"
+    return (F.octet_length(text) > limit) & (_counted_units(text) > limit)
 
 
-def empty_to_null(text: str) -> str:
+def empty_to_null(text: ColumnOrName) -> Column:
     """Null for the empty string; spaces are a value."""
-    return f"if({text} = '', NULL, {text})"
+    text = as_column(text)
+    return F.when(text != "", text)
 
 
-def blank_to_null(text: str) -> str:
+def blank_to_null(text: ColumnOrName) -> Column:
     """Null for a text that is empty or only spaces (U+0020); any other text is kept as it is."""
-    return f"if(rtrim({text}) = '', NULL, {text})"
+    return F.when(F.rtrim(text) != "", as_column(text))
 
 
-def strip_control_characters(text: str) -> str:
+def strip_control_characters(text: ColumnOrName) -> Column:
     """Remove ``STRAY_CONTROL_CHARACTERS``."""
-    for code_point in STRAY_CONTROL_CHARACTERS:
-        text = f"replace({text}, chr({code_point}))"
-    return text
+    stripped = as_column(text)
+    for character in STRAY_CONTROL_CHARACTERS:
+        stripped = F.replace(stripped, F.lit(character))
+    return stripped
 
 
-def fold_case(text: str) -> str:
+def fold_case(text: ColumnOrName) -> Column:
     """A key under which texts are equal if they differ only in case or trailing spaces."""
     # The UNICODE collation lower-cases the same way whatever the executor's locale is.
-    return f"collate(lower(collate(rtrim({text}), 'UNICODE')), 'UTF8_BINARY')"
+    return F.collate(F.lower(F.collate(F.rtrim(text), "UNICODE")), "UTF8_BINARY")
+
+
+def _counted_units(text: ColumnOrName) -> Column:
+    return F.length(F.regexp_replace(text, _TWO_UNIT_CHARACTER, ".."))

@@ -6,25 +6,23 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from retailmart import tables
-from retailmart.operators.frames import local_frame, row_counts
+from retailmart.concurrency import for_each, together
+from retailmart.operators.frames import labelled_union, local_frame, row_counts
 from retailmart.plans import cleaning
 from retailmart.plans.quality import staged_name
 from retailmart.schema import Table
-from retailmart.session import for_each
-from retailmart.storage.warehouse import Batch, Warehouse
+from retailmart.storage.versions import Batch
+from retailmart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_VERDICT_COLUMNS = {
-    "table_name": "string",
-    "candidate_rows": "bigint",
-    "null_rows": "bigint",
-    "broken_keys": "bigint",
-    "accepted": "boolean",
-    "written_rows": "bigint",
-}
+_VERDICT_SCHEMA = (
+    "table_name string, candidate_rows bigint, null_rows bigint, broken_keys bigint, "
+    "accepted boolean, written_rows bigint"
+)
 
 
 def stored_staging(warehouse: Warehouse) -> dict[Table, DataFrame]:
@@ -32,19 +30,29 @@ def stored_staging(warehouse: Warehouse) -> dict[Table, DataFrame]:
     return {table: warehouse.read(tables.staging(table)) for table in tables.BASE_TABLES}
 
 
+def build(
+    warehouse: Warehouse, staged: Mapping[Table, DataFrame], run: Batch | None = None
+) -> None:
+    """Build several base tables at once. Those that ``run`` has finished before are kept."""
+    for_each(warehouse.spark, staged, lambda t: build_table(warehouse, t, staged[t], run))
+
+
 def build_table(
     warehouse: Warehouse, table: Table, staged: DataFrame, run: Batch | None = None
 ) -> None:
     """Replace a base table by the clean rows of ``staged``, and its quarantine by the refused."""
-    warehouse.replace(table, cleaning.clean(staged, table), run)
-    if cleaning.RULES[table].can_quarantine:
-        refused = cleaning.quarantined(staged, warehouse.read(table), table)
-        warehouse.replace(tables.quarantine(table), refused, run)
+    rule = cleaning.RULES[table]
 
+    def set_aside(conflicts: DataFrame | None = None) -> None:
+        if rule.can_quarantine:
+            refused = cleaning.quarantined(staged, table, conflicts)
+            warehouse.replace(tables.quarantine(table), refused, run)
 
-def build(warehouse: Warehouse, staged: Mapping[Table, DataFrame], run: Batch | None = None) -> None:
-    """Build several base tables at once. Those that ``run`` has finished before are kept."""
-    for_each(warehouse.spark, staged, lambda t: build_table(warehouse, t, staged[t], run))
+    verdicts = cleaning.verdicts(staged, table)
+    if rule.highest:
+        together(warehouse.spark, lambda: warehouse.replace(table, verdicts, run), set_aside)
+    else:
+        warehouse.replace_except(table, verdicts, F.col("conflicting"), set_aside, run)
 
 
 def build_strictly(warehouse: Warehouse, staged: Mapping[Table, DataFrame]) -> DataFrame:
@@ -57,19 +65,34 @@ def build_strictly(warehouse: Warehouse, staged: Mapping[Table, DataFrame]) -> D
         candidates = cleaning.strict_candidates(staged[table], table)
         rows, null_rows, broken_keys = cleaning.strict_verdict(candidates, table).first()
         if null_rows:
-            column = cleaning.RULES[table].quarantine_without
-            log.warning("%s refused: %d rows lack the required %s", table, null_rows, column)
+            columns = cleaning.RULES[table].quarantine_without
+            log.warning("%s refused: %d rows lack %s", table, null_rows, ", ".join(columns))
         if broken_keys:
-            log.warning("%s refused: %d values of the key %s repeat", table, broken_keys, table.key)
+            log.warning("%s refused: %d values of %s repeat", table, broken_keys, *table.key)
         accepted = not (null_rows or broken_keys)
         if accepted:
             warehouse.replace(table, candidates)
         return staged_name(table), rows, null_rows, broken_keys, accepted, rows if accepted else 0
 
-    return local_frame(warehouse.spark, _VERDICT_COLUMNS, for_each(warehouse.spark, staged, attempt))
+    return local_frame(warehouse.spark, _VERDICT_SCHEMA, for_each(warehouse.spark, staged, attempt))
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """The number of rows in each base table, under a title such as 'Order Items'."""
     titles = {table.name.replace("_", " ").title(): table for table in tables.BASE_TABLES}
     return row_counts({title: warehouse.read(t) for title, t in titles.items()}, "table_name")
+
+
+def quarantine_summary(warehouse: Warehouse) -> DataFrame:
+    """Per base table and reason, the rows in quarantine and how many different ids they carry."""
+    quarantined = {
+        table.name: warehouse.read_or_empty(tables.quarantine(table)).select(
+            "quarantine_reason", F.col(table.key[0]).alias("id")
+        )
+        for table in tables.BASE_TABLES
+    }
+    return (
+        labelled_union(quarantined, "table_name")
+        .groupBy("table_name", "quarantine_reason")
+        .agg(F.count("*").alias("row_count"), F.count_distinct("id").alias("id_count"))
+    )

@@ -1,71 +1,84 @@
-"""Building the star schema from the stored base tables, and reading it back."""
+"""Building the star schema from clean rows, and reading it back."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from retailmart import tables
+from retailmart.concurrency import for_each, together
 from retailmart.operators.frames import row_counts
 from retailmart.operators.joins import lookup
 from retailmart.operators.keys import with_dense_key
 from retailmart.plans import item_measures, star
+from retailmart.plans.item_measures import BaseRows
 from retailmart.schema import Table
-from retailmart.session import together
-from retailmart.storage.scratch import temporary_copy
-from retailmart.storage.warehouse import Batch, Warehouse
+from retailmart.storage.scratch import temporary_copy, temporary_split
+from retailmart.storage.versions import Batch
+from retailmart.storage.warehouse import Warehouse
 from retailmart.tables import FACT_ORDER_ITEMS as FACT
+from retailmart.tables import KEYED_DIMENSIONS
 
 NARROW_FACT_VIEW = "fact_sales"
 FACT_QUARANTINE = tables.quarantine(FACT, tables.ORDER_ITEMS)
 
 
-def build_calendar(warehouse: Warehouse, orders: DataFrame, run: Batch | None = None) -> None:
+def build(warehouse: Warehouse, base: BaseRows, run: Batch | None = None) -> None:
+    """Build the four dimensions and the fact.
+
+    Started again with the same ``run``, the build keeps the tables it has finished, with their
+    surrogate keys. Without one it replaces all five.
+    """
+    together(
+        warehouse.spark,
+        lambda: build_calendar(warehouse, base, run),
+        lambda: build_keyed_tables(warehouse, base, run),
+    )
+
+
+def build_calendar(warehouse: Warehouse, base: BaseRows, run: Batch | None = None) -> None:
     """Replace the date dimension. Its days come from one sequence, so one file holds them all."""
-    warehouse.replace(tables.DIM_DATE, star.calendar(orders).sortWithinPartitions("date_key"), run)
+    days = star.calendar(base(tables.ORDERS)).sortWithinPartitions("date_key")
+    warehouse.replace(tables.DIM_DATE, days, run)
+
+
+def build_keyed_tables(warehouse: Warehouse, base: BaseRows, run: Batch | None = None) -> None:
+    """Replace the three dimensions that the fact points to, and then the fact."""
+    for_each(warehouse.spark, KEYED_DIMENSIONS, lambda t: build_dimension(warehouse, t, base, run))
+    build_fact(warehouse, base, run)
+    publish_narrow_fact(warehouse)
 
 
-def build_dimension(warehouse: Warehouse, dimension: Table, run: Batch | None = None) -> None:
+def build_dimension(
+    warehouse: Warehouse, dimension: Table, base: BaseRows, run: Batch | None = None
+) -> None:
     """Replace a dimension by the rows of its base table, numbered from 1."""
     if warehouse.holds(dimension, run):
         return
     (source,) = dimension.sources
-    # Rows are numbered by their place in their files, so upserts must be folded in first.
-    warehouse.compact(source)
-    warehouse.replace(dimension, with_dense_key(warehouse.read(source), dimension.surrogate_key), run)
+    members = base(source).select(*dimension.key, *dimension.attributes)
+    with temporary_copy(warehouse.spark, members) as unnumbered:
+        warehouse.replace(dimension, with_dense_key(unnumbered, dimension.surrogate_key), run)
 
 
-def build_fact(warehouse: Warehouse, run: Batch | None = None) -> None:
-    """Replace the fact, given its dimensions, and publish its narrow form in the session."""
-    sources = [warehouse.read(table) for table in FACT.sources]
-
-    def write_fact() -> None:
-        if warehouse.holds(FACT, run):
-            return
-        rows = star.sold_items(*sources).selectExpr(*FACT.key, *FACT.attributes)
-        with temporary_copy(warehouse.spark, rows) as unnumbered:
-            warehouse.replace(FACT, with_dense_key(unnumbered, FACT.surrogate_key), run)
-
-    refused = item_measures.unstorable(warehouse.read(tables.ORDER_ITEMS))
-    together(warehouse.spark, write_fact, partial(warehouse.replace, FACT_QUARANTINE, refused, run))
+def build_fact(warehouse: Warehouse, base: BaseRows, run: Batch | None = None) -> None:
+    """Replace the fact, given its stored dimensions; amounts too large go to quarantine."""
+    if warehouse.holds(FACT, run) and warehouse.holds(FACT_QUARANTINE, run):
+        return
+    dimensions = map(warehouse.read, KEYED_DIMENSIONS)
+    rows = star.fact_candidates(base(tables.ORDER_ITEMS), base(tables.ORDERS), *dimensions)
+    with temporary_split(rows, item_measures.overflowed()) as (too_large, unnumbered):
+        together(
+            warehouse.spark,
+            lambda: warehouse.replace(FACT, with_dense_key(unnumbered, FACT.surrogate_key), run),
+            lambda: warehouse.replace(FACT_QUARANTINE, item_measures.for_quarantine(too_large), run),
+        )
+
+
+def publish_narrow_fact(warehouse: Warehouse) -> None:
+    """Create or replace the session's view of the fact's keys and amounts."""
     star.narrow_fact(warehouse.read(FACT)).createOrReplaceTempView(NARROW_FACT_VIEW)
 
 
-def build(warehouse: Warehouse, run: Batch | None = None) -> None:
-    """Build the four dimensions and then the fact.
-
-    Started again with the same ``run``, the build keeps the tables it has finished, with their
-    surrogate keys. Without one it replaces all five.
-    """
-    together(
-        warehouse.spark,
-        partial(build_calendar, warehouse, warehouse.read(tables.ORDERS), run),
-        *(partial(build_dimension, warehouse, table, run) for table in tables.KEYED_DIMENSIONS),
-    )
-    build_fact(warehouse, run)
-
-
 def read_fact(warehouse: Warehouse, *dimensions: Table) -> DataFrame:
     """The stored fact with the columns of some dimensions.
 

@@ -7,78 +7,95 @@ Unlike MLlib's classifier it can pass over a missing measure.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailmart.functions.sql import listed, named
+from retailmart.functions.columns import sum_of
+from retailmart.functions.numbers import or_zero
+from retailmart.operators.joins import lookup
 from retailmart.plans.star import UNKNOWN_CATEGORY
+from retailmart.schema import DOUBLE
+from retailmart.session import shuffle_partitions
 from retailmart.storage.scratch import materialize
-from retailmart.tables import PRODUCT_MEASURES
+from retailmart.tables import PRODUCT_MEASURES as MEASURES
 
 FOLDS = 10
 MIN_LABELLED = 10
-# A model suggests among its commonest categories, up to this many.
-MAX_CATEGORIES = 1000
+# A model is handed to the tasks in rows of about this many categories, as many as it takes.
+CATEGORIES_PER_ROW = 1000
 # Keeps a measure that never varies from deciding alone.
 MIN_VARIANCE = 1e-3
 
-_MEASURES = range(len(PRODUCT_MEASURES))
+_LABEL = "product_category_name"
+# Sums of decimals, unlike those of doubles, do not depend on the order of the rows.
+_LOGARITHM, _TOTAL = "decimal(6,4)", "decimal(28,8)"
 
 
 def suggest_categories(products: DataFrame) -> DataFrame:
     """Every product with its own and a ``suggested_category``; none if too few have a label."""
-    # Logarithms are kept as decimals, whose sums do not depend on the order of the rows.
-    logs = (
-        f"CAST(ln(if({name} > 0, {name}, NULL)) AS decimal(6,4)) AS x{i}"
-        for i, name in enumerate(PRODUCT_MEASURES)
-    )
-    fold = f"pmod(xxhash64(product_id), {FOLDS}) AS fold"
-    rows = materialize(products.selectExpr("product_id", "product_category_name", fold, *logs))
+    # The logarithm is null for a measure that is missing (0) or negative.
+    logs = (F.log(name).cast(_LOGARITHM).alias(name) for name in MEASURES)
+    fold = F.pmod(F.xxhash64("product_id"), F.lit(FOLDS)).alias("fold")
+    rows = materialize(products.select("product_id", _LABEL, fold, *logs))
 
-    distance = " + ".join(
-        f"coalesce((x{i} - c.mean{i}) * (x{i} - c.mean{i}) / variance{i}, 0D)" for i in _MEASURES
-    )
-    costs = f"transform(categories, c -> struct(c.rarity + {distance} AS cost, c.name))"
-    points = rows.withColumns({f"x{i}": F.expr(f"CAST(x{i} AS double)") for i in _MEASURES})
-    # FOLDS rows of at most MAX_CATEGORIES entries.
-    return points.join(F.broadcast(_models(rows)), "fold").selectExpr(
-        "product_id", "product_category_name", f"array_min({costs}).name AS suggested_category"
+    moments = materialize(_moments(rows))
+    labelled, categories = moments.select(or_zero(F.sum("size")), F.count_distinct("name")).first()
+    if labelled < MIN_LABELLED:
+        return rows.limit(0).select("product_id", _LABEL, F.col(_LABEL).alias("suggested_category"))
+    models = _models(_from_other_folds(moments), categories // CATEGORIES_PER_ROW + 1)
+
+    def offer(category: Column) -> Column:
+        misfits = ((F.col(m) - category[m]) ** 2 / F.col(f"variance_{m}") for m in MEASURES)
+        cost = category["rarity"] + sum_of(map(or_zero, misfits))
+        return F.struct(cost.alias("cost"), category["name"].alias("name"))
+
+    return (
+        rows.withColumns({name: F.col(name).cast(DOUBLE) for name in MEASURES})
+        .repartition(shuffle_partitions(products.sparkSession), "product_id")
+        .join(materialize(models), "fold")
+        .withColumn("offer", F.array_min(F.transform("categories", offer)))
+        .groupBy("product_id", _LABEL)
+        .agg(F.min("offer")["name"].alias("suggested_category"))
     )
 
 
-def _models(rows: DataFrame) -> DataFrame:
+def _moments(rows: DataFrame) -> DataFrame:
+    """Per category and fold: its ``size``, and each measure's count, sum and sum of squares."""
+    moments = [F.count("*").alias("size")]
+    for m in MEASURES:
+        moments += [
+            F.count(m).alias(f"count_{m}"),
+            F.sum(m).alias(f"sum_{m}"),
+            F.sum(F.col(m) * F.col(m)).alias(f"squares_{m}"),
+        ]
+    labelled = rows.where(F.col(_LABEL) != UNKNOWN_CATEGORY)
+    return labelled.groupBy(F.col(_LABEL).alias("name"), "fold").agg(*moments)
+
+
+def _from_other_folds(moments: DataFrame) -> DataFrame:
+    others = F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold").cast("int"))
+    sums = (F.sum(name).cast(DOUBLE).alias(name) for name in moments.drop("name", "fold").columns)
+    return moments.withColumn("fold", F.explode(others)).groupBy("fold", "name").agg(*sums)
+
+
+def _models(learned: DataFrame, rows_per_fold: int) -> DataFrame:
     """Per fold: each category's rarity and means, and each measure's variance within categories."""
-    moments = {"size": "count(*)"}
-    for i in _MEASURES:
-        moments |= {f"n{i}": f"count(x{i})", f"s{i}": f"sum(x{i})", f"q{i}": f"sum(x{i} * x{i})"}
-    labelled = rows.where(f"product_category_name != '{UNKNOWN_CATEGORY}'")
-    own = labelled.groupBy(*named(name="product_category_name", own_fold="fold"))
-    from_others = {name: f"CAST(sum(if(fold = own_fold, 0, {name})) AS double)" for name in moments}
-    learned = (
-        own.agg(*named(**moments))
-        .selectExpr("*", f"explode(sequence(0L, {FOLDS - 1})) AS fold")
-        .groupBy("fold", "name")
-        .agg(*named(labelled="sum(size)", **from_others))
-        .selectExpr("*", "row_number() OVER (PARTITION BY fold ORDER BY size DESC, name) AS place")
-        .where(f"place <= {MAX_CATEGORIES}")
-    )
 
-    # A category that never shows a measure is taken to have the overall mean.
-    whole = "OVER (PARTITION BY fold)"
-    means = (
-        f"coalesce(try_divide(s{i}, n{i}), try_divide(sum(s{i}) {whole}, sum(n{i}) {whole}))"
-        f" AS mean{i}"
-        for i in _MEASURES
-    )
-    category = f"struct(name, -2 * ln(size) AS rarity, {listed(f'mean{i}' for i in _MEASURES)})"
-    variances = {
-        f"variance{i}": f"try_divide(sum(q{i} - s{i} * mean{i}), sum(n{i})) + {MIN_VARIANCE}"
-        for i in _MEASURES
-    }
-    gathered = f"collect_list({category}) FILTER (WHERE size > 0)"
+    def per_value(total: Column, m: str) -> Column:
+        return F.try_divide(F.sum(total.cast(_TOTAL)).cast(DOUBLE), F.sum(f"count_{m}"))
+
+    means, pooled = [], []
+    for m in MEASURES:
+        total, own_mean = F.col(f"sum_{m}"), F.try_divide(f"sum_{m}", f"count_{m}")
+        # A category that never shows a measure is taken to have the overall mean.
+        means.append(F.coalesce(own_mean, f"mean_{m}").alias(m))
+        variance = per_value(F.col(f"squares_{m}") - total * own_mean, m) + MIN_VARIANCE
+        pooled += [per_value(total, m).alias(f"mean_{m}"), variance.alias(f"variance_{m}")]
+
+    category = F.struct("name", (-2 * F.log("size")).alias("rarity"), *means)
+    row = F.pmod(F.xxhash64("name"), F.lit(rows_per_fold)).alias("row")
     return (
-        learned.selectExpr("*", *means)
-        .groupBy("fold")
-        .agg(*named(categories=gathered, labelled="sum(labelled)", **variances))
-        .where(f"labelled >= {MIN_LABELLED}")
+        lookup(learned, learned.groupBy("fold").agg(*pooled), "fold")
+        .groupBy("fold", row, *(f"variance_{m}" for m in MEASURES))
+        .agg(F.collect_list(category).alias("categories"))
     )

@@ -9,25 +9,19 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailmart import tables
 from retailmart.functions.dates import days_between
-from retailmart.functions.numbers import clamped, log_scale
-from retailmart.functions.sql import by_name, named
-from retailmart.operators.frames import empty_frame
+from retailmart.functions.numbers import clamped, log_scale, or_zero
+from retailmart.models.linear import feature_vector, linear_predictor
 from retailmart.operators.joins import lookup
-from retailmart.plans.star import PURCHASE_DAY
+from retailmart.plans.star import purchase_day
+from retailmart.schema import DOUBLE
 from retailmart.storage.scratch import materialize
 
-FEATURES = {
-    "promise": log_scale(days_between("order_purchase_timestamp", "order_estimated_delivery_date")),
-    "same_state": "CAST(customer_state = seller_state AS double)",
-    "weight": log_scale("product_weight_g"),
-}
 EFFECTS = ("customer_state", "seller_id")
 
 # Every effect starts from this many imagined items with no effect, which tames rare sellers.
@@ -36,44 +30,53 @@ RIDGE_PENALTY = 1e-4
 # Above ln(1 + days) of any two dates.
 MAX_LOG_DAYS = 20
 
-_COLUMNS = dict(order_id="string", order_item_id="int", actual_days="int", predicted_days="double")
-
 
 def forecast(sold: DataFrame, since: date) -> DataFrame:
-    """Predict the items bought on or after ``since`` from the delivered ones bought before."""
+    """Predict the items bought on or after ``since`` from the delivered ones bought before.
+
+    Without any of those, there is no prediction and no row.
+    """
+    features = _features()
     rows = materialize(
-        sold.selectExpr(
+        sold.withColumns(features).select(
             *tables.ITEM_KEY,
             *EFFECTS,
-            *(f"{sql} AS {name}" for name, sql in FEATURES.items()),
-            "delivery_time_days AS actual_days",
-            f"{log_scale('delivery_time_days')} AS label",
-            f"{PURCHASE_DAY} < DATE '{since}' AS is_past",
+            *features,
+            F.col("delivery_time_days").alias("actual_days"),
+            log_scale("delivery_time_days").alias("label"),
+            (purchase_day() < since.isoformat()).alias("is_past"),
         )
     )
     training, later = rows.where("is_past AND actual_days IS NOT NULL"), rows.where("NOT is_past")
     if training.isEmpty():
-        return empty_frame(sold.sparkSession, _COLUMNS)
+        return _predictions(later.limit(0), F.lit(0.0))
 
-    linear = by_name(estimate=_regression(training))
-    training, later = training.withColumns(linear), later.withColumns(linear)
+    regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY)
+    model = regression.fit(training.select("label", feature_vector(features)))
+    estimate = linear_predictor(model, features)
+    training, later = (part.withColumn("estimate", estimate) for part in (training, later))
+    shrunk_mean = F.sum(F.col("label") - F.col("estimate")) / (F.count("*") + PRIOR_ITEMS)
     for group in EFFECTS:
-        shrunk_mean = named(effect=f"sum(label - estimate) / (count(*) + {PRIOR_ITEMS})")
-        effects = training.groupBy(group).agg(*shrunk_mean)
+        effects = training.groupBy(group).agg(shrunk_mean.alias("effect"))
         training, later = (_adjusted(part, effects, group) for part in (training, later))
-
-    # Hundredths of a day hide the order in which floating-point sums were taken.
-    days = f"round(expm1({clamped('estimate', 0, MAX_LOG_DAYS)}), 2)"
-    return later.selectExpr(*tables.ITEM_KEY, "actual_days", f"{days} AS predicted_days")
+    return _predictions(later, F.col("estimate"))
 
 
-def _regression(training: DataFrame) -> str:
-    examples = training.select("label", array_to_vector(F.array(*FEATURES)).alias("features"))
-    model = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(examples)
-    terms = (f"{weight:.8f}D * {name}" for name, weight in zip(FEATURES, model.coefficients))
-    return " + ".join([f"{model.intercept:.8f}D", *terms])
+def _features() -> dict[str, Column]:
+    promised_days = days_between("order_purchase_timestamp", "order_estimated_delivery_date")
+    return {
+        "promise": log_scale(promised_days),
+        "same_state": (F.col("customer_state") == F.col("seller_state")).cast(DOUBLE),
+        "weight": log_scale("product_weight_g"),
+    }
 
 
 def _adjusted(rows: DataFrame, effects: DataFrame, group: str) -> DataFrame:
-    shifted = by_name(estimate="estimate + coalesce(effect, 0)")
-    return lookup(rows, effects, group, "left").withColumns(shifted).drop("effect")
+    shifted = F.col("estimate") + or_zero("effect")
+    return lookup(rows, effects, group, "left").withColumn("estimate", shifted).drop("effect")
+
+
+def _predictions(rows: DataFrame, log_days: Column) -> DataFrame:
+    # Hundredths of a day hide the order in which floating-point sums were taken.
+    days = F.round(F.expm1(clamped(log_days, 0, MAX_LOG_DAYS)), 2)
+    return rows.select(*tables.ITEM_KEY, "actual_days", days.alias("predicted_days"))

@@ -9,13 +9,13 @@ buyer against every product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from retailmart.functions.sql import named
 from retailmart.operators.frames import union_all
 from retailmart.operators.joins import lookup
-from retailmart.operators.windows import over_groups
-from retailmart.plans.star import CATEGORY_OR_UNKNOWN
+from retailmart.operators.windows import Groups, over_groups
+from retailmart.plans.star import category_or_unknown
 from retailmart.session import shuffle_partitions
 from retailmart.storage.scratch import materialize
 
@@ -25,63 +25,76 @@ CATALOGUE_WEIGHT = 5
 # A buyer who owns much of a shelf has its positions listed in runs of this length, across tasks.
 POSITIONS_PER_RUN = 1000
 
-_CATALOGUE = "'catalogue'"
-_BOTH_SHELVES = f"explode(array(category, {_CATALOGUE})) AS shelf"
+_BUYER = "customer_unique_id"
+_CATALOGUE = "catalogue"
 
 
 def recommend(sold: DataFrame, n: int = 10) -> DataFrame:
     """Per buyer, the ``n`` likeliest products not bought yet, with ``rank`` and probability."""
-    owned = sold.selectExpr(
-        "customer_unique_id", "product_id", f"concat('category ', {CATEGORY_OR_UNKNOWN}) AS category"
-    )
-    owned = materialize(owned.distinct())
+    category = F.concat(F.lit("category "), category_or_unknown()).alias("category")
+    owned = materialize(sold.select(_BUYER, "product_id", category).distinct())
     candidates = lookup(_positions_to_try(owned, n), _shelves(owned), ["shelf", "position"])
-    from_category = f"if(shelf = {_CATALOGUE}, 0, from_shelf * shelf_share)"
-    chance = f"({from_category} + {CATALOGUE_WEIGHT} * share) / (in_all + {CATALOGUE_WEIGHT})"
-    offers = union_all(
-        [
-            candidates.selectExpr("customer_unique_id", "product_id", f"{chance} AS score"),
-            owned.selectExpr("customer_unique_id", "product_id", "true AS is_owned"),
-        ]
-    )
-    rank = "row_number() OVER (PARTITION BY customer_unique_id ORDER BY score DESC, product_id)"
+
+    by_category = F.col("from_shelf") * F.col("shelf_share")
+    weight = F.when(F.col("shelf") != _CATALOGUE, by_category).otherwise(0)
+    chance = (weight + CATALOGUE_WEIGHT * F.col("share")) / (F.col("in_all") + CATALOGUE_WEIGHT)
+    offers = [
+        candidates.select(_BUYER, "product_id", chance.alias("score")),
+        owned.select(_BUYER, "product_id", F.lit(True).alias("is_owned")),
+    ]
+    likeliest_first = Window.partitionBy(_BUYER).orderBy(F.desc("score"), "product_id")
     return (
-        offers.groupBy("customer_unique_id", "product_id")
-        .agg(*named(score="max(score)", is_owned="max(is_owned)"))
+        union_all(offers)
+        .groupBy(_BUYER, "product_id")
+        .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
         .where("is_owned IS NULL")
-        .selectExpr("customer_unique_id", f"{rank} AS rank", "product_id", "score")
-        .where(f"rank <= {n}")
+        .select(_BUYER, F.row_number().over(likeliest_first).alias("rank"), "product_id", "score")
+        .where(F.col("rank") <= n)
     )
 
 
 def _shelves(owned: DataFrame) -> DataFrame:
     """Each product's position on its two shelves, with its share of the shelf and of everything."""
     purchases = max(owned.count(), 1)
-    popularity = owned.groupBy("product_id", "category").agg(*named(buyers="count(*)"))
-    shelved = popularity.selectExpr("product_id", "buyers", "-buyers AS obscurity", _BOTH_SHELVES)
-    ranked = over_groups(
-        shelved,
-        "shelf",
-        lambda part, groups: groups.running(part, ["obscurity", "product_id"], "buyers"),
+    shelved = (
+        owned.groupBy("product_id", "category")
+        .agg(F.count("*").alias("buyers"))
+        .select(
+            F.explode(F.array("category", F.lit(_CATALOGUE))).alias("shelf"),
+            "product_id",
+            "buyers",
+            (-F.col("buyers")).alias("obscurity"),
+        )
+    )
+
+    def by_popularity(part: DataFrame, groups: Groups) -> DataFrame:
+        return groups.running(part, ["obscurity", "product_id"], "buyers")
+
+    return materialize(
+        over_groups(shelved, "shelf", by_popularity).select(
+            "shelf",
+            "position",
+            "product_id",
+            (F.col("buyers") / F.col("group_sum")).alias("shelf_share"),
+            (F.col("buyers") / purchases).alias("share"),
+        )
     )
-    shares = ("buyers / group_sum AS shelf_share", f"buyers / {purchases} AS share")
-    return materialize(ranked.selectExpr("shelf", "position", "product_id", *shares))
 
 
 def _positions_to_try(owned: DataFrame, n: int) -> DataFrame:
     """Per buyer and shelf, enough top positions to leave ``n`` once the owned ones are removed."""
-    by_category = owned.groupBy("customer_unique_id", "category").agg(*named(from_shelf="count(*)"))
-    overall = by_category.groupBy("customer_unique_id").agg(*named(in_all="sum(from_shelf)"))
-    interests = union_all(
-        [
-            lookup(by_category, overall, "customer_unique_id").withColumnRenamed("category", "shelf"),
-            overall.selectExpr("*", f"{_CATALOGUE} AS shelf", "in_all AS from_shelf"),
-        ]
-    )
-    last = f"from_shelf + {n}"
-    run = f"sequence(run_start, least(run_start + {POSITIONS_PER_RUN - 1}, {last}))"
+    shelf = F.col("category").alias("shelf")
+    by_category = owned.groupBy(_BUYER, shelf).agg(F.count("*").alias("from_shelf"))
+    overall = by_category.groupBy(_BUYER).agg(F.sum("from_shelf").alias("in_all"))
+    interests = [
+        lookup(by_category, overall, _BUYER),
+        overall.withColumns({"shelf": F.lit(_CATALOGUE), "from_shelf": F.col("in_all")}),
+    ]
+    last = F.col("from_shelf") + n
+    run = F.sequence("run_start", F.least(F.col("run_start") + (POSITIONS_PER_RUN - 1), last))
     return (
-        interests.selectExpr("*", f"explode(sequence(1L, {last}, {POSITIONS_PER_RUN})) AS run_start")
-        .repartition(shuffle_partitions(owned.sparkSession), "customer_unique_id", "run_start")
-        .selectExpr("*", f"explode({run}) AS position")
+        union_all(interests)
+        .withColumn("run_start", F.explode(F.sequence(F.lit(1), last, F.lit(POSITIONS_PER_RUN))))
+        .repartition(shuffle_partitions(owned.sparkSession), _BUYER, "run_start")
+        .withColumn("position", F.explode(run))
     )

@@ -9,63 +9,65 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailmart.functions.dates import day_of
 from retailmart.functions.numbers import clamped
-from retailmart.functions.sql import named
-from retailmart.operators.frames import empty_frame
+from retailmart.models.linear import feature_vector, linear_predictor
 from retailmart.operators.joins import lookup
-from retailmart.plans.item_measures import DAYS_LATE, DELIVERY_DAYS
-from retailmart.plans.service import LOW_SCORE, VALID_SCORE
+from retailmart.plans.item_measures import days_late, delivery_days
+from retailmart.plans.service import is_low_score, scored
+from retailmart.schema import DOUBLE
 from retailmart.storage.scratch import materialize
 
-# Together these allow fewer than 20,000 combinations.
-FEATURES = {
-    "undelivered": "order_delivered_customer_date IS NULL",
-    "canceled": "order_status = 'canceled'",
-    "late": clamped(DAYS_LATE, 0, 1),
-    "days_late": clamped(DAYS_LATE, 0, 10),
-    "delivery_days": clamped(DELIVERY_DAYS, 0, 40),
-    "items": clamped("item_count", 0, 5),
-}
-
 RIDGE_PENALTY = 1e-3
 TOLERANCE = 1e-4
 
-_COLUMNS = dict(review_id="string", order_id="string", is_low="boolean", low_risk="double")
-
 
 def low_score_risk(
     reviews: DataFrame, orders: DataFrame, items: DataFrame, since: date
 ) -> DataFrame:
-    """Score the reviews created on or after ``since``, having learned from those before."""
-    sizes = items.groupBy("order_id").agg(*named(item_count="count(*)"))
-    facts = orders.join(sizes, "order_id", "left").selectExpr(
-        "order_id", *(f"CAST({sql} AS double) AS {name}" for name, sql in FEATURES.items())
+    """Score the reviews created on or after ``since``, having learned from those before.
+
+    Unless those have both low and other scores, there is no prediction and no row.
+    """
+    features = _features()
+    sizes = items.groupBy("order_id").agg(F.count("*").alias("item_count"))
+    facts = orders.join(sizes, "order_id", "left").select(
+        "order_id", *(value.cast(DOUBLE).alias(name) for name, value in features.items())
     )
-    scored = reviews.where(VALID_SCORE).selectExpr(
+    outcomes = scored(reviews).select(
         "review_id",
         "order_id",
-        f"{LOW_SCORE} AS is_low",
-        f"{day_of('review_creation_date')} < DATE '{since}' AS is_past",
+        is_low_score().alias("is_low"),
+        (F.to_date("review_creation_date") < since.isoformat()).alias("is_past"),
     )
-    rows = materialize(lookup(scored, facts, "order_id"))
+    rows = materialize(lookup(outcomes, facts, "order_id"))
+    later = rows.where("NOT is_past")
+
+    counts = rows.where("is_past").groupBy("is_low", *features).count()
+    # There are under 40,000 combinations. In a fixed order, they sum alike on every run.
+    counts = materialize(counts.repartition(1).sortWithinPartitions("is_low", *features))
+    if not counts.select(F.min("is_low") < F.max("is_low")).first()[0]:
+        return _risks(later.limit(0), F.lit(0.0))
+
+    label = F.col("is_low").cast(DOUBLE).alias("label")
+    regression = LogisticRegression(weightCol="count", regParam=RIDGE_PENALTY, tol=TOLERANCE)
+    model = regression.fit(counts.select(label, "count", feature_vector(features)))
+    return _risks(later, linear_predictor(model, features))
+
 
-    counts = rows.where("is_past").groupBy("is_low", *FEATURES).count()
-    # In a fixed order, the sums inside the regression come out the same on every run.
-    counts = materialize(counts.repartition(1).sortWithinPartitions("is_low", *FEATURES))
-    if not counts.selectExpr("min(is_low) < max(is_low)").first()[0]:
-        return empty_frame(reviews.sparkSession, _COLUMNS)
-    risk = f"1 / (1 + exp(-({_log_odds(counts)}))) AS low_risk"
-    return rows.where("NOT is_past").selectExpr("review_id", "order_id", "is_low", risk)
+def _features() -> dict[str, Column]:
+    return {
+        "undelivered": F.isnull("order_delivered_customer_date"),
+        "canceled": F.col("order_status") == "canceled",
+        "late": clamped(days_late(), 0, 1),
+        "days_late": clamped(days_late(), 0, 10),
+        "delivery_days": clamped(delivery_days(), 0, 40),
+        "items": clamped("item_count", 0, 5),
+    }
 
 
-def _log_odds(counts: DataFrame) -> str:
-    features = array_to_vector(F.array(*FEATURES)).alias("features")
-    examples = counts.select(*named(label="CAST(is_low AS double)"), "count", features)
-    model = LogisticRegression(weightCol="count", regParam=RIDGE_PENALTY, tol=TOLERANCE).fit(examples)
-    terms = (f"{weight:.8f}D * {name}" for name, weight in zip(FEATURES, model.coefficients))
-    return " + ".join([f"{model.intercept:.8f}D", *terms])
+def _risks(rows: DataFrame, log_odds: Column) -> DataFrame:
+    risk = 1 / (1 + F.exp(-log_odds))
+    return rows.select("review_id", "order_id", "is_low", risk.alias("low_risk"))

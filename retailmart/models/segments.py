@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailmart.functions.numbers import log_scale, money_sum
-from retailmart.functions.sql import listed, named
-from retailmart.plans.star import PURCHASE_DAY
-from retailmart.session import for_each
+from retailmart.concurrency import for_each
+from retailmart.functions.columns import sum_of
+from retailmart.functions.numbers import log_scale, money_sum, or_zero
+from retailmart.models.linear import feature_vector, steady
+from retailmart.plans.star import purchase_day
+from retailmart.schema import INT
 from retailmart.storage.scratch import materialize
 
 MEASURES = ("recency_days", "order_count", "total_sales")
@@ -20,55 +21,55 @@ SEEDS = (1, 2, 3)
 MAX_ITERATIONS = 50
 # In standard deviations.
 TOLERANCE = 0.01
-BUYERS_PER_TASK = 250_000
+BUYERS_PER_TASK = 100_000
 
 
 def buyer_profiles(sold: DataFrame) -> DataFrame:
     """Per buyer: days from their last purchase to anyone's last, their orders and their sales."""
-    totals = named(
-        last_day=f"max(unix_date({PURCHASE_DAY}))",
-        order_count="count(DISTINCT order_id)",
-        total_sales=money_sum("total_price"),
+    buyers = materialize(
+        sold.groupBy("customer_unique_id").agg(
+            F.max(F.unix_date(purchase_day())).alias("last_day"),
+            F.count_distinct("order_id").alias("order_count"),
+            money_sum("total_price").alias("total_sales"),
+        )
     )
-    buyers = materialize(sold.groupBy("customer_unique_id").agg(*totals))
-    (latest,) = buyers.selectExpr("coalesce(max(last_day), 0)").first()
-    recency = f"{latest} - last_day AS recency_days"
-    return buyers.selectExpr("customer_unique_id", recency, "order_count", "total_sales")
+    (latest,) = buyers.select(or_zero(F.max("last_day"))).first()
+    recency = (latest - F.col("last_day")).alias("recency_days")
+    return buyers.select("customer_unique_id", recency, "order_count", "total_sales")
 
 
 def buyer_segments(sold: DataFrame, segments: int = 5) -> DataFrame:
     """The :func:`buyer_profiles` with a ``segment``, numbered from the lowest spenders up."""
     buyers = buyer_profiles(sold)
     logs = [log_scale(name) for name in MEASURES]
-    moments = (f"array(avg({log}), stddev_pop({log}))" for log in logs)
-    count, *spreads = buyers.selectExpr("count(*)", *moments).first()
+    moments = (F.array(F.avg(log), F.stddev_pop(log)) for log in logs)
+    count, *spreads = buyers.select(F.count("*"), *moments).first()
     if not count:
-        return buyers.selectExpr("*", "0 AS segment")
+        return buyers.withColumn("segment", F.lit(0))
     point = [_standardized(log, *spread) for log, spread in zip(logs, spreads)]
 
     # The starts are drawn by position, so positions must depend on nothing but the buyers.
-    arranged = buyers.repartition(count // BUYERS_PER_TASK + 1, "customer_unique_id")
-    features = array_to_vector(F.expr(f"array({listed(point)})")).alias("features")
-    examples = arranged.sortWithinPartitions("customer_unique_id").select(features)
-    centres = sorted(_best_centres(examples, segments), key=lambda centre: centre[::-1])
-
-    distances = listed(
-        " + ".join(f"pow({x} - {c:.8f}D, 2)" for x, c in zip(point, centre)) for centre in centres
+    examples = (
+        buyers.repartition(count // BUYERS_PER_TASK + 1, "customer_unique_id")
+        .sortWithinPartitions("customer_unique_id")
+        .select(feature_vector(point))
     )
-    nearest = "CAST(array_position(distances, array_min(distances)) - 1 AS int) AS segment"
-    measured = buyers.selectExpr("*", f"array({distances}) AS distances")
-    return measured.selectExpr(*buyers.columns, nearest)
+    centres = sorted(_best_centres(examples, segments), key=lambda centre: centre[::-1])
+    distances = F.array([sum_of((x - c) ** 2 for x, c in zip(point, centre)) for centre in centres])
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
+    measured = buyers.withColumn("distances", distances)
+    return measured.select(*buyers.columns, nearest.cast(INT).alias("segment"))
 
 
-def _standardized(value: str, mean: float, deviation: float) -> str:
-    """0 for a constant. Eight decimals hide the order in which the moments were summed."""
-    return f"coalesce(try_divide({value} - {mean:.8f}D, {deviation:.8f}D), 0D)"
+def _standardized(value: Column, mean: float, deviation: float) -> Column:
+    return (value - steady(mean)) / steady(deviation) if steady(deviation) else F.lit(0.0)
 
 
 def _best_centres(examples: DataFrame, segments: int) -> list[list[float]]:
     def fit(seed: int) -> tuple[float, list[list[float]]]:
         model = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(examples)
-        return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
+        centres = [list(map(steady, centre)) for centre in model.clusterCenters()]
+        return model.summary.trainingCost, centres
 
     _, centres = min(for_each(examples.sparkSession, SEEDS, fit))
     return centres

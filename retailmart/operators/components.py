@@ -9,8 +9,8 @@ component analysis", 2020).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from retailmart.functions.sql import named
 from retailmart.operators.joins import lookup
 from retailmart.storage.scratch import materialize
 
@@ -20,28 +20,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is one of the component's nodes, the same one on every run.
     """
-    edges = materialize(_simplified(edges.toDF("a", "b")))
+    edges = materialize(_simplified(edges, *edges.columns))
     merges = []
     while not edges.isEmpty():
         merged = _merge_targets(edges, seed=len(merges))
         merges.append(merged)
         moved = lookup(edges, merged.toDF("a", "new_a"), "a")
         moved = lookup(moved, merged.toDF("b", "new_b"), "b")
-        edges = materialize(_simplified(moved.selectExpr("new_a AS a", "new_b AS b")))
+        edges = materialize(_simplified(moved, "new_a", "new_b"))
 
     # Going backwards, each join is only as large as its own step was.
     labels = edges.toDF("node", "component")
     for merged in reversed(merges):
         followed = lookup(merged, labels.toDF("target", "component"), "target", "left")
-        labels = followed.selectExpr("node", "coalesce(component, target) AS component")
+        labels = followed.select("node", F.coalesce("component", "target").alias("component"))
     return labels
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _simplified(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    """Each edge once, as ``a`` < ``b``."""
+    ends = F.least(one_end, other_end).alias("a"), F.greatest(one_end, other_end).alias("b")
+    return edges.select(*ends).where("a < b").distinct()
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ends = (f"struct(xxhash64({seed}, {end}) AS hash, {end} AS id)" for end in "ab")
-    choices = edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS choice")
-    return choices.groupBy("node").agg(*named(target="min(choice).id"))
+    ends = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
+        for end in ("a", "b")
+    ]
+    return (
+        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("choice"))
+        .groupBy("node")
+        .agg(F.min("choice")["id"].alias("target"))
+    )

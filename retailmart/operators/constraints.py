@@ -6,111 +6,135 @@ that they can be *set aside*, and :func:`enforce` *refuses* the whole table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from retailmart.functions.sql import any_null, listed, named
+from retailmart.functions.columns import any_null
 from retailmart.functions.text import longer_than, utf16_length
 from retailmart.operators.frames import union_all
 from retailmart.operators.joins import lookup
-from retailmart.schema import Table
+from retailmart.schema import BIGINT, Table
 
 
 class ConstraintError(ValueError):
-    """Rows meant for a table break its constraints; the table was left as it was."""
+    """Rows meant for a table break its ``constraints``; the table was left as it was."""
 
-    def __init__(self, table: Table, violations: Mapping[str, int]):
-        self.table = table
-        self.violations = dict(violations)
-        counts = listed(f"{name}: {count}" for name, count in sorted(violations.items()))
-        super().__init__(f"{table} refused, violations of {counts}")
+    def __init__(self, table: Table, constraints: Iterable[str]):
+        self.table, self.constraints = table, sorted(constraints)
+        super().__init__(f"{table} refused; broken: {'; '.join(self.constraints)}")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Key values held by more than one row, with their ``row_count``."""
-    return rows.groupBy(*key).agg(*named(row_count="count(*)")).where("row_count > 1")
+    return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
 def key_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Like :func:`repeated_keys`, plus ``version_count``, the number of different rows."""
-    versions = rows.groupBy(*rows.columns).agg(*named(_copies="count(*)"))
-    counts = named(row_count="sum(_copies)", version_count="count(*)")
-    return versions.groupBy(*key).agg(*counts).where("row_count > 1")
+    return (
+        rows.groupBy(rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(*key)
+        .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("version_count"))
+        .where("row_count > 1")
+    )
 
 
 def orphans(children: DataFrame, parents: DataFrame, column: str) -> DataFrame:
     """Values of ``column`` that ``parents`` lacks, with the number of ``child_rows`` for each."""
-    linked = children.where(f"{column} IS NOT NULL")
-    used = linked.groupBy(column).agg(*named(child_rows="count(*)"))
+    used = children.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("child_rows"))
     return used.join(parents, column, "left_anti")
 
 
 def null_profile(rows: DataFrame, table: Table) -> DataFrame:
     """One row per required column of ``table`` with its number of nulls, from a single scan."""
+    size = F.count("*")
     per_column = [
-        f"'{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count"
+        F.struct(
+            F.lit(name).alias("column_name"),
+            size.alias("row_count"),
+            (size - F.count(name)).alias("null_count"),
+        )
         for name in table.required
     ]
-    return _profile(rows, per_column).selectExpr("*", "null_count = 0 AS passed")
+    return _profile(rows, per_column).withColumn("passed", F.col("null_count") == 0)
 
 
 def length_profile(rows: DataFrame, table: Table) -> DataFrame:
     """One row per size-limited column of ``table`` with its overlong values, from a single scan."""
-    lengths = rows.selectExpr(*(f"{utf16_length(name)} AS {name}" for name in table.max_lengths))
+    lengths = rows.select([utf16_length(name).alias(name) for name in table.max_lengths])
     per_column = [
-        f"'{name}' AS column_name, {limit} AS length_limit, "
-        f"count_if({name} > {limit}) AS too_long_rows, max({name}) AS longest"
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(limit).alias("length_limit"),
+            F.count_if(F.col(name) > limit).alias("too_long_rows"),
+            F.max(name).alias("longest"),
+        )
         for name, limit in table.max_lengths.items()
     ]
     return _profile(lengths, per_column)
 
 
-def with_violations(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
-    """Add ``violations``: the constraints of ``table`` that the row breaks, sizes included.
+def with_violations(rows: DataFrame, table: Table) -> DataFrame:
+    """Add ``violations``: the constraints on ``table``'s own columns that the row breaks.
 
-    They read like 'missing:price', 'too_long:order_id', 'repeated_key' and 'unknown:seller_id'.
+    They read like 'missing:price', 'too_long:order_id' and 'repeated_key'.
     """
-    tests = {f"missing:{name}": f"{name} IS NULL" for name in table.required}
-    for name, limit in table.max_lengths.items():
-        tests[f"too_long:{name}"] = longer_than(name, limit)
-    marked = rows
-    if table.key:
-        repeated = repeated_keys(rows, table.key).selectExpr(*table.key, "true AS _repeated")
-        marked = lookup(marked, repeated, table.key, "left")
-        tests["repeated_key"] = "_repeated"
-    for link in table.foreign_keys:
-        name = link.column
-        known = parents[link.parent].selectExpr(name, f"true AS _known_{name}").distinct()
-        marked = lookup(marked, known, name, "left")
-        tests[f"unknown:{name}"] = f"{name} IS NOT NULL AND _known_{name} IS NULL"
-    found = listed(f"if({test}, '{name}', NULL)" for name, test in tests.items())
-    return marked.selectExpr(*rows.columns, f"array_compact(array({found})) AS violations")
-
-
-def enforce(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> None:
+    repeated = repeated_keys(rows, table.key).withColumnRenamed("row_count", "_copies")
+    tests = {
+        **{f"missing:{name}": F.isnull(name) for name in table.required},
+        **{f"too_long:{name}": longer_than(name, n) for name, n in table.max_lengths.items()},
+        "repeated_key": F.isnotnull("_copies"),
+    }
+    found = F.array_compact(F.array([F.when(test, name) for name, test in tests.items()]))
+    return lookup(rows, repeated, table.key, "left").select(*rows.columns, found.alias("violations"))
+
+
+def enforce(
+    rows: DataFrame,
+    table: Table,
+    parents: Mapping[Table, DataFrame],
+    stored: DataFrame | None = None,
+) -> None:
     """Raise :class:`ConstraintError` if ``rows`` break a key or required column of ``table``.
 
-    All constraints are checked by one query that reads only the columns they name. The null
+    If the rows are to be upserted into ``stored`` ones, they must not take a surrogate key from
+    those. All constraints are checked by one query that reads only the columns they name. The null
     check is a pushed-down filter, which Parquet answers from its column statistics.
     """
     checks = {}
     if table.required:
         checks["required columns"] = rows.where(any_null(table.required))
     if table.key:
-        checks[f"key ({listed(table.key)})"] = repeated_keys(rows, table.key)
+        checks[f"key ({', '.join(table.key)})"] = repeated_keys(rows, table.key)
     if table.surrogate_key:
-        checks[f"key ({table.surrogate_key})"] = repeated_keys(rows, [table.surrogate_key])
+        holders = rows if stored is None else _key_holders(rows, stored, table)
+        checks[f"key ({table.surrogate_key})"] = _runs_with_repeats(holders, table.surrogate_key)
     for link in table.foreign_keys:
         checks[f"foreign key ({link.column})"] = orphans(rows, parents[link.parent], link.column)
     if not checks:
         return
-    broken = union_all(found.selectExpr(f"'{name}' AS name") for name, found in checks.items())
-    violations = dict(broken.groupBy("name").count().collect())
-    if violations:
-        raise ConstraintError(table, violations)
+    broken = union_all(found.select(F.lit(name).alias("name")) for name, found in checks.items())
+    # Unlike isEmpty, which tries ever more partitions, asking for the first takes a single job.
+    if broken.orderBy("name").first():
+        raise ConstraintError(table, (row.name for row in broken.distinct().collect()))
+
+
+def _key_holders(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """Each different row, new or stored, that holds one of the surrogate keys in ``rows``."""
+    both_keys = [table.surrogate_key, *table.key]
+    rivals = stored.join(rows, table.surrogate_key, "left_semi")
+    return rows.select(both_keys).union(rivals.select(both_keys)).distinct()
+
+
+def _runs_with_repeats(rows: DataFrame, number: str) -> DataFrame:
+    """The runs of 64 numbers in which one repeats. Dense keys shuffle as one bit each this way."""
+    bit = F.call_function("shiftleft", F.lit(1).cast(BIGINT), F.pmod(number, F.lit(64)).cast("int"))
+    repeats = F.count(number) - F.bit_count(F.bit_or(bit))
+    return rows.groupBy(F.shiftright(number, 6)).agg(repeats.alias("repeats")).where("repeats > 0")
 
 
-def _profile(rows: DataFrame, per_column: Sequence[str]) -> DataFrame:
-    structs = listed(f"struct({measures})" for measures in per_column)
-    return rows.selectExpr(f"array({structs}) AS profile").selectExpr("inline(profile)")
+def _profile(rows: DataFrame, per_column: Sequence[Column]) -> DataFrame:
+    return rows.select(F.array(*per_column).alias("profile")).select(F.inline("profile"))

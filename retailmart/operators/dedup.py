@@ -8,21 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from retailmart.functions.sql import listed, named
 from retailmart.schema import TIMESTAMP, Table
 
 
-def preference(table: Table, highest: str, attributes: Sequence[str]) -> str:
+def preference(table: Table, highest: str, attributes: Sequence[str]) -> Column:
     """A struct of a row's ``attributes`` that sorts the preferred version of a key first.
 
     The version with the highest ``highest`` is preferred, and null loses to any value. Ties go
     to the lowest of the attributes in turn, where null is lowest.
     """
-    origin = "TIMESTAMP_NTZ '1970-01-01'" if table.types[highest] == TIMESTAMP else ""
-    ranking = f"{highest} IS NULL AS _absent, {origin} - {highest} AS _inverted"
-    return f"struct({ranking}, {listed(attributes)})"
+    (deciding,) = table.pick(highest)
+    origin = F.expr("TIMESTAMP_NTZ '1970-01-01'") if deciding.type == TIMESTAMP else F.lit(0)
+    inverted = origin - F.col(highest)
+    return F.struct(F.isnull(highest).alias("_absent"), inverted.alias("_inverted"), *attributes)
 
 
 def best_version(
@@ -30,19 +31,19 @@ def best_version(
 ) -> DataFrame:
     """The preferred row of each key of ``table``; see :func:`preference`.
 
-    With ``through``, the columns after that one are left out. They only decide between versions
-    that agree so far, so the others come out the same and less is read and shuffled.
+    With ``through``, the columns after that one are left out, except ``highest``. They only decide
+    between versions that agree so far, so the others come out the same and less is shuffled.
     """
     attributes = table.attributes
     if through:
-        attributes = attributes[: attributes.index(through) + 1]
-    best = named(_best=f"min({preference(table, highest, attributes)})")
-    unpacked = (f"_best.{name}" for name in attributes)
-    return rows.groupBy(*table.key).agg(*best).selectExpr(*table.key, *unpacked)
+        needed = (*attributes[: attributes.index(through) + 1], highest)
+        attributes = [name for name in attributes if name in needed]
+    best = F.min(preference(table, highest, attributes)).alias("_best")
+    return rows.groupBy(*table.key).agg(best).select(*table.key, *(f"_best.{a}" for a in attributes))
 
 
 def sole_version(rows: DataFrame, table: Table) -> DataFrame:
     """One row per key of ``table``; ``conflicting`` tells if its rows differ in any column."""
-    version = f"struct({listed(table.attributes)})"
-    ends = rows.groupBy(*table.key).agg(*named(_low=f"min({version})", _high=f"max({version})"))
+    version = F.struct(*table.attributes)
+    ends = rows.groupBy(*table.key).agg(F.min(version).alias("_low"), F.max(version).alias("_high"))
     return ends.selectExpr(*table.key, "_low.*", "_low != _high AS conflicting")

@@ -7,8 +7,8 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-
-from retailmart.functions.sql import listed, literal
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -18,26 +18,28 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def labelled_union(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All rows of all frames, each with the name of its frame in a first column ``label``."""
-    return union_all(
-        rows.selectExpr(f"{literal(name)} AS {label}", "*") for name, rows in frames.items()
-    )
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
 def row_counts(frames: Mapping[str, DataFrame], label: str, count: str = "row_count") -> DataFrame:
     """One row per frame, with its name in ``label`` and its number of rows, also if that is 0."""
-    counted = {name: rows.selectExpr(f"count(*) AS {count}") for name, rows in frames.items()}
-    return labelled_union(counted, label)
+    size = F.count("*").alias(count)
+    return labelled_union({name: rows.select(size) for name, rows in frames.items()}, label)
 
 
-def empty_frame(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    nulls = listed(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in types.items())
-    return spark.sql(f"SELECT {nulls} WHERE false")
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in _struct(schema)]
+    return spark.range(1).select(nulls).limit(0)
 
 
-def local_frame(spark: SparkSession, types: Mapping[str, str], rows: Sequence[tuple]) -> DataFrame:
+def local_frame(spark: SparkSession, schema: StructType | str, rows: Sequence[tuple]) -> DataFrame:
     """Bookkeeping rows as a DataFrame, without starting Python workers for them."""
+    schema = _struct(schema)
     if not rows:
-        return empty_frame(spark, types)
-    schema = listed(f"{name} {data_type}" for name, data_type in types.items())
-    return spark.createDataFrame(pa.table(dict(zip(types, zip(*rows)))), schema)
+        return empty_frame(spark, schema)
+    return spark.createDataFrame(pa.table(dict(zip(schema.names, zip(*rows)))), schema)
+
+
+def _struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

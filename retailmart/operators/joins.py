@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-
-from retailmart.functions.sql import by_name
+from pyspark.sql import functions as F
 
 
 def lookup(
@@ -14,14 +13,13 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has at most one row per value of ``on``.
 
-    Spark broadcasts a side if its size allows, and otherwise splits the partitions of hot keys
-    over several tasks. But it only splits a join whose sides both come straight from a shuffle,
-    which a table that was just grouped by its key does not. Restating the key as
+    Spark broadcasts a side if its measured size allows, and otherwise splits the partitions of hot
+    keys over several tasks. But it only splits a join whose sides both come straight from a
+    shuffle, which a table that was just grouped by its key does not. Restating the key as
     ``greatest(key, key)`` hides that grouping, so the split stays possible.
     """
     keys = _names(on)
-    restated = by_name(**{key: f"greatest({key}, {key})" for key in keys})
-    return rows.join(table.withColumns(restated), keys, how)
+    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
 def matching(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:

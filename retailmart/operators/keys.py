@@ -23,7 +23,8 @@ def with_dense_key(stored: DataFrame, name: str, after: int = 0) -> DataFrame:
     rows = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index")
     sizes = dict(sorted(rows.groupBy("_file").count().collect()))
     first_keys = list(zip(sizes, accumulate(sizes.values(), initial=after + 1)))
-    offsets = local_frame(stored.sparkSession, {"_file": "string", "_first": "bigint"}, first_keys)
+    offsets = local_frame(stored.sparkSession, "_file string, _first bigint", first_keys)
     if len(sizes) <= MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
-    return rows.join(offsets, "_file").selectExpr(f"_first + _index AS {name}", *stored.columns)
+    key = F.col("_first") + F.col("_index")
+    return rows.join(offsets, "_file").select(key.alias(name), *stored.columns)

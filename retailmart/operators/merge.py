@@ -1,65 +1,90 @@
-"""Working out what a batch changes in a table, so that only those rows need to be written."""
+"""Working out what a batch changes in a table, so that only those rows need to be written.
+
+*Changes* are rows of a table with a ``merge_action`` that tells what happens to their key.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from retailmart.functions.sql import any_of, by_name, listed
+from retailmart.functions.columns import any_of
 from retailmart.operators.joins import lookup
 from retailmart.schema import Table
 
-ANY_DIFFERENCE = "new != old"
+ACTION = "merge_action"
+
+INSERTED = "inserted"
+UPDATED = "updated"
+# Inserted or updated, where the writer has no need to find out which.
+UPSERTED = "upserted"
+DELETED = "deleted"
+KEPT = "kept"
+
+
+def as_changes(rows: DataFrame, delete_when: Column | None = None) -> DataFrame:
+    """Mark rows to be upserted, or deleted where ``delete_when`` holds."""
+    if delete_when is None:
+        return rows.withColumn(ACTION, F.lit(UPSERTED))
+    return rows.withColumn(ACTION, F.when(delete_when, DELETED).otherwise(UPSERTED))
 
 
 def merge_changes(
-    target: DataFrame, source: DataFrame, table: Table, update_when: str = ANY_DIFFERENCE
+    target: DataFrame, source: DataFrame, table: Table, highest: str | None = None
 ) -> DataFrame:
-    """The rows of ``source`` that an upsert takes, with ``merge_action`` 'inserted' or 'updated'.
+    """The rows of ``source`` that a merge into ``target`` inserts or updates.
 
-    Both sides have one row per key. ``update_when`` sees their attributes as the structs ``new``
-    and ``old``; between structs, null equals null.
+    Both have one row per key. A row replaces its match if it is greater in the column ``highest``
+    or, without one, if it differs in any column. Null equals null.
     """
-    key = list(table.key)
+    key, compared = list(table.key), F.struct([highest] if highest else table.attributes)
     # Narrowing the target first lets a small batch be broadcast, which an outer join would not.
-    matched = target.join(source.select(key), key, "left_semi")
-    pairs = _packed(source, table, "new").join(_packed(matched, table, "old"), key, "left")
-    return pairs.where(f"old IS NULL OR {update_when}").selectExpr(
-        *key, "new.*", "if(old IS NULL, 'inserted', 'updated') AS merge_action"
-    )
+    matches = target.join(source, key, "left_semi").select(*key, compared.alias("_stored"))
+    wins = compared > F.col("_stored") if highest else compared != F.col("_stored")
+    action = F.when(F.isnull("_stored"), INSERTED).when(wins, UPDATED)
+    labelled = source.join(matches, key, "left").select(*source.columns, action.alias(ACTION))
+    return labelled.where(F.isnotnull(ACTION))
 
 
 def differences(stored: DataFrame, wanted: DataFrame, table: Table) -> DataFrame:
-    """What turns ``stored`` into ``wanted``: rows marked 'inserted', 'updated' or 'deleted'.
+    """The inserts, updates and deletes that turn ``stored`` into ``wanted``.
 
-    ``wanted`` has no surrogate keys. The result has the stored one, which inserted rows lack.
+    Rows are compared in the columns of ``table``. Any further stored columns, such as a surrogate
+    key, keep their value, and are null for inserted rows.
     """
-    old = _packed(stored, table, "old", table.surrogate_key)
-    pairs = _packed(wanted, table, "new").join(old, list(table.key), "full")
-    action = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END"
-    return pairs.where("NOT new <=> old").selectExpr(
-        table.surrogate_key, *table.key, "new.*", f"{action} AS merge_action"
+    key, attributes = list(table.key), F.struct(table.attributes)
+    carried = [name for name in stored.columns if name not in table.columns]
+    old = stored.select(*key, *carried, attributes.alias("_old"))
+    new = table.conform(wanted).select(*key, attributes.alias("_new"))
+    action = F.when(F.isnull("_old"), INSERTED).when(F.isnull("_new"), DELETED).otherwise(UPDATED)
+    return (
+        new.join(old, key, "full")
+        .where(~F.equal_null("_new", "_old"))
+        .select(*key, *carried, "_new.*", action.alias(ACTION))
     )
 
 
-def with_merge_action(merged: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Label each row of a merged table with its action in ``changes``, or else 'kept'."""
-    labelled = merged.join(changes.select(*key, "merge_action"), list(key), "left")
-    return labelled.fillna({"merge_action": "kept"})
-
-
-def updated_rows(
-    target: DataFrame, source: DataFrame, on: str, assignments: Mapping[str, str]
+def update_changes(
+    target: DataFrame, source: DataFrame, on: str, assignments: Mapping[str, Column]
 ) -> DataFrame:
     """The rows of ``target`` that change when columns are set from their match in ``source``.
 
     ``source`` has one row per value of ``on``. Rows without a match stay as they are.
     """
-    changed = any_of(f"NOT {name} <=> {value}" for name, value in assignments.items())
-    matched = lookup(target, source, on).where(changed)
-    return matched.withColumns(by_name(**assignments)).selectExpr(*target.columns)
+    differs = any_of(~F.equal_null(name, value) for name, value in assignments.items())
+    updated = lookup(target, source, on).where(differs).withColumns(dict(assignments))
+    return updated.select(*target.columns, F.lit(UPDATED).alias(ACTION))
+
 
+def latest_changes(changes: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
+    """Of the changes to each key, the one with the highest ``sequence``."""
+    others = F.struct([name for name in changes.columns if name not in key])
+    latest = changes.groupBy(*key).agg(F.max_by(others, sequence).alias("_latest"))
+    return latest.select(*key, "_latest.*")
 
-def _packed(rows: DataFrame, table: Table, name: str, *further: str) -> DataFrame:
-    return rows.selectExpr(*table.key, *further, f"struct({listed(table.attributes)}) AS {name}")
+
+def with_merge_action(merged: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Label each row of a merged table with its action in ``changes``, or else 'kept'."""
+    return merged.join(changes.select(*key, ACTION), list(key), "left").fillna({ACTION: KEPT})

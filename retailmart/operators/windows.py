@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from retailmart.functions.sql import by_name, listed, named
+from retailmart.functions.numbers import or_zero
 from retailmart.operators.joins import lookup
+from retailmart.schema import BIGINT
 from retailmart.session import shuffle_partitions
 from retailmart.storage.scratch import materialize
 
@@ -41,24 +42,20 @@ class WholeGroups:
         and ``group_sum`` cover the whole group. For each n in ``last``, ``sum_last_<n>`` covers
         the row and up to n - 1 rows before it.
         """
-        ordered = f"PARTITION BY {self.by} ORDER BY {listed(order)}"
-        whole = f"OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-        return rows.selectExpr(
-            "*",
-            *_running_measures(ordered, value, last),
-            f"count(*) {whole} AS group_rows",
-            f"sum({value}) {whole} AS group_sum",
-        )
+        ordered = Window.partitionBy(self.by).orderBy(*order)
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        totals = {"group_rows": F.count("*").over(whole), "group_sum": F.sum(value).over(whole)}
+        return rows.withColumns(_running_measures(ordered, value, last) | totals)
 
     def rank(self, rows: DataFrame, value: str, descending: bool = False) -> DataFrame:
         """Add ``rank``: 1 plus the number of the group's rows strictly ahead by ``value``."""
-        ordered = f"PARTITION BY {self.by} ORDER BY {value} {'DESC' if descending else 'ASC'}"
-        return rows.selectExpr("*", f"CAST(rank() OVER ({ordered}) AS bigint) AS rank")
+        ordered = Window.partitionBy(self.by).orderBy(F.desc(value) if descending else value)
+        return rows.withColumn("rank", F.rank().over(ordered).cast(BIGINT))
 
     def sum_to_date(self, rows: DataFrame, date: str, value: str) -> DataFrame:
         """Add ``sum_to_date``: the group's ``value`` up to this row's ``date``, ties included."""
-        ordered = f"PARTITION BY {self.by} ORDER BY {date}"
-        return rows.selectExpr("*", f"sum({value}) OVER ({ordered}) AS sum_to_date")
+        ordered = Window.partitionBy(self.by).orderBy(date)
+        return rows.withColumn("sum_to_date", F.sum(value).over(ordered))
 
 
 @dataclass(frozen=True)
@@ -73,80 +70,78 @@ class SlicedGroups:
         slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
         ranged = rows.repartitionByRange(slices, self.by, *order)
         # Range bounds come from a sample; writing the slices makes every reader see the same ones.
-        sliced = materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice"))
-        in_slice = f"PARTITION BY _slice, {self.by} ORDER BY {listed(order)}"
-        local = sliced.selectExpr("*", *_running_measures(in_slice, value, last))
-        sum_type = dict(local.dtypes)["running_sum"]
-
-        carried = self._totals_before(sliced, value, sum_type)
-        if max(last, default=1) > 1:
-            recent = self._recent_sums(sliced, order, value, max(last) - 1, sum_type)
-            carried = carried.join(recent, [self.by, "_slice"])
-
-        measures = {
-            "position": "position + _rows_before",
-            "running_sum": f"CAST(running_sum + _sum_before AS {sum_type})",
-        }
-        for n in (n for n in last if n > 1):
-            missing = f"if(position < {n}, element_at(_recent, CAST({n} - position AS int)), 0)"
-            measures[f"sum_last_{n}"] = f"CAST(sum_last_{n} + {missing} AS {sum_type})"
-        # One row per slice plus one per hot group: bounded by the task count, not by the data.
-        joined = local.join(F.broadcast(carried), [self.by, "_slice"])
-        helpers = ("_slice", "_rows_before", "_sum_before", "_recent")
-        return joined.withColumns(by_name(**measures)).drop(*helpers)
+        sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+
+        # These broadcasts hold a few rows per slice: bounded by the task count, not by the data.
+        offsets = F.broadcast(self._offsets(sliced, value))
+        in_slice = Window.partitionBy(self.by, "_slice").orderBy(*order)
+        measured = (
+            sliced.withColumns(_running_measures(in_slice, value, last))
+            .join(offsets, [self.by, "_slice"])
+            .withColumn("position", F.col("position") + F.col("_rows_before"))
+            .withColumn("running_sum", F.col("running_sum") + F.col("_sum_before"))
+        )
+        for n in last:
+            name = f"sum_last_{n}"
+            carried = F.broadcast(self._carried_over(sliced, offsets, order, value, n))
+            measured = (
+                measured.join(carried, [self.by, "position"], "left")
+                .withColumn(name, F.col(name) + or_zero("_carried"))
+                .drop("_carried")
+            )
+        return _shaped_like(measured, WholeGroups(self.by).running(rows, order, value, last))
 
     def rank(self, rows: DataFrame, value: str, descending: bool = False) -> DataFrame:
-        ahead = "group_sum - running_sum" if descending else "running_sum - _step"
-        ranks = self._cumulate(rows, value, "1").selectExpr(self.by, value, f"{ahead} + 1 AS rank")
+        higher = F.col("group_sum") - F.col("running_sum")
+        lower = F.col("running_sum") - F.col("_step")
+        rank = ((higher if descending else lower) + 1).alias("rank")
+        ranks = self._steps(rows, value, F.count("*")).select(self.by, value, rank)
         return lookup(rows, ranks, [self.by, value])
 
     def sum_to_date(self, rows: DataFrame, date: str, value: str) -> DataFrame:
-        _, sum_type = rows.selectExpr(f"sum({value})").dtypes[0]
-        total = f"CAST(running_sum AS {sum_type}) AS sum_to_date"
-        sums = self._cumulate(rows, date, value).selectExpr(self.by, date, total)
-        return lookup(rows, sums, [self.by, date])
+        total = F.col("running_sum").alias("sum_to_date")
+        totals = self._steps(rows, date, F.sum(value)).select(self.by, date, total)
+        measured = lookup(rows, totals, [self.by, date])
+        return _shaped_like(measured, WholeGroups(self.by).sum_to_date(rows, date, value))
 
-    def _cumulate(self, rows: DataFrame, along: str, weight: str) -> DataFrame:
+    def _steps(self, rows: DataFrame, along: str, height: Column) -> DataFrame:
         """Ties collapse into one step before anything is ordered, so they cannot be hot either."""
-        steps = rows.groupBy(self.by, along).agg(*named(_step=f"sum({weight})"))
+        steps = rows.groupBy(self.by, along).agg(height.alias("_step"))
         return over_groups(
             steps, self.by, lambda part, groups: groups.running(part, [along], "_step")
         )
 
-    def _totals_before(self, sliced: DataFrame, value: str, sum_type: str) -> DataFrame:
-        """Per slice: the rows and sum of the group's earlier slices, and of the whole group."""
-        totals = named(_rows="count(*)", _sum=f"sum({value})")
-        so_far = f"OVER (PARTITION BY {self.by} ORDER BY _slice)"
-        whole = f"OVER (PARTITION BY {self.by})"
-        per_slice = sliced.groupBy(self.by, "_slice").agg(*totals)
-        return per_slice.selectExpr(
-            self.by,
-            "_slice",
-            f"sum(_rows) {so_far} - _rows AS _rows_before",
-            f"CAST(sum(_sum) {so_far} - _sum AS {sum_type}) AS _sum_before",
-            f"sum(_rows) {whole} AS group_rows",
-            f"CAST(sum(_sum) {whole} AS {sum_type}) AS group_sum",
+    def _offsets(self, sliced: DataFrame, value: str) -> DataFrame:
+        """Per slice: where it starts and ends in its group, and the totals of the whole group."""
+        group = Window.partitionBy(self.by)
+        so_far = group.orderBy("_slice")
+        return (
+            sliced.groupBy(self.by, "_slice")
+            .agg(F.count("*").alias("_rows"), F.sum(value).alias("_sum"))
+            .select(
+                self.by,
+                "_slice",
+                (F.sum("_rows").over(so_far) - F.col("_rows")).alias("_rows_before"),
+                (F.sum("_sum").over(so_far) - F.col("_sum")).alias("_sum_before"),
+                F.sum("_rows").over(so_far).alias("_end"),
+                F.sum("_rows").over(group).alias("group_rows"),
+                F.sum("_sum").over(group).alias("group_sum"),
+            )
         )
 
-    def _recent_sums(
-        self, sliced: DataFrame, order: Sequence[str], value: str, depth: int, sum_type: str
+    def _carried_over(
+        self, sliced: DataFrame, offsets: DataFrame, order: Sequence[str], value: str, n: int
     ) -> DataFrame:
-        """Per slice: an array whose j-th entry sums the j rows before the slice, j <= ``depth``."""
-        latest_first = listed(f"{name} DESC" for name in order)
-        back = f"row_number() OVER (PARTITION BY _slice, {self.by} ORDER BY {latest_first})"
-        tails = (
-            sliced.selectExpr("*", f"{back} AS _back")
-            .where(f"_back <= {depth}")
-            .groupBy(self.by, "_slice")
-            .agg(*named(_tail=f"sort_array(collect_list(struct(_back, {value}))).{value}"))
-        )
-        # A slice may be as short as one row, so up to `depth` earlier slices can contribute.
-        frame = f"ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING"
-        earlier = f"collect_list(_tail) OVER (PARTITION BY {self.by} ORDER BY _slice {frame})"
-        add = f"(total, item) -> CAST(total + item AS {sum_type})"
-        first_j = f"aggregate(slice(_before, 1, j), CAST(0 AS {sum_type}), {add})"
-        return tails.selectExpr("*", f"flatten(reverse({earlier})) AS _before").selectExpr(
-            self.by, "_slice", f"transform(sequence(1, {depth}), j -> {first_j}) AS _recent"
+        """Per position, the part of its last ``n`` values that lies in earlier slices."""
+        backwards = Window.partitionBy(self.by, "_slice").orderBy(*map(F.desc, order))
+        reached = F.sequence(F.col("_end") + 1, F.col("_end") + n - F.col("_from_end"))
+        return (
+            sliced.withColumn("_from_end", F.row_number().over(backwards))
+            .where(F.col("_from_end") < n)
+            .join(offsets, [self.by, "_slice"])
+            .withColumn("position", F.explode(reached))
+            .groupBy(self.by, "position")
+            .agg(F.sum(value).alias("_carried"))
         )
 
 
@@ -178,13 +173,20 @@ def hot_groups(rows: DataFrame, by: str) -> list:
     if total <= smallest:
         return []
     limit = max(smallest, total // shuffle_partitions(spark))
-    sizes = rows.groupBy(by).agg(*named(_rows="count(*)"))
-    return [row[by] for row in sizes.where(f"_rows > {limit}").collect()]
+    return [row[by] for row in rows.groupBy(by).count().where(F.col("count") > limit).collect()]
+
+
+def _running_measures(ordered: WindowSpec, value: str, last: Sequence[int]) -> dict[str, Column]:
+    def sum_from(start: int) -> Column:
+        return F.sum(value).over(ordered.rowsBetween(start, Window.currentRow))
+
+    return {
+        "position": F.row_number().over(ordered).cast(BIGINT),
+        "running_sum": sum_from(Window.unboundedPreceding),
+        **{f"sum_last_{n}": sum_from(1 - n) for n in last},
+    }
 
 
-def _running_measures(ordered: str, value: str, last: Sequence[int]) -> list[str]:
-    return [
-        f"CAST(row_number() OVER ({ordered}) AS bigint) AS position",
-        f"sum({value}) OVER ({ordered} ROWS UNBOUNDED PRECEDING) AS running_sum",
-        *(f"sum({value}) OVER ({ordered} ROWS {n - 1} PRECEDING) AS sum_last_{n}" for n in last),
-    ]
+def _shaped_like(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """The columns of ``model`` in its types; adding up partial sums makes decimals wider."""
+    return rows.select([F.col(field.name).cast(field.dataType) for field in model.schema])

@@ -1 +1 @@
-"""The business logic, as functions from DataFrames to DataFrames. Nothing here publishes a table."""
+"""The business logic, as functions from DataFrames to DataFrames. None of it publishes a table."""

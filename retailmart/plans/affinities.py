@@ -5,10 +5,11 @@ from __future__ import annotations
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from retailmart.functions.sql import named
-from retailmart.operators.baskets import frequent_sets, page_rank
+from retailmart.operators.centrality import page_rank
 from retailmart.operators.components import connected_components
+from retailmart.operators.itemsets import frequent_sets
 from retailmart.operators.joins import lookup
 from retailmart.storage.scratch import materialize
 
@@ -19,25 +20,27 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     Only an account with several buyer ids can join two of them, so only those accounts enter the
     graph; all others just follow their one buyer id.
     """
-    claims = customers.selectExpr("customer_id", "customer_unique_id AS buyer").dropna()
-    claims = materialize(claims.distinct())
-    accounts = materialize(claims.groupBy("customer_id").agg(*named(first_buyer="min(buyer)")))
+    claims = customers.select("customer_id", F.col("customer_unique_id").alias("buyer"))
+    claims = materialize(claims.dropna().distinct())
+    accounts = materialize(claims.groupBy("customer_id").agg(F.min("buyer").alias("first_buyer")))
     edges = lookup(claims, accounts, "customer_id").select("first_buyer", "buyer")
     components = materialize(connected_components(edges))
 
     def clustered(rows: DataFrame, buyer: str) -> DataFrame:
-        labelled = lookup(rows, components.toDF(buyer, "component"), buyer, "left")
-        return labelled.selectExpr("*", f"coalesce(component, {buyer}) AS cluster")
+        labelled = lookup(rows, components.withColumnRenamed("node", buyer), buyer, "left")
+        return labelled.withColumn("cluster", F.coalesce("component", buyer))
 
-    summary = named(
-        group_id="min(customer_id)",
-        account_count="count(DISTINCT customer_id)",
-        buyer_id_count="count(DISTINCT buyer)",
-    )
-    groups = clustered(claims, "buyer").groupBy("cluster").agg(*summary)
-    return lookup(clustered(accounts, "first_buyer"), groups, "cluster").select(
-        "customer_id", "group_id", "account_count", "buyer_id_count"
+    groups = (
+        clustered(claims, "buyer")
+        .groupBy("cluster")
+        .agg(
+            F.min("customer_id").alias("group_id"),
+            F.count_distinct("customer_id").alias("account_count"),
+            F.count_distinct("buyer").alias("buyer_id_count"),
+        )
     )
+    grouped = lookup(clustered(accounts, "first_buyer"), groups, "cluster")
+    return grouped.select("customer_id", "group_id", "account_count", "buyer_id_count")
 
 
 def category_sets(
@@ -47,16 +50,18 @@ def category_sets(
     min_share: Fraction = Fraction(1, 1000),
 ) -> DataFrame:
     """Every set of categories that enough orders contain, with its count and share of orders."""
-    categorized = products.where("product_category_name IS NOT NULL")
-    memberships = lookup(items, categorized, "product_id").selectExpr(
-        "order_id AS basket", "product_category_name AS member"
-    )
-    return frequent_sets(memberships, min_orders, min_share).selectExpr(
-        "members AS categories", "size(members) AS set_size", "basket_count AS order_count", "support"
+    categorized = lookup(items, products.where("product_category_name IS NOT NULL"), "product_id")
+    memberships = categorized.selectExpr("order_id AS basket", "product_category_name AS member")
+    return frequent_sets(memberships, min_orders, min_share).select(
+        F.col("members").alias("categories"),
+        F.size("members").alias("set_size"),
+        F.col("basket_count").alias("order_count"),
+        "support",
     )
 
 
 def copurchase_rank(items: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank of products, where two are neighbours if some order holds both."""
     memberships = items.selectExpr("order_id AS basket", "product_id AS member")
-    return page_rank(memberships, iterations, damping).toDF("product_id", "neighbour_count", "score")
+    ranked = page_rank(memberships, iterations, damping)
+    return ranked.withColumnsRenamed({"member": "product_id", "degree": "neighbour_count"})

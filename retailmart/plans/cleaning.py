@@ -15,12 +15,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from retailmart import tables
+from retailmart.functions.columns import any_null
 from retailmart.functions.dates import placeholder_to_null
-from retailmart.functions.sql import any_null, listed, literal, named
-from retailmart.functions.text import blank_to_null
+from retailmart.functions.numbers import or_zero
+from retailmart.functions.text import blank_to_null, fold_case
 from retailmart.operators.dedup import best_version, sole_version
 from retailmart.operators.joins import lookup
 from retailmart.schema import Table
@@ -34,36 +36,32 @@ class Rule:
 
     table: Table
     drop_without: tuple[str, ...]
-    quarantine_without: str | None = None
+    quarantine_without: tuple[str, ...] = ()
     highest: str | None = None
     defaults: Mapping[str, str | int] = field(default_factory=dict)
     placeholder_dates: tuple[str, ...] = ()
     blank_texts: tuple[str, ...] = ()
 
     @property
-    def dropped(self) -> str:
-        return any_null(self.drop_without)
+    def can_quarantine(self) -> bool:
+        return not self.highest or bool(self.quarantine_without)
 
-    @property
-    def incomplete(self) -> str:
-        if self.quarantine_without is None:
-            return "false"
-        return f"(NOT {self.dropped} AND {self.quarantine_without} IS NULL)"
+    def dropped(self) -> Column:
+        return any_null(self.drop_without)
 
-    @property
-    def eligible(self) -> str:
-        return f"NOT {any_null(filter(None, (*self.drop_without, self.quarantine_without)))}"
+    def incomplete(self) -> Column:
+        return ~self.dropped() & any_null(self.quarantine_without)
 
-    @property
-    def can_quarantine(self) -> bool:
-        return self.highest is None or self.quarantine_without is not None
+    def eligible(self) -> Column:
+        """Neither dropped nor incomplete."""
+        return ~any_null(self.drop_without + self.quarantine_without)
 
     def fill(self, rows: DataFrame) -> DataFrame:
         """Put in the defaults, and turn placeholders for "no value" into null."""
-        filled = {name: f"coalesce({name}, {literal(v)})" for name, v in self.defaults.items()}
+        filled = {name: F.coalesce(name, F.lit(value)) for name, value in self.defaults.items()}
         filled |= {name: placeholder_to_null(name) for name in self.placeholder_dates}
         filled |= {name: blank_to_null(name) for name in self.blank_texts}
-        return rows.selectExpr(*(f"{filled.get(name, name)} AS {name}" for name in rows.columns))
+        return rows.withColumns({name: filled[name] for name in rows.columns if name in filled})
 
 
 _RULES = (
@@ -85,7 +83,7 @@ _RULES = (
     Rule(
         tables.CUSTOMERS,
         drop_without=("customer_id", "customer_unique_id", "customer_state"),
-        quarantine_without="customer_zip_code_prefix",
+        quarantine_without=("customer_zip_code_prefix",),
         defaults={"customer_city": "Unknown"},
     ),
     Rule(
@@ -96,20 +94,20 @@ _RULES = (
     Rule(
         tables.SELLERS,
         drop_without=("seller_id", "seller_state"),
-        quarantine_without="seller_zip_code_prefix",
+        quarantine_without=("seller_zip_code_prefix",),
         defaults={"seller_city": "Unknown"},
     ),
     Rule(
         tables.ORDER_ITEMS,
         drop_without=("order_id", "product_id", "seller_id", "shipping_limit_date"),
-        quarantine_without="order_item_id",
+        quarantine_without=("order_item_id",),
         highest="shipping_limit_date",
         defaults={"price": 0, "freight_value": 0},
     ),
     Rule(
         tables.ORDER_PAYMENTS,
         drop_without=("order_id",),
-        quarantine_without="payment_sequential",
+        quarantine_without=("payment_sequential",),
         highest="payment_value",
         defaults={"payment_type": "unknown", "payment_installments": 1, "payment_value": 0},
     ),
@@ -130,40 +128,57 @@ def clean(staged: DataFrame, table: Table, through: str | None = None) -> DataFr
 
     A caller that needs no column after ``through`` can say so, to spare them the shuffle.
     """
+    return verdicts(staged, table, through).where("NOT conflicting").drop("conflicting")
+
+
+def verdicts(staged: DataFrame, table: Table, through: str | None = None) -> DataFrame:
+    """One row per eligible key: its base row, unless its versions are ``conflicting``."""
     rule = RULES[table]
-    eligible = staged.where(rule.eligible)
+    eligible = staged.where(rule.eligible())
     if rule.highest:
         # Versions compete as delivered; a default must not win against a real value.
-        return rule.fill(best_version(eligible, table, rule.highest, through))
+        winners = rule.fill(best_version(eligible, table, rule.highest, through))
+        return winners.withColumn("conflicting", F.lit(False))
     # Rows that differ only by a null against its default are the same version.
-    return sole_version(rule.fill(eligible), table).where("NOT conflicting").drop("conflicting")
+    return sole_version(rule.fill(eligible), table)
+
+
+def quarantined(staged: DataFrame, table: Table, conflicts: DataFrame | None = None) -> DataFrame:
+    """Every staged row that is quarantined, as delivered, with the reason.
+
+    A caller that knows the keys in conflict, one row for each, can pass them as ``conflicts``.
+    """
+    rule = RULES[table]
+    reason = "missing_" + "_or_".join(rule.quarantine_without)
+    incomplete = with_reason(staged.where(rule.incomplete()), reason)
+    if rule.highest:
+        return incomplete
+    if conflicts is None:
+        conflicts = verdicts(staged, table).where("conflicting")
+    versions = lookup(staged.where(rule.eligible()), conflicts, table.key, "left_semi")
+    return incomplete.unionByName(with_reason(versions, CONFLICT_REASON))
 
 
 def with_reason(rows: DataFrame, reason: str) -> DataFrame:
     """Mark rows for quarantine."""
-    return rows.selectExpr("*", f"{literal(reason)} AS quarantine_reason")
-
+    return rows.withColumn("quarantine_reason", F.lit(reason))
 
-def incomplete_rows(staged: DataFrame, table: Table) -> DataFrame:
-    """The staged rows that are quarantined for a missing field, with the reason."""
-    rule = RULES[table]
-    return with_reason(staged.where(rule.incomplete), f"missing_{rule.quarantine_without}")
 
+def ignoring_case(staged: DataFrame, table: Table) -> DataFrame:
+    """Staged rows in which texts that differ only in case or trailing spaces have become equal.
 
-def quarantined(staged: DataFrame, cleaned: DataFrame, table: Table) -> DataFrame:
-    """Every staged row that is quarantined, as delivered, given the ``cleaned`` result."""
+    Cleaning, joining and grouping these gives what a database with a case-insensitive collation
+    would, in lower case.
+    """
     rule = RULES[table]
-    incomplete = incomplete_rows(staged, table)
-    if rule.highest:
-        return incomplete
-    conflicting = lookup(staged.where(rule.eligible), cleaned, table.key, "left_anti")
-    return incomplete.unionByName(with_reason(conflicting, CONFLICT_REASON))
+    rows = staged if rule.highest else rule.fill(staged)
+    return rows.withColumns({name: fold_case(name) for name in table.max_lengths})
 
 
 def strict_candidates(staged: DataFrame, table: Table) -> DataFrame:
     """The rows that cleaning would give if nothing were quarantined."""
     rule = RULES[table]
-    kept = staged.where(f"NOT {rule.dropped}")
+    kept = staged.where(~rule.dropped())
     if rule.highest:
         return rule.fill(best_version(kept, table, rule.highest))
     return rule.fill(kept).distinct()
@@ -171,35 +186,41 @@ def strict_candidates(staged: DataFrame, table: Table) -> DataFrame:
 
 def strict_verdict(candidates: DataFrame, table: Table) -> DataFrame:
     """One row: how many candidates there are, lack a required column, and keys they repeat."""
-    incomplete = any_null(filter(None, [RULES[table].quarantine_without]))
-    counts = named(versions="count(*)", incomplete=f"count_if({incomplete})")
-    per_key = candidates.groupBy(*table.key).agg(*counts)
-    return per_key.selectExpr(
-        "coalesce(sum(versions), 0) AS candidate_rows",
-        "coalesce(sum(incomplete), 0) AS null_rows",
-        "count_if(versions > 1) AS broken_keys",
+    incomplete = any_null(RULES[table].quarantine_without)
+    return (
+        candidates.groupBy(*table.key)
+        .agg(F.count("*").alias("versions"), F.count_if(incomplete).alias("incomplete"))
+        .select(
+            or_zero(F.sum("versions")).alias("candidate_rows"),
+            or_zero(F.sum("incomplete")).alias("null_rows"),
+            F.count_if(F.col("versions") > 1).alias("broken_keys"),
+        )
     )
 
 
 def row_accounting(staged: DataFrame, table: Table) -> DataFrame:
     """One row that puts every staged row down as dropped, quarantined, duplicate or kept."""
     rule = RULES[table]
-    kept = f"count_if({rule.eligible}) > 0"
-    if rule.highest is None:
-        version = f"if({rule.eligible}, struct({listed(table.attributes)}), NULL)"
-        kept = f"min({version}) = max({version})"
-    counts = named(
-        staged="count(*)",
-        dropped=f"count_if({rule.dropped})",
-        eligible=f"count_if({rule.eligible})",
-        kept=kept,
+    eligible = rule.eligible()
+    if rule.highest:
+        key_is_kept = F.bool_or(eligible)
+    else:
+        version = F.when(eligible, F.struct(table.attributes))
+        key_is_kept = F.min(version) == F.max(version)
+    per_key = (
+        rule.fill(staged)
+        .groupBy(*table.key)
+        .agg(
+            F.count("*").alias("staged"),
+            F.count_if(rule.dropped()).alias("dropped"),
+            F.when(key_is_kept, F.count_if(eligible)).alias("of_kept_key"),
+        )
+    )
+    totals = (or_zero(F.sum(name)).alias(name) for name in ("staged", "dropped", "of_kept_key"))
+    return per_key.select(*totals, F.count("of_kept_key").alias("kept_keys")).selectExpr(
+        "staged AS staged_rows",
+        "dropped AS dropped_rows",
+        "staged - dropped - of_kept_key AS quarantined_rows",
+        "of_kept_key - kept_keys AS duplicate_rows",
+        "kept_keys AS base_rows",
     )
-    outcomes = {
-        "staged_rows": "staged",
-        "dropped_rows": "dropped",
-        "quarantined_rows": "staged - dropped - if(kept, eligible, 0)",
-        "duplicate_rows": "if(kept, eligible - 1, 0)",
-        "base_rows": "if(kept, 1, 0)",
-    }
-    per_key = rule.fill(staged).groupBy(*table.key).agg(*counts)
-    return per_key.selectExpr(*(f"coalesce(sum({n}), 0) AS {name}" for name, n in outcomes.items()))

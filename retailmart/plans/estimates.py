@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from retailmart.functions.numbers import money_sum
 from retailmart.functions.sketches import combined, distinct_estimate, sketch_of
-from retailmart.functions.sql import named
+from retailmart.plans.category_delivery import CATEGORY, DAYS, delivered_items
 from retailmart.plans.time_series import buyer_months
 
+DELIVERY_PERCENTILES = (50, 90, 99)
+# The rank of an estimated percentile is off by at most one item in this many.
+PERCENTILE_ACCURACY = 1000
+
 # A product is notable from one unit in this many.
 NOTABLE_SHARE = 750
 # With this many counters, an estimate is off by less than one in 4,000 of all units.
@@ -20,11 +25,23 @@ COMBINING_TASKS = 256
 def sales_by_state(sold: DataFrame) -> DataFrame:
     """Per customer state, exact items and sales with estimated orders and customer accounts."""
     return sold.groupBy("customer_state").agg(
-        *named(
-            item_count="count(*)",
-            total_sales=money_sum("total_price"),
-            approx_order_count=distinct_estimate(sketch_of("order_id")),
-            approx_customer_count=distinct_estimate(sketch_of("customer_id")),
+        F.count("*").alias("item_count"),
+        money_sum("total_price").alias("total_sales"),
+        distinct_estimate(sketch_of("order_id")).alias("approx_order_count"),
+        distinct_estimate(sketch_of("customer_id")).alias("approx_customer_count"),
+    )
+
+
+def delivery_percentiles(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category, estimates of the median, 90th and 99th percentile of delivery days."""
+    fractions = [percent / 100 for percent in DELIVERY_PERCENTILES]
+    estimates = F.percentile_approx(DAYS, fractions, PERCENTILE_ACCURACY)
+    return (
+        delivered_items(items, orders, products)
+        .groupBy(CATEGORY)
+        .agg(
+            F.count("*").alias("delivery_count"),
+            *(estimates[i].alias(f"p{p}_days") for i, p in enumerate(DELIVERY_PERCENTILES)),
         )
     )
 
@@ -34,39 +51,40 @@ def best_selling_products(items: DataFrame) -> DataFrame:
 
     Given the error bound, every product with one unit in 500 is found and none below one in 1,000.
     """
-    partial = items.selectExpr("product_id", f"spark_partition_id() % {COMBINING_TASKS} AS part")
-    sketch = f"approx_top_k_accumulate(product_id, {TRACKED_PRODUCTS})"
-    leaders = f"approx_top_k_estimate(sketch, {2 * NOTABLE_SHARE})"
+    counters = F.lit(TRACKED_PRODUCTS)
+    sketch = F.call_function("approx_top_k_accumulate", "product_id", counters)
+    overall = F.call_function("approx_top_k_combine", "sketch", counters)
+    # Fewer products than this can reach the notable share.
+    leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * NOTABLE_SHARE))
     return (
-        partial.groupBy("part")
-        .agg(*named(sketch=sketch, units="count(*)"))
-        .selectExpr(
-            f"approx_top_k_combine(sketch, {TRACKED_PRODUCTS}) AS sketch",
-            "sum(units) AS total_units",
-        )
-        .selectExpr(f"inline({leaders}) AS (product_id, approx_units)", "total_units")
-        .where(f"approx_units * {NOTABLE_SHARE} >= total_units")
+        items.withColumn("combiner", F.spark_partition_id() % COMBINING_TASKS)
+        .groupBy("combiner")
+        .agg(sketch.alias("sketch"), F.count("*").alias("units"))
+        .select(overall.alias("sketch"), F.sum("units").alias("total_units"))
+        .select(F.inline(leaders).alias("product_id", "approx_units"), "total_units")
+        .where(F.col("approx_units") * NOTABLE_SHARE >= F.col("total_units"))
     )
 
 
 def monthly_buyer_sketches(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per purchase month, the number of orders and a sketch of the buyers."""
-    summary = named(order_count="count(*)", buyers=sketch_of("customer_unique_id"))
-    return buyer_months(orders, customers).groupBy("purchase_month").agg(*summary)
+    return (
+        buyer_months(orders, customers)
+        .groupBy("purchase_month")
+        .agg(F.count("*").alias("order_count"), sketch_of("customer_unique_id").alias("buyers"))
+    )
 
 
 def active_buyers(sketches: DataFrame) -> DataFrame:
     """Buyers per month and per trailing twelve months, from :func:`monthly_buyer_sketches`."""
+    same_month = F.col("age") == 0
     return (
-        sketches.selectExpr("*", "explode(sequence(0, 11)) AS age")
-        .selectExpr("add_months(purchase_month, age) AS month", "age", "order_count", "buyers")
-        .groupBy(*named(purchase_month="month"))
+        sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(11))))
+        .groupBy(F.add_months("purchase_month", "age").alias("purchase_month"))
         .agg(
-            *named(
-                order_count="sum(order_count) FILTER (WHERE age = 0)",
-                approx_buyers=distinct_estimate(combined("if(age = 0, buyers, NULL)")),
-                approx_buyers_12_months=distinct_estimate(combined("buyers")),
-            )
+            F.sum(F.when(same_month, F.col("order_count"))).alias("order_count"),
+            distinct_estimate(combined(F.when(same_month, F.col("buyers")))).alias("approx_buyers"),
+            distinct_estimate(combined("buyers")).alias("approx_buyers_12_months"),
         )
         .where("order_count > 0")
     )

@@ -3,65 +3,114 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from retailmart import tables
+from retailmart.functions.columns import any_null, any_of
 from retailmart.functions.dates import days_between
 from retailmart.functions.numbers import fits_money
-from retailmart.functions.sql import by_name, named
-from retailmart.operators.joins import lookup
-from retailmart.plans.cleaning import with_reason
-from retailmart.schema import Table
+from retailmart.operators.joins import lookup, matching
+from retailmart.plans import cleaning
+from retailmart.schema import WIDE_MONEY, Table
 
-# Both amounts are exact: Spark makes them one digit wider than their parts.
-TOTAL_PRICE = "price + freight_value"
-PROFIT_MARGIN = "price - freight_value"
-AMOUNTS_FIT = f"({fits_money(TOTAL_PRICE)} AND {fits_money(PROFIT_MARGIN)})"
+# Gives the clean rows of a base table, stored or computed on the fly.
+BaseRows = Callable[[Table], DataFrame]
 
-# In calendar days, and null until the order is delivered.
-DELIVERY_DAYS = days_between("order_purchase_timestamp", "order_delivered_customer_date")
-DAYS_LATE = days_between("order_estimated_delivery_date", "order_delivered_customer_date")
+# The sum and the difference of two amounts up to this size can always be stored.
+_HARMLESS_AMOUNT = Decimal("4999999999999999.99")
 
 
-def with_amounts(items: DataFrame) -> DataFrame:
-    """The items with ``total_price`` and ``profit_margin``, and the price as ``product_price``."""
-    return items.selectExpr(
+def total_price() -> Column:
+    """Price plus freight. It is exact: Spark makes it one digit wider than its parts."""
+    return F.col("price") + F.col("freight_value")
+
+
+def profit_margin() -> Column:
+    """Price minus freight, as exact as :func:`total_price`."""
+    return F.col("price") - F.col("freight_value")
+
+
+def amounts_fit() -> Column:
+    """Whether an item's total price and margin can both be stored as money."""
+    return fits_money(total_price()) & fits_money(profit_margin())
+
+
+def delivery_days() -> Column:
+    """Calendar days from an order's purchase to its delivery; null until then."""
+    return days_between("order_purchase_timestamp", "order_delivered_customer_date")
+
+
+def days_late() -> Column:
+    """Calendar days by which a delivery missed its promise; negative if it was early."""
+    return days_between("order_estimated_delivery_date", "order_delivered_customer_date")
+
+
+def with_amounts(items: DataFrame, money: DecimalType = WIDE_MONEY) -> DataFrame:
+    """The items with ``total_price`` and ``profit_margin``, and the price as ``product_price``.
+
+    In a narrower type than the default, an amount that does not fit is null.
+    """
+    return items.select(
         *tables.ITEM_KEY,
         "product_id",
         "seller_id",
         "shipping_limit_date",
-        "price AS product_price",
+        F.col("price").alias("product_price"),
         "freight_value",
-        f"{TOTAL_PRICE} AS total_price",
-        f"{PROFIT_MARGIN} AS profit_margin",
+        total_price().try_cast(money).alias("total_price"),
+        profit_margin().try_cast(money).alias("profit_margin"),
     )
 
 
 def delivered_orders(orders: DataFrame, name: str = "delivery_time_days") -> DataFrame:
     """The delivery days of each order that has been delivered."""
     delivered = orders.where("order_delivered_customer_date IS NOT NULL")
-    return delivered.selectExpr("order_id", f"{DELIVERY_DAYS} AS {name}")
+    return delivered.select("order_id", delivery_days().alias(name))
 
 
 def installments(payments: DataFrame, name: str = "payment_count") -> DataFrame:
     """The sum of installments of each order that has payments."""
-    return payments.groupBy("order_id").agg(*named(**{name: "sum(payment_installments)"}))
+    return payments.groupBy("order_id").agg(F.sum("payment_installments").alias(name))
 
 
-def calculated_items(items: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+def calculated_items(
+    items: DataFrame, orders: DataFrame, payments: DataFrame, money: DecimalType = WIDE_MONEY
+) -> DataFrame:
     """Every item with its four measures; the last two are null where nothing is known."""
-    timed = lookup(with_amounts(items), delivered_orders(orders), "order_id", "left")
+    timed = lookup(with_amounts(items, money), delivered_orders(orders), "order_id", "left")
     return lookup(timed, installments(payments), "order_id", "left")
 
 
-def with_calculated_columns(
-    items: DataFrame, columns: Collection[str], base: Callable[[Table], DataFrame]
+def first_calculated_items(
+    staged_items: DataFrame, staged_orders: DataFrame, staged_payments: DataFrame, n: int = 100
 ) -> DataFrame:
-    """Add those ``calc_*`` columns that are among ``columns``, reading only the tables they need."""
-    amounts = {"calc_total_price": TOTAL_PRICE, "calc_profit_margin": PROFIT_MARGIN}
-    items = items.withColumns(by_name(**{k: sql for k, sql in amounts.items() if k in columns}))
+    """The first ``n`` calculated items by key.
+
+    Cleaning treats each key by itself, so only the staged rows of these items are cleaned.
+    """
+    key = list(tables.ITEM_KEY)
+    eligible = staged_items.where(cleaning.RULES[tables.ORDER_ITEMS].eligible())
+    first_keys = F.broadcast(eligible.select(key).distinct().orderBy(key).limit(n))
+
+    def cleaned(staged: DataFrame, table: Table, on: str | list[str]) -> DataFrame:
+        return cleaning.clean(staged.join(first_keys, on, "left_semi"), table)
+
+    rows = calculated_items(
+        cleaned(staged_items, tables.ORDER_ITEMS, key),
+        cleaned(staged_orders, tables.ORDERS, "order_id"),
+        cleaned(staged_payments, tables.ORDER_PAYMENTS, "order_id"),
+    )
+    return rows.orderBy(key).limit(n)
+
+
+def with_calculated_columns(items: DataFrame, columns: Collection[str], base: BaseRows) -> DataFrame:
+    """Add those ``calc_*`` columns that are among ``columns``, reading only what they need."""
+    amounts = {"calc_total_price": total_price, "calc_profit_margin": profit_margin}
+    items = items.withColumns({name: amounts[name]() for name in amounts if name in columns})
     for name, table, per_order in (
         ("calc_delivery_time_days", tables.ORDERS, delivered_orders),
         ("calc_payment_count", tables.ORDER_PAYMENTS, installments),
@@ -79,35 +128,45 @@ def price_view(items: DataFrame) -> DataFrame:
 
 def short_price_view(prices: DataFrame) -> DataFrame:
     """The price view cut down to key, total price and margin."""
-    return prices.selectExpr(
+    return prices.select(
         *tables.ITEM_KEY,
-        "calculated_total_price AS total_price",
-        "calculated_profit_margin AS profit_margin",
+        F.col("calculated_total_price").alias("total_price"),
+        F.col("calculated_profit_margin").alias("profit_margin"),
     )
 
 
-def out_of_range(items: DataFrame) -> DataFrame:
-    """The items whose total price or margin is too large to store, with both exact amounts."""
-    return items.where(f"NOT {AMOUNTS_FIT}").selectExpr(
+def overflowed() -> Column:
+    """Whether :func:`with_amounts` could not fit one of an item's amounts into the type asked for."""
+    return any_null(["total_price", "profit_margin"])
+
+
+def unstorable(items: DataFrame) -> DataFrame:
+    """The items whose total price or margin is too large to store."""
+    return items.where(_has_huge_amount() & ~amounts_fit())
+
+
+def for_quarantine(too_large: DataFrame) -> DataFrame:
+    """Items with amounts too large to store, under their own column names and with the reason."""
+    items = too_large.withColumnRenamed("product_price", "price")
+    return cleaning.with_reason(items, "amount_out_of_range")
+
+
+def out_of_range(staged_items: DataFrame) -> DataFrame:
+    """The clean items that are :func:`unstorable`, with both exact amounts.
+
+    Only the lines of which some version has a huge amount need to be cleaned for this.
+    """
+    suspects = matching(staged_items, staged_items.where(_has_huge_amount()), tables.ITEM_KEY)
+    return unstorable(cleaning.clean(suspects, tables.ORDER_ITEMS)).select(
         *tables.ITEM_KEY,
         "price",
         "freight_value",
-        f"{TOTAL_PRICE} AS total_price",
-        f"{PROFIT_MARGIN} AS profit_margin",
+        total_price().alias("total_price"),
+        profit_margin().alias("profit_margin"),
     )
 
 
-def unstorable(items: DataFrame) -> DataFrame:
-    """The items that :func:`out_of_range` lists, as they are, marked for quarantine."""
-    return with_reason(items.where(f"NOT {AMOUNTS_FIT}"), "amount_out_of_range")
-
-
-def first_items(
-    items: DataFrame, orders: DataFrame, payments: DataFrame, n: int = 100
-) -> DataFrame:
-    """The first ``n`` calculated items by key. Only those items are joined."""
-    head = items.orderBy(*tables.ITEM_KEY).limit(n)
-    # At most n order ids.
-    wanted = F.broadcast(head.select("order_id"))
-    orders, payments = (rows.join(wanted, "order_id", "left_semi") for rows in (orders, payments))
-    return calculated_items(head, orders, payments).orderBy(*tables.ITEM_KEY)
+def _has_huge_amount() -> Column:
+    """True for every item whose amounts do not fit, in a form that lets Parquet skip row groups."""
+    bounds = -_HARMLESS_AMOUNT, _HARMLESS_AMOUNT
+    return any_of(~F.col(name).between(*bounds) for name in ("price", "freight_value"))

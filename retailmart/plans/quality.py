@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from retailmart import tables
+from retailmart.functions.columns import any_null
 from retailmart.functions.dates import days_between
-from retailmart.functions.sql import any_null, listed
-from retailmart.operators.constraints import key_versions, orphans
+from retailmart.functions.text import fold_case
+from retailmart.operators.constraints import key_versions, orphans, with_violations
 from retailmart.operators.frames import labelled_union
+from retailmart.operators.joins import lookup
 from retailmart.schema import Table
 
 # Per rule: a step of an order, and the step that it must not precede.
@@ -36,30 +39,54 @@ def per_staged_table(
     return labelled_union(findings, "table_name")
 
 
+def per_link(
+    base: Mapping[Table, DataFrame], check: Callable[[DataFrame, DataFrame, str], DataFrame]
+) -> DataFrame:
+    """The findings of ``check(children, parents, column)`` on each ``link`` between base tables."""
+    findings = {
+        f"{child.name}.{link.column}": check(base[child], base[link.parent], link.column)
+        for child, link in tables.BASE_LINKS
+    }
+    return labelled_union(findings, "link")
+
+
 def repeated_key_values(rows: DataFrame, table: Table) -> DataFrame:
     """Complete keys that occur more than once, as text, with their numbers of rows and versions."""
-    repeated = key_versions(rows.where(f"NOT {any_null(table.key)}"), table.key)
-    key_value = f"concat_ws('/', {listed(table.key)}) AS key_value"
-    return repeated.selectExpr(key_value, "row_count", "version_count")
+    repeated = key_versions(rows.where(~any_null(table.key)), table.key)
+    key_value = F.concat_ws("/", *table.key).alias("key_value")
+    return repeated.select(key_value, "row_count", "version_count")
 
 
-def dangling_links(base: Mapping[Table, DataFrame]) -> DataFrame:
-    """Per link between base tables, the ids that the parent table lacks."""
-    findings = {}
-    for child, link in tables.BASE_LINKS:
-        missing = orphans(base[child], base[link.parent], link.column)
-        findings[f"{child.name}.{link.column}"] = missing.toDF("missing_id", "child_rows")
-    return labelled_union(findings, "link")
+def violation_patterns(rows: DataFrame, table: Table) -> DataFrame:
+    """How many rows break each combination of constraints; the empty one counts the sound rows."""
+    return with_violations(rows, table).groupBy("violations").agg(F.count("*").alias("row_count"))
+
+
+def missing_ids(children: DataFrame, parents: DataFrame, column: str) -> DataFrame:
+    """The ids that the parents lack, each with its number of ``child_rows``."""
+    return orphans(children, parents, column).withColumnRenamed(column, "missing_id")
+
+
+def near_misses(children: DataFrame, parents: DataFrame, column: str) -> DataFrame:
+    """The :func:`missing_ids` that match a parent's id but for case or trailing spaces.
+
+    ``candidate_count`` is the number of such parents and ``likely_id`` the lowest of their ids.
+    """
+    missing = missing_ids(children, parents, column).withColumn("folded", fold_case("missing_id"))
+    spellings = parents.groupBy(fold_case(column).alias("folded")).agg(
+        F.min(column).alias("likely_id"), F.count("*").alias("candidate_count")
+    )
+    return lookup(missing, spellings, "folded").drop("folded")
 
 
 def backward_steps(orders: DataFrame) -> DataFrame:
     """One row per order and broken timeline rule, with how many calendar days early the step is."""
-    rules = listed(
-        f"struct('{rule}' AS rule, {step} AS step, {before} AS before)"
-        for rule, (step, before) in TIMELINE_RULES.items()
-    )
+    rules = [
+        F.struct(F.lit(rule).alias("rule"), F.col(step).alias("step"), F.col(prior).alias("prior"))
+        for rule, (step, prior) in TIMELINE_RULES.items()
+    ]
     return (
-        orders.selectExpr("order_id", f"inline(array({rules}))")
-        .where("step < before")
-        .selectExpr("order_id", "rule", f"{days_between('step', 'before')} AS days_early")
+        orders.select("order_id", F.inline(F.array(rules)))
+        .where("step < prior")
+        .select("order_id", "rule", days_between("step", "prior").alias("days_early"))
     )

@@ -2,86 +2,95 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from retailmart.functions.numbers import as_money_sum, money_sum
-from retailmart.functions.sql import named
+from retailmart.functions.numbers import money_sum, or_zero
 from retailmart.operators.frames import union_all
 from retailmart.operators.joins import lookup
-from retailmart.operators.windows import over_groups
-from retailmart.plans.item_measures import DAYS_LATE, TOTAL_PRICE
+from retailmart.operators.windows import Groups, over_groups
+from retailmart.plans.item_measures import days_late, total_price
+from retailmart.schema import MONEY_SUM
 
-VALID_SCORE = "review_score BETWEEN 1 AND 5"
-LOW_SCORE = "review_score <= 2"
 
-LATENESS_BAND = """CASE
-    WHEN days_late IS NULL THEN 'undelivered'
-    WHEN days_late <= 0 THEN 'on_time'
-    WHEN days_late <= 3 THEN 'late_1_3'
-    WHEN days_late <= 7 THEN 'late_4_7'
-    ELSE 'late_8_plus'
-END"""
+def scored(reviews: DataFrame) -> DataFrame:
+    """The reviews with a score on the scale; cleaning gives 0 to those without one."""
+    return reviews.where(F.col("review_score").between(1, 5))
 
-PAYMENT_STATUS = """CASE
-    WHEN billed IS NULL THEN 'no_items'
-    WHEN paid IS NULL THEN 'no_payments'
-    WHEN paid > billed THEN 'overpaid'
-    WHEN paid < billed THEN 'underpaid'
-    ELSE 'matched'
-END"""
+
+def is_low_score() -> Column:
+    return F.col("review_score") <= 2
 
 
 def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
     """Per order with items or payments: what was billed, what was paid, and how they compare."""
-    amounts = union_all(
-        [
-            items.selectExpr("order_id", f"{TOTAL_PRICE} AS billed"),
-            payments.selectExpr("order_id", "payment_value AS paid"),
-        ]
+    billed, paid = F.col("billed"), F.col("paid")
+    status = (
+        F.when(billed.isNull(), "no_items")
+        .when(paid.isNull(), "no_payments")
+        .when(paid > billed, "overpaid")
+        .when(paid < billed, "underpaid")
+        .otherwise("matched")
+    )
+    amounts = [
+        items.select("order_id", total_price().alias("billed")),
+        payments.select("order_id", F.col("payment_value").alias("paid")),
+    ]
+    return (
+        union_all(amounts)
+        .groupBy("order_id")
+        .agg(money_sum(billed).alias("billed"), money_sum(paid).alias("paid"))
+        .withColumn("difference", (or_zero(paid) - or_zero(billed)).cast(MONEY_SUM))
+        .withColumn("status", status)
     )
-    totals = named(billed=money_sum("billed"), paid=money_sum("paid"))
-    difference = as_money_sum("coalesce(paid, 0) - coalesce(billed, 0)")
-    per_order = amounts.groupBy("order_id").agg(*totals)
-    return per_order.selectExpr("*", f"{difference} AS difference", f"{PAYMENT_STATUS} AS status")
 
 
 def scores_by_lateness(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     """Review scores per band of days by which the delivery missed its promise."""
-    scored = reviews.where(VALID_SCORE).selectExpr(
-        "order_id", "review_score", "review_comment_message IS NOT NULL AS commented"
+    late = days_late()
+    band = (
+        F.when(late.isNull(), "undelivered")
+        .when(late <= 0, "on_time")
+        .when(late <= 3, "late_1_3")
+        .when(late <= 7, "late_4_7")
+        .otherwise("late_8_plus")
     )
-    lateness = orders.selectExpr("order_id", f"{DAYS_LATE} AS days_late")
-    measures = named(
-        review_count="count(*)",
-        avg_score="sum(review_score) / count(*)",
-        low_share=f"count_if({LOW_SCORE}) / count(*)",
-        commented_count="count_if(commented)",
+    commented = F.isnotnull("review_comment_message").alias("commented")
+    verdicts = scored(reviews).select("order_id", "review_score", commented)
+    return (
+        lookup(verdicts, orders.select("order_id", band.alias("lateness_band")), "order_id")
+        .groupBy("lateness_band")
+        .agg(
+            F.count("*").alias("review_count"),
+            (F.sum("review_score") / F.count("*")).alias("avg_score"),
+            (F.count_if(is_low_score()) / F.count("*")).alias("low_share"),
+            F.count_if("commented").alias("commented_count"),
+        )
     )
-    bands = named(lateness_band=LATENESS_BAND)
-    return lookup(scored, lateness, "order_id").groupBy(*bands).agg(*measures)
 
 
 def seller_scorecard(sold: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per seller with sales: orders, late orders, review score and sales rank in the state."""
-    scores = named(reviews="count(*)", points="sum(review_score)")
-    per_order = reviews.where(VALID_SCORE).groupBy("order_id").agg(*scores)
-    rows = lookup(sold, per_order, "order_id", "left").selectExpr("*", f"{DAYS_LATE} > 0 AS late")
+    per_order = (
+        scored(reviews)
+        .groupBy("order_id")
+        .agg(F.count("*").alias("reviews"), F.sum("review_score").alias("points"))
+    )
     # Lateness and reviews count once per seller of an order, however many items there are.
-    seller_orders = rows.groupBy("seller_id", "seller_state", "order_id", "late", "reviews", "points")
-    sellers = (
-        seller_orders.agg(*named(sales=money_sum("total_price")))
-        .groupBy("seller_id", "seller_state")
-        .agg(
-            *named(
-                order_count="count(*)",
-                total_sales=money_sum("sales"),
-                late_orders="count_if(late)",
-                review_count="coalesce(sum(reviews), 0)",
-                avg_review_score="sum(points) / sum(reviews)",
-            )
-        )
+    seller_orders = (
+        lookup(sold.withColumn("late", days_late() > 0), per_order, "order_id", "left")
+        .groupBy("seller_id", "seller_state", "order_id", "late", "reviews", "points")
+        .agg(money_sum("total_price").alias("sales"))
     )
-    ranked = over_groups(
-        sellers, "seller_state", lambda part, groups: groups.rank(part, "total_sales", True)
+    sellers = seller_orders.groupBy("seller_id", "seller_state").agg(
+        F.count("*").alias("order_count"),
+        money_sum("sales").alias("total_sales"),
+        F.count_if("late").alias("late_orders"),
+        or_zero(F.sum("reviews")).alias("review_count"),
+        (F.sum("points") / F.sum("reviews")).alias("avg_review_score"),
     )
-    return ranked.withColumnRenamed("rank", "state_sales_rank")
+
+    def ranked(part: DataFrame, groups: Groups) -> DataFrame:
+        return groups.rank(part, "total_sales", descending=True)
+
+    return over_groups(sellers, "seller_state", ranked).withColumnRenamed("rank", "state_sales_rank")

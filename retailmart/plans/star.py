@@ -2,38 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from retailmart import tables
-from retailmart.functions.dates import date_key, day_of, sunday_week
+from retailmart.functions import dates
+from retailmart.functions.columns import any_null, any_of
 from retailmart.operators.joins import lookup
-from retailmart.plans.item_measures import AMOUNTS_FIT, DELIVERY_DAYS, TOTAL_PRICE, with_amounts
+from retailmart.plans.item_measures import (
+    amounts_fit,
+    delivery_days,
+    overflowed,
+    total_price,
+    with_amounts,
+)
+from retailmart.schema import MONEY
 
 UNKNOWN_CATEGORY = "Unknown"
-CATEGORY_OR_UNKNOWN = f"coalesce(product_category_name, '{UNKNOWN_CATEGORY}')"
-PURCHASE_DAY = day_of("order_purchase_timestamp")
+
+SUNDAY, SATURDAY = 1, 7
+
+
+def category_or_unknown() -> Column:
+    """A product's category for reports, which is never null."""
+    return F.coalesce("product_category_name", F.lit(UNKNOWN_CATEGORY))
+
+
+def purchase_day() -> Column:
+    """The calendar day on which an order was placed."""
+    return F.to_date("order_purchase_timestamp")
 
 
 def calendar(orders: DataFrame) -> DataFrame:
     """Every day from the first purchase to the last delivery, or promise where there is none."""
-    closing_day = day_of("coalesce(order_delivered_customer_date, order_estimated_delivery_date)")
+    closing = F.coalesce("order_delivered_customer_date", "order_estimated_delivery_date")
+    day = F.col("full_date")
     days = (
-        orders.selectExpr(f"min({PURCHASE_DAY}) AS first_day", f"max({closing_day}) AS last_day")
-        .where("first_day <= last_day")
-        .selectExpr("explode(sequence(first_day, last_day)) AS full_date")
-        .selectExpr(
-            f"{date_key('full_date')} AS date_key",
-            "full_date",
-            "dayofweek(full_date) AS day_of_week",
-            "date_format(CAST(full_date AS timestamp_ntz), 'EEEE') AS day_name",
-            "day(full_date) AS day_of_month",
-            "dayofyear(full_date) AS day_of_year",
-            f"{sunday_week('full_date')} AS week_of_year",
-            "month(full_date) AS month_number",
-            "date_format(CAST(full_date AS timestamp_ntz), 'MMMM') AS month_name",
-            "quarter(full_date) AS quarter",
-            "year(full_date) AS year",
-            "dayofweek(full_date) IN (1, 7) AS is_weekend",
+        orders.select(F.min(purchase_day()).alias("first"), F.max(F.to_date(closing)).alias("last"))
+        .where("first <= last")
+        .select(F.explode(F.sequence("first", "last")).alias("full_date"))
+        .select(
+            dates.date_key(day).alias("date_key"),
+            day,
+            F.dayofweek(day).alias("day_of_week"),
+            dates.day_name(day).alias("day_name"),
+            F.dayofmonth(day).alias("day_of_month"),
+            F.dayofyear(day).alias("day_of_year"),
+            dates.sunday_week(day).alias("week_of_year"),
+            F.month(day).alias("month_number"),
+            dates.month_name(day).alias("month_name"),
+            F.quarter(day).alias("quarter"),
+            F.year(day).alias("year"),
+            F.dayofweek(day).isin(SUNDAY, SATURDAY).alias("is_weekend"),
         )
     )
     return tables.DIM_DATE.conform(days)
@@ -52,16 +72,21 @@ def sold_items(
     instead of base tables, the result carries their surrogate keys. Spark reads only the columns
     that a caller goes on to use.
     """
-    rows = with_amounts(items.where(AMOUNTS_FIT))
-    rows = lookup(lookup(rows, sellers, "seller_id"), products, "product_id")
-    # Orders come last, so that counting orders afterwards can reuse the partitioning.
-    placed = lookup(orders, customers, "customer_id")
-    return lookup(rows, placed.selectExpr("*", f"{DELIVERY_DAYS} AS delivery_time_days"), "order_id")
+    rows = with_amounts(items, MONEY).where(~overflowed())
+    return _with_parties(rows, orders, customers, products, sellers, "inner")
+
+
+def fact_candidates(items: DataFrame, orders: DataFrame, *dimensions: DataFrame) -> DataFrame:
+    """The fact's rows before they are numbered, and all items whose amounts have overflowed."""
+    fact = tables.FACT_ORDER_ITEMS
+    rows = _with_parties(with_amounts(items, MONEY), orders, *dimensions, "left")
+    linked = ~any_null(link.column for link in fact.foreign_keys)
+    return rows.where(linked | overflowed()).select(*fact.key, *fact.attributes)
 
 
 def narrow_fact(fact: DataFrame) -> DataFrame:
     """The fact cut down to its keys and the amounts that reports sum."""
-    return fact.selectExpr(
+    return fact.select(
         "order_item_key",
         "order_id",
         *(dimension.surrogate_key for dimension in tables.KEYED_DIMENSIONS),
@@ -80,19 +105,32 @@ def lost_items(
 ) -> DataFrame:
     """The items that :func:`sold_items` leaves out, each with every reason that applies."""
 
-    def mark(rows: DataFrame, parents: DataFrame, party: str) -> DataFrame:
-        known = parents.selectExpr(f"{party}_id", f"true AS has_{party}")
+    def marked(rows: DataFrame, parents: DataFrame, party: str) -> DataFrame:
+        known = parents.select(f"{party}_id", F.lit(True).alias(f"has_{party}"))
         return lookup(rows, known, f"{party}_id", "left")
 
-    rows = mark(mark(items, sellers, "seller"), products, "product")
-    rows = lookup(rows, mark(orders, customers, "customer"), "order_id", "left")
+    rows = marked(marked(items, sellers, "seller"), products, "product")
+    rows = lookup(rows, marked(orders, customers, "customer"), "order_id", "left")
     reasons = {
-        "missing_order": "customer_id IS NULL",
-        "missing_customer": "customer_id IS NOT NULL AND has_customer IS NULL",
-        "missing_product": "has_product IS NULL",
-        "missing_seller": "has_seller IS NULL",
-        "out_of_range": f"NOT {AMOUNTS_FIT}",
+        "missing_order": F.isnull("customer_id"),
+        "missing_customer": F.isnotnull("customer_id") & F.isnull("has_customer"),
+        "missing_product": F.isnull("has_product"),
+        "missing_seller": F.isnull("has_seller"),
+        "out_of_range": ~amounts_fit(),
     }
-    flags = (f"{test} AS {name}" for name, test in reasons.items())
-    flagged = rows.selectExpr(*tables.ITEM_KEY, *flags, f"{TOTAL_PRICE} AS total_price")
-    return flagged.where(" OR ".join(reasons))
+    lost = rows.withColumns(reasons).where(any_of(reasons.values()))
+    return lost.select(*tables.ITEM_KEY, *reasons, total_price().alias("total_price"))
+
+
+def _with_parties(
+    rows: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    sellers: DataFrame,
+    how: str,
+) -> DataFrame:
+    rows = lookup(lookup(rows, sellers, "seller_id", how), products, "product_id", how)
+    timed = orders.withColumn("delivery_time_days", delivery_days())
+    # Orders come last, so that counting orders afterwards can reuse the partitioning.
+    return lookup(rows, lookup(timed, customers, "customer_id"), "order_id", how)

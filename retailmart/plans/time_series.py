@@ -2,40 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from retailmart.functions.dates import day_of, month_of, months_between
-from retailmart.functions.numbers import as_money_sum, money_sum
-from retailmart.functions.sql import named
+from retailmart.functions.dates import month_of, months_between
+from retailmart.functions.numbers import money_sum, or_zero
 from retailmart.operators.joins import lookup
-from retailmart.plans.star import PURCHASE_DAY
+from retailmart.plans.star import purchase_day
+from retailmart.schema import MONEY_SUM
 
 
 def daily_sales(sold: DataFrame, calendar: DataFrame) -> DataFrame:
     """Orders and sales for every day of ``calendar``, with seven-day and year-to-date sales."""
-    per_day = sold.groupBy(*named(day=PURCHASE_DAY)).agg(
-        *named(orders="count(DISTINCT order_id)", sales=money_sum("total_price"))
+    per_day = sold.groupBy(purchase_day().alias("day")).agg(
+        F.count_distinct("order_id").alias("orders"), money_sum("total_price").alias("sales")
     )
     # A day's sales count towards the seven-day total of that day and of the six after it.
+    same_day = F.col("age") == 0
     with_week = (
-        per_day.selectExpr("*", "explode(sequence(0, 6)) AS age")
-        .groupBy(*named(full_date="date_add(day, age)"))
+        per_day.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .groupBy(F.date_add("day", "age").alias("full_date"))
         .agg(
-            *named(
-                orders="sum(orders) FILTER (WHERE age = 0)",
-                sales="sum(sales) FILTER (WHERE age = 0)",
-                week="sum(sales)",
-            )
+            F.sum(F.when(same_day, F.col("orders"))).alias("orders"),
+            F.sum(F.when(same_day, F.col("sales"))).alias("sales"),
+            F.sum("sales").alias("week"),
         )
     )
-    this_year = "sum(sales) OVER (PARTITION BY year ORDER BY full_date)"
-    sums = {"total_sales": "sales", "sales_7_days": "week", "sales_year_to_date": this_year}
-    return calendar.join(with_week, "full_date", "left").selectExpr(
+    this_year = F.sum("sales").over(Window.partitionBy("year").orderBy("full_date"))
+    return calendar.join(with_week, "full_date", "left").select(
         "date_key",
         "full_date",
         "is_weekend",
-        "coalesce(orders, 0) AS order_count",
-        *(f"{as_money_sum(f'coalesce({sql}, 0)')} AS {name}" for name, sql in sums.items()),
+        or_zero("orders").alias("order_count"),
+        or_zero("sales").cast(MONEY_SUM).alias("total_sales"),
+        or_zero("week").cast(MONEY_SUM).alias("sales_7_days"),
+        or_zero(this_year).cast(MONEY_SUM).alias("sales_year_to_date"),
     )
 
 
@@ -45,44 +46,53 @@ def open_orders(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     An order adds one on the day it becomes open or overdue and takes it back on the day it is
     delivered, so the work does not grow with how long orders stay open.
     """
-    overdue_from = f"date_add({day_of('order_estimated_delivery_date')}, 1)"
-    spans = orders.where("order_status != 'canceled'").selectExpr(
-        f"{day_of('order_delivered_customer_date')} AS until",
-        f"stack(2, false, {PURCHASE_DAY}, true, greatest({PURCHASE_DAY}, {overdue_from}))"
-        " AS (overdue, since)",
-    )
-    steps = (
-        spans.where("until IS NULL OR since < until")
-        .selectExpr("overdue", "stack(2, since, 1, until, -1) AS (full_date, step)")
+    delivery_day = F.to_date("order_delivered_customer_date")
+    overdue_day = F.greatest(purchase_day(), F.date_add("order_estimated_delivery_date", 1))
+
+    def steps(state: str, since: Column) -> list[Column]:
+        ever = F.when(delivery_day <= since, 0).otherwise(1)
+        return [
+            F.struct(F.lit(state).alias("state"), day.alias("full_date"), step.alias("step"))
+            for day, step in ((since, ever), (delivery_day, -ever))
+        ]
+
+    def net_change(state: str) -> Column:
+        return F.sum(F.when(F.col("state") == state, F.col("step"))).alias(state)
+
+    per_day = (
+        orders.where(F.col("order_status") != "canceled")
+        .select(F.inline(F.array(*steps("open", purchase_day()), *steps("overdue", overdue_day))))
         .groupBy("full_date")
-        .agg(*named(opened="sum(if(overdue, 0, step))", lapsed="sum(if(overdue, step, 0))"))
+        .agg(net_change("open"), net_change("overdue"))
     )
-    return calendar.join(steps, "full_date", "left").selectExpr(
+    # One row per calendar day, however many orders there are.
+    so_far = Window.orderBy("full_date")
+    return calendar.join(per_day, "full_date", "left").select(
         "full_date",
-        "coalesce(sum(opened) OVER (ORDER BY full_date), 0) AS open_orders",
-        "coalesce(sum(lapsed) OVER (ORDER BY full_date), 0) AS overdue_orders",
+        or_zero(F.sum("open").over(so_far)).alias("open_orders"),
+        or_zero(F.sum("overdue").over(so_far)).alias("overdue_orders"),
     )
 
 
 def buyer_months(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """For each order of a known account, the buyer behind the account and the purchase month."""
-    month = f"{month_of('order_purchase_timestamp')} AS purchase_month"
-    return lookup(orders, customers, "customer_id").selectExpr("customer_unique_id", month)
+    month = month_of("order_purchase_timestamp").alias("purchase_month")
+    return lookup(orders, customers, "customer_id").select("customer_unique_id", month)
 
 
 def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per first-purchase month, how many of its buyers ordered again each month after."""
-    first_month = "min(purchase_month) OVER (PARTITION BY customer_unique_id)"
+    first_month = F.min("purchase_month").over(Window.partitionBy("customer_unique_id"))
+    months_since = months_between("cohort_month", "purchase_month").alias("months_since")
     # Every buyer of a cohort is active in its first month, so no month has more.
-    cohort_size = "max(active_buyers) OVER (PARTITION BY cohort_month)"
-    age = named(months_since=months_between("cohort_month", "purchase_month"))
+    cohort_size = F.max("active_buyers").over(Window.partitionBy("cohort_month"))
     return (
         buyer_months(orders, customers)
         .groupBy("customer_unique_id", "purchase_month")
-        .agg(*named(orders="count(*)"))
-        .selectExpr("*", f"{first_month} AS cohort_month")
-        .groupBy("cohort_month", *age)
-        .agg(*named(active_buyers="count(*)", order_count="sum(orders)"))
-        .selectExpr("*", f"{cohort_size} AS cohort_size")
-        .selectExpr("*", "active_buyers / cohort_size AS retention")
+        .agg(F.count("*").alias("orders"))
+        .withColumn("cohort_month", first_month)
+        .groupBy("cohort_month", months_since)
+        .agg(F.count("*").alias("active_buyers"), F.sum("orders").alias("order_count"))
+        .withColumn("cohort_size", cohort_size)
+        .withColumn("retention", F.col("active_buyers") / F.col("cohort_size"))
     )

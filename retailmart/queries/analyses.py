@@ -8,6 +8,7 @@ from retailmart import tables
 from retailmart.jobs import analyses
 from retailmart.plans import category_delivery, customer_sales
 from retailmart.queries.common import with_base_tables
+from retailmart.schema import Table
 from retailmart.sources.extracts import Extracts
 
 
@@ -33,23 +34,19 @@ def category_delivery_top(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_delivery_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivery with its category's averages and its percent rank; also a view of this name."""
+    """Every delivery with its category's averages and percent rank; also a view of this name."""
     rows = category_delivery.delivery_analysis(*_delivery_tables(spark, data_dir))
     return _as_view("category_delivery_analysis", rows)
 
 
-def delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median, 90th and 99th percentile of delivery days per category."""
-    return category_delivery.delivery_percentiles(*_delivery_tables(spark, data_dir))
-
-
 def publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish both analysis views and both top lists, and count their rows and groups."""
     warehouse = with_base_tables(spark, data_dir, output_dir, *analyses.ANALYSED_TABLES)
-    return analyses.publish(warehouse)
+    analyses.publish(warehouse, warehouse.read)
+    return analyses.output_sizes(warehouse)
 
 
-def _purchase_tables(spark: SparkSession, data_dir: str, *further: tables.Table) -> list[DataFrame]:
+def _purchase_tables(spark: SparkSession, data_dir: str, *further: Table) -> list[DataFrame]:
     clean = Extracts(spark, data_dir).clean
     return [clean(tables.ORDER_ITEMS, through="price"), clean(tables.ORDERS), *map(clean, further)]
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from retailmart import tables
 from retailmart.operators.constraints import length_profile, null_profile
 from retailmart.plans import item_measures, quality, star
+from retailmart.schema import Table
 from retailmart.sources.extracts import Extracts
 
 
@@ -26,18 +27,24 @@ def max_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.per_staged_table(Extracts(spark, data_dir).staging(), length_profile)
 
 
+def row_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows per combination of broken constraints, to show which faults come together."""
+    return quality.per_staged_table(Extracts(spark, data_dir).staging(), quality.violation_patterns)
+
+
 def foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids in base tables that point to no row of their parent table."""
-    extracts = Extracts(spark, data_dir)
-    base = {table: extracts.clean(table) for table in tables.SALES_TABLES}
-    base[tables.ORDER_PAYMENTS] = extracts.clean(tables.ORDER_PAYMENTS)
-    base[tables.ORDER_REVIEWS] = extracts.clean(tables.ORDER_REVIEWS, through="order_id")
-    return quality.dangling_links(base)
+    return quality.per_link(_base_ids(spark, data_dir), quality.missing_ids)
+
+
+def near_miss_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of :func:`foreign_keys` that only miss a parent by case or trailing spaces."""
+    return quality.per_link(_base_ids(spark, data_dir), quality.near_misses)
 
 
 def money_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items whose total price or margin does not fit the stored money type."""
-    return item_measures.out_of_range(Extracts(spark, data_dir).clean(tables.ORDER_ITEMS))
+    return item_measures.out_of_range(Extracts(spark, data_dir).staged(tables.ORDER_ITEMS))
 
 
 def order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +55,9 @@ def order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items that never reach the fact, with every reason and the amount lost."""
     return star.lost_items(*map(Extracts(spark, data_dir).clean, tables.SALES_TABLES))
+
+
+def _base_ids(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
+    extracts = Extracts(spark, data_dir)
+    last_id = {tables.ORDER_ITEMS: "seller_id", tables.ORDER_REVIEWS: "order_id"}
+    return {table: extracts.clean(table, last_id.get(table)) for table in tables.BASE_TABLES}

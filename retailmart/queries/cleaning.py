@@ -1,5 +1,8 @@
-"""Building the base tables. Each function returns its table as stored; refused rows are in
-``quarantine`` beside it."""
+"""Building the base tables, and accounting for the rows that do not reach them.
+
+A function named after a table returns it as stored. Its refused rows are stored beside it, in the
+layer ``quarantine``.
+"""
 
 from __future__ import annotations
 
@@ -53,6 +56,13 @@ def row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.per_staged_table(Extracts(spark, data_dir).staging(), cleaning.row_accounting)
 
 
+def quarantine_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build the base layer, and count the rows that wait in quarantine per table and reason."""
+    return base_layer.quarantine_summary(with_base_tables(spark, data_dir, output_dir))
+
+
 def constraint_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build each base table only if none of its rows breaks a constraint; one verdict per table."""
     staged = Extracts(spark, data_dir).staging()

@@ -16,6 +16,13 @@ def sales_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.sales_by_state(Extracts(spark, data_dir).sold_items())
 
 
+def delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of delivery days per category."""
+    clean = Extracts(spark, data_dir).clean
+    items = clean(tables.ORDER_ITEMS, through="product_id")
+    return estimates.delivery_percentiles(items, clean(tables.ORDERS), clean(tables.PRODUCTS))
+
+
 def best_selling_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products with a notable share of all units sold, with estimated unit counts."""
     items = Extracts(spark, data_dir).clean(tables.ORDER_ITEMS, through="product_id")
@@ -26,6 +33,6 @@ def active_buyers(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Store a buyer sketch per month, and estimate monthly and twelve-month buyers from them."""
     clean, warehouse = Extracts(spark, data_dir).clean, open_warehouse(spark, output_dir)
     sketches = estimates.monthly_buyer_sketches(clean(tables.ORDERS), clean(tables.CUSTOMERS))
-    table = Table.like("derived", "monthly_buyers", sketches)
+    table = Table.like("derived", "monthly_buyers", sketches.schema)
     warehouse.replace(table, sketches)
     return estimates.active_buyers(warehouse.read(table))

@@ -5,24 +5,39 @@ Each function returns the table afterwards, with a column or two that show what
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailmart import tables
-from retailmart.jobs import increments, measures, star_schema
+from retailmart.jobs import measures, merging, refreshing, star_schema
 from retailmart.operators.joins import matching
-from retailmart.operators.merge import with_merge_action
+from retailmart.operators.merge import ACTION, KEPT, with_merge_action
 from retailmart.plans import cleaning, item_measures
 from retailmart.queries.common import open_warehouse, with_base_tables
-from retailmart.queries.star import with_star_schema
 from retailmart.schema import Table
 from retailmart.sources.extracts import Extracts
-from retailmart.storage.warehouse import Batch, Warehouse
+from retailmart.storage.versions import Batch
+from retailmart.storage.warehouse import Warehouse
 
 NEXT_BATCH = Batch("next extracts")
 
 _ITEM_KEY = list(tables.ITEM_KEY)
 
 
+def append_staged_items(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, submissions: int = 2
+) -> DataFrame:
+    """The staged items with the next batch added once, however often it is submitted."""
+    extracts, warehouse = Extracts(spark, data_dir), open_warehouse(spark, output_dir)
+    staging = tables.staging(tables.ORDER_ITEMS)
+    warehouse.replace(staging, extracts.staged(tables.ORDER_ITEMS))
+    for _ in range(submissions):
+        warehouse.append(staging, extracts.next_batch(tables.ORDER_ITEMS), NEXT_BATCH)
+    return warehouse.read(staging)
+
+
 def merge_order_items(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -35,16 +50,26 @@ def merge_orders(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return _merged(spark, data_dir, output_dir, tables.ORDERS)
 
 
+def merge_order_payments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The base payments after an upsert in which the higher value wins."""
+    return _merged(spark, data_dir, output_dir, tables.ORDER_PAYMENTS)
+
+
 def update_delivery_days(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each stored item's delivery days before and after the next batch of orders."""
     extracts, warehouse = Extracts(spark, data_dir), open_warehouse(spark, output_dir)
-    table = _store_items_with(warehouse, extracts, "calc_delivery_time_days")
-    before = warehouse.read(table)
     orders = cleaning.clean(extracts.next_batch(tables.ORDERS), tables.ORDERS)
-    increments.update_delivery_days(warehouse, orders)
-    return _before_and_after(before, warehouse.read(table), "previous_days")
+    return _around_update(
+        warehouse,
+        extracts,
+        lambda: merging.update_delivery_days(warehouse, orders),
+        column="calc_delivery_time_days",
+        earlier_name="previous_days",
+    )
 
 
 def update_payment_counts(
@@ -52,26 +77,44 @@ def update_payment_counts(
 ) -> DataFrame:
     """Each stored item's installments before and after the next batch of payments."""
     extracts, warehouse = Extracts(spark, data_dir), open_warehouse(spark, output_dir)
-    table = _store_items_with(warehouse, extracts, "calc_payment_count")
-    before = warehouse.read(table)
     # New versions compete with the staged ones as delivered, but only in the orders they name.
     batch = extracts.next_batch(tables.ORDER_PAYMENTS)
     rivals = matching(extracts.staged(tables.ORDER_PAYMENTS), batch, "order_id")
     payments = cleaning.clean(rivals.unionByName(batch), tables.ORDER_PAYMENTS)
-    increments.update_payment_counts(warehouse, payments)
-    return _before_and_after(before, warehouse.read(table), "previous_count")
+    return _around_update(
+        warehouse,
+        extracts,
+        lambda: merging.update_payment_counts(warehouse, payments),
+        column="calc_payment_count",
+        earlier_name="previous_count",
+    )
 
 
 def refresh_price_view(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The stored price view after it followed a merge of items, with the ``refreshed`` rows marked."""
+    """The stored price view after it followed a merge of items; ``refreshed`` marks those rows."""
     warehouse = with_base_tables(spark, data_dir, output_dir, tables.ORDER_ITEMS)
-    measures.build_price_view(warehouse, warehouse.read(tables.ORDER_ITEMS))
+    measures.build_price_view(warehouse, warehouse.read)
     changes = _merge_next(warehouse, data_dir, tables.ORDER_ITEMS)
-    increments.refresh_price_view(warehouse)
+    refreshing.refresh_price_view(warehouse)
     labelled = with_merge_action(warehouse.read(tables.PRICE_VIEW), changes, _ITEM_KEY)
-    return labelled.selectExpr(*tables.PRICE_VIEW.columns, "merge_action != 'kept' AS refreshed")
+    return labelled.withColumn("refreshed", F.col(ACTION) != KEPT).drop(ACTION)
+
+
+def refresh_calculated_items(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The table of calculated items after the next batch of items, orders and payments.
+
+    An item that changed keeps its ``created_at`` and has a later ``updated_at``.
+    """
+    warehouse = with_base_tables(spark, data_dir, output_dir, *tables.MEASURED_TABLES)
+    measures.build_table(warehouse, warehouse.read)
+    batch = Extracts(spark, data_dir).next_batches(*tables.MEASURED_TABLES)
+    merging.merge_tables(warehouse, batch, NEXT_BATCH)
+    refreshing.refresh_calculated_items(warehouse)
+    return warehouse.read(tables.CALCULATED_ITEMS)
 
 
 def upsert_customers(
@@ -80,37 +123,43 @@ def upsert_customers(
     """The customer dimension after the next batch, with each member's key before it."""
     dimension = tables.DIM_CUSTOMERS
     warehouse = with_base_tables(spark, data_dir, output_dir, tables.CUSTOMERS)
-    star_schema.build_dimension(warehouse, dimension)
+    star_schema.build_dimension(warehouse, dimension, warehouse.read)
     before = warehouse.read(dimension).selectExpr("customer_id", "customer_key AS previous_key")
     changes = _merge_next(warehouse, data_dir, tables.CUSTOMERS)
-    increments.refresh_dimension(warehouse, dimension)
-    after = with_merge_action(warehouse.read(dimension), changes, dimension.key)
-    return after.join(before, "customer_id", "left").selectExpr(
-        "customer_key", "previous_key", *tables.CUSTOMERS.columns, "merge_action"
+    refreshing.refresh_dimension(warehouse, dimension)
+    return (
+        with_merge_action(warehouse.read(dimension), changes, dimension.key)
+        .join(before, "customer_id", "left")
+        .select("customer_key", "previous_key", *tables.CUSTOMERS.columns, ACTION)
     )
 
 
 def merge_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The fact after the next batch of items, orders and customers, with each row's earlier key."""
-    extracts, warehouse = Extracts(spark, data_dir), with_star_schema(spark, data_dir, output_dir)
-    before = star_schema.read_fact(warehouse).selectExpr(*_ITEM_KEY, "order_item_key AS previous_key")
-    delivered = (tables.ORDER_ITEMS, tables.ORDERS, tables.CUSTOMERS)
-    increments.apply_batch(warehouse, {t: extracts.next_batch(t) for t in delivered}, NEXT_BATCH)
+    fact = tables.FACT_ORDER_ITEMS
+    warehouse = with_base_tables(spark, data_dir, output_dir, *tables.SALES_TABLES)
+    star_schema.build(warehouse, warehouse.read)
+    before = warehouse.read(fact).selectExpr(*_ITEM_KEY, "order_item_key AS previous_key")
+    delivered = tables.ORDER_ITEMS, tables.ORDERS, tables.CUSTOMERS
+    merging.merge_tables(warehouse, Extracts(spark, data_dir).next_batches(*delivered), NEXT_BATCH)
+    refreshing.refresh_star_schema(warehouse)
     after = star_schema.read_fact(warehouse, tables.DIM_CUSTOMERS)
-    shown = (name for name in tables.FACT_ORDER_ITEMS.attributes if not name.endswith("_key"))
-    return after.join(before, _ITEM_KEY, "left").selectExpr(
+    return after.join(before, _ITEM_KEY, "left").select(
         "order_item_key",
         "previous_key",
         *_ITEM_KEY,
         "customer_id",
-        *shown,
-        "previous_key IS NULL AS is_new",
+        *(name for name in fact.attributes if not name.endswith("_key")),
+        F.isnull("previous_key").alias("is_new"),
     )
 
 
 def _merge_next(warehouse: Warehouse, data_dir: str, table: Table) -> DataFrame:
-    batch = Extracts(warehouse.spark, data_dir).next_batch(table)
-    return increments.merge_batch(warehouse, table, batch, NEXT_BATCH)
+    """Merge the next batch into a stored base table, and return the rows that changed."""
+    earlier = warehouse.version(table).number
+    staged = Extracts(warehouse.spark, data_dir).next_batch(table)
+    merging.merge_table(warehouse, table, staged, NEXT_BATCH)
+    return warehouse.changes(table, since=earlier)
 
 
 def _merged(spark: SparkSession, data_dir: str, output_dir: str | None, table: Table) -> DataFrame:
@@ -119,15 +168,17 @@ def _merged(spark: SparkSession, data_dir: str, output_dir: str | None, table: T
     return with_merge_action(warehouse.read(table), changes, table.key)
 
 
-def _store_items_with(warehouse: Warehouse, extracts: Extracts, column: str) -> Table:
+def _around_update(
+    warehouse: Warehouse,
+    extracts: Extracts,
+    update: Callable[[], None],
+    column: str,
+    earlier_name: str,
+) -> DataFrame:
+    """Store the items with a calculated column, and return it from before and after an update."""
     table = tables.ORDER_ITEMS.extended(*(f for f in tables.CALCULATED_FIELDS if f.name == column))
     items = extracts.clean(tables.ORDER_ITEMS)
     warehouse.replace(table, item_measures.with_calculated_columns(items, [column], extracts.clean))
-    return table
-
-
-def _before_and_after(before: DataFrame, after: DataFrame, earlier_name: str) -> DataFrame:
-    """The last column of two versions of the items, side by side."""
-    column = after.columns[-1]
-    earlier = before.selectExpr(*_ITEM_KEY, f"{column} AS {earlier_name}")
-    return earlier.join(after.select(*_ITEM_KEY, column), _ITEM_KEY)
+    before = warehouse.read(table).select(*_ITEM_KEY, F.col(column).alias(earlier_name))
+    update()
+    return before.join(warehouse.read(table).select(*_ITEM_KEY, column), _ITEM_KEY)

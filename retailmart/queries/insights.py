@@ -50,8 +50,11 @@ def delivery_days_forecast(
 
 def low_review_risk(spark: SparkSession, data_dir: str, since: date = PREDICT_SINCE) -> DataFrame:
     """The predicted chance of a score of 1 or 2 for the reviews created on or after ``since``."""
-    inputs = (tables.ORDER_REVIEWS, tables.ORDERS, tables.ORDER_ITEMS)
-    return review_risk.low_score_risk(*map(Extracts(spark, data_dir).clean, inputs), since)
+    clean = Extracts(spark, data_dir).clean
+    reviews = clean(tables.ORDER_REVIEWS, through="review_score")
+    return review_risk.low_score_risk(
+        reviews, clean(tables.ORDERS), clean(tables.ORDER_ITEMS), since
+    )
 
 
 def product_category_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailmart import tables
 from retailmart.jobs import measures
-from retailmart.plans.item_measures import first_items
+from retailmart.plans.item_measures import first_calculated_items
 from retailmart.queries.common import open_warehouse, with_base_tables
 from retailmart.sources.extracts import Extracts
 
 
 def view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every item with its measures, also published as the view ``calculated_items``."""
-    return measures.publish_view(Extracts(spark, data_dir).clean)
+    """Every item with its measures, published as the view ``calculated_items``."""
+    measures.publish_view(Extracts(spark, data_dir).clean)
+    return spark.table(measures.CALCULATED_VIEW)
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 100 rows of :func:`view` by key."""
-    return first_items(*map(Extracts(spark, data_dir).clean, measures.MEASURED_TABLES))
+    return first_calculated_items(*map(Extracts(spark, data_dir).staged, tables.MEASURED_TABLES))
 
 
 def table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -36,12 +37,20 @@ def in_place(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 
 def price_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Total price and margin stored per item; the view ``item_margins`` is its short form."""
+    """Total price and margin stored per item, with its product, seller, price and freight."""
     warehouse = open_warehouse(spark, output_dir)
-    measures.build_price_view(warehouse, Extracts(spark, data_dir).clean(tables.ORDER_ITEMS))
+    measures.build_price_view(warehouse, Extracts(spark, data_dir).clean)
     return warehouse.read(tables.PRICE_VIEW)
 
 
+def margins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The view ``item_margins``: just the key, total price and margin of :func:`price_view`."""
+    price_view(spark, data_dir, output_dir)
+    return spark.table(measures.SHORT_PRICE_VIEW)
+
+
 def all_forms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Provide all four forms side by side, and count the rows of each."""
-    return measures.build(with_base_tables(spark, data_dir, output_dir, *measures.MEASURED_TABLES))
+    warehouse = with_base_tables(spark, data_dir, output_dir, *tables.MEASURED_TABLES)
+    measures.build(warehouse)
+    return measures.form_sizes(warehouse)

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retailmart import tables
-from retailmart.jobs import reports
-from retailmart.plans import sales_reports, service, star, time_series
-from retailmart.queries.star import with_star_schema
+from retailmart.jobs import reports, star_schema
+from retailmart.plans import cleaning, sales_reports, service, star, time_series
+from retailmart.queries.common import open_warehouse
 from retailmart.sources.extracts import Extracts
 
 
@@ -20,6 +20,16 @@ def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_reports.by_category(Extracts(spark, data_dir).sold_items())
 
 
+def sales_by_category_any_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category report as a database with a case-insensitive collation would give it.
+
+    Case and trailing spaces count nowhere: not in cleaning, not in ids and not in categories.
+    """
+    staged = Extracts(spark, data_dir).staging(*tables.SALES_TABLES)
+    base = (cleaning.clean(cleaning.ignoring_case(rows, t), t) for t, rows in staged.items())
+    return sales_reports.by_category_any_case(star.sold_items(*base))
+
+
 def category_sales_null_kept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales per category, with uncategorized products as a null group of their own."""
     return sales_reports.by_category_name(Extracts(spark, data_dir).sold_items())
@@ -91,6 +101,7 @@ def review_scores_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the category, seller and state reports, and return totals that tie them together."""
-    warehouse = with_star_schema(spark, data_dir, output_dir)
+    warehouse = open_warehouse(spark, output_dir)
+    star_schema.build(warehouse, Extracts(spark, data_dir).clean)
     reports.publish(warehouse)
     return reports.control_totals(warehouse)

@@ -1,0 +1,2 @@
+WITH stg_order_payments AS (SELECT * FROM next_order_payments)
+SELECT * FROM ({clean_order_payments})

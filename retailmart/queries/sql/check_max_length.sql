@@ -11,7 +11,8 @@ FROM (
             WHEN ends_with(column_name, '_zip_code_prefix') THEN 20
             WHEN ends_with(column_name, '_state') THEN 2
         END AS length_limit
-    FROM staged_cells
+    FROM staged_columns
+    LEFT JOIN staged_cells USING (table_name, column_name)
 )
 WHERE length_limit IS NOT NULL
 GROUP BY ALL

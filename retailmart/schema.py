@@ -5,11 +5,21 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-
-TIMESTAMP = "timestamp_ntz"
-MONEY = "decimal(18,2)"
-WIDE_MONEY = "decimal(19,2)"
-MONEY_SUM = "decimal(28,2)"
+from pyspark.sql import types as T
+
+STRING = T.StringType()
+BOOLEAN = T.BooleanType()
+SMALLINT = T.ShortType()
+INT = T.IntegerType()
+BIGINT = T.LongType()
+DOUBLE = T.DoubleType()
+DATE = T.DateType()
+TIMESTAMP = T.TimestampNTZType()
+MONEY = T.DecimalType(18, 2)
+# The sum or difference of two amounts.
+WIDE_MONEY = T.DecimalType(19, 2)
+# The sum of any number of amounts.
+MONEY_SUM = T.DecimalType(28, 2)
 
 
 @dataclass(frozen=True)
@@ -17,7 +27,7 @@ class Field:
     """A column. ``max_length`` is the declared size of a text, in UTF-16 units."""
 
     name: str
-    type: str
+    type: T.DataType
     required: bool = False
     max_length: int | None = None
 
@@ -41,7 +51,7 @@ class Table:
 
     layer: str
     name: str
-    fields: tuple[Field, ...]
+    fields: tuple[Field, ...] = ()
     key: tuple[str, ...] = ()
     surrogate_key: str | None = None
     foreign_keys: tuple[ForeignKey, ...] = ()
@@ -49,13 +59,17 @@ class Table:
     folder_by: str | None = None
 
     @classmethod
-    def like(cls, layer: str, name: str, rows: DataFrame) -> Table:
-        """Declare a table without constraints that has the columns of ``rows``."""
-        return cls(layer, name, tuple(Field(*column) for column in rows.dtypes))
+    def like(cls, layer: str, name: str, schema: T.StructType) -> Table:
+        """Declare a table without constraints that has the columns of ``schema``."""
+        return cls(layer, name, tuple(Field(field.name, field.dataType) for field in schema))
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
 
+    @property
+    def schema(self) -> T.StructType:
+        return T.StructType([T.StructField(field.name, field.type) for field in self.fields])
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
@@ -69,18 +83,10 @@ class Table:
     def required(self) -> list[str]:
         return [field.name for field in self.fields if field.required]
 
-    @property
-    def types(self) -> dict[str, str]:
-        return {field.name: field.type for field in self.fields}
-
     @property
     def max_lengths(self) -> dict[str, int]:
         return {field.name: field.max_length for field in self.fields if field.max_length}
 
-    @property
-    def ddl(self) -> str:
-        return ", ".join(f"{field.name} {field.type}" for field in self.fields)
-
     def pick(self, *names: str) -> tuple[Field, ...]:
         """The named fields, for declaring a table that carries them over."""
         return tuple(self.fields[self.columns.index(name)] for name in names)
@@ -89,12 +95,18 @@ class Table:
         """The same table with further columns."""
         return replace(self, fields=self.fields + fields)
 
+    def without(self, *names: str) -> Table:
+        """The same table lacking some columns, such as those that are only filled in on storing."""
+        return replace(self, fields=tuple(f for f in self.fields if f.name not in names))
+
     def unconstrained(self, layer: str, name: str | None = None) -> Table:
         """A table of another layer with the same columns that accepts any row."""
         fields = tuple(replace(field, required=False) for field in self.fields)
         return Table(layer, name or self.name, fields)
 
-    def conform(self, rows: DataFrame, *further: str) -> DataFrame:
-        """Select the declared columns of ``rows`` in declared order and type, then ``further``."""
-        declared = (f"CAST({field.name} AS {field.type}) AS {field.name}" for field in self.fields)
-        return rows.selectExpr(*declared, *further)
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The declared columns of ``rows``, in declared order and type."""
+        missing = [name for name in self.columns if name not in rows.columns]
+        if missing:
+            raise ValueError(f"rows for {self} lack the columns {missing}")
+        return rows.to(self.schema)

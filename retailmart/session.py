@@ -1,28 +1,27 @@
-"""Spark settings the library counts on, and running independent jobs side by side."""
+"""The Spark settings that the library counts on."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 # Applied to any session the library works in, unless the session sets them itself.
 DEFAULT_SETTINGS = {
     # Split a hot join key even when that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Join by hashing instead of sorting where every partition of one side measures at most this.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task can write good and refused rows side by side without sorting them apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streams accept rows however late they come, so their state must live on disk, not the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # These only take effect when a session starts.
@@ -36,6 +35,17 @@ STARTUP_SETTINGS = {
 }
 
 
+def get_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
+    builder = SparkSession.builder.appName("retailmart")
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    if master:
+        builder = builder.master(master)
+    return apply_defaults(builder.getOrCreate())
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Apply each of ``DEFAULT_SETTINGS`` that the session does not set itself."""
     for name, value in DEFAULT_SETTINGS.items():
@@ -44,33 +54,6 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("retailmart")
-    builder = builder.config(map=STARTUP_SETTINGS | (settings or {}))
-    if master:
-        builder = builder.master(master)
-    return apply_defaults(builder.getOrCreate())
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks a shuffle is spread over in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def for_each(
-    spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]
-) -> list[Result]:
-    """Submit ``action(item)`` for all items at once, so one table's slow tail idles no executors.
-
-    All actions run to their end; the first failure in item order is then raised.
-    """
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in futures]
-
-
-def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run unrelated actions at once and return their results in order."""
-    return for_each(spark, actions, lambda action: action())

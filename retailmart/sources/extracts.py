@@ -11,7 +11,7 @@ from retailmart.session import apply_defaults
 
 
 class Extracts:
-    """``stg_<table>.parquet`` holds a table's staged rows, ``next_<table>.parquet`` its next batch."""
+    """``stg_<table>.parquet`` holds a table's staged rows, ``next_<table>.parquet`` a new batch."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = apply_defaults(spark)
@@ -27,6 +27,10 @@ class Extracts:
         """The staged rows of the given base tables, or of all seven."""
         return {table: self.staged(table) for table in wanted or tables.BASE_TABLES}
 
+    def next_batches(self, *wanted: Table) -> dict[Table, DataFrame]:
+        """The new batch of each of the given base tables."""
+        return {table: self.next_batch(table) for table in wanted}
+
     def clean(self, table: Table, through: str | None = None) -> DataFrame:
         """The base rows of a table, computed on the fly."""
         return cleaning.clean(self.staged(table), table, through)
@@ -37,4 +41,4 @@ class Extracts:
 
     def _read(self, prefix: str, table: Table) -> DataFrame:
         path = f"{self.folder}/{prefix}_{table.name}.parquet"
-        return self.spark.read.schema(table.ddl).parquet(path)
+        return self.spark.read.schema(table.schema).parquet(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from retailmart import tables
-from retailmart.schema import Field, Table
+from retailmart.schema import BIGINT, STRING, Field, Table
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,7 @@ class Feed:
     A file with more than ``max_rejects`` bad records is refused whole. With ``lenient``, a number
     or timestamp that does not parse becomes null instead of a reject. When a file's quoting is
     broken, the first ``rescued_columns`` fields of each line are still loaded; without any, the
-    file is refused.
+    file is refused. Stray control characters are removed from the ``free_text`` columns.
     """
 
     table: Table
@@ -36,6 +36,7 @@ class Feed:
     max_rejects: int = 100
     lenient: bool = False
     rescued_columns: int = 0
+    free_text: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
@@ -43,21 +44,24 @@ class Feed:
 
     @property
     def staging(self) -> Table:
-        """Accepted records, each with the file it came from."""
-        return tables.staging(self.table).extended(Field("file_name", "string"))
+        """Accepted records, each with the file and the batch it came in."""
+        return tables.staging(self.table).extended(*_texts("file_name", "batch"))
 
     @property
     def rejects(self) -> Table:
         """Refused records as delivered, in one folder per file."""
-        fields = tuple(Field(name, "string") for name in ("feed", "file_name", "line", "reason"))
+        fields = _texts("feed", "file_name", "line", "reason")
         return Table("rejects", self.name, fields, folder_by="file_name")
 
     @property
     def audit(self) -> Table:
         """One row per file: 'loaded', 'keys_only' or 'failed', with its counts."""
-        texts = (Field(name, "string") for name in ("feed", "file_name", "path", "status"))
-        counts = (Field(name, "bigint") for name in ("loaded_rows", "rejected_rows"))
-        return Table("audit", self.name, (*texts, *counts))
+        counts = Field("loaded_rows", BIGINT), Field("rejected_rows", BIGINT)
+        return Table("audit", self.name, _texts("feed", "file_name", "path", "status") + counts)
+
+
+def _texts(*names: str) -> tuple[Field, ...]:
+    return tuple(Field(name, STRING) for name in names)
 
 
 REVIEWS = Feed(
@@ -66,6 +70,7 @@ REVIEWS = Feed(
     max_rejects=1000,
     lenient=True,
     rescued_columns=3,
+    free_text=("review_comment_title", "review_comment_message"),
 )
 
 PLAIN_FEEDS = tuple(Feed(table) for table in tables.BASE_TABLES if table != REVIEWS.table)

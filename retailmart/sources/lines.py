@@ -7,16 +7,18 @@ Spark splits into blocks however large they are, and fields are cut by expressio
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from retailmart.sources.feeds import Dialect
 
-# The last part of ``path``. That is a URI, in which '+' stands for itself.
-BASE_NAME = "url_decode(replace(substring_index(path, '/', -1), '+', '%2B'))"
+LINES_SCHEMA = "path string, block bigint, line string"
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str, dialect: Dialect) -> DataFrame:
+def read_lines(
+    reader: DataFrameReader | DataStreamReader, path: str, dialect: Dialect
+) -> DataFrame:
     """Each ``line`` of the files under ``path``, with its file's ``path`` and its ``block``."""
     text = reader.text(path, lineSep=dialect.line_ending, recursiveFileLookup=True)
     return text.selectExpr(
@@ -29,4 +31,9 @@ def numbered(lines: DataFrame) -> DataFrame:
 
     A block is read by one task from start to end, so a task that is run again numbers alike.
     """
-    return lines.selectExpr("*", "monotonically_increasing_id() AS position")
+    return lines.withColumn("position", F.monotonically_increasing_id())
+
+
+def base_name(path: Column) -> Column:
+    """The last part of a file's ``path``. That is a URI, in which '+' stands for itself."""
+    return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))

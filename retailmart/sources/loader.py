@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
-from dataclasses import dataclass
-from functools import partial
+import uuid
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from retailmart.functions.sql import literal
+from retailmart.concurrency import for_each, together
 from retailmart.operators.frames import empty_frame, local_frame, row_counts, union_all
-from retailmart.schema import Table
-from retailmart.session import for_each, together
+from retailmart.operators.joins import matching
+from retailmart.schema import STRING, Table
 from retailmart.sources.feeds import FEEDS, Feed
-from retailmart.sources.lines import BASE_NAME, read_lines
-from retailmart.sources.records import judge
+from retailmart.sources.lines import LINES_SCHEMA, base_name, read_lines
+from retailmart.sources.records import FAILED, LOADED, Judgement, judge
 from retailmart.storage.files import Files
-from retailmart.storage.warehouse import Batch, Warehouse
+from retailmart.storage.versions import Batch
+from retailmart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+ALL_FEEDS = tuple(FEEDS.values())
+
 
 class LoadError(RuntimeError):
     """A file of a feed was refused, and with it the feed."""
@@ -32,40 +37,29 @@ class LoadError(RuntimeError):
 
 @dataclass(frozen=True)
 class Loader:
-    """Loads feeds into a warehouse. ``file_name`` is the SQL that names a file by its ``path``."""
+    """Loads feeds into a warehouse, in place of the staged rows or, with ``append``, beside them.
+
+    A feed that already holds ``batch`` is not loaded again. A refused file adds no rows and is
+    logged. With ``strict`` it also raises :class:`LoadError`, after its rejects are written, and
+    the staging table stays as it was. ``file_name`` names a file by its path.
+    """
 
     warehouse: Warehouse
-    file_name: str = BASE_NAME
+    batch: Batch | None = None
+    append: bool = False
+    strict: bool = False
+    file_name: Callable[[Column], Column] = base_name
 
-    def load(self, feed: Feed, path: str, batch: Batch | None = None, strict: bool = False) -> None:
-        """Load the files under ``path``: in place of the staged rows, or added as ``batch``.
+    def __post_init__(self) -> None:
+        if self.append and not self.batch:
+            raise ValueError("an append needs a batch, so that a retry adds nothing")
 
-        A refused file adds no rows and is logged. With ``strict`` it raises :class:`LoadError`
-        instead, after its rejects are written, and the staging table stays as it was.
-        """
-        lines = read_lines(self.warehouse.spark.read, path, feed.dialect)
-        self.load_lines(feed, lines, batch, strict)
-
-    def load_lines(
-        self, feed: Feed, lines: DataFrame, batch: Batch | None = None, strict: bool = False
-    ) -> None:
-        """Like :meth:`load`, for the lines of whole files that a stream has picked up."""
-        warehouse, spark = self.warehouse, self.warehouse.spark
-        if all(warehouse.holds(t, batch) for t in (feed.staging, feed.rejects, feed.audit)):
-            return
-        write = partial(warehouse.append, batch=batch) if batch else warehouse.replace
-        with judge(spark, lines, feed, self.file_name) as judgement:
-            fatal = judgement.failed_files().orderBy("file_name").first() if strict else None
-            outputs = {feed.rejects: judgement.rejected(), feed.audit: judgement.files}
-            if not fatal:
-                outputs[feed.staging] = judgement.accepted()
-            writes = (partial(write, table, rows) for table, rows in outputs.items())
-            together(spark, *writes, partial(_report, feed, judgement.files))
-        if fatal:
-            raise LoadError(feed.staging, fatal.path, fatal.file_name)
-
-    def load_all(self, folder: str, feeds: Iterable[Feed] = FEEDS.values()) -> None:
-        """Load each feed from the subfolder of its name, all at once, passing over refused files."""
+    def load(self, feed: Feed, path: str) -> None:
+        """Load the file at ``path``, or all files under it."""
+        self.load_lines(feed, read_lines(self.warehouse.spark.read, path, feed.dialect))
+
+    def load_all(self, folder: str, feeds: Iterable[Feed] = ALL_FEEDS) -> None:
+        """Load each feed from the subfolder of its name, all at once."""
         for_each(self.warehouse.spark, feeds, lambda f: self.load_lines(f, self._lines(folder, f)))
 
     def load_in_order(self, folder: str) -> DataFrame:
@@ -74,49 +68,64 @@ class Loader:
         That feed is 'failed' and those after it 'skipped'; their staging tables are not touched.
         """
         outcomes, stopped = [], False
-        for position, feed in enumerate(FEEDS.values(), start=1):
+        for position, feed in enumerate(ALL_FEEDS, start=1):
             status, failed_file = "skipped", None
             if not stopped:
                 try:
-                    self.load_lines(feed, self._lines(folder, feed), strict=True)
-                    status = "loaded"
+                    replace(self, strict=True).load_lines(feed, self._lines(folder, feed))
+                    status = LOADED
                 except LoadError as error:
                     log.error("%s; later feeds are skipped", error)
-                    status, failed_file, stopped = "failed", error.file_name, True
+                    status, failed_file, stopped = FAILED, error.file_name, True
             outcomes.append((feed.name, position, status, failed_file))
-        types = dict(feed="string", load_position="int", status="string", failed_file="string")
-        staged = {name: self.warehouse.read_or_empty(feed.staging) for name, feed in FEEDS.items()}
+        schema = "feed string, load_position int, status string, failed_file string"
+        staged = {feed.name: self.warehouse.read_or_empty(feed.staging) for feed in ALL_FEEDS}
         return (
-            local_frame(self.warehouse.spark, types, outcomes)
+            local_frame(self.warehouse.spark, schema, outcomes)
             .join(row_counts(staged, "feed", "staged_rows"), "feed")
             .select("feed", "load_position", "status", "staged_rows", "failed_file")
         )
 
-    def inspect(self, folder: str, feeds: Iterable[Feed] = FEEDS.values()) -> None:
+    def load_lines(self, feed: Feed, lines: DataFrame) -> None:
+        """Load the lines of whole files, such as those a stream has picked up."""
+        if all(self.warehouse.holds(t, self.batch) for t in (feed.staging, feed.rejects, feed.audit)):
+            return
+        with self._judge(feed, lines) as judgement:
+            if self.strict:
+                self._stop_at_refused_file(feed, judgement)
+            batch = F.lit(self.batch and str(self.batch)).cast(STRING)
+            accepted = judgement.accepted().withColumn("batch", batch)
+            together(
+                self.warehouse.spark,
+                lambda: self._store({feed.staging: accepted, **_findings(feed, judgement)}),
+                lambda: _log_troubled_files(feed, judgement),
+            )
+
+    def inspect(self, folder: str, feeds: Iterable[Feed] = ALL_FEEDS) -> None:
         """A trial load: write each feed's audit and rejects, and leave staging alone."""
-        spark, write = self.warehouse.spark, self.warehouse.replace
 
         def try_out(feed: Feed) -> None:
-            with judge(spark, self._lines(folder, feed), feed, self.file_name) as judgement:
-                together(
-                    spark,
-                    partial(write, feed.audit, judgement.files),
-                    partial(write, feed.rejects, judgement.rejected()),
-                )
+            with self._judge(feed, self._lines(folder, feed)) as judgement:
+                self._store_findings_only(feed, judgement)
+
+        for_each(self.warehouse.spark, feeds, try_out)
 
-        for_each(spark, feeds, try_out)
+    def staged_batch(self, feed: Feed) -> DataFrame:
+        """The staged rows that came with this loader's batch."""
+        rows = self.warehouse.read(feed.staging).where(F.col("batch") == str(self.batch))
+        return rows.select(feed.table.columns)
 
     def staged_from(self, feed: Feed, status: str) -> DataFrame:
         """The staged rows from the files of one status: 'loaded' or 'keys_only'."""
-        files = self.warehouse.read(feed.audit).where(f"status = {literal(status)}")
-        rows = self.warehouse.read(feed.staging).join(files, "file_name", "left_semi")
-        return rows.selectExpr(*feed.staging.columns)
+        files = self.warehouse.read(feed.audit).where(F.col("status") == status)
+        rows = matching(self.warehouse.read(feed.staging), files, "file_name")
+        return rows.select(feed.staging.columns)
 
-    def file_audit(self, feeds: Iterable[Feed] = FEEDS.values()) -> DataFrame:
+    def file_audit(self, feeds: Iterable[Feed] = ALL_FEEDS) -> DataFrame:
         """The stored verdict on every file of the feeds."""
         return union_all(self.warehouse.read_or_empty(feed.audit) for feed in feeds)
 
-    def rejected_lines(self, feeds: Iterable[Feed] = FEEDS.values()) -> DataFrame:
+    def rejected_lines(self, feeds: Iterable[Feed] = ALL_FEEDS) -> DataFrame:
         """The stored rejects of the feeds."""
         return union_all(self.warehouse.read_or_empty(feed.rejects) for feed in feeds)
 
@@ -128,11 +137,32 @@ class Loader:
             return read_lines(spark.read, path, feed.dialect)
         if not files.exists(folder):
             raise FileNotFoundError(f"there is no delivery at {folder}")
-        return empty_frame(spark, {"path": "string", "block": "bigint", "line": "string"})
+        return empty_frame(spark, LINES_SCHEMA)
 
+    def _judge(self, feed: Feed, lines: DataFrame) -> AbstractContextManager[Judgement]:
+        return judge(self.warehouse.spark, lines, feed, self.file_name(F.col("path")))
 
-def _report(feed: Feed, files: DataFrame) -> None:
-    for file in files.where("status != 'loaded'").toLocalIterator():
-        log.warning(
-            "%s: %s is %s, with %d rejects", feed.staging, file.path, file.status, file.rejected_rows
-        )
+    def _stop_at_refused_file(self, feed: Feed, judgement: Judgement) -> None:
+        refused = judgement.files.where(F.col("status") == FAILED).orderBy("file_name").first()
+        if refused:
+            self._store_findings_only(feed, judgement)
+            raise LoadError(feed.staging, refused.path, refused.file_name)
+
+    def _store_findings_only(self, feed: Feed, judgement: Judgement) -> None:
+        """Under a name of their own, so that the batch can still be loaded afterwards."""
+        attempt = Batch(f"attempt {uuid.uuid4().hex}")
+        replace(self, batch=attempt)._store(_findings(feed, judgement))
+
+    def _store(self, outputs: Mapping[Table, DataFrame]) -> None:
+        write = self.warehouse.append if self.append else self.warehouse.replace
+        for_each(self.warehouse.spark, outputs, lambda t: write(t, outputs[t], self.batch))
+
+
+def _findings(feed: Feed, judgement: Judgement) -> dict[Table, DataFrame]:
+    return {feed.rejects: judgement.rejected(), feed.audit: judgement.files}
+
+
+def _log_troubled_files(feed: Feed, judgement: Judgement) -> None:
+    troubled = judgement.files.where(F.col("status") != LOADED)
+    for path, status, rejects in troubled.select("path", "status", "rejected_rows").toLocalIterator():
+        log.warning("%s: %s is %s, with %d rejects", feed.staging, path, status, rejects)

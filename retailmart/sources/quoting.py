@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from retailmart.functions.sql import literal, named
+from retailmart.functions.columns import ColumnOrName, as_column
 from retailmart.operators.joins import lookup
 from retailmart.sources.feeds import Dialect
 
+QUOTE = '"'
+
 
 def with_quote_state(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """Add what numbered lines tell about quoting from within their own block.
@@ -23,20 +26,21 @@ def with_quote_state(lines: DataFrame, dialect: Dialect) -> DataFrame:
     ``sound_outside`` and ``sound_inside`` tell whether the line's quotes are well placed if it
     starts outside or inside a quoted field.
     """
-    grammar = literal(rf"\A(?:{_field_pattern(dialect)})*+\z")
-
-    def sound(opening: str, ends_inside: str) -> str:
-        closing = f"if({ends_inside}, '\"', '')"
-        completed = f"concat('{opening}', line, {closing}, {literal(dialect.separator)})"
-        return f"NOT contains(line, '\"') OR {completed} RLIKE {grammar}"
-
-    quotes = "octet_length(line) - octet_length(replace(line, '\"'))"
-    in_block = "PARTITION BY path, block ORDER BY position ROWS UNBOUNDED PRECEDING"
-    return lines.selectExpr("*", f"({quotes}) % 2 AS odd").selectExpr(
-        "*",
-        f"sum(odd) OVER ({in_block}) - odd AS odd_in_block",
-        sound("", "odd = 1") + " AS sound_outside",
-        sound('"', "odd = 0") + " AS sound_inside",
+    line, odd = F.col("line"), F.col("odd")
+
+    def sound(opening: str, ends_inside: Column) -> Column:
+        closing = F.when(ends_inside, QUOTE).otherwise("")
+        completed = F.concat(F.lit(opening), line, closing, F.lit(dialect.separator))
+        return ~line.contains(QUOTE) | completed.rlike(rf"\A(?:{_field_pattern(dialect)})*+\z")
+
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(QUOTE)))
+    in_block = Window.partitionBy("path", "block").orderBy("position")
+    return lines.withColumn("odd", quotes % 2).withColumns(
+        {
+            "odd_in_block": F.sum(odd).over(in_block) - odd,
+            "sound_outside": sound("", ends_inside=odd == 1),
+            "sound_inside": sound(QUOTE, ends_inside=odd == 0),
+        }
     )
 
 
@@ -46,33 +50,34 @@ def assemble(lines: DataFrame, dialect: Dialect) -> DataFrame:
     A file with a misplaced or unclosed quote is ``unreadable``. Its lines are passed on as they
     are, so that a stray quote never gathers the rest of a file into one record.
     """
-    placed = lookup(lines, _block_states(lines), ["path", "block"]).selectExpr(
-        "*", "odd_before_block + odd_in_block AS odd_before"
-    )
-    spans_lines = "NOT unreadable AND (odd = 1 OR odd_before % 2 = 1)"
-    columns = ("path", "unreadable", "block", "position", "line")
+    placed = lookup(lines, _block_states(lines), ["path", "block"])
+    odd_before = F.col("odd_before_block") + F.col("odd_in_block")
+    spans_lines = ~F.col("unreadable") & (_is_odd("odd") | _is_odd(odd_before))
     joined = (
         placed.where(spans_lines)
-        .groupBy("path", "unreadable", *named(record="odd_before div 2"))
-        .agg(*named(parts="sort_array(collect_list(struct(block, position, line)))"))
-        .selectExpr(
+        .groupBy("path", "unreadable", F.shiftright(odd_before, 1).alias("record"))
+        .agg(F.sort_array(F.collect_list(F.struct("block", "position", "line"))).alias("parts"))
+        .select(
             "path",
             "unreadable",
-            "parts[0].block",
-            "parts[0].position",
-            f"array_join(parts.line, {literal(dialect.line_ending)})",
+            F.col("parts")[0]["block"].alias("block"),
+            F.col("parts")[0]["position"].alias("position"),
+            F.array_join("parts.line", dialect.line_ending).alias("line"),
         )
     )
-    return placed.where(f"NOT ({spans_lines})").selectExpr(*columns).union(joined)
+    return placed.where(~spans_lines).select(joined.columns).unionByName(joined)
 
 
-def quoted_fields(record: str, dialect: Dialect) -> str:
+def quoted_fields(record: Column, dialect: Dialect) -> Column:
     """The fields of a well-quoted record, unquoted, with line breaks in them read as LF."""
-    terminated = f"concat({record}, {literal(dialect.separator)})"
-    fields = f"regexp_extract_all({terminated}, {literal(_field_pattern(dialect))}, 1)"
-    inner = "replace(substr(field, 2, length(field) - 2), '\"\"', '\"')"
-    unquoted = f"replace({inner}, {literal(dialect.line_ending)}, chr(10))"
-    return f"transform({fields}, field -> if(startswith(field, '\"'), {unquoted}, field))"
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit(2 * QUOTE), F.lit(QUOTE))
+        text = F.replace(inner, F.lit(dialect.line_ending), F.lit("\n"))
+        return F.when(field.startswith(QUOTE), text).otherwise(field)
+
+    terminated = F.concat(record, F.lit(dialect.separator))
+    return F.transform(F.regexp_extract_all(terminated, F.lit(_field_pattern(dialect)), 1), unquoted)
 
 
 def _field_pattern(dialect: Dialect) -> str:
@@ -82,18 +87,25 @@ def _field_pattern(dialect: Dialect) -> str:
 
 
 def _block_states(lines: DataFrame) -> DataFrame:
+    """Per block: the odd lines in its file before it, and whether the file is unreadable."""
+
+    def sound(starts_inside: Column) -> Column:
+        return F.when(starts_inside, F.col("sound_inside")).otherwise(F.col("sound_outside"))
+
     blocks = lines.groupBy("path", "block").agg(
-        *named(
-            odd="sum(odd)",
-            from_outside="bool_and(if(odd_in_block % 2 = 0, sound_outside, sound_inside))",
-            from_inside="bool_and(if(odd_in_block % 2 = 0, sound_inside, sound_outside))",
-        )
+        F.sum("odd").alias("odd"),
+        F.bool_and(sound(_is_odd("odd_in_block"))).alias("sound_outside"),
+        F.bool_and(sound(~_is_odd("odd_in_block"))).alias("sound_inside"),
     )
     # These windows have one row per block, not per line.
-    file = "OVER (PARTITION BY path)"
-    sound = f"bool_and(if(odd_before_block % 2 = 0, from_outside, from_inside)) {file}"
-    return blocks.selectExpr(
-        "*", "sum(odd) OVER (PARTITION BY path ORDER BY block) - odd AS odd_before_block"
-    ).selectExpr(
-        "path", "block", "odd_before_block", f"NOT {sound} OR sum(odd) {file} % 2 = 1 AS unreadable"
+    file = Window.partitionBy("path")
+    odd_before = F.sum("odd").over(file.orderBy("block")) - F.col("odd")
+    misplaced = ~F.bool_and(sound(_is_odd("odd_before_block"))).over(file)
+    unclosed = _is_odd(F.sum("odd").over(file))
+    return blocks.withColumn("odd_before_block", odd_before).select(
+        "path", "block", "odd_before_block", (misplaced | unclosed).alias("unreadable")
     )
+
+
+def _is_odd(number: ColumnOrName) -> Column:
+    return as_column(number) % 2 == 1

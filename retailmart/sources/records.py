@@ -6,19 +6,26 @@ import re
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from retailmart.functions.columns import any_of
 from retailmart.functions.parsing import parse
-from retailmart.functions.sql import any_of, literal, named
 from retailmart.functions.text import empty_to_null, longer_than, strip_control_characters
+from retailmart.operators.joins import lookup
+from retailmart.schema import STRING
 from retailmart.sources import quoting
 from retailmart.sources.feeds import Feed
 from retailmart.sources.lines import numbered
 from retailmart.storage.scratch import temporary_copy
 
-# Columns that people type into, from which stray control characters are removed.
-FREE_TEXT_COLUMNS = ("review_comment_title", "review_comment_message")
+# What can become of a file.
+LOADED, KEYS_ONLY, FAILED = "loaded", "keys_only", "failed"
+
+# An empty line is neither accepted nor rejected.
+_EMPTY = "empty"
 
 
 @dataclass(frozen=True)
@@ -30,21 +37,20 @@ class Judgement:
 
     def accepted(self) -> DataFrame:
         """The good records of the files that did not fail."""
-        return self._data_records().where("reason IS NULL AND status != 'failed'")
+        return self._data_records().where(_is_good() & (F.col("status") != FAILED))
 
     def rejected(self) -> DataFrame:
         """The bad records of all files, with ``line`` and ``reason``."""
-        return self._data_records().where("reason != 'empty'")
-
-    def failed_files(self) -> DataFrame:
-        return self.files.where("status = 'failed'")
+        return self._data_records().where(_is_bad())
 
     def _data_records(self) -> DataFrame:
-        return self.records.join(self.files, "path").where("(position = header) IS NOT TRUE")
+        return lookup(self.records, self.files, "path").where("(position = header) IS NOT TRUE")
 
 
 @contextmanager
-def judge(spark: SparkSession, lines: DataFrame, feed: Feed, file_name: str) -> Iterator[Judgement]:
+def judge(
+    spark: SparkSession, lines: DataFrame, feed: Feed, file_name: Column
+) -> Iterator[Judgement]:
     """Parse ``lines`` once, into scratch storage. ``file_name`` derives a name from ``path``."""
     with ExitStack() as copies:
 
@@ -56,92 +62,112 @@ def judge(spark: SparkSession, lines: DataFrame, feed: Feed, file_name: str) ->
             marked = stored(quoting.with_quote_state(lines, feed.dialect))
             records = quoting.assemble(marked, feed.dialect)
         else:
-            records = lines.selectExpr("*", "false AS unreadable")
-        typed = stored(typed_records(records, feed))
-        yield Judgement(typed, stored(file_verdicts(typed, feed, file_name)))
+            records = lines.withColumn("unreadable", F.lit(False))
+        typed = stored(_typed_records(records, feed))
+        yield Judgement(typed, stored(_file_verdicts(typed, feed, file_name)))
 
 
-def typed_records(records: DataFrame, feed: Feed) -> DataFrame:
-    """Cut each record into the typed columns of the feed's table.
+def _typed_records(records: DataFrame, feed: Feed) -> DataFrame:
+    """Cut each record into the declared columns of the feed's table.
 
-    ``reason`` is null for a good record, and else the first of 'empty', 'field_count', 'too_long'
-    and 'bad_value' that applies. Only bad records keep their ``line``, and only those of a file's
-    first block their ``position``, which serves to find the header.
+    Only bad records keep their ``line``, and only those of a file's first block their
+    ``position``, which serves to find the header.
     """
-    table = feed.table
-    values, unparsed = [], []
-    for index, (name, data_type) in enumerate(table.types.items()):
-        text = f"get(fields, {index})"
-        if data_type != "string":
-            value = parse(text, data_type)
-            unparsed.append(f"({name} IS NULL AND trim({text}) != '')")
-        elif name in FREE_TEXT_COLUMNS:
-            value = strip_control_characters(empty_to_null(text))
-        else:
-            value = empty_to_null(text)
-        values.append(f"{value} AS {name}")
-
-    expected_fields = f"if(unreadable, {feed.rescued_columns}, {len(table.fields)})"
-    too_long = any_of(longer_than(name, limit) for name, limit in table.max_lengths.items())
-    # In an unreadable file, a score that parses is the only sign that a line starts a record.
-    strict = "unreadable" if feed.lenient else "true"
-    reason = f"""CASE
-        WHEN line = '' THEN 'empty'
-        WHEN size(fields) != {expected_fields} THEN 'field_count'
-        WHEN {too_long} THEN 'too_long'
-        WHEN {strict} AND {any_of(unparsed)} THEN 'bad_value'
-    END"""
     return (
-        records.selectExpr("*", f"{_fields(feed)} AS fields")
-        .selectExpr("*", *values)
-        .selectExpr("*", f"{reason} AS reason")
-        .selectExpr(
+        records.withColumn("fields", _fields(feed))
+        .withColumns(_values(feed))
+        .withColumn("reason", _reason(feed))
+        .select(
             "path",
             "unreadable",
-            "if(block = 0, position, NULL) AS position",
+            F.when(F.col("block") == 0, F.col("position")).alias("position"),
             "reason",
-            "if(reason IS NULL, NULL, line) AS line",
-            *table.columns,
+            F.when(_is_bad(), F.col("line")).alias("line"),
+            *feed.table.columns,
         )
     )
 
 
-def file_verdicts(typed: DataFrame, feed: Feed, file_name: str) -> DataFrame:
+def _fields(feed: Feed) -> Column:
+    line = F.col("line")
+    plain = F.split(line, re.escape(feed.dialect.separator))
+    if not feed.dialect.quoted:
+        return plain
+    return (
+        F.when(F.col("unreadable"), F.slice(plain, 1, feed.rescued_columns))
+        .when(line.contains(quoting.QUOTE), quoting.quoted_fields(line, feed.dialect))
+        .otherwise(plain)
+    )
+
+
+@cache
+def _values(feed: Feed) -> dict[str, Column]:
+    values = {}
+    for index, field in enumerate(feed.table.fields):
+        text = F.get("fields", index)
+        if field.type != STRING:
+            values[field.name] = parse(text, field.type)
+        elif field.name in feed.free_text:
+            values[field.name] = strip_control_characters(empty_to_null(text))
+        else:
+            values[field.name] = empty_to_null(text)
+    return values
+
+
+@cache
+def _reason(feed: Feed) -> Column:
+    """Why a record is not accepted; null if it is."""
+    table, unreadable = feed.table, F.col("unreadable")
+    expected_fields = F.when(unreadable, feed.rescued_columns).otherwise(len(table.fields))
+    too_long = any_of(longer_than(name, limit) for name, limit in table.max_lengths.items())
+    unparsed = any_of(
+        F.isnull(field.name) & (F.trim(F.get("fields", index)) != "")
+        for index, field in enumerate(table.fields)
+        if field.type != STRING
+    )
+    if feed.lenient:
+        # In an unreadable file, values that parse are the only sign that a line starts a record.
+        unparsed &= unreadable
+    return (
+        F.when(F.col("line") == "", _EMPTY)
+        .when(F.size("fields") != expected_fields, "field_count")
+        .when(too_long, "too_long")
+        .when(unparsed, "bad_value")
+    )
+
+
+def _file_verdicts(typed: DataFrame, feed: Feed, file_name: Column) -> DataFrame:
     """The audit row of each file, and the position of its ``header`` if the dialect has one."""
-    header = "min(position)" if feed.dialect.header else "CAST(NULL AS bigint)"
-
-    def without_header(condition: str) -> str:
-        header_is_one = f"min(position) FILTER (WHERE {condition}) = {header}"
-        return f"count_if({condition}) - if({header_is_one}, 1, 0)"
-
-    status = f"""CASE
-        WHEN rejected_rows > {feed.max_rejects} THEN 'failed'
-        WHEN unreadable THEN '{"keys_only" if feed.rescued_columns else "failed"}'
-        ELSE 'loaded'
-    END"""
-    counts = named(
-        header=header,
-        good_rows=without_header("reason IS NULL"),
-        rejected_rows=without_header("reason != 'empty'"),
+    header = F.when(F.lit(feed.dialect.header), F.min("position"))
+
+    def without_header(condition: Column) -> Column:
+        header_is_one = F.min(F.when(condition, F.col("position"))) == header
+        return F.count_if(condition) - F.when(header_is_one, 1).otherwise(0)
+
+    per_file = typed.groupBy("path", "unreadable").agg(
+        header.alias("header"),
+        without_header(_is_good()).alias("good_rows"),
+        without_header(_is_bad()).alias("rejected_rows"),
+    )
+    status = (
+        F.when(F.col("rejected_rows") > feed.max_rejects, FAILED)
+        .when(F.col("unreadable"), KEYS_ONLY if feed.rescued_columns else FAILED)
+        .otherwise(LOADED)
     )
-    per_file = typed.groupBy("path", "unreadable").agg(*counts)
-    return per_file.selectExpr(
-        f"{literal(feed.name)} AS feed",
-        f"{file_name} AS file_name",
+    return per_file.select(
+        F.lit(feed.name).alias("feed"),
+        file_name.alias("file_name"),
         "path",
-        f"{status} AS status",
-        f"if({status} = 'failed', 0, good_rows) AS loaded_rows",
+        status.alias("status"),
+        F.when(status == FAILED, 0).otherwise(F.col("good_rows")).alias("loaded_rows"),
         "rejected_rows",
         "header",
     )
 
 
-def _fields(feed: Feed) -> str:
-    plain = f"split(line, {literal(re.escape(feed.dialect.separator))})"
-    if not feed.dialect.quoted:
-        return plain
-    return f"""CASE
-        WHEN unreadable THEN slice({plain}, 1, {feed.rescued_columns})
-        WHEN contains(line, '"') THEN {quoting.quoted_fields("line", feed.dialect)}
-        ELSE {plain}
-    END"""
+def _is_good() -> Column:
+    return F.isnull("reason")
+
+
+def _is_bad() -> Column:
+    return F.col("reason") != _EMPTY

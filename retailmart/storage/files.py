@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,8 +22,10 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
-    def names_in(self, folder: str) -> list[str]:
-        """The names of a folder's subfolders, sorted."""
+    def subfolders(self, folder: str) -> list[str]:
+        """The names of a folder's subfolders, sorted; none if the folder is missing."""
+        if not self.exists(folder):
+            return []
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
@@ -44,24 +46,20 @@ class Files:
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is not taken."""
-        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
-            raise FileExistsError(f"cannot move {source} to {target}")
+        if self.exists(target):
+            raise FileExistsError(f"{target} exists already")
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot move {source} to {target}")
 
     def read_text(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
-        try:
+        with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
         pending = f"{path}.{uuid.uuid4().hex}.pending"
-        stream = self._system.create(self._path(pending), False)
-        try:
+        with closing(self._system.create(self._path(pending), False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
         self.move(pending, path)
 
     def _new_folder(self, parent: str) -> str:

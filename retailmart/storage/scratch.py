@@ -6,16 +6,18 @@ its own, which is removed when the application ends.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from retailmart.storage.files import Files
+from retailmart.storage.parquet import scan, write_split
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,11 +26,11 @@ _lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a session on one machine may go without."""
+    """The folder that all executors can reach. Only a session in one process may go without."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.startswith("local"):
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
@@ -51,14 +53,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but read through ``spark`` and removed when the block ends."""
-    parent = _own_folder(spark)
-    with Files(spark, parent).temporary_folder(parent) as folder:
+    with _temporary_folder(spark) as folder:
         yield _copy(spark, rows, f"{folder}/rows")
 
 
-def _copy(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+@contextmanager
+def temporary_split(rows: DataFrame, condition: Column) -> Iterator[list[DataFrame]]:
+    """Temporary copies of the rows that meet ``condition`` and of the others, from one pass."""
+    spark = rows.sparkSession
+    with _temporary_folder(spark) as folder:
+        parts = write_split(rows.withColumn("selected", condition), "selected", f"{folder}/rows")
+        yield [scan(spark, rows.schema, [part]) for part in parts]
+
+
+def _copy(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    # Dictionaries of ids cost more time than a short-lived copy can win back.
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
+    return scan(spark, rows.schema, [folder])
+
+
+def _temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    parent = _own_folder(spark)
+    return Files(spark, parent).temporary_folder(parent)
 
 
 def _own_folder(spark: SparkSession) -> str:

@@ -1,7 +1,8 @@
 """Parquet tables that change all at once or not at all: write, audit, publish.
 
-Every write goes to a new folder, is checked against the table's constraints, and only then becomes
-visible through a small numbered record that lists the table's folders::
+Spark's own overwrite deletes a table before it writes the new one, and Parquet knows neither
+constraints nor ``MERGE``. So every write here goes to a new folder, is checked against the table's
+constraints, and only then becomes visible through a record that lists the table's folders::
 
     <root>/<layer>/<table>/data/<id>/part-*.parquet
     <root>/<layer>/<table>/versions/00000007.json
@@ -12,86 +13,73 @@ reader is never disturbed by a writer. One job at a time writes to a table and i
 
 from __future__ import annotations
 
-import json
 import logging
 import uuid
-from dataclasses import asdict, dataclass, field, replace
-from typing import NamedTuple
+from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from retailmart.functions.sql import listed, named
+from retailmart.concurrency import together
 from retailmart.operators.constraints import enforce
-from retailmart.operators.frames import empty_frame
-from retailmart.schema import Field, Table
+from retailmart.operators.merge import ACTION, DELETED, latest_changes
+from retailmart.schema import BIGINT, BOOLEAN, STRING, Field, Table
 from retailmart.session import apply_defaults
 from retailmart.storage.files import Files
+from retailmart.storage.parquet import scan, write_split
+from retailmart.storage.versions import Batch, Version, VersionLog
 
 log = logging.getLogger(__name__)
 
-# Readers fold upserts in, so after this many the table is written out whole again.
+# Readers have to apply upserts, so after this many the table is written out whole again.
 MAX_PENDING_CHANGES = 16
 
-_CHANGE_FIELDS = (Field("_version", "bigint"), Field("_removed", "boolean"))
-
-
-class Batch(NamedTuple):
-    """Names a write so that repeating it has no effect. A source's numbers only ever rise."""
-
-    source: str
-    number: int = 0
-
-
-@dataclass(frozen=True)
-class Version:
-    """What a table consists of at one point in time."""
-
-    number: int = 0
-    types: dict[str, str] = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
-    # The version of each source table that this one reflects.
-    sources: dict[str, int] = field(default_factory=dict)
-    # Surrogate keys up to here are spent, even if their rows have been deleted since.
-    spent_keys: int = 0
-    operation: str = "replace"
+_CHANGE_FIELDS = (Field(ACTION, STRING), Field("_version", BIGINT))
 
 
 class Warehouse:
-    """The tables under one root folder."""
+    """The tables under one root folder.
+
+    A write that is given a :class:`Batch` which the table already holds does nothing.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = apply_defaults(spark)
         self.root = root.rstrip("/")
         self._files = Files(spark, root)
-        self._seen: dict[str, Version] = {}
+        self._logs: dict[str, VersionLog] = {}
 
     def tables(self) -> list[Table]:
         """Every published table with its stored columns, but without its constraints."""
         found = (
-            Table(layer, name, ())
-            for layer in self._files.names_in(self.root)
-            for name in self._files.names_in(f"{self.root}/{layer}")
+            Table(layer, name)
+            for layer in self._files.subfolders(self.root)
+            for name in self._files.subfolders(f"{self.root}/{layer}")
         )
         return [self.as_stored(table) for table in found if self.exists(table)]
 
-    def as_stored(self, table: Table) -> Table:
-        """``table`` with any columns that were added to it since it was declared."""
-        types = self.version(table).types
-        added = (Field(name, types[name]) for name in types if name not in table.columns)
-        return table.extended(*added)
+    def unused_folders(self) -> list[str]:
+        """Data folders that neither a table nor one kept in step with it still reads.
 
-    def version(self, table: Table, number: int | None = None) -> Version:
-        """The current or the given version of a table; number 0 is the one before any write."""
-        known = self._seen.get(str(table), Version())
-        wanted = self._latest_number(table, known.number) if number is None else number
-        if wanted in (0, known.number):
-            return known if wanted else Version()
-        found = Version(**json.loads(self._files.read_text(self._record(table, wanted))))
-        if number is None:
-            self._seen[str(table)] = found
-        return found
+        Replaced versions and stopped writes leave them. They may be removed while no job runs.
+        """
+        tables = self.tables()
+        reflected = [self.version(table).sources for table in tables]
+        unused = []
+        for table in tables:
+            latest = self.version(table).number
+            oldest = min(sources.get(str(table), latest) for sources in reflected)
+            needed = self._versions_after(table, max(oldest - 1, 0))
+            used = {folder.split("/")[1] for v in needed for folder in v.folders + v.changes}
+            data = f"{self._home(table)}/data"
+            unused += [f"{data}/{name}" for name in self._files.subfolders(data) if name not in used]
+        return unused
+
+    def version(self, table: Table) -> Version:
+        """The version of a table that is in force."""
+        return self._log(table).latest()
 
     def exists(self, table: Table) -> bool:
         return self.version(table).number > 0
@@ -100,6 +88,17 @@ class Warehouse:
         """Whether ``batch`` has been written to the table."""
         return bool(batch) and self.version(table).batches.get(batch.source, -1) >= batch.number
 
+    def is_current(self, table: Table) -> bool:
+        """Whether no source of ``table`` has been written since the table itself."""
+        return self.version(table).sources == self._source_versions(table)
+
+    def as_stored(self, table: Table) -> Table:
+        """``table`` with any columns that were added to it since it was declared."""
+        schema = self.version(table).schema
+        stored = StructType.fromJson(schema) if schema else []
+        added = (Field(f.name, f.dataType) for f in stored if f.name not in table.columns)
+        return table.extended(*added)
+
     def read(self, table: Table) -> DataFrame:
         """The declared columns of a table as it is now; later writes do not show in the result."""
         version = self.version(table)
@@ -107,69 +106,95 @@ class Warehouse:
             raise FileNotFoundError(f"{table} has not been written to {self.root}")
         return self._rows(table, version)
 
+    def read_by_name(self, layer: str, name: str) -> DataFrame:
+        """All stored columns of a table, for readers that do not have its declaration."""
+        return self.read(self.as_stored(Table(layer, name)))
+
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like :meth:`read`, with no rows for a table that was never written."""
         return self._rows(table, self.version(table))
 
     def read_as_seen_by(self, table: Table, source: Table) -> DataFrame:
         """``source`` as it was when ``table`` was last written."""
-        return self._rows(source, self.version(source, self._seen_number(table, source)))
+        return self._rows(source, self._log(source).get(self._seen_number(table, source)))
 
-    def is_current(self, table: Table) -> bool:
-        """Whether no source of ``table`` has been written since the table itself."""
-        return self.version(table).sources == self._sources(table)
+    def changes(self, table: Table, since: int) -> DataFrame:
+        """The rows upserted after version ``since``, with their ``merge_action``."""
+        upserts = (v for v in self._versions_after(table, since) if v.operation == "upsert")
+        folders = [version.changes[-1] for version in upserts]
+        return self._scan(table.extended(Field(ACTION, STRING)), folders)
 
     def unseen_keys(self, table: Table, source: Table) -> DataFrame:
-        """The keys of ``source``, with repeats, that may have changed since ``table`` was written."""
-        numbers = range(self._seen_number(table, source) + 1, self.version(source).number + 1)
-        later = [self.version(source, number) for number in numbers]
-        if any(version.operation == "replace" for version in later):
+        """Keys of ``source``, with repeats, that may have changed since ``table`` was written."""
+        seen = self._seen_number(table, source)
+        if any(version.operation == "replace" for version in self._versions_after(source, seen)):
             touched = self.read_as_seen_by(table, source).unionByName(self.read(source))
         else:
-            touched = self._scan(source, [v.changes[-1] for v in later if v.operation == "upsert"])
+            touched = self.changes(source, seen)
         return touched.select(*source.key)
 
     def replace(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole content of the table. Earlier batches may then come again."""
+        if not self.holds(table, batch):
+            draft = self._fresh_draft(table)
+            draft = replace(draft, folders=[self.write_files(table, rows)])
+            self._audit(table, draft)
+            self._publish(table, draft, batch)
+
+    def replace_except(
+        self,
+        table: Table,
+        rows: DataFrame,
+        refused: Column,
+        set_aside: Callable[[DataFrame], None],
+        batch: Batch | None = None,
+    ) -> None:
+        """Like :meth:`replace`, but the ``refused`` rows go to ``set_aside`` instead.
+
+        ``rows`` is computed once for both, and the table is published when both are done.
+        """
         if self.holds(table, batch):
             return
-        draft = Version(self.version(table).number + 1, table.types, sources=self._sources(table))
-        draft = replace(draft, folders=[self._write(table, table.conform(rows))])
-        self._enforce(table, self._rows(table, draft))
+        draft, home = self._fresh_draft(table), self._home(table)
+        flagged = table.extended(Field("refused", BOOLEAN))
+        rows = flagged.conform(rows.withColumn("refused", refused))
+        others, kept = write_split(rows, "refused", f"{home}/{_new_folder()}")
+        draft = replace(draft, folders=[kept.removeprefix(f"{home}/")])
+        together(
+            self.spark,
+            lambda: self._audit(table, draft),
+            lambda: set_aside(scan(self.spark, table.schema, [others])),
+        )
         self._publish(table, draft, batch)
 
     def append(self, table: Table, rows: DataFrame, batch: Batch) -> None:
         """Add ``rows`` to a table without constraints, leaving its files as they are."""
         if table.key or table.required or table.foreign_keys:
             raise ValueError(f"{table} has constraints; use upsert")
-        if self.holds(table, batch):
-            return
-        draft = self._successor(table, "append")
-        folder = self._write(table, table.conform(rows))
-        self._publish(table, replace(draft, folders=[*draft.folders, folder]), batch)
+        if not self.holds(table, batch):
+            draft = self._following_draft(table, "append")
+            folders = [*draft.folders, self.write_files(table, rows)]
+            self._publish(table, replace(draft, folders=folders), batch)
 
     def upsert(
-        self,
-        table: Table,
-        rows: DataFrame,
-        batch: Batch | None = None,
-        remove_when: str = "false",
-        spent_keys: int = 0,
+        self, table: Table, changes: DataFrame, batch: Batch | None = None, spent_keys: int = 0
     ) -> None:
-        """Insert or replace ``rows`` by key; those that meet ``remove_when`` delete their key.
+        """Insert or replace rows by key; the ``merge_action`` 'deleted' removes the key instead.
 
-        Only the changes are written. The other rows were checked before, so only the changes are
-        checked, unless they bring surrogate keys, which could clash with any row's.
+        Only the changes are written and audited, since the other rows were audited before.
         """
         if self.holds(table, batch):
             return
-        draft = replace(self._successor(table, "upsert"), sources=self._sources(table))
-        changes = table.conform(rows, f"{draft.number}L AS _version", f"{remove_when} AS _removed")
-        folder = self._write(table, changes)
-        spent_keys = max(spent_keys, draft.spent_keys)
-        draft = replace(draft, changes=[*draft.changes, folder], spent_keys=spent_keys)
-        audited = draft if table.surrogate_key else Version(changes=[folder])
-        self._enforce(table, self._rows(table, audited))
+        draft = self._following_draft(table, "upsert")
+        numbered = changes.withColumn("_version", F.lit(draft.number))
+        folder = self.write_files(table.extended(*_CHANGE_FIELDS), numbered)
+        self._audit(table, Version(changes=[folder]), on_top_of=draft)
+        draft = replace(
+            draft,
+            changes=[*draft.changes, folder],
+            sources=self._source_versions(table),
+            spent_keys=max(spent_keys, draft.spent_keys),
+        )
         self._publish(table, draft, batch)
         if len(draft.changes) >= MAX_PENDING_CHANGES:
             self.compact(table)
@@ -186,75 +211,81 @@ class Warehouse:
         Unlike :meth:`replace`, this keeps the record of batches and is no change to dependents.
         """
         current = self.version(table)
-        folder = self._write(table, table.conform(rows))
-        draft = replace(current, number=current.number + 1, types=table.types, operation="rewrite")
-        draft = replace(draft, folders=[folder], changes=[])
-        self._enforce(table, self._rows(table, draft))
+        draft = replace(
+            current,
+            number=current.number + 1,
+            operation="rewrite",
+            schema=table.schema.jsonValue(),
+            folders=[self.write_files(table, rows)],
+            changes=[],
+        )
+        self._audit(table, draft)
         self._publish(table, draft, None)
 
+    def write_files(self, table: Table, rows: DataFrame) -> str:
+        """Write rows to a new folder of the table, which no reader sees yet; returns its name."""
+        folder, rows = _new_folder(), table.conform(rows)
+        writer = rows.write
+        if table.folder_by:
+            labelled = rows.withColumn("source", F.url_encode(table.folder_by))
+            writer = labelled.write.partitionBy("source")
+        writer.parquet(f"{self._home(table)}/{folder}")
+        return folder
+
     def _rows(self, table: Table, version: Version) -> DataFrame:
         if not version.changes:
             return self._scan(table, version.folders)
         changes = latest = self._scan(table.extended(*_CHANGE_FIELDS), version.changes)
         if len(version.changes) > 1:
-            others = listed(name for name in changes.columns if name not in table.key)
-            newest = named(_row=f"max_by(struct({others}), _version)")
-            latest = changes.groupBy(*table.key).agg(*newest).selectExpr(*table.key, "_row.*")
-        rows = latest.where("NOT _removed").selectExpr(*table.columns)
+            latest = latest_changes(changes, table.key, "_version")
+        rows = latest.where(F.col(ACTION) != DELETED).select(table.columns)
         if not version.folders:
             return rows
         earlier = self._scan(table, version.folders)
         return rows.unionByName(earlier.join(changes, list(table.key), "left_anti"))
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, table.types)
-        reader = self.spark.read.schema(table.ddl).option("recursiveFileLookup", "true")
-        return reader.parquet(*(f"{self._home(table)}/{folder}" for folder in folders))
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = f"data/{uuid.uuid4().hex}"
-        if table.folder_by:
-            rows = rows.selectExpr("*", f"url_encode({table.folder_by}) AS source")
-        path = f"{self._home(table)}/{folder}"
-        rows.write.parquet(path, partitionBy="source" if table.folder_by else None)
-        return folder
+        return scan(self.spark, table.schema, [f"{self._home(table)}/{name}" for name in folders])
 
-    def _successor(self, table: Table, operation: str) -> Version:
-        current = self.version(table)
-        if current.number and current.types != table.types:
-            raise ValueError(f"{table} is stored with the columns {current.types}")
-        return replace(current, number=current.number + 1, types=table.types, operation=operation)
+    def _fresh_draft(self, table: Table) -> Version:
+        number = self.version(table).number + 1
+        return Version(number, schema=table.schema.jsonValue(), sources=self._source_versions(table))
 
-    def _sources(self, table: Table) -> dict[str, int]:
-        return {str(source): self.version(source).number for source in table.sources}
-
-    def _seen_number(self, table: Table, source: Table) -> int:
-        return self.version(table).sources.get(str(source), 0)
+    def _following_draft(self, table: Table, operation: str) -> Version:
+        current, schema = self.version(table), table.schema.jsonValue()
+        if current.number and current.schema != schema:
+            stored = StructType.fromJson(current.schema).simpleString()
+            raise ValueError(f"{table} is stored with other columns: {stored}")
+        return replace(current, number=current.number + 1, operation=operation, schema=schema)
 
-    def _enforce(self, table: Table, rows: DataFrame) -> None:
-        enforce(rows, table, {link.parent: self.read(link.parent) for link in table.foreign_keys})
+    def _audit(self, table: Table, draft: Version, on_top_of: Version | None = None) -> None:
+        parents = {link.parent: self.read(link.parent) for link in table.foreign_keys}
+        stored = self._rows(table, on_top_of) if on_top_of and table.surrogate_key else None
+        enforce(self._rows(table, draft), table, parents, stored)
 
     def _publish(self, table: Table, draft: Version, batch: Batch | None) -> None:
         if batch:
             draft = replace(draft, batches={**draft.batches, batch.source: batch.number})
-        self._files.create_text(self._record(table, draft.number), json.dumps(asdict(draft)))
-        self._seen[str(table)] = draft
+        self._log(table).add(draft)
         log.info("published %s version %d", table, draft.number)
 
-    def _latest_number(self, table: Table, known: int) -> int:
-        """Versions have no gaps, so growing strides find the last one without listing them all."""
-        stride = 1
-        while True:
-            if self._files.exists(self._record(table, known + stride)):
-                known, stride = known + stride, stride * 2
-            elif stride > 1:
-                stride = 1
-            else:
-                return known
+    def _versions_after(self, table: Table, number: int) -> list[Version]:
+        numbers = range(number + 1, self.version(table).number + 1)
+        return [self._log(table).get(later) for later in numbers]
+
+    def _source_versions(self, table: Table) -> dict[str, int]:
+        return {str(source): self.version(source).number for source in table.sources}
+
+    def _seen_number(self, table: Table, source: Table) -> int:
+        return self.version(table).sources.get(str(source), 0)
+
+    def _log(self, table: Table) -> VersionLog:
+        folder = f"{self._home(table)}/versions"
+        return self._logs.setdefault(folder, VersionLog(self._files, folder))
 
     def _home(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
-    def _record(self, table: Table, number: int) -> str:
-        return f"{self._home(table)}/versions/{number:08d}.json"
+
+def _new_folder() -> str:
+    return f"data/{uuid.uuid4().hex}"

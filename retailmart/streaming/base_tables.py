@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from retailmart import tables
-from retailmart.operators.dedup import sole_version
 from retailmart.operators.frames import union_all
-from retailmart.operators.joins import lookup
+from retailmart.operators.merge import as_changes
 from retailmart.plans import cleaning
 from retailmart.schema import Table
-from retailmart.storage.warehouse import Batch, Warehouse
-from retailmart.streaming.runner import StreamJob, computed_once
+from retailmart.storage.versions import Batch
+from retailmart.storage.warehouse import Warehouse
+from retailmart.streaming.runner import StreamJob, stateful_job
 
 
 def keep_clean(warehouse: Warehouse, table: Table, staged: DataFrame) -> StreamJob:
@@ -21,24 +22,18 @@ def keep_clean(warehouse: Warehouse, table: Table, staged: DataFrame) -> StreamJ
     row and all that follow go to quarantine.
     """
     rule = cleaning.RULES[table]
-    if rule.highest:
-        verdicts = cleaning.clean(staged, table).selectExpr("*", "false AS conflicting")
-        suspects = staged.where(rule.incomplete)
-    else:
-        verdicts = sole_version(rule.fill(staged.where(rule.eligible)), table)
-        suspects = staged.where(f"NOT {rule.dropped}")
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        arrived = rows.where("conflicting IS NULL").drop("conflicting")
-        refused = cleaning.incomplete_rows(arrived, table)
+        verdicts = rows.where("conflicting IS NOT NULL")
+        suspects = rows.where("conflicting IS NULL").drop("conflicting")
         if not rule.highest:
-            versions = arrived.where(rule.eligible).unionByName(warehouse.read_or_empty(table))
-            clashing = lookup(versions, rows.where("conflicting"), table.key, "left_semi")
-            refused = refused.unionByName(cleaning.with_reason(clashing, cleaning.CONFLICT_REASON))
+            suspects = suspects.unionByName(warehouse.read_or_empty(table))
         # Quarantine comes first: it needs the stored rows that the upsert withdraws.
+        refused = cleaning.quarantined(suspects, table, verdicts.where("conflicting"))
         warehouse.append(tables.quarantine(table), refused, batch)
-        warehouse.upsert(table, rows.where("conflicting IS NOT NULL"), batch, "conflicting")
+        warehouse.upsert(table, as_changes(verdicts, delete_when=F.col("conflicting")), batch)
 
     # The rows that may need quarantine travel past the state, marked by having no verdict.
-    updates = union_all([verdicts, suspects])
-    return StreamJob(warehouse, f"clean_{table.name}", updates, computed_once(warehouse, apply))
+    passing = staged.where(rule.incomplete() if rule.highest else ~rule.dropped())
+    updates = union_all([cleaning.verdicts(staged, table), passing])
+    return stateful_job(warehouse, f"clean_{table.name}", updates, apply)

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 
 from retailmart.sources.feeds import Feed
 from retailmart.sources.lines import read_lines
 from retailmart.sources.loader import Loader
+from retailmart.storage.versions import Batch
 from retailmart.streaming.runner import StreamJob, file_stream
 
 
 def load_arrivals(loader: Loader, feed: Feed, folder: str) -> StreamJob:
-    """Append each file that lands under ``folder`` to staging once, judging it as a batch load does."""
-    lines = read_lines(file_stream(loader.warehouse.spark), folder, feed.dialect)
-    return StreamJob(loader.warehouse, f"load_{feed.name}", lines, partial(loader.load_lines, feed))
+    """Append each file that lands under ``folder`` to staging once, judged as in a batch load."""
+
+    def apply(lines: DataFrame, batch: Batch) -> None:
+        replace(loader, batch=batch, append=True).load_lines(feed, lines)
+
+    arrivals = read_lines(file_stream(loader.warehouse.spark), folder, feed.dialect)
+    return StreamJob(loader.warehouse, f"load_{feed.name}", arrivals, apply)

@@ -3,30 +3,42 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from retailmart import tables
-from retailmart.functions.numbers import money_sum_or_zero
-from retailmart.functions.sql import listed, named
+from retailmart.functions.numbers import money_sum, or_zero
 from retailmart.operators.dedup import preference
 from retailmart.operators.frames import union_all
 from retailmart.operators.joins import matching
+from retailmart.operators.merge import as_changes
 from retailmart.plans.cleaning import RULES
-from retailmart.plans.star import PURCHASE_DAY
-from retailmart.schema import MONEY, MONEY_SUM, TIMESTAMP, Field, Table
-from retailmart.storage.warehouse import Batch, Warehouse
-from retailmart.streaming.runner import StreamJob, computed_once
+from retailmart.plans.star import purchase_day
+from retailmart.schema import (
+    BIGINT,
+    BOOLEAN,
+    DATE,
+    INT,
+    MONEY,
+    MONEY_SUM,
+    STRING,
+    TIMESTAMP,
+    Field,
+    Table,
+)
+from retailmart.storage.versions import Batch
+from retailmart.storage.warehouse import Warehouse
+from retailmart.streaming.runner import StreamJob, stateful_job
 
 DAILY_ORDERS = Table(
     "live",
     "daily_orders",
     (
-        Field("purchase_date", "date"),
-        Field("row_count", "bigint"),
-        Field("order_count", "bigint"),
+        Field("purchase_date", DATE),
+        Field("row_count", BIGINT),
+        Field("order_count", BIGINT),
         Field("first_purchase", TIMESTAMP),
         Field("last_purchase", TIMESTAMP),
     ),
-    key=("purchase_date",),
 )
 
 # One row per order, which has a customer unless it is quarantined, and one per payment.
@@ -34,11 +46,11 @@ ORDER_LEDGER = Table(
     "live",
     "order_ledger",
     (
-        Field("order_id", "string"),
-        Field("is_payment", "boolean"),
-        Field("payment_sequential", "int"),
-        Field("customer_id", "string"),
-        Field("payment_installments", "int"),
+        Field("order_id", STRING),
+        Field("is_payment", BOOLEAN),
+        Field("payment_sequential", INT),
+        Field("customer_id", STRING),
+        Field("payment_installments", INT),
         Field("payment_value", MONEY),
     ),
     key=("order_id", "is_payment", "payment_sequential"),
@@ -49,9 +61,9 @@ PAID_ORDERS = Table(
     "paid_orders",
     (
         *tables.ORDERS.pick("order_id", "customer_id"),
-        Field("payment_rows", "bigint"),
+        Field("payment_rows", BIGINT),
         Field("paid_total", MONEY_SUM),
-        Field("payment_count", "bigint"),
+        Field("payment_count", BIGINT),
     ),
     key=("order_id",),
     sources=(ORDER_LEDGER,),
@@ -65,31 +77,34 @@ def keep_daily_orders(warehouse: Warehouse, staged_orders: DataFrame) -> StreamJ
     so far came in this micro-batch. Unlike dropping duplicates, counting shrinks a flood of
     copies before the shuffle.
     """
-    arrivals = staged_orders.selectExpr(
-        f"{PURCHASE_DAY} AS purchase_date", "order_id", "order_purchase_timestamp AS moment"
-    ).dropna()
-    copies = arrivals.groupBy("purchase_date", "order_id").agg(*named(copies_so_far="count(*)"))
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         additions = rows.groupBy("purchase_date", "order_id").agg(
-            *named(
-                row_count="count(moment)",
-                order_count="if(count(moment) = max(copies_so_far), 1, 0)",
-                first_purchase="min(moment)",
-                last_purchase="max(moment)",
-            )
+            F.count("moment").alias("row_count"),
+            (F.count("moment") == F.max("copies_so_far")).cast(BIGINT).alias("order_count"),
+            F.min("moment").alias("first_purchase"),
+            F.max("moment").alias("last_purchase"),
         )
-        totals = named(
-            row_count="sum(row_count)",
-            order_count="sum(order_count)",
-            first_purchase="min(first_purchase)",
-            last_purchase="max(last_purchase)",
+        days = (
+            additions.drop("order_id")
+            .unionByName(warehouse.read_or_empty(DAILY_ORDERS))
+            .groupBy("purchase_date")
+            .agg(
+                F.sum("row_count").alias("row_count"),
+                F.sum("order_count").alias("order_count"),
+                F.min("first_purchase").alias("first_purchase"),
+                F.max("last_purchase").alias("last_purchase"),
+            )
         )
-        days = union_all([warehouse.read_or_empty(DAILY_ORDERS), additions])
-        warehouse.replace(DAILY_ORDERS, days.groupBy("purchase_date").agg(*totals), batch)
+        warehouse.replace(DAILY_ORDERS, days, batch)
 
-    updates = union_all([arrivals, copies])
-    return StreamJob(warehouse, DAILY_ORDERS.name, updates, computed_once(warehouse, apply))
+    arrivals = staged_orders.select(
+        purchase_day().alias("purchase_date"),
+        "order_id",
+        F.col("order_purchase_timestamp").alias("moment"),
+    ).dropna()
+    copies = arrivals.groupBy("purchase_date", "order_id").agg(F.count("*").alias("copies_so_far"))
+    return stateful_job(warehouse, DAILY_ORDERS.name, union_all([arrivals, copies]), apply)
 
 
 def keep_paid_orders(
@@ -102,38 +117,45 @@ def keep_paid_orders(
     """
 
     def apply(entries: DataFrame, batch: Batch) -> None:
-        warehouse.upsert(ORDER_LEDGER, entries, batch)
+        warehouse.upsert(ORDER_LEDGER, as_changes(entries), batch)
         if warehouse.is_current(PAID_ORDERS):
             return
         touched = warehouse.unseen_keys(PAID_ORDERS, ORDER_LEDGER)
-        totals = named(
-            customer_id="max(customer_id)",
-            payment_rows="count_if(is_payment)",
-            paid_total=money_sum_or_zero("payment_value"),
-            payment_count="sum(payment_installments) FILTER (WHERE is_payment)",
+        installments = F.when(F.col("is_payment"), F.col("payment_installments"))
+        orders = (
+            matching(warehouse.read(ORDER_LEDGER), touched, "order_id")
+            .groupBy("order_id")
+            .agg(
+                F.max("customer_id").alias("customer_id"),
+                F.count_if("is_payment").alias("payment_rows"),
+                or_zero(money_sum("payment_value")).alias("paid_total"),
+                F.sum(installments).alias("payment_count"),
+            )
         )
-        ledger = matching(warehouse.read(ORDER_LEDGER), touched, "order_id")
-        orders = ledger.groupBy("order_id").agg(*totals)
-        warehouse.upsert(PAID_ORDERS, orders, remove_when="customer_id IS NULL")
+        warehouse.upsert(PAID_ORDERS, as_changes(orders, delete_when=F.isnull("customer_id")))
 
-    updates = _ledger_entries(staged_orders, staged_payments)
-    return StreamJob(warehouse, PAID_ORDERS.name, updates, computed_once(warehouse, apply))
+    entries = _ledger_entries(staged_orders, staged_payments)
+    return stateful_job(warehouse, PAID_ORDERS.name, entries, apply)
 
 
 def _ledger_entries(staged_orders: DataFrame, staged_payments: DataFrame) -> DataFrame:
     """Both cleaning rules in one aggregation, since a stream that updates may have only one."""
     order_rule, payment_rule = RULES[tables.ORDERS], RULES[tables.ORDER_PAYMENTS]
-    orders = order_rule.fill(staged_orders.where(order_rule.eligible)).selectExpr(
+    orders = order_rule.fill(staged_orders.where(order_rule.eligible())).select(
         "order_id",
-        "false AS is_payment",
-        "0 AS payment_sequential",
-        f"struct({listed(tables.ORDERS.attributes)}) AS placed",
+        F.lit(False).alias("is_payment"),
+        F.lit(0).alias("payment_sequential"),
+        F.struct(tables.ORDERS.attributes).alias("placed"),
+    )
+    version = preference(payment_rule.table, payment_rule.highest, payment_rule.table.attributes)
+    payments = staged_payments.where(payment_rule.eligible()).select(
+        "order_id", F.lit(True).alias("is_payment"), "payment_sequential", version.alias("payment")
     )
-    rank = preference(payment_rule.table, payment_rule.highest, payment_rule.table.attributes)
-    payments = staged_payments.where(payment_rule.eligible).selectExpr(
-        "order_id", "true AS is_payment", "payment_sequential", f"{rank} AS payment"
+    sole_order = F.when(F.min("placed") == F.max("placed"), F.min("placed"))
+    entries = (
+        union_all([orders, payments])
+        .groupBy(*ORDER_LEDGER.key)
+        .agg(sole_order["customer_id"].alias("customer_id"), F.min("payment").alias("best"))
     )
-    state = named(low="min(placed)", high="max(placed)", best="min(payment)")
-    entries = union_all([orders, payments]).groupBy(*ORDER_LEDGER.key).agg(*state)
-    customer = "if(low = high, low.customer_id, NULL) AS customer_id"
-    return payment_rule.fill(entries.selectExpr(*ORDER_LEDGER.key, customer, "best.*"))
+    amounts = "best.payment_installments", "best.payment_value"
+    return payment_rule.fill(entries.select(*ORDER_LEDGER.key, "customer_id", *amounts))

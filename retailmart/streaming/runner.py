@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from retailmart.schema import Table
 from retailmart.storage.scratch import temporary_copy
-from retailmart.storage.warehouse import Batch, Warehouse
+from retailmart.storage.versions import Batch
+from retailmart.storage.warehouse import Warehouse
 
 # A backlog is worked off in micro-batches of at most this much input.
 MAX_BYTES_PER_BATCH = 256 * 2**30
@@ -32,7 +33,7 @@ class StreamJob:
     apply: ApplyBatch
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Work off what has arrived and stop, or keep looking ``every`` interval, like '1 minute'."""
+        """Work off what has arrived and stop, or look again ``every`` interval, like '1 minute'."""
         source = f"stream {self.name}"
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
@@ -48,18 +49,10 @@ class StreamJob:
         self.start().awaitTermination()
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader of arriving files. A file must appear whole, for example by being renamed."""
-    return spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-
-
-def staged_stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The staged rows of ``table`` in the Parquet files that arrive under ``folder``."""
-    return file_stream(spark).schema(table.ddl).parquet(folder, recursiveFileLookup=True)
-
-
-def computed_once(warehouse: Warehouse, apply: ApplyBatch) -> ApplyBatch:
-    """Hand ``apply`` a stored copy of each micro-batch.
+def stateful_job(
+    warehouse: Warehouse, name: str, updates: DataFrame, apply: ApplyBatch
+) -> StreamJob:
+    """A job that hands ``apply`` a stored copy of each micro-batch.
 
     A stateful micro-batch must be run exactly once and to its end, however often ``apply`` reads
     it. The copy also belongs to the main session, where joins adapt to sizes and skew.
@@ -69,4 +62,15 @@ def computed_once(warehouse: Warehouse, apply: ApplyBatch) -> ApplyBatch:
         with temporary_copy(warehouse.spark, rows) as copy:
             apply(copy, batch)
 
-    return from_copy
+    return StreamJob(warehouse, name, updates, from_copy)
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files. A file must appear whole, for example by being renamed."""
+    # By default Spark passes over a file that is dated a week before the newest it has seen.
+    return spark.readStream.options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="36500d")
+
+
+def staged_stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """The staged rows of ``table`` in the Parquet files that arrive under ``folder``."""
+    return file_stream(spark).schema(table.schema).parquet(folder, recursiveFileLookup=True)

@@ -1,28 +1,30 @@
 """Sales figures that follow the stream of order items, corrections included.
 
-Each job stores what every order line currently contributes. When a later version of a line wins,
-that is what it takes back, even if the static tables have changed since.
+Each job stores what every order line currently contributes, so that it can take that back when a
+later version of the line wins. The other tables are static: clean rows that do not change for as
+long as the job's progress is kept.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from retailmart import tables
-from retailmart.functions.sql import named
-from retailmart.operators.frames import union_all
 from retailmart.operators.joins import matching
+from retailmart.operators.merge import as_changes
 from retailmart.plans import cleaning, customer_sales, sales_reports, star
-from retailmart.schema import MONEY, MONEY_SUM, TIMESTAMP, Field, Table
-from retailmart.storage.warehouse import Batch, Warehouse
-from retailmart.streaming.runner import StreamJob, computed_once
+from retailmart.schema import BIGINT, MONEY, MONEY_SUM, STRING, TIMESTAMP, Field, Table
+from retailmart.storage.versions import Batch
+from retailmart.storage.warehouse import Warehouse
+from retailmart.streaming.runner import StreamJob, stateful_job
 
 CATEGORY_LINES = Table(
     "live",
     "category_lines",
     (
         *tables.ORDER_ITEMS.pick(*tables.ITEM_KEY),
-        Field("product_category", "string"),
+        Field("product_category", STRING),
         *tables.FACT_ORDER_ITEMS.pick("product_price", "freight_value", "total_price"),
     ),
     key=tables.ITEM_KEY,
@@ -32,14 +34,13 @@ SALES_BY_CATEGORY = Table(
     "live",
     "sales_by_category",
     (
-        Field("product_category", "string"),
-        Field("order_count", "bigint"),
-        Field("product_count", "bigint"),
+        Field("product_category", STRING),
+        Field("order_count", BIGINT),
+        Field("product_count", BIGINT),
         Field("product_sales", MONEY_SUM),
         Field("shipping_revenue", MONEY_SUM),
         Field("total_sales", MONEY_SUM),
     ),
-    key=("product_category",),
     sources=(CATEGORY_LINES,),
 )
 
@@ -51,16 +52,16 @@ CUSTOMER_LINES = Table(
         *tables.ORDERS.pick("customer_id", "order_purchase_timestamp"),
         Field("product_price", MONEY),
     ),
-    key=tables.ITEM_KEY,
+    key=("customer_id", *tables.ITEM_KEY),
 )
 
 CUSTOMER_TOTALS = Table(
     "live",
     "customer_totals",
     (
-        Field("customer_id", "string"),
-        Field("item_count", "bigint"),
-        Field("order_count", "bigint"),
+        Field("customer_id", STRING),
+        Field("item_count", BIGINT),
+        Field("order_count", BIGINT),
         Field("customer_total_sales", MONEY_SUM),
         Field("highest_price", MONEY),
         Field("last_purchase", TIMESTAMP),
@@ -79,15 +80,19 @@ def keep_category_sales(
     sellers: DataFrame,
 ) -> StreamJob:
     """Keep ``SALES_BY_CATEGORY`` equal to the batch report over all items so far."""
+    key = list(tables.ITEM_KEY)
 
     def apply(items: DataFrame, batch: Batch) -> None:
         sold = star.sold_items(items, orders, customers, products, sellers)
-        _replace_lines(warehouse, CATEGORY_LINES, items, sales_reports.with_category(sold), batch)
+        lines = items.select(key).join(sales_reports.with_category(sold), key, "left")
+        # A winning version that does not count as sold removes the line.
+        changes = as_changes(lines, delete_when=F.isnull("product_category"))
+        warehouse.upsert(CATEGORY_LINES, changes, batch)
         if not warehouse.is_current(SALES_BY_CATEGORY):
             warehouse.replace(SALES_BY_CATEGORY, _corrected_category_sales(warehouse))
 
     winners = cleaning.clean(staged_items, tables.ORDER_ITEMS)
-    return StreamJob(warehouse, SALES_BY_CATEGORY.name, winners, computed_once(warehouse, apply))
+    return stateful_job(warehouse, SALES_BY_CATEGORY.name, winners, apply)
 
 
 def keep_customer_totals(
@@ -100,40 +105,32 @@ def keep_customer_totals(
     """
 
     def apply(items: DataFrame, batch: Batch) -> None:
-        bought = customer_sales.purchases(items, orders)
-        _replace_lines(warehouse, CUSTOMER_LINES, items, bought, batch)
+        warehouse.upsert(CUSTOMER_LINES, as_changes(customer_sales.purchases(items, orders)), batch)
         if warehouse.is_current(CUSTOMER_TOTALS):
             return
-        touched = _touched_orders(warehouse, CUSTOMER_TOTALS).select("customer_id").distinct()
+        touched = warehouse.unseen_keys(CUSTOMER_TOTALS, CUSTOMER_LINES)
         lines = matching(warehouse.read(CUSTOMER_LINES), touched, "customer_id")
-        totals = touched.join(customer_sales.customer_totals(lines), "customer_id", "left")
-        warehouse.upsert(CUSTOMER_TOTALS, totals, remove_when="item_count IS NULL")
+        warehouse.upsert(CUSTOMER_TOTALS, as_changes(customer_sales.customer_totals(lines)))
 
     winners = cleaning.clean(staged_items, tables.ORDER_ITEMS, through="price")
-    return StreamJob(warehouse, CUSTOMER_TOTALS.name, winners, computed_once(warehouse, apply))
-
-
-def _replace_lines(
-    warehouse: Warehouse, lines: Table, items: DataFrame, qualifying: DataFrame, batch: Batch
-) -> None:
-    """Store the ``qualifying`` ones of ``items``, and remove any earlier version of the others."""
-    marked = lines.conform(qualifying, "true AS qualifies")
-    rows = items.select(*lines.key).join(marked, list(lines.key), "left")
-    warehouse.upsert(lines, rows, batch, remove_when="qualifies IS NULL")
-
-
-def _touched_orders(warehouse: Warehouse, summary: Table) -> DataFrame:
-    """The lines of changed orders as they are (``sign`` 1) and as ``summary`` saw them (-1)."""
-    (lines,) = summary.sources
-    now = warehouse.read(lines).selectExpr("*", "1 AS sign")
-    before = warehouse.read_as_seen_by(summary, lines).selectExpr("*", "-1 AS sign")
-    return matching(now.unionByName(before), warehouse.unseen_keys(summary, lines), "order_id")
+    return stateful_job(warehouse, CUSTOMER_TOTALS.name, winners, apply)
 
 
 def _corrected_category_sales(warehouse: Warehouse) -> DataFrame:
     """Whole orders are taken out and put in again, so even the distinct order count adds up."""
-    corrections = sales_reports.category_totals(_touched_orders(warehouse, SALES_BY_CATEGORY), "sign")
-    so_far = warehouse.read_or_empty(SALES_BY_CATEGORY).selectExpr("*", "1 AS sign")
-    sums = named(**{name: f"sum(sign * {name})" for name in SALES_BY_CATEGORY.attributes})
-    totals = union_all([so_far, corrections]).groupBy("product_category").agg(*sums)
-    return totals.where("product_count > 0")
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.withColumn("sign", F.lit(sign))
+
+    before = signed(warehouse.read_as_seen_by(SALES_BY_CATEGORY, CATEGORY_LINES), -1)
+    after = signed(warehouse.read(CATEGORY_LINES), 1)
+    touched = warehouse.unseen_keys(SALES_BY_CATEGORY, CATEGORY_LINES)
+    lines = matching(before.unionByName(after), touched, "order_id")
+    _, *figures = SALES_BY_CATEGORY.columns
+    return (
+        sales_reports.category_totals(lines, "sign")
+        .unionByName(signed(warehouse.read_or_empty(SALES_BY_CATEGORY), 1))
+        .groupBy("product_category")
+        .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in figures))
+        .where("product_count > 0")
+    )

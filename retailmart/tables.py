@@ -6,7 +6,20 @@ constraint, ``derived`` the stored item measures and ``star`` the dimensions and
 
 from __future__ import annotations
 
-from retailmart.schema import MONEY, TIMESTAMP, WIDE_MONEY, Field, ForeignKey, Table
+from retailmart.schema import (
+    BIGINT,
+    BOOLEAN,
+    DATE,
+    INT,
+    MONEY,
+    SMALLINT,
+    STRING,
+    TIMESTAMP,
+    WIDE_MONEY,
+    Field,
+    ForeignKey,
+    Table,
+)
 
 
 def staging(table: Table) -> Table:
@@ -17,11 +30,11 @@ def staging(table: Table) -> Table:
 def quarantine(table: Table, offered: Table | None = None) -> Table:
     """Where rows refused by ``table`` are kept, with the reason, in the shape of ``offered``."""
     kept = (offered or table).unconstrained("quarantine", table.name)
-    return kept.extended(Field("quarantine_reason", "string"))
+    return kept.extended(Field("quarantine_reason", STRING))
 
 
 def _id(name: str) -> Field:
-    return Field(name, "string", required=True, max_length=255)
+    return Field(name, STRING, required=True, max_length=255)
 
 
 ORDERS = Table(
@@ -30,7 +43,7 @@ ORDERS = Table(
     (
         _id("order_id"),
         _id("customer_id"),
-        Field("order_status", "string", required=True, max_length=50),
+        Field("order_status", STRING, required=True, max_length=50),
         Field("order_purchase_timestamp", TIMESTAMP, required=True),
         Field("order_approved_at", TIMESTAMP),
         Field("order_delivered_carrier_date", TIMESTAMP),
@@ -46,9 +59,9 @@ CUSTOMERS = Table(
     (
         _id("customer_id"),
         _id("customer_unique_id"),
-        Field("customer_zip_code_prefix", "string", required=True, max_length=20),
-        Field("customer_city", "string", required=True, max_length=100),
-        Field("customer_state", "string", required=True, max_length=2),
+        Field("customer_zip_code_prefix", STRING, required=True, max_length=20),
+        Field("customer_city", STRING, required=True, max_length=100),
+        Field("customer_state", STRING, required=True, max_length=2),
     ),
     key=("customer_id",),
 )
@@ -62,8 +75,8 @@ PRODUCTS = Table(
     "products",
     (
         _id("product_id"),
-        Field("product_category_name", "string", max_length=100),
-        *(Field(name, "int") for name in PRODUCT_MEASURES),
+        Field("product_category_name", STRING, max_length=100),
+        *(Field(name, INT) for name in PRODUCT_MEASURES),
     ),
     key=("product_id",),
 )
@@ -73,9 +86,9 @@ SELLERS = Table(
     "sellers",
     (
         _id("seller_id"),
-        Field("seller_zip_code_prefix", "string", required=True, max_length=20),
-        Field("seller_city", "string", required=True, max_length=100),
-        Field("seller_state", "string", required=True, max_length=2),
+        Field("seller_zip_code_prefix", STRING, required=True, max_length=20),
+        Field("seller_city", STRING, required=True, max_length=100),
+        Field("seller_state", STRING, required=True, max_length=2),
     ),
     key=("seller_id",),
 )
@@ -87,7 +100,7 @@ ORDER_ITEMS = Table(
     "order_items",
     (
         _id("order_id"),
-        Field("order_item_id", "int", required=True),
+        Field("order_item_id", INT, required=True),
         _id("product_id"),
         _id("seller_id"),
         Field("shipping_limit_date", TIMESTAMP, required=True),
@@ -102,9 +115,9 @@ ORDER_PAYMENTS = Table(
     "order_payments",
     (
         _id("order_id"),
-        Field("payment_sequential", "int", required=True),
-        Field("payment_type", "string", required=True, max_length=50),
-        Field("payment_installments", "int", required=True),
+        Field("payment_sequential", INT, required=True),
+        Field("payment_type", STRING, required=True, max_length=50),
+        Field("payment_installments", INT, required=True),
         Field("payment_value", MONEY, required=True),
     ),
     key=("order_id", "payment_sequential"),
@@ -116,9 +129,9 @@ ORDER_REVIEWS = Table(
     (
         _id("review_id"),
         _id("order_id"),
-        Field("review_score", "int", required=True),
-        Field("review_comment_title", "string", max_length=255),
-        Field("review_comment_message", "string"),
+        Field("review_score", INT, required=True),
+        Field("review_comment_title", STRING, max_length=255),
+        Field("review_comment_message", STRING),
         Field("review_creation_date", TIMESTAMP, required=True),
         Field("review_answer_timestamp", TIMESTAMP),
     ),
@@ -127,6 +140,10 @@ ORDER_REVIEWS = Table(
 
 BASE_TABLES = (ORDERS, CUSTOMERS, PRODUCTS, SELLERS, ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS)
 
+# The base tables that the item measures and the star schema are built from.
+MEASURED_TABLES = (ORDER_ITEMS, ORDERS, ORDER_PAYMENTS)
+SALES_TABLES = (ORDER_ITEMS, ORDERS, CUSTOMERS, PRODUCTS, SELLERS)
+
 # Links between base tables. They are reported on, not enforced: a line may arrive before its order.
 BASE_LINKS = (
     (ORDERS, ForeignKey("customer_id", CUSTOMERS)),
@@ -141,8 +158,8 @@ BASE_LINKS = (
 CALCULATED_FIELDS = (
     Field("calc_total_price", WIDE_MONEY),
     Field("calc_profit_margin", WIDE_MONEY),
-    Field("calc_delivery_time_days", "int"),
-    Field("calc_payment_count", "bigint"),
+    Field("calc_delivery_time_days", INT),
+    Field("calc_payment_count", BIGINT),
 )
 
 CALCULATED_ITEMS = Table(
@@ -154,12 +171,13 @@ CALCULATED_ITEMS = Table(
         Field("freight_value", MONEY, required=True),
         Field("total_price", MONEY, required=True),
         Field("profit_margin", MONEY, required=True),
-        Field("delivery_time_days", "int"),
-        Field("payment_count", "bigint"),
+        Field("delivery_time_days", INT),
+        Field("payment_count", BIGINT),
         Field("created_at", TIMESTAMP, required=True),
         Field("updated_at", TIMESTAMP, required=True),
     ),
     key=ITEM_KEY,
+    sources=MEASURED_TABLES,
 )
 
 PRICE_VIEW = Table(
@@ -180,25 +198,25 @@ DIM_DATE = Table(
     "star",
     "dim_date",
     (
-        Field("date_key", "int", required=True),
-        Field("full_date", "date", required=True),
-        Field("day_of_week", "smallint", required=True),
-        Field("day_name", "string", required=True),
-        Field("day_of_month", "smallint", required=True),
-        Field("day_of_year", "smallint", required=True),
-        Field("week_of_year", "smallint", required=True),
-        Field("month_number", "smallint", required=True),
-        Field("month_name", "string", required=True),
-        Field("quarter", "smallint", required=True),
-        Field("year", "smallint", required=True),
-        Field("is_weekend", "boolean", required=True),
+        Field("date_key", INT, required=True),
+        Field("full_date", DATE, required=True),
+        Field("day_of_week", SMALLINT, required=True),
+        Field("day_name", STRING, required=True),
+        Field("day_of_month", SMALLINT, required=True),
+        Field("day_of_year", SMALLINT, required=True),
+        Field("week_of_year", SMALLINT, required=True),
+        Field("month_number", SMALLINT, required=True),
+        Field("month_name", STRING, required=True),
+        Field("quarter", SMALLINT, required=True),
+        Field("year", SMALLINT, required=True),
+        Field("is_weekend", BOOLEAN, required=True),
     ),
     key=("date_key",),
 )
 
 
 def _dimension(name: str, surrogate_key: str, source: Table, columns: list[str]) -> Table:
-    fields = (Field(surrogate_key, "bigint", required=True), *source.pick(*columns))
+    fields = (Field(surrogate_key, BIGINT, required=True), *source.pick(*columns))
     return Table("star", name, fields, source.key, surrogate_key, sources=(source,))
 
 
@@ -216,11 +234,11 @@ FACT_ORDER_ITEMS = Table(
     "star",
     "fact_order_items",
     (
-        Field("order_item_key", "bigint", required=True),
+        Field("order_item_key", BIGINT, required=True),
         *ORDER_ITEMS.pick(*ITEM_KEY),
-        Field("customer_key", "bigint", required=True),
-        Field("product_key", "bigint", required=True),
-        Field("seller_key", "bigint", required=True),
+        Field("customer_key", BIGINT, required=True),
+        Field("product_key", BIGINT, required=True),
+        Field("seller_key", BIGINT, required=True),
         *ORDER_ITEMS.pick("product_id", "seller_id", "shipping_limit_date"),
         *CALCULATED_ITEMS.pick(
             "product_price", "freight_value", "total_price", "delivery_time_days", "profit_margin"
@@ -233,6 +251,3 @@ FACT_ORDER_ITEMS = Table(
 )
 
 STAR_TABLES = (DIM_DATE, *KEYED_DIMENSIONS, FACT_ORDER_ITEMS)
-
-# The base tables that the star schema is built from.
-SALES_TABLES = (ORDER_ITEMS, ORDERS, CUSTOMERS, PRODUCTS, SELLERS)
