@@ -44,7 +44,7 @@ def buyer_segments(sold: DataFrame, segments: int = 5) -> DataFrame:
     logs = [log_scale(name) for name in MEASURES]
     moments = (F.array(F.avg(log), F.stddev_pop(log)) for log in logs)
     count, *spreads = buyers.select(F.count("*"), *moments).first()
-    if not count:
+    if not any(steady(deviation or 0) for _, deviation in spreads):
         return buyers.withColumn("segment", F.lit(0))
     point = [_standardized(log, *spread) for log, spread in zip(logs, spreads)]
 

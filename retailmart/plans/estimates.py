@@ -60,7 +60,9 @@ def best_selling_products(items: DataFrame) -> DataFrame:
         items.withColumn("combiner", F.spark_partition_id() % COMBINING_TASKS)
         .groupBy("combiner")
         .agg(sketch.alias("sketch"), F.count("*").alias("units"))
-        .select(overall.alias("sketch"), F.sum("units").alias("total_units"))
+        # Without a key, Spark would also try to combine no sketches at all, and fail.
+        .groupBy(F.lit(True))
+        .agg(overall.alias("sketch"), F.sum("units").alias("total_units"))
         .select(F.inline(leaders).alias("product_id", "approx_units"), "total_units")
         .where(F.col("approx_units") * NOTABLE_SHARE >= F.col("total_units"))
     )

@@ -27,6 +27,7 @@ class Version:
     operation: str = "replace"
     # The stored columns, as Spark writes a schema in JSON.
     schema: dict = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     # Folders of upserts that readers apply on top of ``folders``, oldest first.
     changes: list[str] = field(default_factory=list)

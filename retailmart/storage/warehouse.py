@@ -52,7 +52,7 @@ class Warehouse:
         self._logs: dict[str, VersionLog] = {}
 
     def tables(self) -> list[Table]:
-        """Every published table with its stored columns, but without its constraints."""
+        """Every published table, with its stored columns and key."""
         found = (
             Table(layer, name)
             for layer in self._files.subfolders(self.root)
@@ -93,11 +93,13 @@ class Warehouse:
         return self.version(table).sources == self._source_versions(table)
 
     def as_stored(self, table: Table) -> Table:
-        """``table`` with any columns that were added to it since it was declared."""
-        schema = self.version(table).schema
-        stored = StructType.fromJson(schema) if schema else []
+        """``table`` with its stored key, and any stored columns that it does not declare."""
+        version = self.version(table)
+        if not version.number:
+            return table
+        stored = StructType.fromJson(version.schema)
         added = (Field(f.name, f.dataType) for f in stored if f.name not in table.columns)
-        return table.extended(*added)
+        return replace(table, key=tuple(version.key)).extended(*added)
 
     def read(self, table: Table) -> DataFrame:
         """The declared columns of a table as it is now; later writes do not show in the result."""
@@ -136,7 +138,7 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole content of the table. Earlier batches may then come again."""
         if not self.holds(table, batch):
-            draft = self._fresh_draft(table)
+            draft = self._draft(table, "replace")
             draft = replace(draft, folders=[self.write_files(table, rows)])
             self._audit(table, draft)
             self._publish(table, draft, batch)
@@ -155,7 +157,7 @@ class Warehouse:
         """
         if self.holds(table, batch):
             return
-        draft, home = self._fresh_draft(table), self._home(table)
+        draft, home = self._draft(table, "replace"), self._home(table)
         flagged = table.extended(Field("refused", BOOLEAN))
         rows = flagged.conform(rows.withColumn("refused", refused))
         others, kept = write_split(rows, "refused", f"{home}/{_new_folder()}")
@@ -172,7 +174,7 @@ class Warehouse:
         if table.key or table.required or table.foreign_keys:
             raise ValueError(f"{table} has constraints; use upsert")
         if not self.holds(table, batch):
-            draft = self._following_draft(table, "append")
+            draft = self._draft(table, "append")
             folders = [*draft.folders, self.write_files(table, rows)]
             self._publish(table, replace(draft, folders=folders), batch)
 
@@ -185,7 +187,7 @@ class Warehouse:
         """
         if self.holds(table, batch):
             return
-        draft = self._following_draft(table, "upsert")
+        draft = self._draft(table, "upsert")
         numbered = changes.withColumn("_version", F.lit(draft.number))
         folder = self.write_files(table.extended(*_CHANGE_FIELDS), numbered)
         self._audit(table, Version(changes=[folder]), on_top_of=draft)
@@ -210,15 +212,8 @@ class Warehouse:
 
         Unlike :meth:`replace`, this keeps the record of batches and is no change to dependents.
         """
-        current = self.version(table)
-        draft = replace(
-            current,
-            number=current.number + 1,
-            operation="rewrite",
-            schema=table.schema.jsonValue(),
-            folders=[self.write_files(table, rows)],
-            changes=[],
-        )
+        draft = self._draft(table, "rewrite")
+        draft = replace(draft, folders=[self.write_files(table, rows)], changes=[])
         self._audit(table, draft)
         self._publish(table, draft, None)
 
@@ -247,16 +242,16 @@ class Warehouse:
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         return scan(self.spark, table.schema, [f"{self._home(table)}/{name}" for name in folders])
 
-    def _fresh_draft(self, table: Table) -> Version:
-        number = self.version(table).number + 1
-        return Version(number, schema=table.schema.jsonValue(), sources=self._source_versions(table))
-
-    def _following_draft(self, table: Table, operation: str) -> Version:
+    def _draft(self, table: Table, operation: str) -> Version:
+        """The next version of a table, before the folders of the ``operation`` are put in."""
         current, schema = self.version(table), table.schema.jsonValue()
-        if current.number and current.schema != schema:
+        if operation == "replace":
+            current = Version(current.number, sources=self._source_versions(table))
+        elif operation != "rewrite" and current.number and current.schema != schema:
             stored = StructType.fromJson(current.schema).simpleString()
             raise ValueError(f"{table} is stored with other columns: {stored}")
-        return replace(current, number=current.number + 1, operation=operation, schema=schema)
+        number, key = current.number + 1, list(table.key)
+        return replace(current, number=number, operation=operation, schema=schema, key=key)
 
     def _audit(self, table: Table, draft: Version, on_top_of: Version | None = None) -> None:
         parents = {link.parent: self.read(link.parent) for link in table.foreign_keys}

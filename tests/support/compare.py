@@ -32,17 +32,26 @@ def assert_same_rows(actual, expected):
     assert surplus == [tuple(map(_tolerant, row)) for row in missing]
 
 
-def run_sql(data_dir, sql):
-    """A DuckDB query over the extracts, which may read the library's statements by name."""
+def connect(data_dir):
+    """A DuckDB connection in this process, with a view of each extract."""
     database = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        database.read_parquet(str(path)).create_view(path.stem)
-    return database.execute(complete(sql))
+        if path.name.startswith(("stg_", "next_")):
+            database.read_parquet(str(path)).create_view(path.stem)
+    return database
+
+
+def run_sql(data_dir, sql):
+    """A DuckDB query over the extracts, which may read the library's statements by name."""
+    return connect(data_dir).execute(complete(sql))
 
 
 def assert_matches_sql(rows, data_dir, sql):
-    """The same column names, types and rows as the DuckDB query gives."""
-    result = run_sql(data_dir, sql)
+    """The same column names, types and rows as :func:`run_sql` gives."""
+    assert_matches_result(rows, run_sql(data_dir, sql))
+
+
+def assert_matches_result(rows, result):
     types = [(name, str(kind).lower()) for name, kind, *_ in result.description]
     assert rows.dtypes == [(name, SPARK_TYPES.get(kind, kind)) for name, kind in types]
     assert_same_rows(rows, result.fetchall())
