@@ -8,7 +8,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import replace
 
-from retailmart.jobs import end_to_end, reports
+from retailmart.jobs import catalog, end_to_end, reports
 from retailmart.operators.constraints import ConstraintError
 from retailmart.schema import Table
 from retailmart.session import get_session
@@ -54,12 +54,8 @@ def tables(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Run a Spark SQL query in which each table is called <layer>_<name>."""
-    words = set(re.findall(r"\w+", args.query.lower()))
-    for table in warehouse.tables():
-        view = f"{table.layer}_{table.name}"
-        if view in words:
-            warehouse.read(table).createOrReplaceTempView(view)
+    """Run a Spark SQL query over the views and the tables, which are called <layer>_<name>."""
+    catalog.register_views(warehouse, names=re.findall(r"\w+", args.query.lower()))
     warehouse.spark.sql(args.query).show(args.rows, truncate=False)
 
 

@@ -1 +1,5 @@
-"""Column expressions, all made of Spark's own functions. Like those, they take columns or names."""
+"""Column expressions, all made of Spark's own functions. Like those, they take columns or names.
+
+Each step of building a column is a call into the JVM. Columns are immutable and belong to no
+session, so throughout the library those that most plans need are built once and cached.
+"""

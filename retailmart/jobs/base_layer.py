@@ -65,10 +65,11 @@ def build_strictly(warehouse: Warehouse, staged: Mapping[Table, DataFrame]) -> D
         candidates = cleaning.strict_candidates(staged[table], table)
         rows, null_rows, broken_keys = cleaning.strict_verdict(candidates, table).first()
         if null_rows:
-            columns = cleaning.RULES[table].quarantine_without
-            log.warning("%s refused: %d rows lack %s", table, null_rows, ", ".join(columns))
+            required = ", ".join(cleaning.RULES[table].quarantine_without)
+            log.warning("%s refused: %d rows lack %s", table, null_rows, required)
         if broken_keys:
-            log.warning("%s refused: %d values of %s repeat", table, broken_keys, *table.key)
+            key = ", ".join(table.key)
+            log.warning("%s refused: %d values of %s repeat", table, broken_keys, key)
         accepted = not (null_rows or broken_keys)
         if accepted:
             warehouse.replace(table, candidates)

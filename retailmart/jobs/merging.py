@@ -53,5 +53,5 @@ def update_payment_counts(warehouse: Warehouse, payments: DataFrame) -> None:
 
 def _update_items(warehouse: Warehouse, column: str, per_order: DataFrame) -> None:
     table = warehouse.as_stored(tables.ORDER_ITEMS)
-    assignment = {column: F.col("new_value")}
-    warehouse.upsert(table, update_changes(warehouse.read(table), per_order, "order_id", assignment))
+    items, assignment = warehouse.read(table), {column: F.col("new_value")}
+    warehouse.upsert(table, update_changes(items, per_order, "order_id", assignment))

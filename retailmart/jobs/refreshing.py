@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from retailmart import tables
 from retailmart.concurrency import for_each, together
-from retailmart.jobs import measures, star_schema
 from retailmart.functions.numbers import or_zero
+from retailmart.jobs import measures, star_schema
 from retailmart.operators.frames import union_all
 from retailmart.operators.joins import lookup, matching
 from retailmart.operators.keys import with_dense_key
@@ -93,7 +93,8 @@ def refresh_fact(warehouse: Warehouse) -> None:
         matching(read(ORDER_ITEMS), changed(tables.DIM_SELLERS), "seller_id"),
     )
     with _of_touched_orders(warehouse, causes) as touched:
-        wanted = star.sold_items(touched(ORDER_ITEMS), touched(ORDERS), *map(read, KEYED_DIMENSIONS))
+        dimensions = map(read, KEYED_DIMENSIONS)
+        wanted = star.sold_items(touched(ORDER_ITEMS), touched(ORDERS), *dimensions)
         _synchronize(warehouse, FACT, touched(FACT), wanted)
     star_schema.publish_narrow_fact(warehouse)
 

@@ -10,7 +10,7 @@ from retailmart.operators.frames import row_counts
 from retailmart.operators.joins import lookup
 from retailmart.operators.keys import with_dense_key
 from retailmart.plans import item_measures, star
-from retailmart.plans.item_measures import BaseRows
+from retailmart.plans.cleaning import BaseRows
 from retailmart.schema import Table
 from retailmart.storage.scratch import temporary_copy, temporary_split
 from retailmart.storage.versions import Batch
@@ -67,10 +67,11 @@ def build_fact(warehouse: Warehouse, base: BaseRows, run: Batch | None = None) -
     dimensions = map(warehouse.read, KEYED_DIMENSIONS)
     rows = star.fact_candidates(base(tables.ORDER_ITEMS), base(tables.ORDERS), *dimensions)
     with temporary_split(rows, item_measures.overflowed()) as (too_large, unnumbered):
+        refused = item_measures.for_quarantine(too_large)
         together(
             warehouse.spark,
             lambda: warehouse.replace(FACT, with_dense_key(unnumbered, FACT.surrogate_key), run),
-            lambda: warehouse.replace(FACT_QUARANTINE, item_measures.for_quarantine(too_large), run),
+            lambda: warehouse.replace(FACT_QUARANTINE, refused, run),
         )
 
 

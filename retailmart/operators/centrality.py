@@ -73,7 +73,8 @@ def page_rank(
     nodes = with_dense_key(nodes, "node").select("node", "member")
     contents = materialize(lookup(shared, nodes, "member").select("basket", "size", "node"))
     if (largest or 0) <= max_small:
-        graph = Neighbourhoods(materialize(_own_parts(contents.join(_holdings(contents), "basket"))))
+        links = contents.join(_holdings(contents), "basket")
+        graph = Neighbourhoods(materialize(_own_parts(links)))
     else:
         graph = _with_shared_parts(contents, count, max_small)
 

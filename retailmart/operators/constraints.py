@@ -89,7 +89,8 @@ def with_violations(rows: DataFrame, table: Table) -> DataFrame:
         "repeated_key": F.isnotnull("_copies"),
     }
     found = F.array_compact(F.array([F.when(test, name) for name, test in tests.items()]))
-    return lookup(rows, repeated, table.key, "left").select(*rows.columns, found.alias("violations"))
+    counted = lookup(rows, repeated, table.key, "left")
+    return counted.select(*rows.columns, found.alias("violations"))
 
 
 def enforce(

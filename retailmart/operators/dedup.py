@@ -6,7 +6,7 @@ before the shuffle, and the same definitions run on streams, whose state they ke
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 from retailmart.schema import TIMESTAMP, Table
 
 
-def preference(table: Table, highest: str, attributes: Sequence[str]) -> Column:
-    """A struct of a row's ``attributes`` that sorts the preferred version of a key first.
+@cache
+def preference(table: Table, highest: str) -> Column:
+    """A struct of a row's attributes that sorts the preferred version of a key first.
 
     The version with the highest ``highest`` is preferred, and null loses to any value. Ties go
     to the lowest of the attributes in turn, where null is lowest.
     """
     (deciding,) = table.pick(highest)
     origin = F.expr("TIMESTAMP_NTZ '1970-01-01'") if deciding.type == TIMESTAMP else F.lit(0)
-    inverted = origin - F.col(highest)
-    return F.struct(F.isnull(highest).alias("_absent"), inverted.alias("_inverted"), *attributes)
+    ranking = F.isnull(highest).alias("_absent"), (origin - F.col(highest)).alias("_inverted")
+    return F.struct(*ranking, *table.attributes)
 
 
 def best_version(
@@ -34,16 +35,24 @@ def best_version(
     With ``through``, the columns after that one are left out, except ``highest``. They only decide
     between versions that agree so far, so the others come out the same and less is shuffled.
     """
-    attributes = table.attributes
     if through:
-        needed = (*attributes[: attributes.index(through) + 1], highest)
-        attributes = [name for name in attributes if name in needed]
-    best = F.min(preference(table, highest, attributes)).alias("_best")
-    return rows.groupBy(*table.key).agg(best).select(*table.key, *(f"_best.{a}" for a in attributes))
+        later = table.attributes[table.attributes.index(through) + 1 :]
+        table = table.without(*(name for name in later if name != highest))
+    return (
+        rows.groupBy(*table.key)
+        .agg(F.min(preference(table, highest)).alias("_best"))
+        .select(*table.key, "_best.*")
+        .drop("_absent", "_inverted")
+    )
 
 
 def sole_version(rows: DataFrame, table: Table) -> DataFrame:
     """One row per key of ``table``; ``conflicting`` tells if its rows differ in any column."""
-    version = F.struct(*table.attributes)
-    ends = rows.groupBy(*table.key).agg(F.min(version).alias("_low"), F.max(version).alias("_high"))
+    ends = rows.groupBy(*table.key).agg(*_lowest_and_highest(table))
     return ends.selectExpr(*table.key, "_low.*", "_low != _high AS conflicting")
+
+
+@cache
+def _lowest_and_highest(table: Table) -> tuple[Column, Column]:
+    version = F.struct(table.attributes)
+    return F.min(version).alias("_low"), F.max(version).alias("_high")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,7 +20,7 @@ def lookup(
     ``greatest(key, key)`` hides that grouping, so the split stays possible.
     """
     keys = _names(on)
-    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    return rows.join(table.withColumns({key: _restated(key) for key in keys}), keys, how)
 
 
 def matching(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -27,5 +28,10 @@ def matching(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> Dat
     return lookup(rows, others.select(_names(on)).distinct(), on, "left_semi")
 
 
+@cache
+def _restated(key: str) -> Column:
+    return F.greatest(key, key)
+
+
 def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

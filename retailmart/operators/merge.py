@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailmart.functions.columns import any_of
@@ -79,10 +79,10 @@ def update_changes(
 
 
 def latest_changes(changes: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
-    """Of the changes to each key, the one with the highest ``sequence``."""
-    others = F.struct([name for name in changes.columns if name not in key])
-    latest = changes.groupBy(*key).agg(F.max_by(others, sequence).alias("_latest"))
-    return latest.select(*key, "_latest.*")
+    """Of the few changes that each key has had, the one with the highest ``sequence``."""
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(sequence)))
+    # No key is hot here, so shuffling first spares the tasks a sort that would reduce nothing.
+    return changes.repartition(*key).withColumn("_age", age).where("_age = 1").drop("_age")
 
 
 def with_merge_action(merged: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -12,8 +12,9 @@ the versions must agree, and if they do not, all of them are quarantined.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ from retailmart.schema import Table
 
 CONFLICT_REASON = "conflicting_versions"
 
+# Gives the clean rows of a base table, stored or computed on the fly.
+BaseRows = Callable[[Table], DataFrame]
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -46,22 +50,30 @@ class Rule:
     def can_quarantine(self) -> bool:
         return not self.highest or bool(self.quarantine_without)
 
+    @cached_property
     def dropped(self) -> Column:
         return any_null(self.drop_without)
 
+    @cached_property
     def incomplete(self) -> Column:
-        return ~self.dropped() & any_null(self.quarantine_without)
+        return ~self.dropped & any_null(self.quarantine_without)
 
+    @cached_property
     def eligible(self) -> Column:
         """Neither dropped nor incomplete."""
         return ~any_null(self.drop_without + self.quarantine_without)
 
     def fill(self, rows: DataFrame) -> DataFrame:
         """Put in the defaults, and turn placeholders for "no value" into null."""
-        filled = {name: F.coalesce(name, F.lit(value)) for name, value in self.defaults.items()}
-        filled |= {name: placeholder_to_null(name) for name in self.placeholder_dates}
-        filled |= {name: blank_to_null(name) for name in self.blank_texts}
-        return rows.withColumns({name: filled[name] for name in rows.columns if name in filled})
+        return rows.withColumns({n: self._filled[n] for n in rows.columns if n in self._filled})
+
+    @cached_property
+    def _filled(self) -> dict[str, Column]:
+        return {
+            **{name: F.coalesce(name, F.lit(value)) for name, value in self.defaults.items()},
+            **{name: placeholder_to_null(name) for name in self.placeholder_dates},
+            **{name: blank_to_null(name) for name in self.blank_texts},
+        }
 
 
 _RULES = (
@@ -134,7 +146,7 @@ def clean(staged: DataFrame, table: Table, through: str | None = None) -> DataFr
 def verdicts(staged: DataFrame, table: Table, through: str | None = None) -> DataFrame:
     """One row per eligible key: its base row, unless its versions are ``conflicting``."""
     rule = RULES[table]
-    eligible = staged.where(rule.eligible())
+    eligible = staged.where(rule.eligible)
     if rule.highest:
         # Versions compete as delivered; a default must not win against a real value.
         winners = rule.fill(best_version(eligible, table, rule.highest, through))
@@ -150,12 +162,12 @@ def quarantined(staged: DataFrame, table: Table, conflicts: DataFrame | None = N
     """
     rule = RULES[table]
     reason = "missing_" + "_or_".join(rule.quarantine_without)
-    incomplete = with_reason(staged.where(rule.incomplete()), reason)
+    incomplete = with_reason(staged.where(rule.incomplete), reason)
     if rule.highest:
         return incomplete
     if conflicts is None:
         conflicts = verdicts(staged, table).where("conflicting")
-    versions = lookup(staged.where(rule.eligible()), conflicts, table.key, "left_semi")
+    versions = lookup(staged.where(rule.eligible), conflicts, table.key, "left_semi")
     return incomplete.unionByName(with_reason(versions, CONFLICT_REASON))
 
 
@@ -178,7 +190,7 @@ def ignoring_case(staged: DataFrame, table: Table) -> DataFrame:
 def strict_candidates(staged: DataFrame, table: Table) -> DataFrame:
     """The rows that cleaning would give if nothing were quarantined."""
     rule = RULES[table]
-    kept = staged.where(~rule.dropped())
+    kept = staged.where(~rule.dropped)
     if rule.highest:
         return rule.fill(best_version(kept, table, rule.highest))
     return rule.fill(kept).distinct()
@@ -201,19 +213,18 @@ def strict_verdict(candidates: DataFrame, table: Table) -> DataFrame:
 def row_accounting(staged: DataFrame, table: Table) -> DataFrame:
     """One row that puts every staged row down as dropped, quarantined, duplicate or kept."""
     rule = RULES[table]
-    eligible = rule.eligible()
     if rule.highest:
-        key_is_kept = F.bool_or(eligible)
+        key_is_kept = F.bool_or(rule.eligible)
     else:
-        version = F.when(eligible, F.struct(table.attributes))
+        version = F.when(rule.eligible, F.struct(table.attributes))
         key_is_kept = F.min(version) == F.max(version)
     per_key = (
         rule.fill(staged)
         .groupBy(*table.key)
         .agg(
             F.count("*").alias("staged"),
-            F.count_if(rule.dropped()).alias("dropped"),
-            F.when(key_is_kept, F.count_if(eligible)).alias("of_kept_key"),
+            F.count_if(rule.dropped).alias("dropped"),
+            F.when(key_is_kept, F.count_if(rule.eligible)).alias("of_kept_key"),
         )
     )
     totals = (or_zero(F.sum(name)).alias(name) for name in ("staged", "dropped", "of_kept_key"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,35 +16,38 @@ from retailmart.functions.dates import days_between
 from retailmart.functions.numbers import fits_money
 from retailmart.operators.joins import lookup, matching
 from retailmart.plans import cleaning
+from retailmart.plans.cleaning import BaseRows
 from retailmart.schema import WIDE_MONEY, Table
 
-# Gives the clean rows of a base table, stored or computed on the fly.
-BaseRows = Callable[[Table], DataFrame]
-
 # The sum and the difference of two amounts up to this size can always be stored.
 _HARMLESS_AMOUNT = Decimal("4999999999999999.99")
 
 
+@cache
 def total_price() -> Column:
     """Price plus freight. It is exact: Spark makes it one digit wider than its parts."""
     return F.col("price") + F.col("freight_value")
 
 
+@cache
 def profit_margin() -> Column:
     """Price minus freight, as exact as :func:`total_price`."""
     return F.col("price") - F.col("freight_value")
 
 
+@cache
 def amounts_fit() -> Column:
     """Whether an item's total price and margin can both be stored as money."""
     return fits_money(total_price()) & fits_money(profit_margin())
 
 
+@cache
 def delivery_days() -> Column:
     """Calendar days from an order's purchase to its delivery; null until then."""
     return days_between("order_purchase_timestamp", "order_delivered_customer_date")
 
 
+@cache
 def days_late() -> Column:
     """Calendar days by which a delivery missed its promise; negative if it was early."""
     return days_between("order_estimated_delivery_date", "order_delivered_customer_date")
@@ -93,7 +97,7 @@ def first_calculated_items(
     Cleaning treats each key by itself, so only the staged rows of these items are cleaned.
     """
     key = list(tables.ITEM_KEY)
-    eligible = staged_items.where(cleaning.RULES[tables.ORDER_ITEMS].eligible())
+    eligible = staged_items.where(cleaning.RULES[tables.ORDER_ITEMS].eligible)
     first_keys = F.broadcast(eligible.select(key).distinct().orderBy(key).limit(n))
 
     def cleaned(staged: DataFrame, table: Table, on: str | list[str]) -> DataFrame:
@@ -107,7 +111,9 @@ def first_calculated_items(
     return rows.orderBy(key).limit(n)
 
 
-def with_calculated_columns(items: DataFrame, columns: Collection[str], base: BaseRows) -> DataFrame:
+def with_calculated_columns(
+    items: DataFrame, columns: Collection[str], base: BaseRows
+) -> DataFrame:
     """Add those ``calc_*`` columns that are among ``columns``, reading only what they need."""
     amounts = {"calc_total_price": total_price, "calc_profit_margin": profit_margin}
     items = items.withColumns({name: amounts[name]() for name in amounts if name in columns})
@@ -135,8 +141,9 @@ def short_price_view(prices: DataFrame) -> DataFrame:
     )
 
 
+@cache
 def overflowed() -> Column:
-    """Whether :func:`with_amounts` could not fit one of an item's amounts into the type asked for."""
+    """Whether :func:`with_amounts` could not fit an item's amounts into the type asked for."""
     return any_null(["total_price", "profit_margin"])
 
 
@@ -166,6 +173,7 @@ def out_of_range(staged_items: DataFrame) -> DataFrame:
     )
 
 
+@cache
 def _has_huge_amount() -> Column:
     """True for every item whose amounts do not fit, in a form that lets Parquet skip row groups."""
     bounds = -_HARMLESS_AMOUNT, _HARMLESS_AMOUNT

@@ -90,7 +90,8 @@ def seller_scorecard(sold: DataFrame, reviews: DataFrame) -> DataFrame:
         (F.sum("points") / F.sum("reviews")).alias("avg_review_score"),
     )
 
-    def ranked(part: DataFrame, groups: Groups) -> DataFrame:
+    def by_sales(part: DataFrame, groups: Groups) -> DataFrame:
         return groups.rank(part, "total_sales", descending=True)
 
-    return over_groups(sellers, "seller_state", ranked).withColumnRenamed("rank", "state_sales_rank")
+    ranked = over_groups(sellers, "seller_state", by_sales)
+    return ranked.withColumnRenamed("rank", "state_sales_rank")

@@ -5,58 +5,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retailmart import tables
+from retailmart.concurrency import for_each
 from retailmart.jobs import analyses
-from retailmart.plans import category_delivery, customer_sales
-from retailmart.queries.common import with_base_tables
-from retailmart.schema import Table
+from retailmart.plans import customer_sales
+from retailmart.plans.cleaning import BaseRows
+from retailmart.queries.common import open_warehouse
 from retailmart.sources.extracts import Extracts
+from retailmart.storage.scratch import materialize
 
 
 def customer_running_sales_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 100 purchases by customer, with running total, price rank and sequence number."""
-    return customer_sales.running_sales_top(*_purchase_tables(spark, data_dir))
+    return analyses.CUSTOMER_TOP.rows(_base(spark, data_dir, items_through="price"))
 
 
 def customer_sales_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase with its customer's totals, place and category; also a view of this name."""
-    inputs = _purchase_tables(spark, data_dir, tables.CUSTOMERS, tables.PRODUCTS)
-    return _as_view("customer_sales_analysis", customer_sales.sales_analysis(*inputs))
+    base = _base(spark, data_dir, items_through="price")
+    return analyses.publish_view(analyses.CUSTOMER_VIEW, base)
 
 
 def customer_running_total_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item with its customer's spending so far; simultaneous purchases share one value."""
-    return customer_sales.totals_to_date(*_purchase_tables(spark, data_dir))
+    base = _base(spark, data_dir, items_through="price")
+    return customer_sales.totals_to_date(base(tables.ORDER_ITEMS), base(tables.ORDERS))
 
 
 def category_delivery_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 500 deliveries by category, with overall, rolling and cumulative average days."""
-    return category_delivery.delivery_top(*_delivery_tables(spark, data_dir))
+    return analyses.CATEGORY_TOP.rows(_base(spark, data_dir, items_through="product_id"))
 
 
 def category_delivery_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery with its category's averages and percent rank; also a view of this name."""
-    rows = category_delivery.delivery_analysis(*_delivery_tables(spark, data_dir))
-    return _as_view("category_delivery_analysis", rows)
+    base = _base(spark, data_dir, items_through="product_id")
+    return analyses.publish_view(analyses.CATEGORY_VIEW, base)
 
 
 def publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish both analysis views and both top lists, and count their rows and groups."""
-    warehouse = with_base_tables(spark, data_dir, output_dir, *analyses.ANALYSED_TABLES)
-    analyses.publish(warehouse, warehouse.read)
+    """Publish both views and both top lists from one cleaning, and count their rows and groups."""
+    base, warehouse = _base(spark, data_dir, "price"), open_warehouse(spark, output_dir)
+    cleaned = dict(for_each(spark, analyses.ANALYSED_TABLES, lambda t: (t, materialize(base(t)))))
+    analyses.publish(warehouse, lambda table: cleaned[table])
     return analyses.output_sizes(warehouse)
 
 
-def _purchase_tables(spark: SparkSession, data_dir: str, *further: Table) -> list[DataFrame]:
-    clean = Extracts(spark, data_dir).clean
-    return [clean(tables.ORDER_ITEMS, through="price"), clean(tables.ORDERS), *map(clean, further)]
-
-
-def _delivery_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    clean = Extracts(spark, data_dir).clean
-    items = clean(tables.ORDER_ITEMS, through="product_id")
-    return [items, clean(tables.ORDERS), clean(tables.PRODUCTS)]
-
-
-def _as_view(name: str, rows: DataFrame) -> DataFrame:
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+def _base(spark: SparkSession, data_dir: str, items_through: str) -> BaseRows:
+    """Clean rows from the extracts, without the item columns after ``items_through``."""
+    extracts = Extracts(spark, data_dir)
+    return lambda t: extracts.clean(t, items_through if t == tables.ORDER_ITEMS else None)

@@ -88,7 +88,8 @@ class Loader:
 
     def load_lines(self, feed: Feed, lines: DataFrame) -> None:
         """Load the lines of whole files, such as those a stream has picked up."""
-        if all(self.warehouse.holds(t, self.batch) for t in (feed.staging, feed.rejects, feed.audit)):
+        outputs = feed.staging, feed.rejects, feed.audit
+        if all(self.warehouse.holds(table, self.batch) for table in outputs):
             return
         with self._judge(feed, lines) as judgement:
             if self.strict:
@@ -163,6 +164,6 @@ def _findings(feed: Feed, judgement: Judgement) -> dict[Table, DataFrame]:
 
 
 def _log_troubled_files(feed: Feed, judgement: Judgement) -> None:
-    troubled = judgement.files.where(F.col("status") != LOADED)
-    for path, status, rejects in troubled.select("path", "status", "rejected_rows").toLocalIterator():
+    verdicts = judgement.files.select("path", "status", "rejected_rows")
+    for path, status, rejects in verdicts.where(F.col("status") != LOADED).toLocalIterator():
         log.warning("%s: %s is %s, with %d rejects", feed.staging, path, status, rejects)

@@ -72,12 +72,14 @@ def quoted_fields(record: Column, dialect: Dialect) -> Column:
     """The fields of a well-quoted record, unquoted, with line breaks in them read as LF."""
 
     def unquoted(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit(2 * QUOTE), F.lit(QUOTE))
-        text = F.replace(inner, F.lit(dialect.line_ending), F.lit("\n"))
+        text = F.substring(field, 2, F.length(field) - 2)
+        for written, meant in ((2 * QUOTE, QUOTE), (dialect.line_ending, "\n")):
+            text = F.replace(text, F.lit(written), F.lit(meant))
         return F.when(field.startswith(QUOTE), text).otherwise(field)
 
     terminated = F.concat(record, F.lit(dialect.separator))
-    return F.transform(F.regexp_extract_all(terminated, F.lit(_field_pattern(dialect)), 1), unquoted)
+    fields = F.regexp_extract_all(terminated, F.lit(_field_pattern(dialect)), 1)
+    return F.transform(fields, unquoted)
 
 
 def _field_pattern(dialect: Dialect) -> str:

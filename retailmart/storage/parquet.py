@@ -20,7 +20,7 @@ def scan(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> Dat
 
 
 def write_split(rows: DataFrame, flag: str, folder: str) -> tuple[str, str]:
-    """Write rows in one pass to two subfolders: where the column ``flag`` is true, and where not."""
+    """Write rows in one pass to two subfolders: those whose ``flag`` is true, and the rest."""
     decided = rows.withColumn(flag, F.coalesce(flag, F.lit(False)))
     decided.write.parquet(folder, partitionBy=flag)
     parts = f"{folder}/{flag}=true", f"{folder}/{flag}=false"

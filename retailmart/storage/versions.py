@@ -47,7 +47,7 @@ class VersionLog:
         self._last_seen = Version()
 
     def latest(self) -> Version:
-        """The version in force. Numbers have no gaps, so growing strides find it without a listing."""
+        """The version in force. Numbers have no gaps, so it is found without listing them all."""
         number, stride = self._last_seen.number, 1
         while stride:
             if self._files.exists(self._path(number + stride)):

@@ -74,7 +74,8 @@ class Warehouse:
             needed = self._versions_after(table, max(oldest - 1, 0))
             used = {folder.split("/")[1] for v in needed for folder in v.folders + v.changes}
             data = f"{self._home(table)}/data"
-            unused += [f"{data}/{name}" for name in self._files.subfolders(data) if name not in used]
+            written = self._files.subfolders(data)
+            unused += [f"{data}/{name}" for name in written if name not in used]
         return unused
 
     def version(self, table: Table) -> Version:
@@ -92,6 +93,10 @@ class Warehouse:
         """Whether no source of ``table`` has been written since the table itself."""
         return self.version(table).sources == self._source_versions(table)
 
+    def seen_number(self, table: Table, source: Table) -> int:
+        """The number of the version that ``source`` had when ``table`` was last written."""
+        return self.version(table).sources.get(str(source), 0)
+
     def as_stored(self, table: Table) -> Table:
         """``table`` with its stored key, and any stored columns that it does not declare."""
         version = self.version(table)
@@ -118,7 +123,7 @@ class Warehouse:
 
     def read_as_seen_by(self, table: Table, source: Table) -> DataFrame:
         """``source`` as it was when ``table`` was last written."""
-        return self._rows(source, self._log(source).get(self._seen_number(table, source)))
+        return self._rows(source, self._log(source).get(self.seen_number(table, source)))
 
     def changes(self, table: Table, since: int) -> DataFrame:
         """The rows upserted after version ``since``, with their ``merge_action``."""
@@ -128,7 +133,7 @@ class Warehouse:
 
     def unseen_keys(self, table: Table, source: Table) -> DataFrame:
         """Keys of ``source``, with repeats, that may have changed since ``table`` was written."""
-        seen = self._seen_number(table, source)
+        seen = self.seen_number(table, source)
         if any(version.operation == "replace" for version in self._versions_after(source, seen)):
             touched = self.read_as_seen_by(table, source).unionByName(self.read(source))
         else:
@@ -271,9 +276,6 @@ class Warehouse:
     def _source_versions(self, table: Table) -> dict[str, int]:
         return {str(source): self.version(source).number for source in table.sources}
 
-    def _seen_number(self, table: Table, source: Table) -> int:
-        return self.version(table).sources.get(str(source), 0)
-
     def _log(self, table: Table) -> VersionLog:
         folder = f"{self._home(table)}/versions"
         return self._logs.setdefault(folder, VersionLog(self._files, folder))

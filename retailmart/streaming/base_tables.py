@@ -34,6 +34,6 @@ def keep_clean(warehouse: Warehouse, table: Table, staged: DataFrame) -> StreamJ
         warehouse.upsert(table, as_changes(verdicts, delete_when=F.col("conflicting")), batch)
 
     # The rows that may need quarantine travel past the state, marked by having no verdict.
-    passing = staged.where(rule.incomplete() if rule.highest else ~rule.dropped())
+    passing = staged.where(rule.incomplete if rule.highest else ~rule.dropped)
     updates = union_all([cleaning.verdicts(staged, table), passing])
     return stateful_job(warehouse, f"clean_{table.name}", updates, apply)

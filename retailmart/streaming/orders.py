@@ -141,14 +141,14 @@ def keep_paid_orders(
 def _ledger_entries(staged_orders: DataFrame, staged_payments: DataFrame) -> DataFrame:
     """Both cleaning rules in one aggregation, since a stream that updates may have only one."""
     order_rule, payment_rule = RULES[tables.ORDERS], RULES[tables.ORDER_PAYMENTS]
-    orders = order_rule.fill(staged_orders.where(order_rule.eligible())).select(
+    orders = order_rule.fill(staged_orders.where(order_rule.eligible)).select(
         "order_id",
         F.lit(False).alias("is_payment"),
         F.lit(0).alias("payment_sequential"),
         F.struct(tables.ORDERS.attributes).alias("placed"),
     )
-    version = preference(payment_rule.table, payment_rule.highest, payment_rule.table.attributes)
-    payments = staged_payments.where(payment_rule.eligible()).select(
+    version = preference(payment_rule.table, payment_rule.highest)
+    payments = staged_payments.where(payment_rule.eligible).select(
         "order_id", F.lit(True).alias("is_payment"), "payment_sequential", version.alias("payment")
     )
     sole_order = F.when(F.min("placed") == F.max("placed"), F.min("placed"))

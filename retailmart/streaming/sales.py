@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from retailmart import tables
 from retailmart.operators.joins import matching
-from retailmart.operators.merge import as_changes
+from retailmart.operators.merge import ACTION, DELETED, KEPT, as_changes, with_merge_action
 from retailmart.plans import cleaning, customer_sales, sales_reports, star
 from retailmart.schema import BIGINT, MONEY, MONEY_SUM, STRING, TIMESTAMP, Field, Table
 from retailmart.storage.versions import Batch
@@ -118,19 +118,24 @@ def keep_customer_totals(
 
 def _corrected_category_sales(warehouse: Warehouse) -> DataFrame:
     """Whole orders are taken out and put in again, so even the distinct order count adds up."""
-
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.withColumn("sign", F.lit(sign))
-
-    before = signed(warehouse.read_as_seen_by(SALES_BY_CATEGORY, CATEGORY_LINES), -1)
-    after = signed(warehouse.read(CATEGORY_LINES), 1)
-    touched = warehouse.unseen_keys(SALES_BY_CATEGORY, CATEGORY_LINES)
-    lines = matching(before.unionByName(after), touched, "order_id")
+    corrections = sales_reports.category_totals(_lines_of_changed_orders(warehouse), "sign")
+    so_far = warehouse.read_or_empty(SALES_BY_CATEGORY).withColumn("sign", F.lit(1))
     _, *figures = SALES_BY_CATEGORY.columns
     return (
-        sales_reports.category_totals(lines, "sign")
-        .unionByName(signed(warehouse.read_or_empty(SALES_BY_CATEGORY), 1))
+        corrections.unionByName(so_far)
         .groupBy("product_category")
         .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in figures))
         .where("product_count > 0")
     )
+
+
+def _lines_of_changed_orders(warehouse: Warehouse) -> DataFrame:
+    """As they were before the last micro-batch (``sign`` -1) and as they are now (``sign`` 1)."""
+    key = list(tables.ITEM_KEY)
+    reported = warehouse.seen_number(SALES_BY_CATEGORY, CATEGORY_LINES)
+    changes = warehouse.changes(CATEGORY_LINES, since=reported)
+    earlier = warehouse.read_as_seen_by(SALES_BY_CATEGORY, CATEGORY_LINES)
+    earlier = with_merge_action(matching(earlier, changes, "order_id"), changes, key)
+    signs = F.when(F.col(ACTION) == KEPT, F.lit([-1, 1])).otherwise(F.lit([-1]))
+    new = changes.where(F.col(ACTION) != DELETED).withColumn("sign", F.lit(1))
+    return earlier.withColumn("sign", F.explode(signs)).unionByName(new)

@@ -19,7 +19,10 @@ def test_strict_build_writes_a_table_whole_or_leaves_it_alone(spark, warehouse,
 
     verdicts = base_layer.build_strictly(warehouse, staged)
 
-    assert values(verdicts) == [("stg_products", 1, 0, 0, True, 1), ("stg_sellers", 3, 1, 1, False, 0)]
+    assert values(verdicts) == [
+        ("stg_products", 1, 0, 0, True, 1),
+        ("stg_sellers", 3, 1, 1, False, 0),
+    ]
     assert list(map(str, warehouse.tables())) == ["base.products"]
     assert "1 rows lack seller_zip_code_prefix" in caplog.text
     assert "1 values of seller_id repeat" in caplog.text

@@ -160,7 +160,7 @@ def test_recommendations_are_the_best_of_scoring_every_product(odd_sold):
     expected = []
     for buyer, names in owned.items():
         best = sorted((-chance(name, names), name) for name in buyers.keys() - names)[:10]
-        expected += [(buyer, rank, name, -score) for rank, (score, name) in enumerate(best, start=1)]
+        expected += [(buyer, rank, name, -score) for rank, (score, name) in enumerate(best, 1)]
     assert_same_rows(recommendations.recommend(odd_sold), expected)
 
 

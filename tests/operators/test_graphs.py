@@ -15,7 +15,7 @@ from tests.support.brute_force import page_rank
 from tests.support.compare import assert_same_rows, values
 
 _rng = random.Random(5)
-# Overlapping baskets of all sizes, two equal ones, one with a repeat and a member without a partner.
+# Overlapping baskets of all sizes, two equal ones, one with a repeat and one with a lone member.
 BASKETS = [_rng.sample(range(25), size) for size in (18, 12, 12, 9, 7, 6, 4, 3, 2, 2)]
 BASKETS += [BASKETS[1], [30, 31, 31], [40]]
 

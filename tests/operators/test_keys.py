@@ -18,7 +18,8 @@ def test_keys_are_dense_after_the_given_number(stored):
 
 def test_keys_do_not_depend_on_how_files_are_split_or_joined(stored, configure, monkeypatch):
     first = values(keys.with_dense_key(stored, "key"))
-    configure({"spark.sql.files.maxPartitionBytes": "3k", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.files.maxPartitionBytes": "3k"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(keys, "MAX_BROADCAST_FILES", 0)
 
     assert values(keys.with_dense_key(stored, "key")) == first

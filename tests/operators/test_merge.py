@@ -6,7 +6,9 @@ from retailmart.operators.merge import differences, merge_changes, update_change
 from retailmart.schema import INT, STRING, Field, Table
 from tests.support.compare import values
 
-NOTES = Table("test", "notes", (Field("id", INT), Field("stars", INT), Field("text", STRING)), ("id",))
+NOTES = Table(
+    "test", "notes", (Field("id", INT), Field("stars", INT), Field("text", STRING)), key=("id",)
+)
 
 
 @pytest.fixture
@@ -22,7 +24,11 @@ def source(spark):
 def test_any_difference_updates_and_null_equals_null(target, source):
     changes = merge_changes(target, source, NOTES)
 
-    assert values(changes, "id", "merge_action") == [(2, "updated"), (3, "updated"), (5, "inserted")]
+    assert values(changes, "id", "merge_action") == [
+        (2, "updated"),
+        (3, "updated"),
+        (5, "inserted"),
+    ]
 
 
 def test_only_a_strictly_higher_value_updates(target, source):

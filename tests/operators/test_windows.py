@@ -1,6 +1,7 @@
 """Whole and sliced groups against the same measures taken one row at a time."""
 
 import random
+from collections import namedtuple
 from decimal import Decimal
 
 import pytest
@@ -16,10 +17,13 @@ from retailmart.operators.windows import (
 from tests.support.compare import assert_same_rows
 
 SCHEMA = "team string, moment int, id int, amount decimal(18,2)"
+Row = namedtuple("Row", "team moment id amount")
+
+AMOUNTS = [Decimal(amount) for amount in ("-2.50", "0.00", "1.00", "1.00", "1.00", "9.99")]
 
 _rng = random.Random(3)
 ROWS = sorted(
-    (team, _rng.randrange(12), number, Decimal(_rng.choice([-250, 0, 100, 100, 100, 999])) / 100)
+    Row(team, _rng.randrange(12), number, _rng.choice(AMOUNTS))
     for number, team in enumerate(["hot"] * 60 + ["small"] * 7 + ["single"])
 )
 
@@ -35,11 +39,11 @@ def groups(request):
 
 
 def group_of(row):
-    return [other for other in ROWS if other[0] == row[0]]
+    return [other for other in ROWS if other.team == row.team]
 
 
 def total(rows):
-    return sum(amount for *_, amount in rows)
+    return sum(row.amount for row in rows)
 
 
 def running_measures(row, *last):
@@ -60,16 +64,17 @@ def test_running_measures_reach_back_over_several_slices(rows, groups):
 def test_ties_share_a_rank_and_leave_a_gap(rows, groups, sign):
     ranked = groups.rank(rows, "amount", descending=sign < 0)
 
-    expected = [
-        (row[2], 1 + sum(sign * other[3] < sign * row[3] for other in group_of(row))) for row in ROWS
-    ]
+    def ahead_of(row):
+        return sum(sign * other.amount < sign * row.amount for other in group_of(row))
+
+    expected = [(row.id, 1 + ahead_of(row)) for row in ROWS]
     assert_same_rows(ranked.select("id", "rank"), expected)
 
 
 def test_rows_of_one_moment_share_their_sum_to_date(rows, groups):
     summed = groups.sum_to_date(rows, "moment", "amount")
 
-    expected = [(row[2], total(r for r in group_of(row) if r[1] <= row[1])) for row in ROWS]
+    expected = [(row.id, total(r for r in group_of(row) if r.moment <= row.moment)) for row in ROWS]
     assert_same_rows(summed.select("id", "sum_to_date"), expected)
 
 
@@ -78,6 +83,8 @@ def test_only_a_group_beyond_one_tasks_share_is_sliced(rows, configure):
     configure({MIN_HOT_ROWS_SETTING: "5"})
     assert hot_groups(rows, "team") == ["hot"]
 
-    measured = over_groups(rows, "team", lambda part, g: g.running(part, ["moment", "id"], "amount"))
+    measured = over_groups(
+        rows, "team", lambda part, groups: groups.running(part, ["moment", "id"], "amount")
+    )
 
     assert_same_rows(measured, map(running_measures, ROWS))

@@ -61,7 +61,9 @@ def test_blank_comments_become_null_after_the_latest_review_is_chosen(clean):
     latest = {"review_creation_date": day(8), "review_comment_message": "\t"}
 
     cleaned = clean(
-        tables.ORDER_REVIEWS, review(), review(review_score=None, review_comment_title=" ", **latest)
+        tables.ORDER_REVIEWS,
+        review(),
+        review(review_score=None, review_comment_title=" ", **latest),
     )
 
     assert_same_rows(cleaned, [review(review_score=0, review_comment_title=None, **latest)])

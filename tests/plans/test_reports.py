@@ -34,8 +34,9 @@ def sales_tables(spark):
 def test_payment_count_sums_installments_and_needs_no_order(spark):
     items = frame(spark, tables.ORDER_ITEMS, [item("o1"), item("unknown")])
     payments = frame(spark, tables.ORDER_PAYMENTS, [payment("unknown", 1), payment("unknown", 2)])
+    orders = frame(spark, tables.ORDERS, [order()])
 
-    measured = item_measures.calculated_items(items, frame(spark, tables.ORDERS, [order()]), payments)
+    measured = item_measures.calculated_items(items, orders, payments)
 
     assert values(measured, "order_id", *measured.columns[-4:]) == [
         ("o1", 12, 8, 4, None),
@@ -69,7 +70,11 @@ def test_calendar_has_no_cap_and_ends_with_the_promise_of_an_undelivered_order(s
 
 
 def test_item_is_either_sold_or_lost_for_all_its_reasons(sales_tables):
-    items = [item("o1"), item("o2", seller_id="S1"), item("o3", product_id="", price=LARGEST_AMOUNT)]
+    items = [
+        item("o1"),
+        item("o2", seller_id="S1"),
+        item("o3", product_id="", price=LARGEST_AMOUNT),
+    ]
     inputs = sales_tables(items, [order("o1"), order("o2", "stranger")])
 
     assert values(star.sold_items(*inputs), "order_id") == ["o1"]

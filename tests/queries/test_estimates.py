@@ -27,13 +27,18 @@ def test_state_report_has_exact_sums_and_close_counts(spark, data_dir):
 
     report = estimates.sales_by_state(spark, data_dir)
 
-    assert values(report) == [(*sums, about(orders), about(buyers)) for *sums, orders, buyers in exact]
+    assert values(report) == [
+        (*sums, about(orders), about(buyers)) for *sums, orders, buyers in exact
+    ]
 
 
 def test_overfull_sketch_is_close_and_the_same_however_rows_are_partitioned(spark):
     def estimate(partitions):
         sold = spark.range(0, 300_000, numPartitions=partitions).selectExpr(
-            "'AA' AS customer_state", "1 AS total_price", "id AS order_id", "id div 3 AS customer_id"
+            "'AA' AS customer_state",
+            "1 AS total_price",
+            "id AS order_id",
+            "id div 3 AS customer_id",
         )
         return values(sales_by_state(sold), "approx_order_count", "approx_customer_count")
 
@@ -49,7 +54,7 @@ def test_percentiles_are_occurring_values_of_nearly_the_right_rank(spark, data_d
 
     report = values(estimates.delivery_percentiles(spark, data_dir))
 
-    assert [(name, count) for name, count, *_ in report] == sorted((n, len(exact[n])) for n in exact)
+    assert [row[:2] for row in report] == sorted((name, len(exact[name])) for name in exact)
     for name, count, *percentiles in report:
         for fraction, days in zip((0.5, 0.9, 0.99), percentiles):
             assert days in exact[name]
@@ -73,7 +78,8 @@ def test_best_sellers_are_all_found_and_none_is_invented(spark, data_dir):
 def test_best_seller_is_told_from_a_runner_up_among_more_products_than_counters(spark):
     number = F.col("id")
     product = F.when(number % 500 == 0, -1).when(number % 1010 == 1, -2).otherwise(number)
-    items = spark.range(0, 400_000, numPartitions=4).select(product.cast("string").alias("product_id"))
+    units = spark.range(0, 400_000, numPartitions=4)
+    items = units.select(product.cast("string").alias("product_id"))
 
     assert values(best_selling_products(items)) == [("-1", pytest.approx(800, abs=400), 400_000)]
 

@@ -5,7 +5,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from retailmart.storage.scratch import CHECKPOINT_SETTING, materialize, shared_folder, temporary_split
+from retailmart.storage.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    shared_folder,
+    temporary_split,
+)
 from tests.support.compare import values
 
 

@@ -85,7 +85,8 @@ def test_repeats_count_once_as_orders_and_late_rows_in_their_own_day(warehouse,
     staged = inbox(tables.ORDERS)
     job = orders.keep_daily_orders(warehouse, staged.stream)
 
-    staged.send(order("o1"), order("o1"), order(None), order("o2", order_purchase_timestamp=day(999)))
+    years_later = order("o2", order_purchase_timestamp=day(999))
+    staged.send(order("o1"), order("o1"), order(None), years_later)
     job.catch_up()
     staged.send(order("o1", order_purchase_timestamp=day(1, hour=23)), order("o2"))
     crash_after_writing(job)

@@ -53,8 +53,10 @@ def test_warehouse_is_built_from_one_delivery_and_follows_the_next(warehouse, tm
 
     capsys.readouterr()
     assert main(["compact", warehouse.root, "star.fact_order_items"]) == 0
-    assert main(["sql", warehouse.root, "SELECT sum(total_price) FROM star_fact_order_items"]) == 0
-    assert "136.00" in capsys.readouterr().out
+    for view in ("star_fact_order_items", "fact_sales"):
+        warehouse.spark.catalog.dropTempView(view)
+        assert main(["sql", warehouse.root, f"SELECT sum(total_price) FROM {view}"]) == 0
+        assert "136.00" in capsys.readouterr().out
 
     assert main(["build", warehouse.root, first]) == 0
     assert category_report() == [("Unknown", 52), ("toys", 12)]

@@ -106,7 +106,10 @@ def test_folding_ignores_case_and_trailing_spaces_but_nothing_else(evaluate):
         ),
         (
             TIMESTAMP,
-            {" 2024-02-29": datetime(2024, 2, 29), "2024-09-29 02:30:00": datetime(2024, 9, 29, 2, 30)},
+            {
+                " 2024-02-29": datetime(2024, 2, 29),
+                "2024-09-29 02:30:00": datetime(2024, 9, 29, 2, 30),
+            },
             ["2023-02-29", "2024-1-5", "2024-01-05 24:00:00", "2024-01-05T10:00:00", "0000-01-01"],
         ),
     ],
