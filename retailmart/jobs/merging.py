@@ -27,16 +27,19 @@ def merge_table(warehouse: Warehouse, table: Table, staged: DataFrame, batch: Ba
     Where cleaning prefers the highest value of a column, a row must beat the stored one in it.
     In the other tables the newer batch wins. Any calculated columns of the table are filled in.
     """
-    stored = warehouse.as_stored(table)
-    source = cleaning.clean(staged, table)
-    changes = merge_changes(warehouse.read(table), source, table, cleaning.RULES[table].highest)
-    changes = item_measures.with_calculated_columns(changes, stored.columns, warehouse.read)
-    refused = cleaning.quarantined(staged, table)
-    together(
-        warehouse.spark,
-        lambda: warehouse.upsert(stored, changes, batch),
-        lambda: warehouse.append(tables.quarantine(table), refused, batch),
-    )
+    rule, stored = cleaning.RULES[table], warehouse.as_stored(table)
+
+    def merge() -> None:
+        source = cleaning.clean(staged, table)
+        changes = merge_changes(warehouse.read(table), source, table, rule.highest)
+        changes = item_measures.with_calculated_columns(changes, stored.columns, warehouse.read)
+        warehouse.upsert(stored, changes, batch)
+
+    def set_aside() -> None:
+        if rule.can_quarantine:
+            warehouse.append(tables.quarantine(table), cleaning.quarantined(staged, table), batch)
+
+    together(warehouse.spark, merge, set_aside)
 
 
 def update_delivery_days(warehouse: Warehouse, orders: DataFrame) -> None:

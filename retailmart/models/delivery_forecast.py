@@ -66,6 +66,7 @@ def _features() -> dict[str, Column]:
     promised_days = days_between("order_purchase_timestamp", "order_estimated_delivery_date")
     return {
         "promise": log_scale(promised_days),
+        "promise_is_void": (promised_days <= 0).cast(DOUBLE),
         "same_state": (F.col("customer_state") == F.col("seller_state")).cast(DOUBLE),
         "weight": log_scale("product_weight_g"),
     }

@@ -73,7 +73,7 @@ def monthly_buyer_sketches(orders: DataFrame, customers: DataFrame) -> DataFrame
     return (
         buyer_months(orders, customers)
         .groupBy("purchase_month")
-        .agg(F.count("*").alias("order_count"), sketch_of("customer_unique_id").alias("buyers"))
+        .agg(F.sum("orders").alias("order_count"), sketch_of("customer_unique_id").alias("buyers"))
     )
 
 

@@ -18,6 +18,7 @@ from retailmart.operators.joins import lookup, matching
 from retailmart.plans import cleaning
 from retailmart.plans.cleaning import BaseRows
 from retailmart.schema import WIDE_MONEY, Table
+from retailmart.storage.scratch import materialize
 
 # The sum and the difference of two amounts up to this size can always be stored.
 _HARMLESS_AMOUNT = Decimal("4999999999999999.99")
@@ -161,9 +162,11 @@ def for_quarantine(too_large: DataFrame) -> DataFrame:
 def out_of_range(staged_items: DataFrame) -> DataFrame:
     """The clean items that are :func:`unstorable`, with both exact amounts.
 
-    Only the lines of which some version has a huge amount need to be cleaned for this.
+    Only the lines of which some version has a huge amount need to be cleaned for this. Their keys
+    are stored first, so that Spark sees how few they are before it would shuffle all lines.
     """
-    suspects = matching(staged_items, staged_items.where(_has_huge_amount()), tables.ITEM_KEY)
+    keys = materialize(staged_items.where(_has_huge_amount()).select(*tables.ITEM_KEY))
+    suspects = matching(staged_items, keys, tables.ITEM_KEY)
     return unstorable(cleaning.clean(suspects, tables.ORDER_ITEMS)).select(
         *tables.ITEM_KEY,
         "price",

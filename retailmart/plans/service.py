@@ -19,6 +19,7 @@ def scored(reviews: DataFrame) -> DataFrame:
 
 
 def is_low_score() -> Column:
+    """Whether a :func:`scored` review is a complaint."""
     return F.col("review_score") <= 2
 
 
@@ -55,27 +56,26 @@ def scores_by_lateness(reviews: DataFrame, orders: DataFrame) -> DataFrame:
         .when(late <= 7, "late_4_7")
         .otherwise("late_8_plus")
     )
-    commented = F.isnotnull("review_comment_message").alias("commented")
-    verdicts = scored(reviews).select("order_id", "review_score", commented)
+    per_order = _reviews_per_order(
+        reviews,
+        F.count_if(is_low_score()).alias("low_scores"),
+        F.count("review_comment_message").alias("comments"),
+    )
     return (
-        lookup(verdicts, orders.select("order_id", band.alias("lateness_band")), "order_id")
-        .groupBy("lateness_band")
+        orders.join(per_order, "order_id")
+        .groupBy(band.alias("lateness_band"))
         .agg(
-            F.count("*").alias("review_count"),
-            (F.sum("review_score") / F.count("*")).alias("avg_score"),
-            (F.count_if(is_low_score()) / F.count("*")).alias("low_share"),
-            F.count_if("commented").alias("commented_count"),
+            F.sum("reviews").alias("review_count"),
+            (F.sum("points") / F.sum("reviews")).alias("avg_score"),
+            (F.sum("low_scores") / F.sum("reviews")).alias("low_share"),
+            F.sum("comments").alias("commented_count"),
         )
     )
 
 
 def seller_scorecard(sold: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per seller with sales: orders, late orders, review score and sales rank in the state."""
-    per_order = (
-        scored(reviews)
-        .groupBy("order_id")
-        .agg(F.count("*").alias("reviews"), F.sum("review_score").alias("points"))
-    )
+    per_order = _reviews_per_order(reviews)
     # Lateness and reviews count once per seller of an order, however many items there are.
     seller_orders = (
         lookup(sold.withColumn("late", days_late() > 0), per_order, "order_id", "left")
@@ -95,3 +95,8 @@ def seller_scorecard(sold: DataFrame, reviews: DataFrame) -> DataFrame:
 
     ranked = over_groups(sellers, "seller_state", by_sales)
     return ranked.withColumnRenamed("rank", "state_sales_rank")
+
+
+def _reviews_per_order(reviews: DataFrame, *further: Column) -> DataFrame:
+    totals = F.count("*").alias("reviews"), F.sum("review_score").alias("points")
+    return scored(reviews).groupBy("order_id").agg(*totals, *further)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from retailmart.functions.dates import month_of, months_between
 from retailmart.functions.numbers import money_sum, or_zero
-from retailmart.operators.joins import lookup
 from retailmart.plans.star import purchase_day
 from retailmart.schema import MONEY_SUM
 
@@ -75,9 +74,13 @@ def open_orders(orders: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def buyer_months(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """For each order of a known account, the buyer behind the account and the purchase month."""
-    month = month_of("order_purchase_timestamp").alias("purchase_month")
-    return lookup(orders, customers, "customer_id").select("customer_unique_id", month)
+    """The number of ``orders`` per known account and purchase month, under the account's buyer."""
+    return (
+        orders.groupBy("customer_id", month_of("order_purchase_timestamp").alias("purchase_month"))
+        .agg(F.count("*").alias("orders"))
+        .join(customers, "customer_id")
+        .select("customer_unique_id", "purchase_month", "orders")
+    )
 
 
 def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return (
         buyer_months(orders, customers)
         .groupBy("customer_unique_id", "purchase_month")
-        .agg(F.count("*").alias("orders"))
+        .agg(F.sum("orders").alias("orders"))
         .withColumn("cohort_month", first_month)
         .groupBy("cohort_month", months_since)
         .agg(F.count("*").alias("active_buyers"), F.sum("orders").alias("order_count"))

@@ -10,6 +10,7 @@ from retailmart.operators.frames import union_all
 from retailmart.operators.merge import as_changes
 from retailmart.plans import cleaning
 from retailmart.schema import Table
+from retailmart.storage.scratch import temporary_copy
 from retailmart.storage.versions import Batch
 from retailmart.storage.warehouse import Warehouse
 from retailmart.streaming.runner import StreamJob, stateful_job
@@ -25,15 +26,25 @@ def keep_clean(warehouse: Warehouse, table: Table, staged: DataFrame) -> StreamJ
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         verdicts = rows.where("conflicting IS NOT NULL")
-        suspects = rows.where("conflicting IS NULL").drop("conflicting")
-        if not rule.highest:
-            suspects = suspects.unionByName(warehouse.read_or_empty(table))
+        arrived = rows.where("conflicting IS NULL").drop("conflicting")
         # Quarantine comes first: it needs the stored rows that the upsert withdraws.
-        refused = cleaning.quarantined(suspects, table, verdicts.where("conflicting"))
-        warehouse.append(tables.quarantine(table), refused, batch)
+        _set_aside(warehouse, table, arrived, verdicts, batch)
         warehouse.upsert(table, as_changes(verdicts, delete_when=F.col("conflicting")), batch)
 
     # The rows that may need quarantine travel past the state, marked by having no verdict.
     passing = staged.where(rule.incomplete if rule.highest else ~rule.dropped)
     updates = union_all([cleaning.verdicts(staged, table), passing])
     return stateful_job(warehouse, f"clean_{table.name}", updates, apply)
+
+
+def _set_aside(
+    warehouse: Warehouse, table: Table, arrived: DataFrame, verdicts: DataFrame, batch: Batch
+) -> None:
+    quarantine = tables.quarantine(table)
+    if cleaning.RULES[table].highest:
+        warehouse.append(quarantine, cleaning.quarantined(arrived, table), batch)
+        return
+    suspects = arrived.unionByName(warehouse.read_or_empty(table))
+    # From the copy Spark sees how few the conflicts are before it would shuffle the whole table.
+    with temporary_copy(warehouse.spark, verdicts.where("conflicting")) as conflicts:
+        warehouse.append(quarantine, cleaning.quarantined(suspects, table, conflicts), batch)

@@ -10,7 +10,8 @@ from tests.support.odd_data import odd_extracts, write_extracts
 
 SETTINGS = {
     "spark.driver.memory": "4g",
-    # Many small queries finish sooner without the optimizing compiler.
+    # Many small queries finish sooner with small memory pages and without the optimizing compiler.
+    "spark.buffer.pageSize": "1m",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.shuffle.partitions": "3",
     # A zone with daylight saving time, far from UTC, shows up any result that depends on it.

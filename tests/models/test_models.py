@@ -70,6 +70,15 @@ def test_forecast_covers_every_later_item_without_looking_at_its_delivery(odd_so
     assert values(blind.drop("actual_days")) == values(predicted.drop("actual_days"))
 
 
+def test_forecast_from_a_single_delivery_repeats_its_days(odd_sold):
+    is_past = F.year("order_purchase_timestamp") < PREDICT_SINCE.year
+    only_example = odd_sold.where(is_past).limit(1).withColumn("delivery_time_days", F.lit(6))
+
+    predicted = forecast(odd_sold.where(~is_past).union(only_example), PREDICT_SINCE)
+
+    assert set(values(predicted, "predicted_days")) == {6}
+
+
 def test_risk_ranks_low_reviews_above_the_others(spark, large_sample_dir):
     scored = insights.low_review_risk(spark, large_sample_dir).toPandas()
 

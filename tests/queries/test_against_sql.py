@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against that SQL on realistic, odd and empty extracts."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from retailmart.operators.windows import MIN_HOT_ROWS_SETTING
@@ -82,21 +84,46 @@ AS_IF_LARGE = {
 }
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request, configure):
-    if request.param == "odd":
-        configure(AS_IF_LARGE)
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def run(spark, data_dir, odd_dir):
+    """Runs a query on the extracts, in a session of its own."""
+
+    def in_new_session(query):
+        session = spark.newSession()
+        for name, value in AS_IF_LARGE.items() if data_dir == odd_dir else ():
+            session.conf.set(name, value)
+        return query(session, data_dir)
+
+    return in_new_session
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, run, data_dir):
+    """The comparison of each selected statement. Small queries mostly wait, so several overlap."""
+
+    def compare(name):
+        assert_matches_sql(run(STATEMENTS[name]), data_dir, f"FROM {name}")
+
+    tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 def assert_dense(rows, key):
     keys = values(rows, key)
     assert keys == list(range(1, len(keys) + 1))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_statement(spark, data_dir, name):
-    assert_matches_sql(STATEMENTS[name](spark, data_dir), data_dir, f"FROM {name}")
+def test_query_equals_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -117,16 +144,16 @@ def test_odd_extracts_give_every_statement_rows_to_compare(odd_dir, name):
     ],
     ids=["customers", "sellers", "products"],
 )
-def test_dimension_numbers_every_clean_row(spark, data_dir, query, key, members):
-    dimension = query(spark, data_dir)
+def test_dimension_numbers_every_clean_row(run, data_dir, query, key, members):
+    dimension = run(query)
 
     assert dimension.dtypes[0] == (key, "bigint")
     assert_dense(dimension, key)
     assert_matches_sql(dimension.drop(key), data_dir, members)
 
 
-def test_fact_holds_the_sold_items_under_keys_that_stand_for_their_ids(spark, data_dir):
-    fact = star.fact(spark, data_dir)
+def test_fact_holds_the_sold_items_under_keys_that_stand_for_their_ids(run, data_dir):
+    fact = run(star.fact)
 
     natural = [name for name in fact.columns if not name.endswith("_key")]
     sql = f"SELECT {', '.join(natural)} FROM fact_rows"
@@ -145,16 +172,16 @@ def test_narrow_fact_has_the_amounts_of_the_sold_items(spark, odd_dir):
     assert_matches_sql(narrow.dropna(subset=keys).drop(*keys), odd_dir, sql)
 
 
-def test_calculated_table_holds_the_storable_items_with_one_load_time(spark, data_dir):
-    table = item_measures.table(spark, data_dir)
+def test_calculated_table_holds_the_storable_items_with_one_load_time(run, data_dir):
+    table = run(item_measures.table)
 
     untimed = table.drop("created_at", "updated_at")
     assert_matches_sql(untimed, data_dir, "FROM storable_calculated_items")
     assert table.where("(created_at = updated_at) IS NOT TRUE").isEmpty()
 
 
-def test_refreshed_calculated_table_equals_a_rebuild_and_dates_what_changed(spark, data_dir):
-    table = increments.refresh_calculated_items(spark, data_dir)
+def test_refreshed_calculated_table_equals_a_rebuild_and_dates_what_changed(run, data_dir):
+    table = run(increments.refresh_calculated_items)
 
     untimed = table.drop("created_at", "updated_at")
     assert_matches_sql(untimed, data_dir, "FROM merged_calculated_items")
@@ -167,8 +194,8 @@ def test_refreshed_calculated_table_equals_a_rebuild_and_dates_what_changed(spar
     assert_matches_sql(updated, data_dir, changed)
 
 
-def test_upserted_customers_keep_their_keys_and_new_ones_follow(spark, data_dir):
-    dimension = increments.upsert_customers(spark, data_dir)
+def test_upserted_customers_keep_their_keys_and_new_ones_follow(run, data_dir):
+    dimension = run(increments.upsert_customers)
 
     members = dimension.drop("customer_key", "previous_key")
     assert_matches_sql(members, data_dir, "FROM merged_customers")
@@ -178,8 +205,8 @@ def test_upserted_customers_keep_their_keys_and_new_ones_follow(spark, data_dir)
         assert previous == (None if action == "inserted" else key)
 
 
-def test_merged_fact_equals_a_rebuild_and_keeps_its_keys(spark, data_dir):
-    fact = increments.merge_fact(spark, data_dir)
+def test_merged_fact_equals_a_rebuild_and_keeps_its_keys(run, data_dir):
+    fact = run(increments.merge_fact)
 
     natural = fact.drop("order_item_key", "previous_key")
     sql = f"""

@@ -46,7 +46,7 @@ def write_extracts(folder, extracts):
 
 def _sound_rows(rng):
     def some(prefix, count):
-        """One id takes a third of all references."""
+        """One id is drawn a third of the time."""
         return f"{prefix}{0 if rng.random() < 1 / 3 else rng.randrange(count)}"
 
     def place(kind):
