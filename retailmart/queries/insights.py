@@ -69,5 +69,8 @@ def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten products for each buyer that they have not bought yet."""
+    """Ten products for each buyer that they have not bought yet.
+
+    ``rank`` counts from 1, and ``score`` is the modelled chance that the product is bought next.
+    """
     return recommendations.recommend(Extracts(spark, data_dir).sold_items())

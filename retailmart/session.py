@@ -15,7 +15,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     # Join by hashing instead of sorting where every partition of one side measures at most this.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     # A task can write good and refused rows side by side without sorting them apart first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streams accept rows however late they come, so their state must live on disk, not the heap.

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -56,11 +56,12 @@ class Loader:
 
     def load(self, feed: Feed, path: str) -> None:
         """Load the file at ``path``, or all files under it."""
-        self.load_lines(feed, read_lines(self.warehouse.spark.read, path, feed.dialect))
+        with _failure_logged(feed, path):
+            self.load_lines(feed, read_lines(self.warehouse.spark.read, path, feed.dialect))
 
     def load_all(self, folder: str, feeds: Iterable[Feed] = ALL_FEEDS) -> None:
         """Load each feed from the subfolder of its name, all at once."""
-        for_each(self.warehouse.spark, feeds, lambda f: self.load_lines(f, self._lines(folder, f)))
+        for_each(self.warehouse.spark, feeds, lambda feed: self._load_delivered(feed, folder))
 
     def load_in_order(self, folder: str) -> DataFrame:
         """Load the feeds one by one up to the first that has a refused file; one row per feed.
@@ -72,10 +73,9 @@ class Loader:
             status, failed_file = "skipped", None
             if not stopped:
                 try:
-                    replace(self, strict=True).load_lines(feed, self._lines(folder, feed))
+                    replace(self, strict=True)._load_delivered(feed, folder)
                     status = LOADED
                 except LoadError as error:
-                    log.error("%s; later feeds are skipped", error)
                     status, failed_file, stopped = FAILED, error.file_name, True
             outcomes.append((feed.name, position, status, failed_file))
         schema = "feed string, load_position int, status string, failed_file string"
@@ -130,6 +130,10 @@ class Loader:
         """The stored rejects of the feeds."""
         return union_all(self.warehouse.read_or_empty(feed.rejects) for feed in feeds)
 
+    def _load_delivered(self, feed: Feed, folder: str) -> None:
+        with _failure_logged(feed, folder):
+            self.load_lines(feed, self._lines(folder, feed))
+
     def _lines(self, folder: str, feed: Feed) -> DataFrame:
         """A delivery may lack a feed, but a missing delivery must not empty the staging layer."""
         spark, path = self.warehouse.spark, f"{folder.rstrip('/')}/{feed.name}"
@@ -159,6 +163,16 @@ class Loader:
         for_each(self.warehouse.spark, outputs, lambda t: write(t, outputs[t], self.batch))
 
 
+@contextmanager
+def _failure_logged(feed: Feed, path: str) -> Iterator[None]:
+    """Spark's own errors do not tell which of several feeds was being loaded."""
+    try:
+        yield
+    except Exception as error:
+        log.error("loading %s from %s failed: %s", feed.staging, path, error)
+        raise
+
+
 def _findings(feed: Feed, judgement: Judgement) -> dict[Table, DataFrame]:
     return {feed.rejects: judgement.rejected(), feed.audit: judgement.files}
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from enum import Enum
 from typing import NamedTuple
 
 from retailmart.storage.files import Files
@@ -19,12 +20,21 @@ class Batch(NamedTuple):
         return f"{self.source}#{self.number}"
 
 
+class Operation(str, Enum):
+    """How a version came about. A rewrite stores the same rows anew."""
+
+    REPLACE = "replace"
+    APPEND = "append"
+    UPSERT = "upsert"
+    REWRITE = "rewrite"
+
+
 @dataclass(frozen=True)
 class Version:
     """A table after one write. Number 0 stands for the time before the first."""
 
     number: int = 0
-    operation: str = "replace"
+    operation: Operation = Operation.REPLACE
     # The stored columns, as Spark writes a schema in JSON.
     schema: dict = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
@@ -38,6 +48,10 @@ class Version:
     # Surrogate keys up to here are spent, even if their rows have been deleted since.
     spent_keys: int = 0
 
+    def having(self, **fields: object) -> Version:
+        """A copy in which some fields differ."""
+        return replace(self, **fields)
+
 
 class VersionLog:
     """The versions of one table, as files ``<folder>/00000001.json`` and up."""

@@ -13,10 +13,10 @@ reader is never disturbed by a writer. One job at a time writes to a table and i
 
 from __future__ import annotations
 
+import dataclasses
 import logging
 import uuid
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from retailmart.schema import BIGINT, BOOLEAN, STRING, Field, Table
 from retailmart.session import apply_defaults
 from retailmart.storage.files import Files
 from retailmart.storage.parquet import scan, write_split
-from retailmart.storage.versions import Batch, Version, VersionLog
+from retailmart.storage.versions import Batch, Operation, Version, VersionLog
 
 log = logging.getLogger(__name__)
 
@@ -104,7 +104,7 @@ class Warehouse:
             return table
         stored = StructType.fromJson(version.schema)
         added = (Field(f.name, f.dataType) for f in stored if f.name not in table.columns)
-        return replace(table, key=tuple(version.key)).extended(*added)
+        return dataclasses.replace(table, key=tuple(version.key)).extended(*added)
 
     def read(self, table: Table) -> DataFrame:
         """The declared columns of a table as it is now; later writes do not show in the result."""
@@ -127,14 +127,14 @@ class Warehouse:
 
     def changes(self, table: Table, since: int) -> DataFrame:
         """The rows upserted after version ``since``, with their ``merge_action``."""
-        upserts = (v for v in self._versions_after(table, since) if v.operation == "upsert")
-        folders = [version.changes[-1] for version in upserts]
+        later = self._versions_after(table, since)
+        folders = [v.changes[-1] for v in later if v.operation == Operation.UPSERT]
         return self._scan(table.extended(Field(ACTION, STRING)), folders)
 
     def unseen_keys(self, table: Table, source: Table) -> DataFrame:
         """Keys of ``source``, with repeats, that may have changed since ``table`` was written."""
         seen = self.seen_number(table, source)
-        if any(version.operation == "replace" for version in self._versions_after(source, seen)):
+        if any(v.operation == Operation.REPLACE for v in self._versions_after(source, seen)):
             touched = self.read_as_seen_by(table, source).unionByName(self.read(source))
         else:
             touched = self.changes(source, seen)
@@ -143,8 +143,8 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole content of the table. Earlier batches may then come again."""
         if not self.holds(table, batch):
-            draft = self._draft(table, "replace")
-            draft = replace(draft, folders=[self.write_files(table, rows)])
+            draft = self._draft(table, Operation.REPLACE)
+            draft = draft.having(folders=[self.write_files(table, rows)])
             self._audit(table, draft)
             self._publish(table, draft, batch)
 
@@ -162,11 +162,11 @@ class Warehouse:
         """
         if self.holds(table, batch):
             return
-        draft, home = self._draft(table, "replace"), self._home(table)
+        draft, home = self._draft(table, Operation.REPLACE), self._home(table)
         flagged = table.extended(Field("refused", BOOLEAN))
         rows = flagged.conform(rows.withColumn("refused", refused))
         others, kept = write_split(rows, "refused", f"{home}/{_new_folder()}")
-        draft = replace(draft, folders=[kept.removeprefix(f"{home}/")])
+        draft = draft.having(folders=[kept.removeprefix(f"{home}/")])
         together(
             self.spark,
             lambda: self._audit(table, draft),
@@ -179,9 +179,9 @@ class Warehouse:
         if table.key or table.required or table.foreign_keys:
             raise ValueError(f"{table} has constraints; use upsert")
         if not self.holds(table, batch):
-            draft = self._draft(table, "append")
+            draft = self._draft(table, Operation.APPEND)
             folders = [*draft.folders, self.write_files(table, rows)]
-            self._publish(table, replace(draft, folders=folders), batch)
+            self._publish(table, draft.having(folders=folders), batch)
 
     def upsert(
         self, table: Table, changes: DataFrame, batch: Batch | None = None, spent_keys: int = 0
@@ -192,12 +192,11 @@ class Warehouse:
         """
         if self.holds(table, batch):
             return
-        draft = self._draft(table, "upsert")
+        draft = self._draft(table, Operation.UPSERT)
         numbered = changes.withColumn("_version", F.lit(draft.number))
         folder = self.write_files(table.extended(*_CHANGE_FIELDS), numbered)
         self._audit(table, Version(changes=[folder]), on_top_of=draft)
-        draft = replace(
-            draft,
+        draft = draft.having(
             changes=[*draft.changes, folder],
             sources=self._source_versions(table),
             spent_keys=max(spent_keys, draft.spent_keys),
@@ -217,8 +216,8 @@ class Warehouse:
 
         Unlike :meth:`replace`, this keeps the record of batches and is no change to dependents.
         """
-        draft = self._draft(table, "rewrite")
-        draft = replace(draft, folders=[self.write_files(table, rows)], changes=[])
+        draft = self._draft(table, Operation.REWRITE)
+        draft = draft.having(folders=[self.write_files(table, rows)], changes=[])
         self._audit(table, draft)
         self._publish(table, draft, None)
 
@@ -247,16 +246,16 @@ class Warehouse:
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         return scan(self.spark, table.schema, [f"{self._home(table)}/{name}" for name in folders])
 
-    def _draft(self, table: Table, operation: str) -> Version:
+    def _draft(self, table: Table, operation: Operation) -> Version:
         """The next version of a table, before the folders of the ``operation`` are put in."""
         current, schema = self.version(table), table.schema.jsonValue()
-        if operation == "replace":
+        if operation == Operation.REPLACE:
             current = Version(current.number, sources=self._source_versions(table))
-        elif operation != "rewrite" and current.number and current.schema != schema:
+        elif operation != Operation.REWRITE and current.number and current.schema != schema:
             stored = StructType.fromJson(current.schema).simpleString()
             raise ValueError(f"{table} is stored with other columns: {stored}")
         number, key = current.number + 1, list(table.key)
-        return replace(current, number=number, operation=operation, schema=schema, key=key)
+        return current.having(number=number, operation=operation, schema=schema, key=key)
 
     def _audit(self, table: Table, draft: Version, on_top_of: Version | None = None) -> None:
         parents = {link.parent: self.read(link.parent) for link in table.foreign_keys}
@@ -265,7 +264,7 @@ class Warehouse:
 
     def _publish(self, table: Table, draft: Version, batch: Batch | None) -> None:
         if batch:
-            draft = replace(draft, batches={**draft.batches, batch.source: batch.number})
+            draft = draft.having(batches={**draft.batches, batch.source: batch.number})
         self._log(table).add(draft)
         log.info("published %s version %d", table, draft.number)
 

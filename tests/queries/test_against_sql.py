@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from retailmart.operators.windows import MIN_HOT_ROWS_SETTING
 from retailmart.queries import (
@@ -15,7 +16,7 @@ from retailmart.queries import (
     reports,
     star,
 )
-from tests.support.compare import assert_matches_sql, run_sql, values
+from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql, values
 
 STATEMENTS = {
     "analysis_views_publish": analyses.publish,
@@ -223,6 +224,26 @@ def test_merged_fact_equals_a_rebuild_and_keeps_its_keys(run, data_dir):
         assert (previous, key > earlier_rows) == ((None, True) if is_new else (key, False))
 
 
+def test_row_violations_add_up_to_the_checks_of_single_constraints(run, data_dir):
+    patterns = run(checks.row_violations)
+
+    totals = (
+        patterns.select("table_name", F.explode("violations").alias("violation"), "row_count")
+        .groupBy("table_name", "violation")
+        .sum("row_count")
+    )
+    sql = """
+        SELECT table_name, 'missing:' || column_name, null_count
+        FROM check_not_null WHERE null_count > 0
+        UNION ALL
+        SELECT table_name, 'too_long:' || column_name, too_long_rows
+        FROM check_max_length WHERE too_long_rows > 0
+        UNION ALL
+        SELECT table_name, 'repeated_key', sum(row_count) FROM check_unique_keys GROUP BY ALL
+    """
+    assert_same_rows(totals, run_sql(data_dir, sql).fetchall())
+
+
 @pytest.mark.parametrize(
     "query, column, descending",
     [
