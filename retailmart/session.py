@@ -11,9 +11,9 @@ DEFAULT_SETTINGS = {
     # Split a hot join key even when that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark measures skew in compressed bytes, and the rows of one key compress very well.
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     # Join by hashing instead of sorting where every partition of one side measures at most this.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     # A task can write good and refused rows side by side without sorting them apart first.

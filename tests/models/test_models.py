@@ -15,7 +15,7 @@ from retailmart.queries.insights import PREDICT_SINCE
 from retailmart.sources.extracts import Extracts
 from retailmart.storage.scratch import materialize
 from tests.support.brute_force import page_rank
-from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql, values
+from tests.support.compare import assert_matches_sql, assert_same_rows, sql_rows, values
 from tests.support.rows import frame, product
 
 
@@ -60,12 +60,8 @@ def test_forecast_covers_every_later_item_without_looking_at_its_delivery(odd_so
 
     predicted = forecast(odd_sold, PREDICT_SINCE)
 
-    sql = f"""
-        SELECT order_id, order_item_id, delivery_time_days AS actual_days
-        FROM sold_items WHERE purchase_date >= '{PREDICT_SINCE}'
-    """
     plausible = predicted.where("predicted_days BETWEEN 0 AND 1000").drop("predicted_days")
-    assert_matches_sql(plausible, odd_dir, sql)
+    assert_matches_sql(plausible, odd_dir, "forecast_items")
     blind = forecast(hidden.repartition(5), PREDICT_SINCE)
     assert values(blind.drop("actual_days")) == values(predicted.drop("actual_days"))
 
@@ -80,8 +76,10 @@ def test_forecast_from_a_single_delivery_repeats_its_days(odd_sold):
 
 
 def test_risk_ranks_low_reviews_above_the_others(spark, large_sample_dir):
-    scored = insights.low_review_risk(spark, large_sample_dir).toPandas()
+    risks = insights.low_review_risk(spark, large_sample_dir)
 
+    assert_matches_sql(risks.drop("low_risk"), large_sample_dir, "reviews_to_score")
+    scored = risks.toPandas()
     low, others = scored.is_low.sum(), (~scored.is_low).sum()
     area_under_curve = (scored.low_risk.rank()[scored.is_low].mean() - (low + 1) / 2) / others
     assert area_under_curve > 0.67
@@ -137,13 +135,7 @@ def test_segments_are_compact_and_hold_their_nearest_buyers(sold):
 def test_segments_have_exact_profiles_and_do_not_depend_on_partitioning(odd_sold, odd_dir):
     buyers = segments.buyer_segments(odd_sold)
 
-    sql = """
-        SELECT customer_unique_id,
-            (max(max(purchase_date)) OVER () - max(purchase_date))::INTEGER AS recency_days,
-            count(DISTINCT order_id) AS order_count, sum(total_price)::DECIMAL(28, 2) AS total_sales
-        FROM sold_items GROUP BY customer_unique_id
-    """
-    assert_matches_sql(buyers.drop("segment"), odd_dir, sql)
+    assert_matches_sql(buyers.drop("segment"), odd_dir, "buyer_profiles")
     assert values(segments.buyer_segments(odd_sold.repartition(5))) == values(buyers)
 
 
@@ -191,7 +183,6 @@ def test_recommendations_find_more_later_purchases_than_the_best_sellers_do(sold
 
 
 def test_copurchase_rank_equals_the_definition(spark, sample_dir):
-    sql = "SELECT list(product_id) FROM clean_order_items GROUP BY order_id"
-    baskets = [basket for (basket,) in run_sql(sample_dir, sql).fetchall()]
+    baskets = [basket for (basket,) in sql_rows(sample_dir, "order_baskets")]
 
     assert_same_rows(insights.product_copurchase_rank(spark, sample_dir), page_rank(baskets, 20))

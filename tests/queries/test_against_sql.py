@@ -16,7 +16,7 @@ from retailmart.queries import (
     reports,
     star,
 )
-from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql, values
+from tests.support.compare import assert_matches_sql, sql_rows, values
 
 STATEMENTS = {
     "analysis_views_publish": analyses.publish,
@@ -108,7 +108,7 @@ def comparisons(request, run, data_dir):
     """The comparison of each selected statement. Small queries mostly wait, so several overlap."""
 
     def compare(name):
-        assert_matches_sql(run(STATEMENTS[name]), data_dir, f"FROM {name}")
+        assert_matches_sql(run(STATEMENTS[name]), data_dir, name)
 
     tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
     selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
@@ -129,19 +129,15 @@ def test_query_equals_its_statement(comparisons, name):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_odd_extracts_give_every_statement_rows_to_compare(odd_dir, name):
-    assert run_sql(odd_dir, f"FROM {name}").fetchall()
+    assert sql_rows(odd_dir, name)
 
 
 @pytest.mark.parametrize(
     "query, key, members",
     [
-        (star.dim_customers, "customer_key", "FROM clean_customers"),
-        (star.dim_sellers, "seller_key", "FROM clean_sellers"),
-        (
-            star.dim_products,
-            "product_key",
-            "SELECT COLUMNS('_(id|category_name|g|cm)$') FROM clean_products",
-        ),
+        (star.dim_customers, "customer_key", "clean_customers"),
+        (star.dim_sellers, "seller_key", "clean_sellers"),
+        (star.dim_products, "product_key", "product_members"),
     ],
     ids=["customers", "sellers", "products"],
 )
@@ -157,8 +153,7 @@ def test_fact_holds_the_sold_items_under_keys_that_stand_for_their_ids(run, data
     fact = run(star.fact)
 
     natural = [name for name in fact.columns if not name.endswith("_key")]
-    sql = f"SELECT {', '.join(natural)} FROM fact_rows"
-    assert_matches_sql(fact.select(natural), data_dir, sql)
+    assert_matches_sql(fact.select(natural), data_dir, "fact_rows")
     assert_dense(fact, "order_item_key")
     for party in ("customer", "product", "seller"):
         pairs = set(values(fact, f"{party}_key", f"{party}_id"))
@@ -169,15 +164,14 @@ def test_narrow_fact_has_the_amounts_of_the_sold_items(spark, odd_dir):
     narrow = star.narrow_fact(spark, odd_dir)
 
     keys = ["order_item_key", "customer_key", "product_key", "seller_key"]
-    sql = "SELECT order_id, product_price, freight_value, total_price FROM fact_rows"
-    assert_matches_sql(narrow.dropna(subset=keys).drop(*keys), odd_dir, sql)
+    assert_matches_sql(narrow.dropna(subset=keys).drop(*keys), odd_dir, "fact_amounts")
 
 
 def test_calculated_table_holds_the_storable_items_with_one_load_time(run, data_dir):
     table = run(item_measures.table)
 
     untimed = table.drop("created_at", "updated_at")
-    assert_matches_sql(untimed, data_dir, "FROM storable_calculated_items")
+    assert_matches_sql(untimed, data_dir, "storable_calculated_items")
     assert table.where("(created_at = updated_at) IS NOT TRUE").isEmpty()
 
 
@@ -185,21 +179,16 @@ def test_refreshed_calculated_table_equals_a_rebuild_and_dates_what_changed(run,
     table = run(increments.refresh_calculated_items)
 
     untimed = table.drop("created_at", "updated_at")
-    assert_matches_sql(untimed, data_dir, "FROM merged_calculated_items")
-    changed = """
-        SELECT order_id, order_item_id
-        FROM (FROM merged_calculated_items EXCEPT FROM storable_calculated_items)
-        SEMI JOIN storable_calculated_items USING (order_id, order_item_id)
-    """
+    assert_matches_sql(untimed, data_dir, "merged_calculated_items")
     updated = table.where("updated_at > created_at").select("order_id", "order_item_id")
-    assert_matches_sql(updated, data_dir, changed)
+    assert_matches_sql(updated, data_dir, "updated_calculated_items")
 
 
 def test_upserted_customers_keep_their_keys_and_new_ones_follow(run, data_dir):
     dimension = run(increments.upsert_customers)
 
     members = dimension.drop("customer_key", "previous_key")
-    assert_matches_sql(members, data_dir, "FROM merged_customers")
+    assert_matches_sql(members, data_dir, "merged_customers")
     assert_dense(dimension, "customer_key")
     assert_dense(dimension.where("merge_action != 'inserted'"), "customer_key")
     for key, previous, action in values(dimension, "customer_key", "previous_key", "merge_action"):
@@ -210,14 +199,8 @@ def test_merged_fact_equals_a_rebuild_and_keeps_its_keys(run, data_dir):
     fact = run(increments.merge_fact)
 
     natural = fact.drop("order_item_key", "previous_key")
-    sql = f"""
-        SELECT {", ".join(f"merged.{name}" for name in natural.columns[:-1])},
-            earlier.order_id IS NULL AS is_new
-        FROM merged_fact_rows AS merged
-        LEFT JOIN fact_rows AS earlier USING (order_id, order_item_id)
-    """
-    assert_matches_sql(natural, data_dir, sql)
-    (earlier_rows,) = run_sql(data_dir, "SELECT count(*) FROM fact_rows").fetchone()
+    assert_matches_sql(natural, data_dir, "fact_after_merge")
+    earlier_rows = len(sql_rows(data_dir, "fact_rows"))
     keys = values(fact, "order_item_key", "previous_key", "is_new")
     assert len({key for key, _, _ in keys}) == len(keys)
     for key, previous, is_new in keys:
@@ -230,18 +213,9 @@ def test_row_violations_add_up_to_the_checks_of_single_constraints(run, data_dir
     totals = (
         patterns.select("table_name", F.explode("violations").alias("violation"), "row_count")
         .groupBy("table_name", "violation")
-        .sum("row_count")
+        .agg(F.sum("row_count").alias("row_count"))
     )
-    sql = """
-        SELECT table_name, 'missing:' || column_name, null_count
-        FROM check_not_null WHERE null_count > 0
-        UNION ALL
-        SELECT table_name, 'too_long:' || column_name, too_long_rows
-        FROM check_max_length WHERE too_long_rows > 0
-        UNION ALL
-        SELECT table_name, 'repeated_key', sum(row_count) FROM check_unique_keys GROUP BY ALL
-    """
-    assert_same_rows(totals, run_sql(data_dir, sql).fetchall())
+    assert_matches_sql(totals, data_dir, "violation_totals")
 
 
 @pytest.mark.parametrize(

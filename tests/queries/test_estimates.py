@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from retailmart.plans.estimates import best_selling_products, sales_by_state
 from retailmart.queries import estimates
-from tests.support.compare import run_sql, values
+from tests.support.compare import sql_rows, values
 
 
 @pytest.fixture(params=["large_sample", "odd", "empty"])
@@ -18,12 +18,7 @@ def about(count):
 
 
 def test_state_report_has_exact_sums_and_close_counts(spark, data_dir):
-    sql = """
-        SELECT customer_state, count(*), sum(total_price),
-            count(DISTINCT order_id), count(DISTINCT customer_id)
-        FROM sold_items GROUP BY ALL
-    """
-    exact = sorted(run_sql(data_dir, sql).fetchall())
+    exact = sorted(sql_rows(data_dir, "exact_state_counts"))
 
     report = estimates.sales_by_state(spark, data_dir)
 
@@ -46,11 +41,7 @@ def test_overfull_sketch_is_close_and_the_same_however_rows_are_partitioned(spar
 
 
 def test_percentiles_are_occurring_values_of_nearly_the_right_rank(spark, data_dir):
-    sql = """
-        SELECT coalesce(product_category_name, 'Unknown'), list(delivery_time_days)
-        FROM delivered_items GROUP BY ALL
-    """
-    exact = dict(run_sql(data_dir, sql).fetchall())
+    exact = dict(sql_rows(data_dir, "delivery_days_by_category"))
 
     report = values(estimates.delivery_percentiles(spark, data_dir))
 
@@ -63,8 +54,7 @@ def test_percentiles_are_occurring_values_of_nearly_the_right_rank(spark, data_d
 
 
 def test_best_sellers_are_all_found_and_none_is_invented(spark, data_dir):
-    sql = "SELECT product_id, count(*) FROM clean_order_items GROUP BY ALL"
-    units = dict(run_sql(data_dir, sql).fetchall())
+    units = dict(sql_rows(data_dir, "product_units"))
     total = sum(units.values())
 
     report = values(estimates.best_selling_products(spark, data_dir))
@@ -85,18 +75,7 @@ def test_best_seller_is_told_from_a_runner_up_among_more_products_than_counters(
 
 
 def test_buyer_active_in_several_months_counts_once_in_twelve(spark, data_dir):
-    sql = """
-        WITH placed AS (
-            SELECT date_trunc('month', purchase_date)::DATE AS month, customer_unique_id AS buyer
-            FROM timed_orders JOIN clean_customers USING (customer_id)
-        )
-        SELECT shown, count(*) FILTER (month = shown), count(DISTINCT buyer) FILTER (month = shown),
-            count(DISTINCT buyer)
-        FROM (SELECT DISTINCT month AS shown FROM placed)
-        JOIN placed ON date_diff('month', month, shown) BETWEEN 0 AND 11
-        GROUP BY ALL
-    """
-    exact = sorted(run_sql(data_dir, sql).fetchall())
+    exact = sorted(sql_rows(data_dir, "exact_active_buyers"))
 
     report = estimates.active_buyers(spark, data_dir)
 

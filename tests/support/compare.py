@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from retailmart.queries.statements import complete
+from retailmart.queries.statements import statement
 
 # Spark's names for those DuckDB types that it spells differently.
 SPARK_TYPES = {
@@ -41,14 +41,14 @@ def connect(data_dir):
     return database
 
 
-def run_sql(data_dir, sql):
-    """A DuckDB query over the extracts, which may read the library's statements by name."""
-    return connect(data_dir).execute(complete(sql))
+def sql_rows(data_dir, name):
+    """The rows of the library's statement of that name."""
+    return connect(data_dir).execute(statement(name)).fetchall()
 
 
-def assert_matches_sql(rows, data_dir, sql):
-    """The same column names, types and rows as :func:`run_sql` gives."""
-    assert_matches_result(rows, run_sql(data_dir, sql))
+def assert_matches_sql(rows, data_dir, name):
+    """The same column names, types and rows as the library's statement of that name gives."""
+    assert_matches_result(rows, connect(data_dir).execute(statement(name)))
 
 
 def assert_matches_result(rows, result):
