@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from retailmart.schema import Table
+from retailmart.session import apply_defaults
 from retailmart.storage.scratch import temporary_copy
 from retailmart.storage.versions import Batch
 from retailmart.storage.warehouse import Warehouse
@@ -67,8 +68,9 @@ def stateful_job(
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader of arriving files. A file must appear whole, for example by being renamed."""
+    reader = apply_defaults(spark).readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     # By default Spark passes over a file that is dated a week before the newest it has seen.
-    return spark.readStream.options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="36500d")
+    return reader.option("maxFileAge", "36500d")
 
 
 def staged_stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
