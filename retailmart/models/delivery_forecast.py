@@ -57,7 +57,7 @@ def forecast(sold: DataFrame, since: date) -> DataFrame:
     training, later = (part.withColumn("estimate", estimate) for part in (training, later))
     shrunk_mean = F.sum(F.col("label") - F.col("estimate")) / (F.count("*") + PRIOR_ITEMS)
     for group in EFFECTS:
-        effects = training.groupBy(group).agg(shrunk_mean.alias("effect"))
+        effects = materialize(training.groupBy(group).agg(shrunk_mean.alias("effect")))
         training, later = (_adjusted(part, effects, group) for part in (training, later))
     return _predictions(later, F.col("estimate"))
 

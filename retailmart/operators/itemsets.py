@@ -30,7 +30,7 @@ def frequent_sets(memberships: DataFrame, min_count: int, min_share: Fraction) -
         schema = f"members array<{member_type}>, basket_count bigint, support double"
         return empty_frame(spark, schema)
 
-    frequent = memberships.groupBy("member").count().where(F.col("count") >= needed)
+    frequent = materialize(memberships.groupBy("member").count().where(F.col("count") >= needed))
     contents = (
         lookup(memberships, frequent, "member", "left")
         .groupBy("basket")

@@ -7,6 +7,7 @@ the totals of the slices before it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -63,12 +64,12 @@ class SlicedGroups:
     """The measures of :class:`WholeGroups` for the few groups that are too large for a task."""
 
     by: str
+    slices: int
 
     def running(
         self, rows: DataFrame, order: Sequence[str], value: str, last: Sequence[int] = ()
     ) -> DataFrame:
-        slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        ranged = rows.repartitionByRange(slices, self.by, *order)
+        ranged = rows.repartitionByRange(self.slices, self.by, *order)
         # Range bounds come from a sample; writing the slices makes every reader see the same ones.
         sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
 
@@ -160,20 +161,26 @@ def over_groups(
     hot = hot_groups(rows, by)
     if not hot:
         return measures(rows, WholeGroups(by))
-    is_hot = F.col(by).isin(hot)
+    tasks = math.ceil(sum(hot.values()) * shuffle_partitions(rows.sparkSession))
+    is_hot = F.col(by).isin(list(hot))
     ordinary = measures(rows.where(~is_hot), WholeGroups(by))
-    return ordinary.unionByName(measures(rows.where(is_hot), SlicedGroups(by)))
+    sliced = measures(rows.where(is_hot), SlicedGroups(by, SLICES_PER_TASK * tasks))
+    return ordinary.unionByName(sliced)
 
 
-def hot_groups(rows: DataFrame, by: str) -> list:
-    """The values of ``by`` with more rows than one task's share; fewer than there are tasks."""
+def hot_groups(rows: DataFrame, by: str) -> dict[object, float]:
+    """The groups with more than one task's share of the rows, so fewer than there are tasks.
+
+    Each comes with the fraction of all rows that it holds.
+    """
     spark = rows.sparkSession
     smallest = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     total = rows.count()
     if total <= smallest:
-        return []
+        return {}
     limit = max(smallest, total // shuffle_partitions(spark))
-    return [row[by] for row in rows.groupBy(by).count().where(F.col("count") > limit).collect()]
+    sizes = rows.groupBy(by).count().where(F.col("count") > limit)
+    return {group: size / total for group, size in sizes.collect()}
 
 
 def _running_measures(ordered: WindowSpec, value: str, last: Sequence[int]) -> dict[str, Column]:

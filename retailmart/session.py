@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -26,8 +27,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Beyond this many shuffle partitions Spark records only the average size of a task's output blocks,
+# which hides hot keys from it, unless the setting tells it to keep the sizes that stand out.
+MAX_MEASURED_PARTITIONS = 2000
+HOT_BLOCK_SETTING = "spark.shuffle.accurateBlockSkewedFactor"
+
 # These only take effect when a session starts.
 STARTUP_SETTINGS = {
+    HOT_BLOCK_SETTING: "5",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression triples plan-building time.
@@ -53,9 +60,13 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     for name, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    sizes_are_averaged = shuffle_partitions(spark) > MAX_MEASURED_PARTITIONS
+    if sizes_are_averaged and spark.conf.get(HOT_BLOCK_SETTING, None) is None:
+        warnings.warn(f"hot join keys go unnoticed in a session without {HOT_BLOCK_SETTING}")
     return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks a shuffle is spread over in this session."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

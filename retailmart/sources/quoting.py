@@ -44,13 +44,34 @@ def with_quote_state(lines: DataFrame, dialect: Dialect) -> DataFrame:
     )
 
 
-def assemble(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Join the lines of each record, given a stored result of :func:`with_quote_state`.
+def block_states(lines: DataFrame) -> DataFrame:
+    """Per block: the odd lines in its file before it, and whether the file is unreadable."""
+
+    def sound(starts_inside: Column) -> Column:
+        return F.when(starts_inside, F.col("sound_inside")).otherwise(F.col("sound_outside"))
+
+    blocks = lines.groupBy("path", "block").agg(
+        F.sum("odd").alias("odd"),
+        F.bool_and(sound(_is_odd("odd_in_block"))).alias("sound_outside"),
+        F.bool_and(sound(~_is_odd("odd_in_block"))).alias("sound_inside"),
+    )
+    # These windows have one row per block, not per line.
+    file = Window.partitionBy("path")
+    odd_before = F.sum("odd").over(file.orderBy("block")) - F.col("odd")
+    misplaced = ~F.bool_and(sound(_is_odd("odd_before_block"))).over(file)
+    unclosed = _is_odd(F.sum("odd").over(file))
+    return blocks.withColumn("odd_before_block", odd_before).select(
+        "path", "block", "odd_before_block", (misplaced | unclosed).alias("unreadable")
+    )
+
+
+def assemble(lines: DataFrame, blocks: DataFrame, dialect: Dialect) -> DataFrame:
+    """Join the lines of each record, given :func:`with_quote_state` and :func:`block_states`.
 
     A file with a misplaced or unclosed quote is ``unreadable``. Its lines are passed on as they
     are, so that a stray quote never gathers the rest of a file into one record.
     """
-    placed = lookup(lines, _block_states(lines), ["path", "block"])
+    placed = lookup(lines, blocks, ["path", "block"])
     odd_before = F.col("odd_before_block") + F.col("odd_in_block")
     spans_lines = ~F.col("unreadable") & (_is_odd("odd") | _is_odd(odd_before))
     joined = (
@@ -88,26 +109,5 @@ def _field_pattern(dialect: Dialect) -> str:
     return rf'("(?:[^"]++|"")*+"|(?:(?!{separator})[^"])*+){separator}'
 
 
-def _block_states(lines: DataFrame) -> DataFrame:
-    """Per block: the odd lines in its file before it, and whether the file is unreadable."""
-
-    def sound(starts_inside: Column) -> Column:
-        return F.when(starts_inside, F.col("sound_inside")).otherwise(F.col("sound_outside"))
-
-    blocks = lines.groupBy("path", "block").agg(
-        F.sum("odd").alias("odd"),
-        F.bool_and(sound(_is_odd("odd_in_block"))).alias("sound_outside"),
-        F.bool_and(sound(~_is_odd("odd_in_block"))).alias("sound_inside"),
-    )
-    # These windows have one row per block, not per line.
-    file = Window.partitionBy("path")
-    odd_before = F.sum("odd").over(file.orderBy("block")) - F.col("odd")
-    misplaced = ~F.bool_and(sound(_is_odd("odd_before_block"))).over(file)
-    unclosed = _is_odd(F.sum("odd").over(file))
-    return blocks.withColumn("odd_before_block", odd_before).select(
-        "path", "block", "odd_before_block", (misplaced | unclosed).alias("unreadable")
-    )
-
-
 def _is_odd(number: ColumnOrName) -> Column:
     return as_column(number) % 2 == 1

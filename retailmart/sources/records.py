@@ -60,7 +60,7 @@ def judge(
         lines = numbered(lines)
         if feed.dialect.quoted:
             marked = stored(quoting.with_quote_state(lines, feed.dialect))
-            records = quoting.assemble(marked, feed.dialect)
+            records = quoting.assemble(marked, stored(quoting.block_states(marked)), feed.dialect)
         else:
             records = lines.withColumn("unreadable", F.lit(False))
         typed = stored(_typed_records(records, feed))

@@ -12,18 +12,34 @@ SMALL_SKEW_THRESHOLDS = {
 }
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_hot_key_is_split_even_against_a_freshly_grouped_table(spark, configure, capsys, how):
+@pytest.fixture
+def plan_of_hot_lookup(spark, configure, capsys):
+    """Runs a lookup in a freshly grouped table, with a third of the rows on one key."""
     configure(SMALL_SKEW_THRESHOLDS)
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
-    rows = spark.range(0, 9000, numPartitions=8).select(key.alias("id"), F.xxhash64("id"))
-    grouped = spark.range(2000).groupBy((F.col("id") % 1000).alias("id")).count()
 
-    joined = lookup(rows, grouped, "id", how)
+    def executed(how):
+        key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 10_000)
+        rows = spark.range(0, 30_000, numPartitions=8).select(key.alias("id"), F.xxhash64("id"))
+        grouped = spark.range(20_000).groupBy((F.col("id") % 10_000).alias("id")).count()
+        joined = lookup(rows, grouped, "id", how)
+        assert len(joined.collect()) == 30_000
+        joined.explain()
+        return capsys.readouterr().out
+
+    return executed
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_hot_key_is_split(plan_of_hot_lookup, how):
+    assert "skew=true" in plan_of_hot_lookup(how)
+
+
+def test_hot_key_is_still_noticed_among_thousands_of_partitions(plan_of_hot_lookup, configure):
+    configure({"spark.sql.shuffle.partitions": "2500"})
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
+    configure({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k"})
 
-    assert len(joined.collect()) == 9000
-    joined.explain()
-    assert "skew=true" in capsys.readouterr().out
+    assert "skew=true" in plan_of_hot_lookup("inner")
 
 
 def test_matching_does_not_repeat_rows(spark):

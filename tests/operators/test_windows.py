@@ -33,9 +33,9 @@ def rows(spark):
     return local_frame(spark, SCHEMA, ROWS)
 
 
-@pytest.fixture(params=[WholeGroups, SlicedGroups])
+@pytest.fixture(params=[WholeGroups("team"), SlicedGroups("team", 12)], ids=["whole", "sliced"])
 def groups(request):
-    return request.param("team")
+    return request.param
 
 
 def group_of(row):
@@ -79,9 +79,9 @@ def test_rows_of_one_moment_share_their_sum_to_date(rows, groups):
 
 
 def test_only_a_group_beyond_one_tasks_share_is_sliced(rows, configure):
-    assert hot_groups(rows, "team") == []
+    assert hot_groups(rows, "team") == {}
     configure({MIN_HOT_ROWS_SETTING: "5"})
-    assert hot_groups(rows, "team") == ["hot"]
+    assert hot_groups(rows, "team") == {"hot": 60 / 68}
 
     measured = over_groups(
         rows, "team", lambda part, groups: groups.running(part, ["moment", "id"], "amount")
