@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     # A task can write good and refused rows side by side without sorting them apart first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Python workers get long texts a few megabytes at a time, whatever the number of rows.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Streams accept rows however late they come, so their state must live on disk, not the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

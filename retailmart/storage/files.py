@@ -19,6 +19,14 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its scheme."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
@@ -55,11 +63,11 @@ class Files:
         with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_text(self, path: str, text: str) -> None:
+    def create(self, path: str, content: bytes) -> None:
         """Create a small file that readers see either whole or not at all."""
         pending = f"{path}.{uuid.uuid4().hex}.pending"
         with closing(self._system.create(self._path(pending), False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         self.move(pending, path)
 
     def _new_folder(self, parent: str) -> str:

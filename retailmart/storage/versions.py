@@ -79,7 +79,8 @@ class VersionLog:
 
     def add(self, version: Version) -> None:
         """Put a version in force; :class:`FileExistsError` if another writer took its number."""
-        self._files.create_text(self._path(version.number), json.dumps(asdict(version), indent=1))
+        record = json.dumps(asdict(version), indent=1)
+        self._files.create(self._path(version.number), record.encode())
         self._last_seen = version
 
     def _path(self, number: int) -> str:
