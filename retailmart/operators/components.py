@@ -3,7 +3,8 @@
 In each step every node merges into the one of its neighbours, or itself, with the lowest hash.
 The hash changes from step to step, so a constant share of the nodes goes each time and even a
 long chain takes a logarithmic number of steps (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020).
+component analysis", 2020). Every other step goes by the lowest id instead, which takes a star
+around its lowest node in one go.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_simplified(edges, *edges.columns))
     merges = []
     while not edges.isEmpty():
-        merged = _merge_targets(edges, seed=len(merges))
+        merged = _merge_targets(edges, step=len(merges))
         merges.append(merged)
         moved = lookup(edges, merged.toDF("a", "new_a"), "a")
         moved = lookup(moved, merged.toDF("b", "new_b"), "b")
@@ -43,11 +44,9 @@ def _simplified(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     return edges.select(*ends).where("a < b").distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
-        for end in ("a", "b")
-    ]
+def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
+    ranks = {end: F.xxhash64(F.lit(step), end) if step % 2 else F.lit(0) for end in ("a", "b")}
+    ends = [F.struct(rank.alias("rank"), F.col(end).alias("id")) for end, rank in ranks.items()]
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("choice"))
         .groupBy("node")
