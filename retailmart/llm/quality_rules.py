@@ -132,7 +132,7 @@ def apply_rules(
             _duplicate_lines(text).cast("long").alias("n_dup_lines"),
             counts.n_repeat_words.alias("n_repeat_words"),
             base_failed.alias("base_failed"),
-            (~base_failed & F.coalesce(best.excess <= 0, F.lit(True))).alias("kept"),
+            (~base_failed & F.coalesce(~best.too_far, F.lit(True))).alias("kept"),
             *(best[name].alias(name) for name in ("reference", "class_distance", "word_distance")),
         )
 
@@ -174,7 +174,7 @@ def _commonest_words(texts: DataFrame, count: int) -> dict[str, dict[str, float]
 def _best_fit(
     words: Column, classes: Column, references: Sequence[Reference], limits: Limits
 ) -> Column:
-    """The reference whose distances exceed what is allowed by the least, or fall most below it."""
+    """The reference with the nearest words, of those within both limits if there are any."""
     fields = "lang string, classes array<double>, words array<string>, shares array<double>"
     table = F.array(*map(_literal, references)).cast(f"array<struct<{fields}>>")
     vocabulary = sorted({word for reference in references for word in reference.words})
@@ -191,10 +191,10 @@ def _best_fit(
 
     def fit(reference: Column, pair: Column) -> Column:
         return F.struct(
-            F.greatest(pair[0] - class_limit, pair[1] - word_limit).alias("excess"),
-            reference.lang.alias("reference"),
-            pair[0].alias("class_distance"),
+            ((pair[0] > class_limit) | (pair[1] > word_limit)).alias("too_far"),
             pair[1].alias("word_distance"),
+            pair[0].alias("class_distance"),
+            reference.lang.alias("reference"),
         )
 
     def fits(found: Column) -> Column:
