@@ -26,6 +26,7 @@ class _Page:
         self.phrases = 0
         self.names_content = self.chance(0.65)
         self.naming = self.random.choice((1.0, 1.0, 0.7, 0.0))
+        self.in_table = self.chance(0.15)
 
     def compose(self) -> tuple[str, str]:
         above = self.some_furniture("notice", "header", "menu", "form", "advert", "sidebar")
@@ -34,7 +35,7 @@ class _Page:
         if self.names_content and self.naming == 1 and self.chance(0.4):
             article, below = self.wrapped(CONTENT, article + below, named=True), ""
         page = above + article + below + self.some_furniture("menu", "footer", "notice")
-        frame = self.random.choice(("{}", "{}", "<div>{}</div>", "<table><tr><td>{}</table>"))
+        frame = self.random.choice(("{}", "{}", "<div>{}</div>"))
         return frame.format(page), "\n".join(self.lines)
 
     def article(self) -> str:
@@ -97,8 +98,11 @@ class _Page:
         name = names[0] if self.chance(0.5) else self.random.choice(names)
         if named and name in BLOCK_TAGS and self.chance(0.7):
             return f"<{name}>{inner}</{name}>"
+        attribute = f'class="{name if named else "box"}"'
+        if self.in_table:
+            return f"<table><tr><td {attribute}>{inner}</table>"
         tag = self.random.choice(("div", "div", "section"))
-        return f'<{tag} class="{name if named else "box"}">{inner}</{tag}>'
+        return f"<{tag} {attribute}>{inner}</{tag}>"
 
     def link(self, most: int) -> str:
         return f"<a href=/>{self.phrase(1, most)}</a>"
