@@ -105,10 +105,14 @@ class QualityModel:
 
         return with_computed(docs, text_of("text"), judge, "score double, predicted int")
 
+    def embed(self, texts: pa.Array) -> np.ndarray:
+        """The unit vectors of texts in the latent space; zero for a text without words."""
+        return _unit(_weighted(_term_counts(texts), self.rarity) @ self.basis)
+
     def _scores(self, texts: pa.Array) -> np.ndarray:
         if not len(self.labels):
             return np.ones(len(texts))
-        vectors = _unit(_weighted(_term_counts(texts), self.rarity) @ self.basis)
+        vectors = self.embed(texts)
         scores = np.full(len(texts), self.labels.mean())
         last = -min(self.neighbours, len(self.labels))
         for block in arrays.slices(np.full(len(texts), len(self.labels)), BLOCK_PRODUCTS):
