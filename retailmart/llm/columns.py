@@ -45,6 +45,12 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.drop(*rows.schema[holder].dataType.names).select("*", f"{holder}.*").drop(holder)
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Each document as the struct ``row``, beside its :func:`document_key` as ``key``."""
+    key = F.explode(F.array(document_key()))
+    return docs.select(F.struct("*").alias("row"), key.alias("key"))
+
+
 def unpacked(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     """The fields of the struct ``row`` as columns, with ``added`` put in or in place of others.
 

@@ -6,30 +6,22 @@ Only the possible hits are shuffled, into an exact hash join with the list.
 
 from __future__ import annotations
 
-import math
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailmart.llm.bloom import MAX_BLOCKS, split_by_keys
 from retailmart.llm.columns import text_of, unpacked, with_fields
+from retailmart.operators.frames import union_all
 from retailmart.operators.joins import lookup
 from retailmart.session import apply_defaults
 from retailmart.storage.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# A block is one cache line of eight 64-bit words, and a URL sets one bit in each word of one block.
-BLOCK_WORDS = 8
-# At this load about one unlisted URL in a thousand is a possible hit.
-URLS_PER_BLOCK = 32
-# Bounds the broadcast to 64 MB of bits. A longer list only sends more URLs to the exact join.
-MAX_BLOCKS = 1 << 20
-
 # Query parameters that say where a visitor came from, not which page is meant.
 TRACKING_PARAMETER = r"(?i)^(utm_\w+|gclid|fbclid|msclkid)(=|$)"
 
@@ -63,13 +55,10 @@ def judge_urls(
     """
     apply_defaults(pages.sparkSession)
     keys = materialize(_keyed(listed.select("url")).select("key").dropna().distinct())
-    blocks = min(max(math.ceil(keys.count() / URLS_PER_BLOCK), 1), max_blocks)
-
     rows = _keyed(pages.select(F.struct("*").alias("row"), "url"))
-    probed = with_possible_hits(rows, bloom_filter(keys, blocks), blocks)
+    possible_hits, cleared = split_by_keys(rows, keys, max_blocks)
     exact = keys.withColumn("listed", F.lit(True)).hint("shuffle_hash")
-    checked = lookup(probed.where("possible_hit"), exact, "key", "left")
-    rows = checked.unionByName(probed.where("NOT possible_hit"), allowMissingColumns=True)
+    rows = union_all([lookup(possible_hits, exact, "key", "left"), cleared])
 
     url = text_of("row.url")
     parts = {"host": host_of(url), "path": path_of(url), "listed": F.isnotnull("listed")}
@@ -109,35 +98,10 @@ def canonical(url: Column) -> Column:
     return F.when(host != "", F.concat_ws("?", F.concat(host, path), query))
 
 
-def bloom_filter(keys: DataFrame, blocks: int) -> DataFrame:
-    """The ``block`` and ``words`` of each block in which some ``key`` sets bits."""
-    words = F.array(*(F.bit_or(bit) for bit in _bits()))
-    return keys.groupBy(_block(blocks).alias("block")).agg(words.alias("words"))
-
-
-def with_possible_hits(rows: DataFrame, bloom: DataFrame, blocks: int) -> DataFrame:
-    """Add ``possible_hit``, which is false only if the filter surely lacks the row's ``key``."""
-    probed = rows.withColumn("block", _block(blocks)).join(F.broadcast(bloom), "block", "left")
-    are_set = [F.col("words")[word].bitwiseAND(bit) != 0 for word, bit in enumerate(_bits())]
-    hit = reduce(operator.and_, are_set, F.isnotnull("key") & F.isnotnull("words"))
-    return probed.withColumn("possible_hit", hit).drop("block", "words")
-
-
 def _keyed(rows: DataFrame) -> DataFrame:
     return with_fields(rows, F.struct(canonical(text_of("url")).alias("key")))
 
 
-def _block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("key"), F.lit(blocks))
-
-
-def _bits() -> list[Column]:
-    """The key's bit in each word of its block."""
-    hashed = F.xxhash64(F.xxhash64("key"))
-    amounts = [F.shiftright(hashed, 6 * word).bitwiseAND(63) for word in range(BLOCK_WORDS)]
-    return [F.call_function("shiftleft", F.lit(1).cast("long"), n.cast("int")) for n in amounts]
-
-
 def _best_rule(rules: Sequence[Rule]) -> Column:
     host, path = F.concat(F.lit("."), "host"), F.col("path")
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
