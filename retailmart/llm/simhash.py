@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailmart.llm import arrays
-from retailmart.llm.columns import document_key, text_of
+from retailmart.llm.bloom import split_by_keys
+from retailmart.llm.columns import document_key, keyed_rows, text_of
 from retailmart.llm.neighbours import CELL_SIDE, candidate_cells, lowest_linked, with_components
 from retailmart.llm.tasks import with_computed
-from retailmart.operators.joins import lookup, matching
+from retailmart.operators.joins import lookup
 from retailmart.storage.scratch import materialize
 
 SEED = 42
@@ -48,7 +49,7 @@ def near_duplicate_groups(
     segments: int = 2,
     cell_side: int = CELL_SIDE,
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``fingerprint``, ``component_id`` and ``representative``.
+    """Each row's ``doc_id``, ``key``, ``fingerprint``, ``component_id`` and ``representative``.
 
     Fingerprints link if at most ``max_distance`` bits differ. ``component_id`` is the least id that
     a row reaches over links, and ``representative`` the document key of that row; null ids come
@@ -68,6 +69,7 @@ def near_duplicate_groups(
     groups = with_components(nodes, links).withColumnRenamed("node", "fingerprint")
     return lookup(rows, groups, "fingerprint").select(
         "doc_id",
+        "key",
         "fingerprint",
         F.col("first.doc_id").alias("component_id"),
         F.col("first.key").alias("representative"),
@@ -79,13 +81,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of :func:`near_duplicate_groups`, with all its columns.
 
-    It is the row with the least id. Of rows that repeat both id and text, one stays.
+    It is the row with the least id. Of rows that repeat both id and text, one stays. Hardly any
+    row that is alone in its group is shuffled.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    rows = docs.select(document_key().alias("representative"), F.struct("*").alias("row"))
-    chosen = matching(rows, groups, "representative")
-    repeats = Window.partitionBy("representative").orderBy(F.hash(F.col("row").cast("string")))
-    return chosen.withColumn("copy", F.row_number().over(repeats)).where("copy = 1").select("row.*")
+    groups = materialize(groups.select("key", "representative"))
+    shared = groups.groupBy("representative").count().where("count > 1")
+    rivals = lookup(groups, shared, "representative")
+    verdicts = materialize(rivals.selectExpr("key", "key = representative AS stays").distinct())
+
+    suspects, cleared = split_by_keys(keyed_rows(docs), verdicts)
+    chosen = lookup(suspects, verdicts, "key", "left").where("stays IS NOT FALSE")
+    repeats = Window.partitionBy("key").orderBy(F.hash(F.col("row").cast("string")))
+    once = chosen.withColumn("copy", F.row_number().over(repeats)).where("copy = 1")
+    return once.select("row.*").union(cleared.select("row.*"))
 
 
 def _simhash(texts: pa.Array, width: int) -> np.ndarray:
