@@ -10,10 +10,10 @@ from dataclasses import replace
 
 from retailmart.jobs import catalog, end_to_end, reports
 from retailmart.operators.constraints import ConstraintError
-from retailmart.schema import Table
+from retailmart.schema import ANY_CASE, EXACT, Table
 from retailmart.session import get_session
 from retailmart.sources.feeds import FEEDS, Feed
-from retailmart.sources.loader import LoadError, Loader
+from retailmart.sources.loader import Delivery, LoadError, Loader
 from retailmart.storage.versions import Batch
 from retailmart.storage.warehouse import Warehouse
 from retailmart.streaming.landing import load_arrivals
@@ -24,15 +24,17 @@ LINE_ENDINGS = {"lf": "\n", "crlf": "\r\n"}
 
 
 def build(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Build every layer from a delivery, which has one subfolder of files per feed."""
+    """Build every layer from a delivery of files."""
     run = Batch(f"run {args.run}") if args.run else None
-    end_to_end.build_from_files(warehouse.spark, args.delivery, warehouse.root, run)
+    collation = ANY_CASE if args.any_case else EXACT
+    end_to_end.build_from_files(warehouse.spark, _delivery(args), warehouse.root, run, collation)
     reports.control_totals(warehouse).show(truncate=False)
 
 
 def update(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Merge a further delivery into a built warehouse and refresh what depends on it."""
-    end_to_end.update_from_files(warehouse.spark, args.delivery, warehouse.root, Batch(args.batch))
+    batch = Batch(args.batch)
+    end_to_end.update_from_files(warehouse.spark, _delivery(args), warehouse.root, batch)
     reports.control_totals(warehouse).show(truncate=False)
 
 
@@ -60,7 +62,7 @@ def sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Write a table that has had appends or upserts out as one folder of plain Parquet."""
+    """Gather the files of a table that has had many appends or upserts in one folder."""
     layer, _, name = args.table.partition(".")
     if not warehouse.exists(Table(layer, name)):
         raise FileNotFoundError(f"there is no table {args.table} in {warehouse.root}")
@@ -86,6 +88,19 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _delivery(args: argparse.Namespace) -> Delivery:
+    paths: dict[str, list[str]] = {}
+    for argument in args.delivery:
+        feed, _, path = argument.partition("=")
+        if feed in FEEDS and path:
+            paths.setdefault(feed, []).append(path)
+        elif len(args.delivery) == 1:
+            return argument
+        else:
+            raise SystemExit(f"{argument} is not FEED=PATH; the feeds are {', '.join(FEEDS)}")
+    return paths
+
+
 def _feed(args: argparse.Namespace) -> Feed:
     feed = FEEDS[args.feed]
     dialect = replace(
@@ -111,10 +126,15 @@ def _parser() -> argparse.ArgumentParser:
         parsers[command].set_defaults(command=command)
 
     for command in (build, update):
-        parsers[command].add_argument("delivery", help="the folder of the delivery")
+        parsers[command].add_argument(
+            "delivery", nargs="+", help="a folder with a subfolder per feed, or FEED=PATH ..."
+        )
     for command in (load, watch):
         _add_feed_arguments(parsers[command])
     parsers[build].add_argument("--run", help="a name under which a stopped build can be resumed")
+    parsers[build].add_argument(
+        "--any-case", action="store_true", help="compare texts without case or trailing spaces"
+    )
     parsers[update].add_argument("--batch", required=True, help="the name of this delivery")
     parsers[load].add_argument("--append-as", metavar="BATCH", help="add to the staged rows")
     parsers[load].add_argument("--strict", action="store_true", help="fail if a file is refused")

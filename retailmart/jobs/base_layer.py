@@ -48,10 +48,11 @@ def build_table(
             refused = cleaning.quarantined(staged, table, conflicts)
             warehouse.replace(tables.quarantine(table), refused, run)
 
-    verdicts = cleaning.verdicts(staged, table)
     if rule.highest:
-        together(warehouse.spark, lambda: warehouse.replace(table, verdicts, run), set_aside)
+        winners = cleaning.with_defaults_noted(staged, table)
+        together(warehouse.spark, lambda: warehouse.replace(rule.stored, winners, run), set_aside)
     else:
+        verdicts = cleaning.verdicts(staged, table)
         warehouse.replace_except(table, verdicts, F.col("conflicting"), set_aside, run)
 
 
@@ -80,8 +81,7 @@ def build_strictly(warehouse: Warehouse, staged: Mapping[Table, DataFrame]) -> D
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """The number of rows in each base table, under a title such as 'Order Items'."""
-    titles = {table.name.replace("_", " ").title(): table for table in tables.BASE_TABLES}
-    return row_counts({title: warehouse.read(t) for title, t in titles.items()}, "table_name")
+    return row_counts({t.title: warehouse.read(t) for t in tables.BASE_TABLES}, "table_name")
 
 
 def quarantine_summary(warehouse: Warehouse) -> DataFrame:

@@ -1,35 +1,47 @@
-"""Making a built warehouse available to Spark SQL in any session."""
+"""Making a warehouse available to Spark SQL, through views that follow its tables.
+
+The named views are the SQL texts in ``views/``. Spark resolves such a view each time it is read, so
+it costs nothing to publish and shows every later write of this session.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
-from functools import partial
+from importlib.resources import files
 
-from retailmart.jobs import analyses, measures, star_schema
+from retailmart import tables
 from retailmart.schema import Table
 from retailmart.storage.warehouse import Warehouse
 
+DEFINITIONS = {
+    file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
+    for file in (files(__package__) / "views").iterdir()
+}
+
+_VIEWED_TABLES = (*tables.BASE_TABLES, tables.PRICE_VIEW, tables.FACT_ORDER_ITEMS)
+
 
 def register_views(warehouse: Warehouse, names: Collection[str] | None = None) -> None:
-    """Create or replace the named views in the session, or all of them.
+    """Create or replace the named views in the session, or all that the warehouse can serve.
 
-    Each stored table is a view ``<layer>_<name>``, and the views that a build publishes have their
-    usual names. All show the tables as they are now. The two analysis views take a job to set up.
+    Each stored table is a view ``<layer>_<name>``. Call this again to see other sessions' writes.
     """
+    for table in warehouse.tables():
+        if names is None or table.view in names:
+            warehouse.expose(table)
+    for name in DEFINITIONS:
+        if all(map(warehouse.exists, _tables_of(name))) if names is None else name in names:
+            publish_view(warehouse, name)
 
-    def publish_table(view: str, table: Table) -> None:
-        warehouse.read(table).createOrReplaceTempView(view)
 
-    publishers = {
-        measures.CALCULATED_VIEW: partial(measures.publish_view, warehouse.read),
-        measures.SHORT_PRICE_VIEW: partial(measures.publish_short_price_view, warehouse),
-        star_schema.NARROW_FACT_VIEW: partial(star_schema.publish_narrow_fact, warehouse),
-    }
-    for analysis in analyses.VIEWS:
-        publishers[analysis.name] = partial(analyses.publish_view, analysis, warehouse.read)
-    for table in warehouse.tables():
-        view = f"{table.layer}_{table.name}"
-        publishers[view] = partial(publish_table, view, table)
-    for name, publish in publishers.items():
-        if names is None or name in names:
-            publish()
+def publish_view(warehouse: Warehouse, name: str) -> None:
+    """Create or replace one of the named views, and those of the tables it reads."""
+    for table in _tables_of(name):
+        warehouse.expose(table)
+    warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS\n{DEFINITIONS[name]}")
+
+
+def _tables_of(name: str) -> list[Table]:
+    words = set(re.findall(r"\w+", DEFINITIONS[name]))
+    return [table for table in _VIEWED_TABLES if table.view in words]

@@ -1,4 +1,4 @@
-"""Applying a new batch to the stored base tables, writing only the rows that change."""
+"""Applying a new batch to the stored base tables."""
 
 from __future__ import annotations
 
@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 
 from retailmart import tables
 from retailmart.concurrency import for_each, together
-from retailmart.operators.merge import merge_changes, update_changes
+from retailmart.operators.frames import labelled_union
+from retailmart.operators.merge import (
+    ACTION,
+    INSERTED,
+    KEPT,
+    UPDATED,
+    merge_changes,
+    update_changes,
+)
 from retailmart.plans import cleaning, item_measures
-from retailmart.schema import Table
+from retailmart.schema import Table, with_collation
 from retailmart.storage.versions import Batch
 from retailmart.storage.warehouse import Warehouse
 
@@ -24,14 +32,19 @@ def merge_tables(warehouse: Warehouse, staged: Mapping[Table, DataFrame], batch:
 def merge_table(warehouse: Warehouse, table: Table, staged: DataFrame, batch: Batch) -> None:
     """Clean a batch by itself and upsert it into a base table; nothing is deleted.
 
-    Where cleaning prefers the highest value of a column, a row must beat the stored one in it.
-    In the other tables the newer batch wins. Any calculated columns of the table are filled in.
+    Payments become what cleaning all their batches together would give. An item or a review must
+    be strictly later than the stored one, and in the other tables the newer batch wins. Any
+    calculated columns of the table are filled in.
     """
     rule, stored = cleaning.RULES[table], warehouse.as_stored(table)
+    staged = with_collation(staged, warehouse.version(table).collation)
 
     def merge() -> None:
-        source = cleaning.clean(staged, table)
-        changes = merge_changes(warehouse.read(table), source, table, rule.highest)
+        target = warehouse.read_by_key(rule.stored)
+        if rule.remembers_defaults:
+            changes = cleaning.winning_versions(target, staged, table)
+        else:
+            changes = merge_changes(target, cleaning.clean(staged, table), table, rule.highest)
         changes = item_measures.with_calculated_columns(changes, stored.columns, warehouse.read)
         warehouse.upsert(stored, changes, batch)
 
@@ -42,6 +55,18 @@ def merge_table(warehouse: Warehouse, table: Table, staged: DataFrame, batch: Ba
     together(warehouse.spark, merge, set_aside)
 
 
+def merge_and_count(
+    warehouse: Warehouse, staged: Mapping[Table, DataFrame], batch: Batch
+) -> DataFrame:
+    """Merge a batch, and count the inserted, updated and kept rows of each of its tables."""
+    earlier = {table: warehouse.version(table).revision for table in staged}
+    merge_tables(warehouse, staged, batch)
+    counts = [F.count_if(F.col(ACTION) == a).alias(f"{a}_rows") for a in (INSERTED, UPDATED, KEPT)]
+    counts.append(F.count("*").alias("row_count"))
+    merged = {t.title: warehouse.read_with_actions(t, earlier[t]).select(counts) for t in staged}
+    return labelled_union(merged, "table_name")
+
+
 def update_delivery_days(warehouse: Warehouse, orders: DataFrame) -> None:
     """Set the stored items' delivery days from clean orders; undelivered ones change nothing."""
     days = item_measures.delivered_orders(orders, "new_value")

@@ -1,20 +1,21 @@
-"""Bringing derived tables in step with their sources, writing only the rows that change.
+"""Bringing derived tables in step with their sources, recomputing only the rows that change.
 
-Each table knows which versions of its sources it reflects, and recomputes the keys that changed
-since. A refresh that was missed or stopped is therefore made up for by the next one.
+Each table knows which revisions of its sources it reflects, and a source's rows tell in which
+revision they last changed. A refresh that was missed or stopped is therefore made up for by the
+next one. Unchanged sources are not searched. After a source was rebuilt or lost rows, the whole
+table is compared instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailmart import tables
-from retailmart.concurrency import for_each, together
+from retailmart.concurrency import together
 from retailmart.functions.numbers import or_zero
 from retailmart.jobs import measures, star_schema
 from retailmart.operators.frames import union_all
@@ -31,23 +32,21 @@ from retailmart.tables import FACT_ORDER_ITEMS as FACT
 
 def refresh_price_view(warehouse: Warehouse) -> None:
     """Recompute the prices of the base items that changed."""
-    if warehouse.is_current(PRICE_VIEW):
+    if not warehouse.changed_sources(PRICE_VIEW):
         return
-    key = list(tables.ITEM_KEY)
-    changed = warehouse.unseen_keys(PRICE_VIEW, ORDER_ITEMS).distinct()
-    prices = item_measures.price_view(matching(warehouse.read(ORDER_ITEMS), changed, key))
-    rows = changed.join(prices, key, "left")
-    warehouse.upsert(PRICE_VIEW, as_changes(rows, delete_when=F.isnull("product_id")))
-    measures.publish_short_price_view(warehouse)
+    changed = warehouse.unseen_rows(PRICE_VIEW, ORDER_ITEMS)
+    if changed is None:
+        measures.build_price_view(warehouse, warehouse.read)
+    else:
+        warehouse.upsert(PRICE_VIEW, as_changes(item_measures.price_view(changed)))
 
 
 def refresh_calculated_items(warehouse: Warehouse) -> None:
     """Recompute the items of the orders that changed. Only rows that differ get a new load time."""
-    if warehouse.is_current(CALCULATED_ITEMS):
+    if not warehouse.changed_sources(CALCULATED_ITEMS):
         return
-    _quarantine_unstorable(warehouse, measures.CALCULATED_QUARANTINE)
-    causes = (warehouse.unseen_keys(CALCULATED_ITEMS, t) for t in CALCULATED_ITEMS.sources)
-    with _of_touched_orders(warehouse, causes) as touched:
+    _quarantine_unstorable(warehouse, CALCULATED_ITEMS, measures.CALCULATED_QUARANTINE)
+    with _of_touched_orders(warehouse, CALCULATED_ITEMS) as touched:
         rows = item_measures.calculated_items(*map(touched, CALCULATED_ITEMS.sources), MONEY)
         compared = CALCULATED_ITEMS.without("created_at", "updated_at")
         wanted = rows.where(~item_measures.overflowed())
@@ -59,59 +58,67 @@ def refresh_calculated_items(warehouse: Warehouse) -> None:
 
 
 def refresh_star_schema(warehouse: Warehouse) -> None:
-    """Refresh the dimensions and then the fact."""
-
-    def keyed_tables() -> None:
-        for_each(warehouse.spark, KEYED_DIMENSIONS, partial(refresh_dimension, warehouse))
-        refresh_fact(warehouse)
-
-    calendar = partial(star_schema.build_calendar, warehouse, warehouse.read)
-    together(warehouse.spark, calendar, keyed_tables)
+    """Refresh the dimensions and then the fact. Readers see all five change at once."""
+    together(
+        warehouse.spark,
+        partial(star_schema.build_calendar, warehouse, warehouse.read),
+        *(partial(refresh_dimension, warehouse, dimension) for dimension in KEYED_DIMENSIONS),
+    )
+    refresh_fact(warehouse)
 
 
 def refresh_dimension(warehouse: Warehouse, dimension: Table) -> None:
     """Follow the changes of a dimension's base table. Members keep their surrogate keys."""
-    if warehouse.is_current(dimension):
-        return
-    (source,) = dimension.sources
-    changed = warehouse.unseen_keys(dimension, source)
-    stored, wanted = (matching(warehouse.read(t), changed, source.key) for t in (dimension, source))
-    _synchronize(warehouse, dimension, stored, wanted)
+    warehouse = warehouse.in_progress
+    for source in warehouse.changed_sources(dimension):
+        stored, changed = warehouse.read_by_key(dimension), warehouse.unseen_rows(dimension, source)
+        if changed is None:
+            _synchronize(warehouse, dimension, stored, warehouse.read_by_key(source))
+        else:
+            rivals = stored.join(changed, list(source.key), "left_semi")
+            _synchronize(warehouse, dimension, rivals, changed)
 
 
 def refresh_fact(warehouse: Warehouse) -> None:
-    """Insert, update and delete the fact rows of every order that a change of a source touches."""
-    if warehouse.is_current(FACT):
-        return
-    _quarantine_unstorable(warehouse, star_schema.FACT_QUARANTINE)
-    changed, read = partial(warehouse.unseen_keys, FACT), warehouse.read
-    causes = (
-        changed(ORDER_ITEMS),
-        changed(ORDERS),
-        matching(read(ORDERS), changed(tables.DIM_CUSTOMERS), "customer_id"),
-        matching(read(ORDER_ITEMS), changed(tables.DIM_PRODUCTS), "product_id"),
-        matching(read(ORDER_ITEMS), changed(tables.DIM_SELLERS), "seller_id"),
-    )
-    with _of_touched_orders(warehouse, causes) as touched:
-        dimensions = map(read, KEYED_DIMENSIONS)
-        wanted = star.sold_items(touched(ORDER_ITEMS), touched(ORDERS), *dimensions)
-        _synchronize(warehouse, FACT, touched(FACT), wanted)
-    star_schema.publish_narrow_fact(warehouse)
+    """Insert, update and delete the fact rows of every order that a change of a source touches.
+
+    The fact is then released together with the dimensions it points to.
+    """
+    warehouse = warehouse.in_progress
+    if warehouse.changed_sources(FACT):
+        _quarantine_unstorable(warehouse, FACT, star_schema.FACT_QUARANTINE)
+        with _of_touched_orders(warehouse, FACT) as touched:
+            dimensions = map(warehouse.read, KEYED_DIMENSIONS)
+            wanted = star.sold_items(touched(ORDER_ITEMS), touched(ORDERS), *dimensions)
+            _synchronize(warehouse, FACT, touched(FACT), wanted)
+    star_schema.release(warehouse)
 
 
 @contextmanager
 def _of_touched_orders(
-    warehouse: Warehouse, causes: Iterable[DataFrame]
+    warehouse: Warehouse, table: Table
 ) -> Iterator[Callable[[Table], DataFrame]]:
-    """A function that reads a table's rows for just the orders that occur in ``causes``."""
-    order_ids = union_all(rows.select("order_id") for rows in causes).distinct()
-    with temporary_copy(warehouse.spark, order_ids) as touched:
-        yield lambda table: lookup(warehouse.read(table), touched, "order_id", "left_semi")
+    """A function that reads any table for just the orders whose rows in ``table`` may be stale."""
+    causes = {s: warehouse.unseen_rows(table, s) for s in warehouse.changed_sources(table)}
+    if any(rows is None for rows in causes.values()):
+        yield warehouse.read
+        return
+
+    def order_ids(source: Table) -> DataFrame:
+        key = source.key[0]
+        if key == "order_id":
+            return causes[source].select(key)
+        referring = warehouse.read(ORDERS if key in ORDERS.columns else ORDER_ITEMS)
+        return matching(referring, causes[source], key).select("order_id")
+
+    with temporary_copy(warehouse.spark, union_all(map(order_ids, causes)).distinct()) as touched:
+        yield lambda other: lookup(warehouse.read(other), touched, "order_id", "left_semi")
 
 
-def _quarantine_unstorable(warehouse: Warehouse, quarantine: Table) -> None:
-    too_large = item_measures.unstorable(warehouse.read(ORDER_ITEMS))
-    warehouse.replace(quarantine, item_measures.for_quarantine(too_large))
+def _quarantine_unstorable(warehouse: Warehouse, table: Table, quarantine: Table) -> None:
+    if ORDER_ITEMS in warehouse.changed_sources(table):
+        too_large = item_measures.unstorable(warehouse.read(ORDER_ITEMS))
+        warehouse.replace(quarantine, item_measures.for_quarantine(too_large))
 
 
 def _synchronize(warehouse: Warehouse, table: Table, stored: DataFrame, wanted: DataFrame) -> None:

@@ -2,37 +2,67 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from retailmart import tables
 from retailmart.concurrency import for_each, together
+from retailmart.jobs import catalog
 from retailmart.operators.frames import row_counts
 from retailmart.operators.joins import lookup
 from retailmart.operators.keys import with_dense_key
 from retailmart.plans import item_measures, star
 from retailmart.plans.cleaning import BaseRows
+from retailmart.plans.fulfilment import order_fulfilment
 from retailmart.schema import Table
 from retailmart.storage.scratch import temporary_copy, temporary_split
 from retailmart.storage.versions import Batch
 from retailmart.storage.warehouse import Warehouse
 from retailmart.tables import FACT_ORDER_ITEMS as FACT
-from retailmart.tables import KEYED_DIMENSIONS
+from retailmart.tables import KEYED_DIMENSIONS, ORDER_FULFILMENT
 
 NARROW_FACT_VIEW = "fact_sales"
 FACT_QUARANTINE = tables.quarantine(FACT, tables.ORDER_ITEMS)
 
 
 def build(warehouse: Warehouse, base: BaseRows, run: Batch | None = None) -> None:
-    """Build the four dimensions and the fact.
+    """Build the four dimensions and the fact, and release them to readers as one.
 
     Started again with the same ``run``, the build keeps the tables it has finished, with their
     surrogate keys. Without one it replaces all five.
     """
-    together(
-        warehouse.spark,
-        lambda: build_calendar(warehouse, base, run),
-        lambda: build_keyed_tables(warehouse, base, run),
-    )
+    if not warehouse.in_progress.exists(FACT):
+        # From the first release on, readers see no table before the next.
+        warehouse.release(tables.STAR_TABLES)
+
+    def keyed_tables() -> None:
+        build_one = partial(build_dimension, warehouse, base=base, run=run)
+        for_each(warehouse.spark, KEYED_DIMENSIONS, build_one)
+        build_fact(warehouse, base, run)
+
+    together(warehouse.spark, partial(build_calendar, warehouse, base, run), keyed_tables)
+    release(warehouse)
+    catalog.publish_view(warehouse, NARROW_FACT_VIEW)
+
+
+def release(warehouse: Warehouse) -> None:
+    """Let readers see the star as it now stands. An order table in it is rebuilt to match first."""
+    if warehouse.in_progress.exists(ORDER_FULFILMENT):
+        build_order_fulfilment(warehouse)
+    else:
+        warehouse.release(tables.STAR_TABLES)
+
+
+def build_order_fulfilment(warehouse: Warehouse) -> None:
+    """Add the table of orders to a finished star, from that and the stored base tables."""
+    warehouse = warehouse.in_progress
+    if warehouse.changed_sources(FACT):
+        raise ValueError(f"{FACT} is behind its sources; build or refresh it first")
+    if warehouse.changed_sources(ORDER_FULFILMENT):
+        rows = order_fulfilment(*map(warehouse.read, ORDER_FULFILMENT.sources))
+        warehouse.replace(ORDER_FULFILMENT, rows)
+    warehouse.release([*tables.STAR_TABLES, ORDER_FULFILMENT])
 
 
 def build_calendar(warehouse: Warehouse, base: BaseRows, run: Batch | None = None) -> None:
@@ -41,13 +71,6 @@ def build_calendar(warehouse: Warehouse, base: BaseRows, run: Batch | None = Non
     warehouse.replace(tables.DIM_DATE, days, run)
 
 
-def build_keyed_tables(warehouse: Warehouse, base: BaseRows, run: Batch | None = None) -> None:
-    """Replace the three dimensions that the fact points to, and then the fact."""
-    for_each(warehouse.spark, KEYED_DIMENSIONS, lambda t: build_dimension(warehouse, t, base, run))
-    build_fact(warehouse, base, run)
-    publish_narrow_fact(warehouse)
-
-
 def build_dimension(
     warehouse: Warehouse, dimension: Table, base: BaseRows, run: Batch | None = None
 ) -> None:
@@ -64,7 +87,7 @@ def build_fact(warehouse: Warehouse, base: BaseRows, run: Batch | None = None) -
     """Replace the fact, given its stored dimensions; amounts too large go to quarantine."""
     if warehouse.holds(FACT, run) and warehouse.holds(FACT_QUARANTINE, run):
         return
-    dimensions = map(warehouse.read, KEYED_DIMENSIONS)
+    dimensions = map(warehouse.in_progress.read, KEYED_DIMENSIONS)
     rows = star.fact_candidates(base(tables.ORDER_ITEMS), base(tables.ORDERS), *dimensions)
     with temporary_split(rows, item_measures.overflowed()) as (too_large, unnumbered):
         refused = item_measures.for_quarantine(too_large)
@@ -75,21 +98,11 @@ def build_fact(warehouse: Warehouse, base: BaseRows, run: Batch | None = None) -
         )
 
 
-def publish_narrow_fact(warehouse: Warehouse) -> None:
-    """Create or replace the session's view of the fact's keys and amounts."""
-    star.narrow_fact(warehouse.read(FACT)).createOrReplaceTempView(NARROW_FACT_VIEW)
-
-
 def read_fact(warehouse: Warehouse, *dimensions: Table) -> DataFrame:
-    """The stored fact with the columns of some dimensions.
-
-    They are read as the fact saw them, so the keys agree even in the middle of a rebuild.
-    """
+    """The stored fact with the columns of some dimensions, found through its surrogate keys."""
     rows = warehouse.read(FACT)
     for dimension in dimensions:
-        own = [name for name in dimension.columns if name not in FACT.columns]
-        members = warehouse.read_as_seen_by(FACT, dimension).select(dimension.surrogate_key, *own)
-        rows = lookup(rows, members, dimension.surrogate_key)
+        rows = lookup(rows.drop(*dimension.key), warehouse.read(dimension), dimension.surrogate_key)
     return rows
 
 

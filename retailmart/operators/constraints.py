@@ -101,7 +101,7 @@ def enforce(
 ) -> None:
     """Raise :class:`ConstraintError` if ``rows`` break a key or required column of ``table``.
 
-    If the rows are to be upserted into ``stored`` ones, they must not take a surrogate key from
+    If the rows are to stand beside ``stored`` ones, they must not take a surrogate key from
     those. All constraints are checked by one query that reads only the columns they name. The null
     check is a pushed-down filter, which Parquet answers from its column statistics.
     """
@@ -114,7 +114,9 @@ def enforce(
         holders = rows if stored is None else _key_holders(rows, stored, table)
         checks[f"key ({table.surrogate_key})"] = _runs_with_repeats(holders, table.surrogate_key)
     for link in table.foreign_keys:
-        checks[f"foreign key ({link.column})"] = orphans(rows, parents[link.parent], link.column)
+        referred = F.col(link.parent_column or link.column).alias(link.column)
+        known = parents[link.parent].select(referred)
+        checks[f"foreign key ({link.column})"] = orphans(rows, known, link.column)
     if not checks:
         return
     broken = union_all(found.select(F.lit(name).alias("name")) for name, found in checks.items())

@@ -1,4 +1,4 @@
-"""Working out what a batch changes in a table, so that only those rows need to be written.
+"""Working out what a batch changes in a table, and applying that.
 
 *Changes* are rows of a table with a ``merge_action`` that tells what happens to their key.
 """
@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailmart.functions.columns import any_of
@@ -57,7 +57,7 @@ def differences(stored: DataFrame, wanted: DataFrame, table: Table) -> DataFrame
     key, attributes = list(table.key), F.struct(table.attributes)
     carried = [name for name in stored.columns if name not in table.columns]
     old = stored.select(*key, *carried, attributes.alias("_old"))
-    new = table.conform(wanted).select(*key, attributes.alias("_new"))
+    new = wanted.to(stored[table.columns].schema).select(*key, attributes.alias("_new"))
     action = F.when(F.isnull("_old"), INSERTED).when(F.isnull("_new"), DELETED).otherwise(UPDATED)
     return (
         new.join(old, key, "full")
@@ -78,13 +78,14 @@ def update_changes(
     return updated.select(*target.columns, F.lit(UPDATED).alias(ACTION))
 
 
-def latest_changes(changes: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
-    """Of the few changes that each key has had, the one with the highest ``sequence``."""
-    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(sequence)))
-    # No key is hot here, so shuffling first spares the tasks a sort that would reduce nothing.
-    return changes.repartition(*key).withColumn("_age", age).where("_age = 1").drop("_age")
-
-
-def with_merge_action(merged: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Label each row of a merged table with its action in ``changes``, or else 'kept'."""
-    return merged.join(changes.select(*key, ACTION), list(key), "left").fillna({ACTION: KEPT})
+def apply_changes(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows after the changes, by one join on the key. Both sides have the same columns."""
+    others = [name for name in stored.columns if name not in key]
+    incoming = changes.select(*key, F.struct(others).alias("_new"))
+    row = F.coalesce("_new", F.struct(others)).alias("_row")
+    return (
+        stored.join(incoming, list(key), "full")
+        .where(~F.col("_new")[ACTION].eqNullSafe(DELETED))
+        .select(*key, row)
+        .select(*key, "_row.*")
+    )

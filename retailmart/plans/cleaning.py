@@ -24,11 +24,14 @@ from retailmart.functions.columns import any_null
 from retailmart.functions.dates import placeholder_to_null
 from retailmart.functions.numbers import or_zero
 from retailmart.functions.text import blank_to_null, fold_case
-from retailmart.operators.dedup import best_version, sole_version
+from retailmart.operators.dedup import best_version, preference, sole_version
 from retailmart.operators.joins import lookup
-from retailmart.schema import Table
+from retailmart.operators.merge import ACTION, INSERTED, KEPT, UPDATED
+from retailmart.schema import NAMES, Field, Table
 
 CONFLICT_REASON = "conflicting_versions"
+# Lists the columns of a stored row that were delivered as null.
+DEFAULTED = "defaulted_columns"
 
 # Gives the clean rows of a base table, stored or computed on the fly.
 BaseRows = Callable[[Table], DataFrame]
@@ -50,6 +53,17 @@ class Rule:
     def can_quarantine(self) -> bool:
         return not self.highest or bool(self.quarantine_without)
 
+    @property
+    def remembers_defaults(self) -> bool:
+        """Whether a default in a stored row could be taken for a value that a version must beat."""
+        return self.highest in self.defaults
+
+    @property
+    def stored(self) -> Table:
+        """The table with what later merges need to know about its rows."""
+        remembered = self.table.extended(Field(DEFAULTED, NAMES))
+        return remembered if self.remembers_defaults else self.table
+
     @cached_property
     def dropped(self) -> Column:
         return any_null(self.drop_without)
@@ -155,6 +169,42 @@ def verdicts(staged: DataFrame, table: Table, through: str | None = None) -> Dat
     return sole_version(rule.fill(eligible), table)
 
 
+def with_defaults_noted(staged: DataFrame, table: Table) -> DataFrame:
+    """The base rows of a table whose versions compete, each with its ``defaulted_columns``."""
+    rule = RULES[table]
+    winners = best_version(staged.where(rule.eligible), table, rule.highest)
+    missing = F.array_compact(F.array([F.when(F.isnull(name), name) for name in rule.defaults]))
+    return rule.fill(winners.withColumn(DEFAULTED, missing))
+
+
+def winning_versions(stored: DataFrame, staged: DataFrame, table: Table) -> DataFrame:
+    """The changes that make ``stored`` what cleaning its staged rows together with these gives.
+
+    ``stored`` comes from :func:`with_defaults_noted`, so versions can compete as delivered. A
+    winner that reads the same once defaults are filled in takes the row's place, but as 'kept'.
+    """
+    rule, key = RULES[table], list(table.key)
+    delivered = {
+        name: F.when(F.array_contains(DEFAULTED, name), None).otherwise(F.col(name))
+        for name in rule.defaults
+    }
+
+    def as_rival(rows: DataFrame, name: str) -> DataFrame:
+        rows = rows.withColumn("shown", F.struct(table.attributes)).withColumns(delivered)
+        rank = preference(table, rule.highest).alias("rank")
+        return rows.select(*key, F.struct("shown", DEFAULTED, rank).alias(name))
+
+    new = as_rival(with_defaults_noted(staged, table), "new")
+    old = as_rival(stored.join(new, key, "left_semi"), "old")
+    differs = F.col("new.shown") != F.col("old.shown")
+    action = F.when(F.isnull("old"), INSERTED).when(differs, UPDATED).otherwise(KEPT)
+    return (
+        new.join(old, key, "left")
+        .where("old IS NULL OR new.rank < old.rank")
+        .select(*key, "new.shown.*", f"new.{DEFAULTED}", action.alias(ACTION))
+    )
+
+
 def quarantined(staged: DataFrame, table: Table, conflicts: DataFrame | None = None) -> DataFrame:
     """Every staged row that is quarantined, as delivered, with the reason.
 

@@ -86,8 +86,8 @@ def calculated_items(
     items: DataFrame, orders: DataFrame, payments: DataFrame, money: DecimalType = WIDE_MONEY
 ) -> DataFrame:
     """Every item with its four measures; the last two are null where nothing is known."""
-    timed = lookup(with_amounts(items, money), delivered_orders(orders), "order_id", "left")
-    return lookup(timed, installments(payments), "order_id", "left")
+    per_order = delivered_orders(orders).join(installments(payments), "order_id", "full")
+    return lookup(with_amounts(items, money), per_order, "order_id", "left")
 
 
 def first_calculated_items(
@@ -133,15 +133,6 @@ def price_view(items: DataFrame) -> DataFrame:
     return with_amounts(items).withColumnsRenamed(names).drop("shipping_limit_date")
 
 
-def short_price_view(prices: DataFrame) -> DataFrame:
-    """The price view cut down to key, total price and margin."""
-    return prices.select(
-        *tables.ITEM_KEY,
-        F.col("calculated_total_price").alias("total_price"),
-        F.col("calculated_profit_margin").alias("profit_margin"),
-    )
-
-
 @cache
 def overflowed() -> Column:
     """Whether :func:`with_amounts` could not fit an item's amounts into the type asked for."""

@@ -72,30 +72,30 @@ def sold_items(
     instead of base tables, the result carries their surrogate keys. Spark reads only the columns
     that a caller goes on to use.
     """
-    rows = with_amounts(items, MONEY).where(~overflowed())
-    return _with_parties(rows, orders, customers, products, sellers, "inner")
+    return sold_in(placed_orders(orders, customers), items, products, sellers)
 
 
-def fact_candidates(items: DataFrame, orders: DataFrame, *dimensions: DataFrame) -> DataFrame:
+def placed_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The orders of known customers, with the customer's columns and their delivery days."""
+    timed = orders.withColumn("delivery_time_days", delivery_days())
+    return lookup(timed, customers, "customer_id")
+
+
+def sold_in(placed: DataFrame, items: DataFrame, *parties: DataFrame) -> DataFrame:
+    """:func:`sold_items` from :func:`placed_orders`, the items, the products and the sellers."""
+    return _with_parties(with_amounts(items, MONEY).where(~overflowed()), placed, *parties, "inner")
+
+
+def fact_candidates(
+    items: DataFrame, orders: DataFrame, customers: DataFrame, *parties: DataFrame
+) -> DataFrame:
     """The fact's rows before they are numbered, and all items whose amounts have overflowed."""
-    fact = tables.FACT_ORDER_ITEMS
-    rows = _with_parties(with_amounts(items, MONEY), orders, *dimensions, "left")
+    fact, placed = tables.FACT_ORDER_ITEMS, placed_orders(orders, customers)
+    rows = _with_parties(with_amounts(items, MONEY), placed, *parties, "left")
     linked = ~any_null(link.column for link in fact.foreign_keys)
     return rows.where(linked | overflowed()).select(*fact.key, *fact.attributes)
 
 
-def narrow_fact(fact: DataFrame) -> DataFrame:
-    """The fact cut down to its keys and the amounts that reports sum."""
-    return fact.select(
-        "order_item_key",
-        "order_id",
-        *(dimension.surrogate_key for dimension in tables.KEYED_DIMENSIONS),
-        "product_price",
-        "freight_value",
-        "total_price",
-    )
-
-
 def lost_items(
     items: DataFrame,
     orders: DataFrame,
@@ -123,14 +123,8 @@ def lost_items(
 
 
 def _with_parties(
-    rows: DataFrame,
-    orders: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
-    sellers: DataFrame,
-    how: str,
+    rows: DataFrame, placed: DataFrame, products: DataFrame, sellers: DataFrame, how: str
 ) -> DataFrame:
     rows = lookup(lookup(rows, sellers, "seller_id", how), products, "product_id", how)
-    timed = orders.withColumn("delivery_time_days", delivery_days())
     # Orders come last, so that counting orders afterwards can reuse the partitioning.
-    return lookup(rows, lookup(timed, customers, "customer_id"), "order_id", how)
+    return lookup(rows, placed, "order_id", how)

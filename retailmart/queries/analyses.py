@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from retailmart import tables
 from retailmart.concurrency import for_each
 from retailmart.jobs import analyses
-from retailmart.plans import customer_sales
+from retailmart.plans import cleaning, customer_sales
 from retailmart.plans.cleaning import BaseRows
 from retailmart.queries.common import open_warehouse
 from retailmart.sources.extracts import Extracts
@@ -16,7 +16,12 @@ from retailmart.storage.scratch import materialize
 
 def customer_running_sales_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 100 purchases by customer, with running total, price rank and sequence number."""
-    return analyses.CUSTOMER_TOP.rows(_base(spark, data_dir, items_through="price"))
+    extracts, items = Extracts(spark, data_dir), tables.ORDER_ITEMS
+    return customer_sales.running_sales_top(
+        extracts.staged(items).where(cleaning.RULES[items].eligible),
+        extracts.clean(tables.ORDERS),
+        clean_items=lambda staged: cleaning.clean(staged, items, through="price"),
+    )
 
 
 def customer_sales_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmart import tables
-from retailmart.jobs import measures, merging, refreshing, star_schema
-from retailmart.operators.joins import matching
-from retailmart.operators.merge import ACTION, KEPT, with_merge_action
+from retailmart.functions.numbers import or_zero
+from retailmart.jobs import analyses, catalog, measures, merging, refreshing, star_schema
+from retailmart.operators.frames import labelled_union
+from retailmart.operators.joins import lookup, matching
+from retailmart.operators.merge import ACTION, KEPT
 from retailmart.plans import cleaning, item_measures
 from retailmart.queries.common import open_warehouse, with_base_tables
 from retailmart.schema import Table
 from retailmart.sources.extracts import Extracts
+from retailmart.storage.scratch import materialize
 from retailmart.storage.versions import Batch
 from retailmart.storage.warehouse import Warehouse
 
@@ -25,6 +28,17 @@ NEXT_BATCH = Batch("next extracts")
 
 _ITEM_KEY = list(tables.ITEM_KEY)
 
+# For each line of control totals: its view, the column to count values of and the one to add up.
+_CONTROLS = {
+    "calculated_items_view": (measures.CALCULATED_VIEW, "order_id", "payment_count"),
+    "customer_sales_analysis": (analyses.CUSTOMER_VIEW.name, "customer_id", "running_total_sales"),
+    "category_delivery_analysis": (
+        analyses.CATEGORY_VIEW.name,
+        "product_category_name",
+        "rolling_avg_10_deliveries",
+    ),
+}
+
 
 def append_staged_items(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, submissions: int = 2
@@ -76,11 +90,10 @@ def update_payment_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each stored item's installments before and after the next batch of payments."""
-    extracts, warehouse = Extracts(spark, data_dir), open_warehouse(spark, output_dir)
-    # New versions compete with the staged ones as delivered, but only in the orders they name.
-    batch = extracts.next_batch(tables.ORDER_PAYMENTS)
-    rivals = matching(extracts.staged(tables.ORDER_PAYMENTS), batch, "order_id")
-    payments = cleaning.clean(rivals.unionByName(batch), tables.ORDER_PAYMENTS)
+    extracts, table = Extracts(spark, data_dir), tables.ORDER_PAYMENTS
+    warehouse = with_base_tables(spark, data_dir, output_dir, table)
+    _merge_next(warehouse, data_dir, table)
+    payments = matching(warehouse.read(table), extracts.next_batch(table), "order_id")
     return _around_update(
         warehouse,
         extracts,
@@ -96,9 +109,10 @@ def refresh_price_view(
     """The stored price view after it followed a merge of items; ``refreshed`` marks those rows."""
     warehouse = with_base_tables(spark, data_dir, output_dir, tables.ORDER_ITEMS)
     measures.build_price_view(warehouse, warehouse.read)
-    changes = _merge_next(warehouse, data_dir, tables.ORDER_ITEMS)
+    built = warehouse.version(tables.PRICE_VIEW).revision
+    _merge_next(warehouse, data_dir, tables.ORDER_ITEMS)
     refreshing.refresh_price_view(warehouse)
-    labelled = with_merge_action(warehouse.read(tables.PRICE_VIEW), changes, _ITEM_KEY)
+    labelled = warehouse.read_with_actions(tables.PRICE_VIEW, since=built)
     return labelled.withColumn("refreshed", F.col(ACTION) != KEPT).drop(ACTION)
 
 
@@ -111,8 +125,7 @@ def refresh_calculated_items(
     """
     warehouse = with_base_tables(spark, data_dir, output_dir, *tables.MEASURED_TABLES)
     measures.build_table(warehouse, warehouse.read)
-    batch = Extracts(spark, data_dir).next_batches(*tables.MEASURED_TABLES)
-    merging.merge_tables(warehouse, batch, NEXT_BATCH)
+    _merge_next(warehouse, data_dir, *tables.MEASURED_TABLES)
     refreshing.refresh_calculated_items(warehouse)
     return warehouse.read(tables.CALCULATED_ITEMS)
 
@@ -121,17 +134,12 @@ def upsert_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The customer dimension after the next batch, with each member's key before it."""
-    dimension = tables.DIM_CUSTOMERS
-    warehouse = with_base_tables(spark, data_dir, output_dir, tables.CUSTOMERS)
-    star_schema.build_dimension(warehouse, dimension, warehouse.read)
-    before = warehouse.read(dimension).selectExpr("customer_id", "customer_key AS previous_key")
-    changes = _merge_next(warehouse, data_dir, tables.CUSTOMERS)
-    refreshing.refresh_dimension(warehouse, dimension)
-    return (
-        with_merge_action(warehouse.read(dimension), changes, dimension.key)
-        .join(before, "customer_id", "left")
-        .select("customer_key", "previous_key", *tables.CUSTOMERS.columns, ACTION)
-    )
+    return _upserted(spark, data_dir, output_dir, tables.DIM_CUSTOMERS)
+
+
+def upsert_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The product dimension after the next batch. Only category, weight and size can update it."""
+    return _upserted(spark, data_dir, output_dir, tables.DIM_PRODUCTS)
 
 
 def merge_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -139,12 +147,11 @@ def merge_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None
     fact = tables.FACT_ORDER_ITEMS
     warehouse = with_base_tables(spark, data_dir, output_dir, *tables.SALES_TABLES)
     star_schema.build(warehouse, warehouse.read)
-    before = warehouse.read(fact).selectExpr(*_ITEM_KEY, "order_item_key AS previous_key")
-    delivered = tables.ORDER_ITEMS, tables.ORDERS, tables.CUSTOMERS
-    merging.merge_tables(warehouse, Extracts(spark, data_dir).next_batches(*delivered), NEXT_BATCH)
+    before = warehouse.read_by_key(fact).selectExpr(*_ITEM_KEY, "order_item_key AS previous_key")
+    _merge_next(warehouse, data_dir, tables.ORDER_ITEMS, tables.ORDERS, tables.CUSTOMERS)
     refreshing.refresh_star_schema(warehouse)
-    after = star_schema.read_fact(warehouse, tables.DIM_CUSTOMERS)
-    return after.join(before, _ITEM_KEY, "left").select(
+    after = warehouse.read_by_key(fact).join(before, _ITEM_KEY, "left")
+    return lookup(after, warehouse.read(tables.DIM_CUSTOMERS), "customer_key").select(
         "order_item_key",
         "previous_key",
         *_ITEM_KEY,
@@ -154,18 +161,57 @@ def merge_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None
     )
 
 
-def _merge_next(warehouse: Warehouse, data_dir: str, table: Table) -> DataFrame:
-    """Merge the next batch into a stored base table, and return the rows that changed."""
-    earlier = warehouse.version(table).number
-    staged = Extracts(warehouse.spark, data_dir).next_batch(table)
-    merging.merge_table(warehouse, table, staged, NEXT_BATCH)
-    return warehouse.changes(table, since=earlier)
+def views_around_merges(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Control totals of three views, published once, 'before' and 'after' the next batch."""
+    viewed = (*analyses.ANALYSED_TABLES, tables.ORDER_PAYMENTS)
+    warehouse = with_base_tables(spark, data_dir, output_dir, *viewed)
+    for view, _, _ in _CONTROLS.values():
+        catalog.publish_view(warehouse, view)
+
+    def totals(view: str, group: str, measure: str) -> DataFrame:
+        return spark.table(view).select(
+            F.count("*").alias("row_count"),
+            F.count_distinct(group).alias("group_count"),
+            or_zero(F.sum(measure)).cast("decimal(38,2)").alias("measure_sum"),
+        )
+
+    def all_totals() -> DataFrame:
+        return labelled_union({name: totals(*_CONTROLS[name]) for name in _CONTROLS}, "view_name")
+
+    before = materialize(all_totals())
+    _merge_next(warehouse, data_dir, *viewed)
+    phases = labelled_union({"before": before, "after": all_totals()}, "phase")
+    return phases.select("view_name", "phase", "row_count", "group_count", "measure_sum")
+
+
+def _merge_next(warehouse: Warehouse, data_dir: str, *delivered: Table) -> None:
+    staged = Extracts(warehouse.spark, data_dir).next_batches(*delivered)
+    merging.merge_tables(warehouse, staged, NEXT_BATCH)
 
 
 def _merged(spark: SparkSession, data_dir: str, output_dir: str | None, table: Table) -> DataFrame:
     warehouse = with_base_tables(spark, data_dir, output_dir, table)
-    changes = _merge_next(warehouse, data_dir, table)
-    return with_merge_action(warehouse.read(table), changes, table.key)
+    built = warehouse.version(table).revision
+    _merge_next(warehouse, data_dir, table)
+    return warehouse.read_with_actions(table, since=built)
+
+
+def _upserted(
+    spark: SparkSession, data_dir: str, output_dir: str | None, dimension: Table
+) -> DataFrame:
+    warehouse = with_base_tables(spark, data_dir, output_dir, *dimension.sources)
+    star_schema.build_dimension(warehouse, dimension, warehouse.read)
+    key, built = dimension.surrogate_key, warehouse.version(dimension).revision
+    before = warehouse.read_by_key(dimension).selectExpr(*dimension.key, f"{key} AS previous_key")
+    _merge_next(warehouse, data_dir, *dimension.sources)
+    refreshing.refresh_dimension(warehouse, dimension)
+    return (
+        warehouse.read_with_actions(dimension, since=built)
+        .join(before, list(dimension.key), "left")
+        .select(key, "previous_key", *dimension.key, *dimension.attributes, ACTION)
+    )
 
 
 def _around_update(
@@ -179,6 +225,6 @@ def _around_update(
     table = tables.ORDER_ITEMS.extended(*(f for f in tables.CALCULATED_FIELDS if f.name == column))
     items = extracts.clean(tables.ORDER_ITEMS)
     warehouse.replace(table, item_measures.with_calculated_columns(items, [column], extracts.clean))
-    before = warehouse.read(table).select(*_ITEM_KEY, F.col(column).alias(earlier_name))
+    before = warehouse.read_by_key(table).select(*_ITEM_KEY, F.col(column).alias(earlier_name))
     update()
-    return before.join(warehouse.read(table).select(*_ITEM_KEY, column), _ITEM_KEY)
+    return before.join(warehouse.read_by_key(table).select(*_ITEM_KEY, column), _ITEM_KEY)

@@ -1,13 +1,13 @@
-SELECT * EXCLUDE (is_new),
+WITH all_payments AS (SELECT * FROM stg_order_payments UNION ALL SELECT * FROM next_order_payments)
+SELECT merged.*,
     CASE
-        WHEN NOT is_new THEN 'kept'
-        WHEN count(*) OVER payment = 1 THEN 'inserted'
+        WHEN earlier.order_id IS NULL THEN 'inserted'
+        WHEN earlier = merged THEN 'kept'
         ELSE 'updated'
     END AS merge_action
 FROM (
-    SELECT *, false AS is_new FROM clean_order_payments
-    UNION ALL
-    SELECT *, true FROM batch_order_payments
-)
-WINDOW payment AS (PARTITION BY order_id, payment_sequential)
-QUALIFY row_number() OVER (payment ORDER BY payment_value DESC, is_new) = 1
+    WITH stg_order_payments AS (SELECT * FROM all_payments)
+    SELECT * FROM ({clean_order_payments})
+) merged
+LEFT JOIN clean_order_payments earlier
+    ON earlier.order_id = merged.order_id AND earlier.payment_sequential = merged.payment_sequential

@@ -1,30 +1,8 @@
-WITH delivered_lines AS (SELECT * FROM stg_order_items)
-SELECT * FROM (
-    WITH stg_orders AS (
-        SELECT * EXCLUDE (order_id, customer_id, order_status),
-            lower(rtrim(COLUMNS(['order_id', 'customer_id', 'order_status']), ' ')) AS "\0"
-        FROM filled_orders
-    ),
-    stg_order_items AS (
-        SELECT * EXCLUDE (order_id, product_id, seller_id),
-            lower(rtrim(COLUMNS(['order_id', 'product_id', 'seller_id']), ' ')) AS "\0"
-        FROM delivered_lines
-    ),
-    stg_products AS (
-        SELECT * REPLACE (
-            lower(rtrim(product_id, ' ')) AS product_id,
-            lower(rtrim(product_category_name, ' ')) AS product_category_name
-        )
-        FROM filled_products
-    ),
-    stg_customers AS (SELECT lower(rtrim(COLUMNS(*), ' ')) AS "\0" FROM filled_customers),
-    stg_sellers AS (SELECT lower(rtrim(COLUMNS(*), ' ')) AS "\0" FROM filled_sellers)
-    SELECT lower(product_category) AS product_category,
-        count(DISTINCT order_id) AS order_count, count(*) AS product_count,
-        sum(product_price)::DECIMAL(28, 2) AS product_sales,
-        sum(freight_value)::DECIMAL(28, 2) AS shipping_revenue,
-        sum(total_price)::DECIMAL(28, 2) AS total_sales
-    FROM ({sold_items})
-    GROUP BY ALL
-)
+SELECT lower(product_category) AS product_category,
+    count(DISTINCT order_id) AS order_count, count(*) AS product_count,
+    sum(product_price)::DECIMAL(28, 2) AS product_sales,
+    sum(freight_value)::DECIMAL(28, 2) AS shipping_revenue,
+    sum(total_price)::DECIMAL(28, 2) AS total_sales
+FROM sold_items_any_case
+GROUP BY ALL
 ORDER BY total_sales DESC

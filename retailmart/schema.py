@@ -20,6 +20,28 @@ MONEY = T.DecimalType(18, 2)
 WIDE_MONEY = T.DecimalType(19, 2)
 # The sum of any number of amounts.
 MONEY_SUM = T.DecimalType(28, 2)
+NAMES = T.ArrayType(STRING)
+
+# Spark's collations for texts that compare byte for byte, or but for case and trailing spaces.
+EXACT, ANY_CASE = "UTF8_BINARY", "UTF8_LCASE_RTRIM"
+
+
+def collated(schema: T.StructType, collation: str) -> T.StructType:
+    """The same columns with all texts under one collation."""
+    text = T.StringType(collation)
+    types = (text if isinstance(f.dataType, T.StringType) else f.dataType for f in schema)
+    return T.StructType([T.StructField(*column) for column in zip(schema.names, types)])
+
+
+def with_collation(rows: DataFrame, collation: str) -> DataFrame:
+    """Rows whose texts keep their spelling but compare, join, group and sort by ``collation``."""
+    return rows if collation_of(rows) == collation else rows.to(collated(rows.schema, collation))
+
+
+def collation_of(rows: DataFrame) -> str:
+    """The collation that some text column has in place of the exact one, or else the exact one."""
+    found = (f.dataType.collation for f in rows.schema if isinstance(f.dataType, T.StringType))
+    return next((collation for collation in found if collation != EXACT), EXACT)
 
 
 @dataclass(frozen=True)
@@ -34,10 +56,11 @@ class Field:
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """Every value of ``column`` must occur in the column of the same name in ``parent``."""
+    """Every value of ``column`` must occur in ``parent``, by default under the same name."""
 
     column: str
     parent: Table
+    parent_column: str | None = None
 
 
 @dataclass(frozen=True)
@@ -46,7 +69,8 @@ class Table:
 
     ``key`` identifies a row and is what updates match on; ``surrogate_key`` is a generated number
     that does so too. ``sources`` are the stored tables this one is kept in step with. With
-    ``folder_by``, each value of that column is written to its own folder.
+    ``folder_by``, each value of that column is written to its own folder. A table with a key is
+    ``bucketed`` by it, unless it is never merged into.
     """
 
     layer: str
@@ -57,6 +81,7 @@ class Table:
     foreign_keys: tuple[ForeignKey, ...] = ()
     sources: tuple[Table, ...] = ()
     folder_by: str | None = None
+    bucketed: bool = True
 
     @classmethod
     def like(cls, layer: str, name: str, schema: T.StructType) -> Table:
@@ -66,6 +91,16 @@ class Table:
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
 
+    @property
+    def title(self) -> str:
+        """The name for reports, such as 'Order Items'."""
+        return self.name.replace("_", " ").title()
+
+    @property
+    def view(self) -> str:
+        """The name in SQL."""
+        return f"{self.layer}_{self.name}"
+
     @property
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(field.name, field.type) for field in self.fields])

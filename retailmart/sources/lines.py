@@ -7,33 +7,122 @@ Spark splits into blocks however large they are, and fields are cut by expressio
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+import posixpath
+import re
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from retailmart.operators.frames import local_frame, union_all
 from retailmart.sources.feeds import Dialect
+from retailmart.storage.files import Files, as_pattern
+from retailmart.storage.scratch import temporary_folder
 
 LINES_SCHEMA = "path string, block bigint, line string"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# What Spark leaves beside the files it has written.
+SUCCESS_MARKER = "_SUCCESS"
+
+# Adds a ``file_name`` to rows that have a file's ``path``.
+Naming = Callable[[DataFrame], DataFrame]
+
+# Names of files and folders that Spark silently passes over, or cannot open.
+_UNREACHABLE = re.compile(r"(^|/)[_.]|\._COPYING_($|/)|:")
+_SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
 
 
 def read_lines(
-    reader: DataFrameReader | DataStreamReader, path: str, dialect: Dialect
+    reader: DataFrameReader | DataStreamReader, path: str | list[str], dialect: Dialect
 ) -> DataFrame:
-    """Each ``line`` of the files under ``path``, with its file's ``path`` and its ``block``."""
+    """Each ``line`` that Spark finds under ``path``, with its file's ``path`` and its ``block``."""
     text = reader.text(path, lineSep=dialect.line_ending, recursiveFileLookup=True)
     return text.selectExpr(
         "_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line"
     )
 
 
+@contextmanager
+def all_lines(spark: SparkSession, paths: Sequence[str], dialect: Dialect) -> Iterator[DataFrame]:
+    """Like :func:`read_lines`, for every file among or under ``paths``, whatever it is called.
+
+    A file that Spark would pass over for its name is read from a copy that lasts for the block. A
+    file of no bytes has one empty line. Without a header, a byte order mark is data.
+    """
+    files = Files(spark, paths[0] if paths else ".")
+    reachable, unreachable, sizes = {}, {}, {}
+    for root in map(files.qualified, paths):
+        for path, size in files.sizes_under(root).items():
+            if path == root or posixpath.basename(path) != SUCCESS_MARKER:
+                name = posixpath.basename(path) if path == root else path.removeprefix(root)
+                found = unreachable if _UNREACHABLE.search(name) else reachable
+                found[path], sizes[path] = root, size
+
+    with ExitStack() as stack:
+        empty = [(files.uri(path), 0, "") for path, size in sizes.items() if not size]
+        parts = [local_frame(spark, LINES_SCHEMA, empty)] if empty or not reachable else []
+        if reachable:
+            # Whole folders are quicker to hand over than their files, if they hold nothing else.
+            named = reachable if unreachable else set(reachable.values())
+            parts.append(read_lines(spark.read, sorted(map(as_pattern, named)), dialect))
+        if unreachable:
+            folder = stack.enter_context(temporary_folder(spark))
+            parts.append(_from_copies(spark, files, list(unreachable), folder, dialect))
+        lines = union_all(parts)
+        if not dialect.header:
+            mark = BYTE_ORDER_MARK.encode()
+            lines = _with_marks(lines, [files.uri(p) for p in sizes if files.starts_with(p, mark)])
+        yield lines
+
+
 def numbered(lines: DataFrame) -> DataFrame:
-    """Add ``position``, which orders the lines of one block. ``lines`` must not be shuffled yet.
+    """Add ``position``, which orders the lines of one block. They must still be in order.
 
     A block is read by one task from start to end, so a task that is run again numbers alike.
     """
     return lines.withColumn("position", F.monotonically_increasing_id())
 
 
-def base_name(path: Column) -> Column:
-    """The last part of a file's ``path``. That is a URI, in which '+' stands for itself."""
-    return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
+def relative_names(spark: SparkSession, paths: Sequence[str]) -> Naming:
+    """Names each file by its path below the deepest folder that holds all of ``paths``."""
+    files = Files(spark, paths[0] if paths else ".")
+    qualified = map(files.qualified, paths)
+    folders = (path if files.is_folder(path) else posixpath.dirname(path) for path in qualified)
+    common = posixpath.commonpath([re.sub(_SCHEME_AND_HOST, "/", f) for f in folders] or ["/"])
+    depth = common.rstrip("/").count("/")
+    below = F.regexp_replace("path", f"{_SCHEME_AND_HOST}(/[^/]+){{{depth}}}/", "")
+    # A path is a URI, in which '+' stands for itself.
+    name = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+    return lambda rows: rows.withColumn("file_name", name)
+
+
+def _from_copies(
+    spark: SparkSession, files: Files, paths: Sequence[str], folder: str, dialect: Dialect
+) -> DataFrame:
+    scratch, originals = Files(spark, folder), []
+    for number, path in enumerate(paths):
+        # The ending tells Spark whether the file is compressed.
+        ending = re.search(r"(\.[a-z0-9]+)?$", path)[0]
+        scratch.copy_from(files, path, f"{folder}/{number}{ending}")
+        originals.append((f"{number}{ending}", files.uri(path)))
+    lines = numbered(read_lines(spark.read, as_pattern(folder), dialect))
+    lines = lines.withColumn("copy", F.substring_index("path", "/", -1)).drop("path")
+    return _in_order(lines.join(local_frame(spark, "copy string, path string", originals), "copy"))
+
+
+def _with_marks(lines: DataFrame, marked: Sequence[str]) -> DataFrame:
+    """Put back the byte order mark that Spark strips from the start of the ``marked`` files."""
+    if not marked:
+        return lines
+    is_first = F.row_number().over(Window.partitionBy("path").orderBy("position")) == 1
+    restored = F.concat(F.when(is_first, BYTE_ORDER_MARK).otherwise(""), "line")
+    opening = F.col("path").isin(marked) & (F.col("block") == 0)
+    first_blocks = numbered(lines.where(opening)).withColumn("line", restored).drop("position")
+    return lines.where(~opening).unionByName(first_blocks)
+
+
+def _in_order(lines: DataFrame) -> DataFrame:
+    blocks = lines.repartition("path", "block").sortWithinPartitions("path", "block", "position")
+    return blocks.select("path", "block", "line")

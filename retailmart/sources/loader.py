@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailmart.concurrency import for_each, together
-from retailmart.operators.frames import empty_frame, local_frame, row_counts, union_all
+from retailmart.operators.frames import local_frame, row_counts, union_all
 from retailmart.operators.joins import matching
 from retailmart.schema import STRING, Table
 from retailmart.sources.feeds import FEEDS, Feed
-from retailmart.sources.lines import LINES_SCHEMA, base_name, read_lines
+from retailmart.sources.lines import SUCCESS_MARKER, Naming, all_lines, relative_names
 from retailmart.sources.records import FAILED, LOADED, Judgement, judge
 from retailmart.storage.files import Files
 from retailmart.storage.versions import Batch
@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 
 ALL_FEEDS = tuple(FEEDS.values())
 
+# A folder with one subfolder per feed, or the path or paths of each feed by its name.
+Delivery = str | Mapping[str, str | Sequence[str]]
+
 
 class LoadError(RuntimeError):
     """A file of a feed was refused, and with it the feed."""
@@ -41,39 +44,44 @@ class Loader:
 
     A feed that already holds ``batch`` is not loaded again. A refused file adds no rows and is
     logged. With ``strict`` it also raises :class:`LoadError`, after its rejects are written, and
-    the staging table stays as it was. ``file_name`` names a file by its path.
+    the staging table stays as it was. Every file gets an audit row, by default under its path
+    within the delivery; ``naming`` can give it another name.
     """
 
     warehouse: Warehouse
     batch: Batch | None = None
     append: bool = False
     strict: bool = False
-    file_name: Callable[[Column], Column] = base_name
+    naming: Naming | None = None
 
     def __post_init__(self) -> None:
         if self.append and not self.batch:
             raise ValueError("an append needs a batch, so that a retry adds nothing")
 
-    def load(self, feed: Feed, path: str) -> None:
-        """Load the file at ``path``, or all files under it."""
-        with _failure_logged(feed, path):
-            self.load_lines(feed, read_lines(self.warehouse.spark.read, path, feed.dialect))
+    def load(self, feed: Feed, *paths: str) -> None:
+        """Load the files at ``paths``, and all files under those that are folders."""
+        spark = self.warehouse.spark
+        with _failure_logged(feed, paths):
+            self._require(feed, paths)
+            with all_lines(spark, paths, feed.dialect) as lines:
+                self.load_lines(feed, lines, paths)
 
-    def load_all(self, folder: str, feeds: Iterable[Feed] = ALL_FEEDS) -> None:
-        """Load each feed from the subfolder of its name, all at once."""
-        for_each(self.warehouse.spark, feeds, lambda feed: self._load_delivered(feed, folder))
+    def load_all(self, delivery: Delivery, feeds: Iterable[Feed] = ALL_FEEDS) -> None:
+        """Load all feeds at once. If a path is missing, no table changes."""
+        paths = self._paths(delivery)
+        for_each(self.warehouse.spark, feeds, lambda feed: self.load(feed, *paths[feed.name]))
 
-    def load_in_order(self, folder: str) -> DataFrame:
+    def load_in_order(self, delivery: Delivery) -> DataFrame:
         """Load the feeds one by one up to the first that has a refused file; one row per feed.
 
         That feed is 'failed' and those after it 'skipped'; their staging tables are not touched.
         """
-        outcomes, stopped = [], False
+        paths, outcomes, stopped = self._paths(delivery), [], False
         for position, feed in enumerate(ALL_FEEDS, start=1):
             status, failed_file = "skipped", None
             if not stopped:
                 try:
-                    replace(self, strict=True)._load_delivered(feed, folder)
+                    replace(self, strict=True).load(feed, *paths[feed.name])
                     status = LOADED
                 except LoadError as error:
                     status, failed_file, stopped = FAILED, error.file_name, True
@@ -86,12 +94,12 @@ class Loader:
             .select("feed", "load_position", "status", "staged_rows", "failed_file")
         )
 
-    def load_lines(self, feed: Feed, lines: DataFrame) -> None:
-        """Load the lines of whole files, such as those a stream has picked up."""
+    def load_lines(self, feed: Feed, lines: DataFrame, paths: Sequence[str]) -> None:
+        """Load the lines of whole files under ``paths``, such as those a stream has picked up."""
         outputs = feed.staging, feed.rejects, feed.audit
         if all(self.warehouse.holds(table, self.batch) for table in outputs):
             return
-        with self._judge(feed, lines) as judgement:
+        with self._judge(feed, lines, paths) as judgement:
             if self.strict:
                 self._stop_at_refused_file(feed, judgement)
             batch = F.lit(self.batch and str(self.batch)).cast(STRING)
@@ -102,14 +110,16 @@ class Loader:
                 lambda: _log_troubled_files(feed, judgement),
             )
 
-    def inspect(self, folder: str, feeds: Iterable[Feed] = ALL_FEEDS) -> None:
+    def inspect(self, delivery: Delivery, feeds: Iterable[Feed] = ALL_FEEDS) -> None:
         """A trial load: write each feed's audit and rejects, and leave staging alone."""
+        spark, paths = self.warehouse.spark, self._paths(delivery)
 
         def try_out(feed: Feed) -> None:
-            with self._judge(feed, self._lines(folder, feed)) as judgement:
-                self._store_findings_only(feed, judgement)
+            with all_lines(spark, paths[feed.name], feed.dialect) as lines:
+                with self._judge(feed, lines, paths[feed.name]) as judgement:
+                    self._store_findings_only(feed, judgement)
 
-        for_each(self.warehouse.spark, feeds, try_out)
+        for_each(spark, feeds, try_out)
 
     def staged_batch(self, feed: Feed) -> DataFrame:
         """The staged rows that came with this loader's batch."""
@@ -130,22 +140,40 @@ class Loader:
         """The stored rejects of the feeds."""
         return union_all(self.warehouse.read_or_empty(feed.rejects) for feed in feeds)
 
-    def _load_delivered(self, feed: Feed, folder: str) -> None:
-        with _failure_logged(feed, folder):
-            self.load_lines(feed, self._lines(folder, feed))
-
-    def _lines(self, folder: str, feed: Feed) -> DataFrame:
-        """A delivery may lack a feed, but a missing delivery must not empty the staging layer."""
-        spark, path = self.warehouse.spark, f"{folder.rstrip('/')}/{feed.name}"
-        files = Files(spark, folder)
-        if files.exists(path):
-            return read_lines(spark.read, path, feed.dialect)
+    def _paths(self, delivery: Delivery) -> dict[str, Sequence[str]]:
+        """The paths of each feed, all of which exist. A feed may have none."""
+        named = self._subfolders(delivery) if isinstance(delivery, str) else delivery
+        if unknown := sorted(set(named) - set(FEEDS)):
+            raise ValueError(f"there are no feeds {unknown}")
+        paths = {name: named.get(name, ()) for name in FEEDS}
+        for name, given in paths.items():
+            paths[name] = [given] if isinstance(given, str) else given
+            with _failure_logged(FEEDS[name], paths[name]):
+                self._require(FEEDS[name], paths[name])
+        return paths
+
+    def _subfolders(self, folder: str) -> dict[str, str]:
+        """A delivery may lack a feed, but a wrong folder must not empty the staging layer."""
+        files, folder = Files(self.warehouse.spark, folder), folder.rstrip("/")
         if not files.exists(folder):
             raise FileNotFoundError(f"there is no delivery at {folder}")
-        return empty_frame(spark, LINES_SCHEMA)
-
-    def _judge(self, feed: Feed, lines: DataFrame) -> AbstractContextManager[Judgement]:
-        return judge(self.warehouse.spark, lines, feed, self.file_name(F.col("path")))
+        names = set(files.names(folder)) - {SUCCESS_MARKER}
+        for stray in sorted(names - set(FEEDS)):
+            log.warning("%s/%s belongs to no feed and is not loaded", folder, stray)
+        if names.isdisjoint(FEEDS) and (names or not self.append):
+            raise FileNotFoundError(f"{folder} has no subfolder for any of {', '.join(FEEDS)}")
+        return {name: f"{folder}/{name}" for name in names & set(FEEDS)}
+
+    def _require(self, feed: Feed, paths: Sequence[str]) -> None:
+        files = Files(self.warehouse.spark, paths[0] if paths else ".")
+        if missing := [path for path in paths if not files.exists(path)]:
+            raise FileNotFoundError(f"cannot load {feed.staging}: missing {', '.join(missing)}")
+
+    def _judge(
+        self, feed: Feed, lines: DataFrame, paths: Sequence[str]
+    ) -> AbstractContextManager[Judgement]:
+        spark = self.warehouse.spark
+        return judge(spark, lines, feed, self.naming or relative_names(spark, paths))
 
     def _stop_at_refused_file(self, feed: Feed, judgement: Judgement) -> None:
         refused = judgement.files.where(F.col("status") == FAILED).orderBy("file_name").first()
@@ -164,12 +192,12 @@ class Loader:
 
 
 @contextmanager
-def _failure_logged(feed: Feed, path: str) -> Iterator[None]:
+def _failure_logged(feed: Feed, paths: Sequence[str]) -> Iterator[None]:
     """Spark's own errors do not tell which of several feeds was being loaded."""
     try:
         yield
     except Exception as error:
-        log.error("loading %s from %s failed: %s", feed.staging, path, error)
+        log.error("loading %s from %s failed: %s", feed.staging, ", ".join(paths), error)
         raise
 
 

@@ -18,7 +18,7 @@ from retailmart.operators.joins import lookup
 from retailmart.schema import STRING
 from retailmart.sources import quoting
 from retailmart.sources.feeds import Feed
-from retailmart.sources.lines import numbered
+from retailmart.sources.lines import Naming, numbered
 from retailmart.storage.scratch import temporary_copy
 
 # What can become of a file.
@@ -48,10 +48,8 @@ class Judgement:
 
 
 @contextmanager
-def judge(
-    spark: SparkSession, lines: DataFrame, feed: Feed, file_name: Column
-) -> Iterator[Judgement]:
-    """Parse ``lines`` once, into scratch storage. ``file_name`` derives a name from ``path``."""
+def judge(spark: SparkSession, lines: DataFrame, feed: Feed, naming: Naming) -> Iterator[Judgement]:
+    """Parse ``lines`` once, into scratch storage."""
     with ExitStack() as copies:
 
         def stored(rows: DataFrame) -> DataFrame:
@@ -64,7 +62,7 @@ def judge(
         else:
             records = lines.withColumn("unreadable", F.lit(False))
         typed = stored(_typed_records(records, feed))
-        yield Judgement(typed, stored(_file_verdicts(typed, feed, file_name)))
+        yield Judgement(typed, stored(naming(_file_verdicts(typed, feed))))
 
 
 def _typed_records(records: DataFrame, feed: Feed) -> DataFrame:
@@ -136,7 +134,7 @@ def _reason(feed: Feed) -> Column:
     )
 
 
-def _file_verdicts(typed: DataFrame, feed: Feed, file_name: Column) -> DataFrame:
+def _file_verdicts(typed: DataFrame, feed: Feed) -> DataFrame:
     """The audit row of each file, and the position of its ``header`` if the dialect has one."""
     header = F.when(F.lit(feed.dialect.header), F.min("position"))
 
@@ -156,7 +154,6 @@ def _file_verdicts(typed: DataFrame, feed: Feed, file_name: Column) -> DataFrame
     )
     return per_file.select(
         F.lit(feed.name).alias("feed"),
-        file_name.alias("file_name"),
         "path",
         status.alias("status"),
         F.when(status == FAILED, 0).otherwise(F.col("good_rows")).alias("loaded_rows"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -9,6 +10,11 @@ from contextlib import closing, contextmanager
 from pyspark.sql import SparkSession
 
 
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches just this path. Spark's readers take every path for one."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Files:
     """Access to the file system that holds ``location``."""
 
@@ -23,6 +29,10 @@ class Files:
         """The absolute form of a path, with its scheme."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def uri(self, path: str) -> str:
+        """A qualified path with its special characters escaped."""
+        return self._path(path).toUri().toString()
+
     def size(self, path: str) -> int:
         """The bytes of a file, or of all files under a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
@@ -30,6 +40,25 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._system.isDirectory(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The names of a folder's files and subfolders, sorted."""
+        entries = self._system.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def sizes_under(self, path: str) -> dict[str, int]:
+        """The qualified path and size of a file, or of all files under a folder, hidden or not."""
+        sizes, pending = {}, [self._path(path)]
+        while pending:
+            for entry in self._system.listStatus(pending.pop()):
+                if entry.isDirectory():
+                    pending.append(entry.getPath())
+                else:
+                    sizes[entry.getPath().toString()] = entry.getLen()
+        return sizes
+
     def subfolders(self, folder: str) -> list[str]:
         """The names of a folder's subfolders, sorted; none if the folder is missing."""
         if not self.exists(folder):
@@ -59,6 +88,16 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
+    def copy_from(self, others: Files, source: str, target: str) -> None:
+        """Create a file with the content of one on another file system, or on this one."""
+        with closing(others._open(source)) as content:
+            with closing(self._system.create(self._path(target), False)) as stream:
+                content.transferTo(stream)
+
+    def starts_with(self, path: str, prefix: bytes) -> bool:
+        with closing(self._open(path)) as stream:
+            return bytes(stream.readNBytes(len(prefix))) == prefix
+
     def read_text(self, path: str) -> str:
         with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -70,6 +109,12 @@ class Files:
             stream.write(bytearray(content))
         self.move(pending, path)
 
+    def _open(self, path: str):
+        # The checksums of the local file system fail on a name with a colon.
+        is_local = self._system.getUri().getScheme() == "file"
+        system = self._system.getRawFileSystem() if is_local else self._system
+        return system.open(self._path(path))
+
     def _new_folder(self, parent: str) -> str:
         folder = f"{parent.rstrip('/')}/retailmart-{uuid.uuid4().hex}"
         self.make_folder(folder)

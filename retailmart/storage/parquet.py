@@ -2,29 +2,92 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retailmart.operators.frames import empty_frame
-from retailmart.storage.files import Files
+from retailmart.storage.files import Files, as_pattern
 
+# How Spark ends the name of a bucket's file.
+_BUCKET_FILE = re.compile(r"_(\d+)\.c\d+\.[\w.]*parquet$")
 
-def scan(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
-    """The rows of all files under the folders, which may be none."""
-    if not folders:
+
+@dataclass(frozen=True)
+class Buckets:
+    """Spark's own bucketing of files by the hash of ``key``.
+
+    Spark offers it only through its catalog, so each read or write names an external table there
+    for as long as it takes. Dropping such a table leaves its files alone.
+    """
+
+    count: int
+    key: Sequence[str]
+
+    def of_row(self) -> Column:
+        return F.pmod(F.hash(*self.key), F.lit(self.count))
+
+    def of_files(self, files: Files, parent: str, paths: Sequence[str]) -> dict[str, int]:
+        """The bucket of each file that is among ``paths`` or in a folder among them."""
+        folders = [path for path in paths if not _BUCKET_FILE.search(path)]
+        inside = [f"{path}/{name}" for path in folders for name in files.names(f"{parent}/{path}")]
+        found = filter(None, map(_BUCKET_FILE.search, [*paths, *inside]))
+        return {match.string: int(match[1]) for match in found}
+
+    def write(self, rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+        location = Files(rows.sparkSession, folder).qualified(folder)
+        with _passing_table(rows.sparkSession) as name:
+            writer = rows.write.bucketBy(self.count, *self.key)
+            writer.saveAsTable(name, "parquet", partitionBy=partition_by, path=location)
+
+    def scan(
+        self, spark: SparkSession, schema: StructType, parent: str, paths: Sequence[str]
+    ) -> DataFrame:
+        """The rows of some files and folders under ``parent``, one partition for each bucket."""
+        location = f"{as_pattern(Files(spark, parent).qualified(parent))}/{{{','.join(paths)}}}"
+        literal = re.sub(r"['\\]", r"\\\g<0>", location)
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+        with _passing_table(spark) as name:
+            spark.sql(
+                f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{literal}' "
+                f"CLUSTERED BY ({', '.join(self.key)}) INTO {self.count} BUCKETS"
+            )
+            return spark.table(name)
+
+
+def scan(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    """The rows of some files, or of all files under some folders. There may be none."""
+    if not paths:
         return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+    return spark.read.schema(schema).parquet(*map(as_pattern, paths), recursiveFileLookup=True)
 
 
-def write_split(rows: DataFrame, flag: str, folder: str) -> tuple[str, str]:
+def write_split(
+    rows: DataFrame, flag: str, folder: str, buckets: Buckets | None = None
+) -> tuple[str, str]:
     """Write rows in one pass to two subfolders: those whose ``flag`` is true, and the rest."""
     decided = rows.withColumn(flag, F.coalesce(flag, F.lit(False)))
-    decided.write.parquet(folder, partitionBy=flag)
+    if buckets:
+        buckets.write(decided, folder, flag)
+    else:
+        decided.write.parquet(folder, partitionBy=flag)
     parts = f"{folder}/{flag}=true", f"{folder}/{flag}=false"
     files = Files(rows.sparkSession, folder)
     for part in parts:
         files.make_folder(part)
     return parts
+
+
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    name = f"retailmart_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

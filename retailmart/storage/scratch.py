@@ -10,8 +10,9 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _session_folders: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
 _lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,16 +46,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result.
 
     The copy is Parquet rather than an RDD checkpoint, so readers can still skip columns and
-    Spark knows its true size when it decides whether to broadcast it.
+    Spark knows its true size when it decides whether to broadcast it. It lasts to the end of the
+    enclosing :func:`scratch_scope`, or else of the application.
     """
     spark = rows.sparkSession
-    return _copy(spark, rows, scratch_path(spark, "rows"))
+    return _copy(spark, rows, _new_copy(spark))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Removes all that is materialized within the block when it ends."""
+    with temporary_folder(spark) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+def result_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove all that it materialized on the way."""
+    folder = _new_copy(spark)
+    with scratch_scope(spark):
+        return _copy(spark, compute(), folder)
 
 
 @contextmanager
 def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but read through ``spark`` and removed when the block ends."""
-    with _temporary_folder(spark) as folder:
+    with temporary_folder(spark) as folder:
         yield _copy(spark, rows, f"{folder}/rows")
 
 
@@ -61,22 +82,27 @@ def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
 def temporary_split(rows: DataFrame, condition: Column) -> Iterator[list[DataFrame]]:
     """Temporary copies of the rows that meet ``condition`` and of the others, from one pass."""
     spark = rows.sparkSession
-    with _temporary_folder(spark) as folder:
+    with temporary_folder(spark) as folder:
         parts = write_split(rows.withColumn("selected", condition), "selected", f"{folder}/rows")
         yield [scan(spark, rows.schema, [part]) for part in parts]
 
 
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new shared folder that is removed when the block ends."""
+    parent = _own_folder(spark)
+    return Files(spark, parent).temporary_folder(parent)
+
+
+def _new_copy(spark: SparkSession) -> str:
+    return f"{_scope.get() or _own_folder(spark)}/rows-{uuid.uuid4().hex}"
+
+
 def _copy(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     # Dictionaries of ids cost more time than a short-lived copy can win back.
     rows.write.option("parquet.enable.dictionary", False).parquet(folder)
     return scan(spark, rows.schema, [folder])
 
 
-def _temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
-    parent = _own_folder(spark)
-    return Files(spark, parent).temporary_folder(parent)
-
-
 def _own_folder(spark: SparkSession) -> str:
     with _lock:
         if spark not in _session_folders:

@@ -1,12 +1,12 @@
-"""The small numbered records that say which folders make up a table."""
+"""The small numbered records that say which files make up a table."""
 
 from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass, field, replace
-from enum import Enum
 from typing import NamedTuple
 
+from retailmart.schema import EXACT
 from retailmart.storage.files import Files
 
 
@@ -20,30 +20,26 @@ class Batch(NamedTuple):
         return f"{self.source}#{self.number}"
 
 
-class Operation(str, Enum):
-    """How a version came about. A rewrite stores the same rows anew."""
-
-    REPLACE = "replace"
-    APPEND = "append"
-    UPSERT = "upsert"
-    REWRITE = "rewrite"
-
-
 @dataclass(frozen=True)
 class Version:
     """A table after one write. Number 0 stands for the time before the first."""
 
     number: int = 0
-    operation: Operation = Operation.REPLACE
+    # Counts the writes that changed rows; storing the same rows anew is not one of them.
+    revision: int = 0
+    # Every change after this revision is an upserted row that says so itself.
+    stamped_since: int = 0
     # The stored columns, as Spark writes a schema in JSON.
     schema: dict = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
-    folders: list[str] = field(default_factory=list)
-    # Folders of upserts that readers apply on top of ``folders``, oldest first.
-    changes: list[str] = field(default_factory=list)
+    collation: str = EXACT
+    # How many buckets the files are dealt into by key; 0 if they are not.
+    buckets: int = 0
+    # The table's files, or whole folders of them.
+    paths: list[str] = field(default_factory=list)
     # The last number written from each source of batches.
     batches: dict[str, int] = field(default_factory=dict)
-    # The version of each source table that this one reflects.
+    # The revision of each source that the table reflects. In a release, each table's version.
     sources: dict[str, int] = field(default_factory=dict)
     # Surrogate keys up to here are spent, even if their rows have been deleted since.
     spent_keys: int = 0

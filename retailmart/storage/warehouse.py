@@ -2,21 +2,23 @@
 
 Spark's own overwrite deletes a table before it writes the new one, and Parquet knows neither
 constraints nor ``MERGE``. So every write here goes to a new folder, is checked against the table's
-constraints, and only then becomes visible through a record that lists the table's folders::
+constraints, and only then becomes visible through a record that points to the table's files::
 
     <root>/<layer>/<table>/data/<id>/part-*.parquet
     <root>/<layer>/<table>/versions/00000007.json
 
+Those files are the table, with nothing to apply on reading. A table with a key is bucketed by it.
 A stop at any point leaves the previous version in force. Nothing is overwritten or deleted, so a
 reader is never disturbed by a writer. One job at a time writes to a table and its sources.
 """
 
 from __future__ import annotations
 
+import copy
 import dataclasses
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,25 +26,26 @@ from pyspark.sql.types import StructType
 
 from retailmart.concurrency import together
 from retailmart.operators.constraints import enforce
-from retailmart.operators.merge import ACTION, DELETED, latest_changes
-from retailmart.schema import BIGINT, BOOLEAN, STRING, Field, Table
-from retailmart.session import apply_defaults
+from retailmart.operators.merge import ACTION, DELETED, KEPT, apply_changes
+from retailmart.schema import BIGINT, BOOLEAN, EXACT, STRING, Field, Table, collated, collation_of
+from retailmart.session import apply_defaults, shuffle_partitions
 from retailmart.storage.files import Files
-from retailmart.storage.parquet import scan, write_split
-from retailmart.storage.versions import Batch, Operation, Version, VersionLog
+from retailmart.storage.parquet import Buckets, scan, write_split
+from retailmart.storage.scratch import temporary_copy
+from retailmart.storage.versions import Batch, Version, VersionLog
 
 log = logging.getLogger(__name__)
 
-# Readers have to apply upserts, so after this many the table is written out whole again.
-MAX_PENDING_CHANGES = 16
-
-_CHANGE_FIELDS = (Field(ACTION, STRING), Field("_version", BIGINT))
+# Two audit columns that a row gets when it is upserted: how, and in which revision of its table.
+_CHANGED_IN = "changed_in"
+_STAMPS = (Field(ACTION, STRING), Field(_CHANGED_IN, BIGINT))
 
 
 class Warehouse:
     """The tables under one root folder.
 
-    A write that is given a :class:`Batch` which the table already holds does nothing.
+    A write that is given a :class:`Batch` which the table already holds does nothing. A table's
+    texts are read under the collation that they had when it was built.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -50,6 +53,27 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._files = Files(spark, root)
         self._logs: dict[str, VersionLog] = {}
+        self._sees_unreleased = False
+
+    @property
+    def in_progress(self) -> Warehouse:
+        """The warehouse as its builder sees it, with the writes that await a :meth:`release`."""
+        builders_view = copy.copy(self)
+        builders_view._sees_unreleased = True
+        return builders_view
+
+    def release(self, tables: Sequence[Table]) -> None:
+        """Show readers the latest versions of one layer's tables, all with one pointer change.
+
+        From then on they see no other table or version in that layer until the next release.
+        """
+        releases = self._releases(tables[0].layer)
+        numbers = {str(table): self._log(table).latest().number for table in tables}
+        current = releases.latest()
+        if current.sources != numbers:
+            releases.add(Version(current.number + 1, sources=numbers))
+        for table in tables:
+            self._renew_view(table)
 
     def tables(self) -> list[Table]:
         """Every published table, with its stored columns and key."""
@@ -61,18 +85,14 @@ class Warehouse:
         return [self.as_stored(table) for table in found if self.exists(table)]
 
     def unused_folders(self) -> list[str]:
-        """Data folders that neither a table nor one kept in step with it still reads.
+        """Data folders that no table reads any more.
 
         Replaced versions and stopped writes leave them. They may be removed while no job runs.
         """
-        tables = self.tables()
-        reflected = [self.version(table).sources for table in tables]
         unused = []
-        for table in tables:
-            latest = self.version(table).number
-            oldest = min(sources.get(str(table), latest) for sources in reflected)
-            needed = self._versions_after(table, max(oldest - 1, 0))
-            used = {folder.split("/")[1] for v in needed for folder in v.folders + v.changes}
+        for table in self.in_progress.tables():
+            paths = self.version(table).paths + self.in_progress.version(table).paths
+            used = {path.split("/")[1] for path in paths}
             data = f"{self._home(table)}/data"
             written = self._files.subfolders(data)
             unused += [f"{data}/{name}" for name in written if name not in used]
@@ -80,22 +100,23 @@ class Warehouse:
 
     def version(self, table: Table) -> Version:
         """The version of a table that is in force."""
-        return self._log(table).latest()
+        if self._sees_unreleased or not (release := self._releases(table.layer).latest()).number:
+            return self._log(table).latest()
+        return self._log(table).get(release.sources.get(str(table), 0))
 
     def exists(self, table: Table) -> bool:
         return self.version(table).number > 0
 
     def holds(self, table: Table, batch: Batch | None) -> bool:
         """Whether ``batch`` has been written to the table."""
-        return bool(batch) and self.version(table).batches.get(batch.source, -1) >= batch.number
-
-    def is_current(self, table: Table) -> bool:
-        """Whether no source of ``table`` has been written since the table itself."""
-        return self.version(table).sources == self._source_versions(table)
+        if batch is None:
+            return False
+        return self._log(table).latest().batches.get(batch.source, -1) >= batch.number
 
-    def seen_number(self, table: Table, source: Table) -> int:
-        """The number of the version that ``source`` had when ``table`` was last written."""
-        return self.version(table).sources.get(str(source), 0)
+    def changed_sources(self, table: Table) -> list[Table]:
+        """The sources of ``table`` whose rows have changed since it was written."""
+        seen = self.version(table).sources
+        return [s for s in table.sources if seen.get(str(s)) != self.version(s).revision]
 
     def as_stored(self, table: Table) -> Table:
         """``table`` with its stored key, and any stored columns that it does not declare."""
@@ -108,45 +129,47 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The declared columns of a table as it is now; later writes do not show in the result."""
-        version = self.version(table)
-        if not version.number:
-            raise FileNotFoundError(f"{table} has not been written to {self.root}")
-        return self._rows(table, version)
+        return self._scan(table, self._existing(table))
+
+    def read_by_key(self, table: Table) -> DataFrame:
+        """Like :meth:`read`, but a join or grouping on the table's key will not shuffle it."""
+        return self._scan_by_key(table, self._existing(table))
 
     def read_by_name(self, layer: str, name: str) -> DataFrame:
         """All stored columns of a table, for readers that do not have its declaration."""
         return self.read(self.as_stored(Table(layer, name)))
 
     def read_or_empty(self, table: Table) -> DataFrame:
-        """Like :meth:`read`, with no rows for a table that was never written."""
-        return self._rows(table, self.version(table))
-
-    def read_as_seen_by(self, table: Table, source: Table) -> DataFrame:
-        """``source`` as it was when ``table`` was last written."""
-        return self._rows(source, self._log(source).get(self.seen_number(table, source)))
-
-    def changes(self, table: Table, since: int) -> DataFrame:
-        """The rows upserted after version ``since``, with their ``merge_action``."""
-        later = self._versions_after(table, since)
-        folders = [v.changes[-1] for v in later if v.operation == Operation.UPSERT]
-        return self._scan(table.extended(Field(ACTION, STRING)), folders)
-
-    def unseen_keys(self, table: Table, source: Table) -> DataFrame:
-        """Keys of ``source``, with repeats, that may have changed since ``table`` was written."""
-        seen = self.seen_number(table, source)
-        if any(v.operation == Operation.REPLACE for v in self._versions_after(source, seen)):
-            touched = self.read_as_seen_by(table, source).unionByName(self.read(source))
-        else:
-            touched = self.changes(source, seen)
-        return touched.select(*source.key)
+        """Like :meth:`read_by_key`, with no rows for a table that was never written."""
+        return self._scan_by_key(table, self.version(table))
+
+    def read_with_actions(self, table: Table, since: int) -> DataFrame:
+        """Each row with its last ``merge_action`` after revision ``since``, or else 'kept'."""
+        action = F.when(F.col(_CHANGED_IN) > since, F.col(ACTION)).otherwise(KEPT)
+        rows = self.read_by_key(table.extended(*_STAMPS))
+        return rows.select(*table.columns, action.alias(ACTION))
+
+    def unseen_rows(self, table: Table, source: Table) -> DataFrame | None:
+        """The rows of ``source`` that were upserted since ``table`` was written.
+
+        None if that is not all: the source has been rebuilt or has lost rows since.
+        """
+        seen = self.version(table).sources.get(str(source), 0)
+        if seen < self.version(source).stamped_since:
+            return None
+        rows = self.read(source.extended(*_STAMPS))
+        return rows.where((F.col(_CHANGED_IN) > seen) & (F.col(ACTION) != KEPT))[source.columns]
+
+    def expose(self, table: Table) -> None:
+        """Give the table a view ``<layer>_<name>`` that follows all writes of this session."""
+        self.read_by_name(table.layer, table.name).createOrReplaceTempView(table.view)
+        self.spark.conf.set(_view_setting(table), self.root)
 
     def replace(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole content of the table. Earlier batches may then come again."""
         if not self.holds(table, batch):
-            draft = self._draft(table, Operation.REPLACE)
-            draft = draft.having(folders=[self.write_files(table, rows)])
-            self._audit(table, draft)
-            self._publish(table, draft, batch)
+            draft = self._replacement(table, rows)
+            self._publish(table, self._written(table, _dealt(rows, draft), draft), batch)
 
     def replace_except(
         self,
@@ -162,53 +185,57 @@ class Warehouse:
         """
         if self.holds(table, batch):
             return
-        draft, home = self._draft(table, Operation.REPLACE), self._home(table)
+        draft, home = self._replacement(table, rows), self._home(table)
         flagged = table.extended(Field("refused", BOOLEAN))
-        rows = flagged.conform(rows.withColumn("refused", refused))
-        others, kept = write_split(rows, "refused", f"{home}/{_new_folder()}")
-        draft = draft.having(folders=[kept.removeprefix(f"{home}/")])
+        rows = _dealt(flagged.conform(rows.withColumn("refused", refused)), draft)
+        folders = write_split(rows, "refused", f"{home}/{_new_folder()}", _buckets(draft))
+        others, kept = (draft.having(paths=[f.removeprefix(f"{home}/")]) for f in folders)
         together(
             self.spark,
-            lambda: self._audit(table, draft),
-            lambda: set_aside(scan(self.spark, table.schema, [others])),
+            lambda: self._audit(table, kept),
+            lambda: set_aside(self._scan(table, others)),
         )
-        self._publish(table, draft, batch)
+        self._publish(table, kept, batch)
 
     def append(self, table: Table, rows: DataFrame, batch: Batch) -> None:
         """Add ``rows`` to a table without constraints, leaving its files as they are."""
         if table.key or table.required or table.foreign_keys:
             raise ValueError(f"{table} has constraints; use upsert")
         if not self.holds(table, batch):
-            draft = self._draft(table, Operation.APPEND)
-            folders = [*draft.folders, self.write_files(table, rows)]
-            self._publish(table, draft.having(folders=folders), batch)
+            draft = self._successor(table, rows)
+            paths = [*draft.paths, self.write_files(table, rows)]
+            self._publish(table, draft.having(paths=paths), batch)
 
     def upsert(
         self, table: Table, changes: DataFrame, batch: Batch | None = None, spent_keys: int = 0
     ) -> None:
         """Insert or replace rows by key; the ``merge_action`` 'deleted' removes the key instead.
 
-        Only the changes are written and audited, since the other rows were audited before.
+        Only the changes are shuffled, and only the buckets they fall into are written anew.
         """
         if self.holds(table, batch):
             return
-        draft = self._draft(table, Operation.UPSERT)
-        numbered = changes.withColumn("_version", F.lit(draft.number))
-        folder = self.write_files(table.extended(*_CHANGE_FIELDS), numbered)
-        self._audit(table, Version(changes=[folder]), on_top_of=draft)
+        draft, stamped = self._successor(table, changes), table.extended(*_STAMPS)
+        changes = stamped.conform(changes.withColumn(_CHANGED_IN, F.lit(draft.revision)))
+        with temporary_copy(self.spark, changes) as changes:
+            affected, untouched, deletes = self._affected(table, draft, changes)
+            stored = self._scan_by_key(stamped, affected)
+            merged = apply_changes(stored, changes.to(stored.schema), table.key)
+            rows = merged if affected.paths else _dealt(merged, draft)
+            written = draft.having(paths=[self.write_files(stamped, rows, _buckets(draft))])
+        self._audit(table, written, beside=untouched)
         draft = draft.having(
-            changes=[*draft.changes, folder],
-            sources=self._source_versions(table),
+            paths=untouched.paths + written.paths,
+            stamped_since=draft.revision if deletes else draft.stamped_since,
+            sources=self._source_revisions(table),
             spent_keys=max(spent_keys, draft.spent_keys),
         )
         self._publish(table, draft, batch)
-        if len(draft.changes) >= MAX_PENDING_CHANGES:
-            self.compact(table)
 
     def compact(self, table: Table) -> None:
-        """Write a table out as one folder of plain Parquet files. Its rows stay the same."""
-        table, current = self.as_stored(table), self.version(table)
-        if current.changes or len(current.folders) > 1:
+        """Gather a table's files in one folder. Its rows stay the same."""
+        table = self.as_stored(table)
+        if len(self.version(table).paths) > 1:
             self.rewrite(table, self.read(table))
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
@@ -216,72 +243,140 @@ class Warehouse:
 
         Unlike :meth:`replace`, this keeps the record of batches and is no change to dependents.
         """
-        draft = self._draft(table, Operation.REWRITE)
-        draft = draft.having(folders=[self.write_files(table, rows)], changes=[])
-        self._audit(table, draft)
-        self._publish(table, draft, None)
-
-    def write_files(self, table: Table, rows: DataFrame) -> str:
+        current, releases = self.version(table), self._releases(table.layer)
+        layout = self._replacement(table, rows)
+        if layout.number != current.number + 1:
+            raise ValueError(f"{table} is being rebuilt; finish that first")
+        draft = current.having(number=layout.number, schema=layout.schema, buckets=layout.buckets)
+        draft = draft.having(stamped_since=current.revision)
+        self._publish(table, self._written(table, _dealt(rows, draft), draft), None)
+        if (release := releases.latest()).number:
+            numbers = {**release.sources, str(table): draft.number}
+            releases.add(Version(release.number + 1, sources=numbers))
+
+    def write_files(self, table: Table, rows: DataFrame, buckets: Buckets | None = None) -> str:
         """Write rows to a new folder of the table, which no reader sees yet; returns its name."""
         folder, rows = _new_folder(), table.conform(rows)
-        writer = rows.write
-        if table.folder_by:
-            labelled = rows.withColumn("source", F.url_encode(table.folder_by))
-            writer = labelled.write.partitionBy("source")
-        writer.parquet(f"{self._home(table)}/{folder}")
+        target = f"{self._home(table)}/{folder}"
+        if buckets:
+            buckets.write(rows, target)
+        elif table.folder_by:
+            labelled = rows.withColumn("source", _folder_name(F.col(table.folder_by)))
+            labelled.write.parquet(target, partitionBy="source")
+        else:
+            rows.write.parquet(target)
         return folder
 
-    def _rows(self, table: Table, version: Version) -> DataFrame:
-        if not version.changes:
-            return self._scan(table, version.folders)
-        changes = latest = self._scan(table.extended(*_CHANGE_FIELDS), version.changes)
-        if len(version.changes) > 1:
-            latest = latest_changes(changes, table.key, "_version")
-        rows = latest.where(F.col(ACTION) != DELETED).select(table.columns)
-        if not version.folders:
-            return rows
-        earlier = self._scan(table, version.folders)
-        return rows.unionByName(earlier.join(changes, list(table.key), "left_anti"))
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        return scan(self.spark, table.schema, [f"{self._home(table)}/{name}" for name in folders])
-
-    def _draft(self, table: Table, operation: Operation) -> Version:
-        """The next version of a table, before the folders of the ``operation`` are put in."""
-        current, schema = self.version(table), table.schema.jsonValue()
-        if operation == Operation.REPLACE:
-            current = Version(current.number, sources=self._source_versions(table))
-        elif operation != Operation.REWRITE and current.number and current.schema != schema:
+    def _existing(self, table: Table) -> Version:
+        version = self.version(table)
+        if not version.number:
+            raise FileNotFoundError(f"{table} has not been written to {self.root}")
+        return version
+
+    def _scan(self, table: Table, version: Version) -> DataFrame:
+        paths = [f"{self._home(table)}/{path}" for path in version.paths]
+        return scan(self.spark, collated(table.schema, version.collation), paths)
+
+    def _scan_by_key(self, table: Table, version: Version) -> DataFrame:
+        if not (version.buckets and version.paths):
+            return self._scan(table, version)
+        return _buckets(version).scan(self.spark, table.schema, self._home(table), version.paths)
+
+    def _replacement(self, table: Table, rows: DataFrame) -> Version:
+        """The next version of a table that is built anew, before its paths are put in."""
+        current, collation = self._log(table).latest(), collation_of(rows)
+        # Spark buckets by a key's bytes, which would part the spellings of one key.
+        is_bucketed = table.key and table.bucketed and collation == EXACT
+        return Version(
+            number=current.number + 1,
+            revision=current.revision + 1,
+            stamped_since=current.revision + 1,
+            schema=table.schema.jsonValue(),
+            key=list(table.key),
+            collation=collation,
+            buckets=shuffle_partitions(self.spark) if is_bucketed else 0,
+            sources=self._source_revisions(table),
+        )
+
+    def _successor(self, table: Table, rows: DataFrame) -> Version:
+        """The next version of a table that is added to, still with the paths it has now."""
+        current = self._log(table).latest()
+        if not current.number:
+            return self._replacement(table, rows)
+        if current.schema != table.schema.jsonValue():
             stored = StructType.fromJson(current.schema).simpleString()
             raise ValueError(f"{table} is stored with other columns: {stored}")
-        number, key = current.number + 1, list(table.key)
-        return current.having(number=number, operation=operation, schema=schema, key=key)
+        return current.having(number=current.number + 1, revision=current.revision + 1)
+
+    def _affected(
+        self, table: Table, version: Version, changes: DataFrame
+    ) -> tuple[Version, Version, bool]:
+        """The part of a version that changes fall into, the rest, and whether any deletes."""
+        buckets, home = _buckets(version), self._home(table)
+        by_bucket = changes.groupBy((buckets.of_row() if buckets else F.lit(0)).alias("bucket"))
+        deletes = dict(by_bucket.agg(F.bool_or(F.col(ACTION) == DELETED)).collect())
+        affected, untouched = version.paths, []
+        if buckets and len(deletes) < buckets.count:
+            bucket_of = buckets.of_files(self._files, home, version.paths)
+            affected = [path for path, bucket in bucket_of.items() if bucket in deletes]
+            untouched = [path for path, bucket in bucket_of.items() if bucket not in deletes]
+        parts = version.having(paths=affected), version.having(paths=untouched)
+        return *parts, any(deletes.values())
+
+    def _written(self, table: Table, rows: DataFrame, draft: Version) -> Version:
+        draft = draft.having(paths=[self.write_files(table, rows, _buckets(draft))])
+        self._audit(table, draft)
+        return draft
 
-    def _audit(self, table: Table, draft: Version, on_top_of: Version | None = None) -> None:
-        parents = {link.parent: self.read(link.parent) for link in table.foreign_keys}
-        stored = self._rows(table, on_top_of) if on_top_of and table.surrogate_key else None
-        enforce(self._rows(table, draft), table, parents, stored)
+    def _audit(self, table: Table, draft: Version, beside: Version = Version()) -> None:
+        parents = {link.parent: self.in_progress.read(link.parent) for link in table.foreign_keys}
+        others = self._scan(table, beside) if beside.paths and table.surrogate_key else None
+        enforce(self._scan_by_key(table, draft), table, parents, others)
 
     def _publish(self, table: Table, draft: Version, batch: Batch | None) -> None:
         if batch:
             draft = draft.having(batches={**draft.batches, batch.source: batch.number})
         self._log(table).add(draft)
+        self._renew_view(table)
         log.info("published %s version %d", table, draft.number)
 
-    def _versions_after(self, table: Table, number: int) -> list[Version]:
-        numbers = range(number + 1, self.version(table).number + 1)
-        return [self._log(table).get(later) for later in numbers]
+    def _renew_view(self, table: Table) -> None:
+        if self.spark.conf.get(_view_setting(table), None) == self.root:
+            Warehouse(self.spark, self.root).expose(table)
 
-    def _source_versions(self, table: Table) -> dict[str, int]:
-        return {str(source): self.version(source).number for source in table.sources}
+    def _source_revisions(self, table: Table) -> dict[str, int]:
+        return {str(source): self._log(source).latest().revision for source in table.sources}
 
     def _log(self, table: Table) -> VersionLog:
-        folder = f"{self._home(table)}/versions"
+        return self._log_in(f"{self._home(table)}/versions")
+
+    def _releases(self, layer: str) -> VersionLog:
+        return self._log_in(f"{self.root}/{layer}/_releases")
+
+    def _log_in(self, folder: str) -> VersionLog:
         return self._logs.setdefault(folder, VersionLog(self._files, folder))
 
     def _home(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
 
+def _buckets(version: Version) -> Buckets | None:
+    return Buckets(version.buckets, version.key) if version.buckets else None
+
+
+def _dealt(rows: DataFrame, version: Version) -> DataFrame:
+    """Rows in one task per bucket, so that each bucket gets one file."""
+    return rows.repartition(version.buckets, *version.key) if version.buckets else rows
+
+
+def _folder_name(value: Column) -> Column:
+    """A short, plain value as it is; any other by its hash, which every file system can take."""
+    return F.when(value.rlike(r"\A[\w.-]{1,100}\z"), value).otherwise(F.sha1(value))
+
+
+def _view_setting(table: Table) -> str:
+    return f"spark.retailmart.view.{table.view}"
+
+
 def _new_folder() -> str:
     return f"data/{uuid.uuid4().hex}"

@@ -10,9 +10,10 @@ from retailmart.operators.frames import union_all
 from retailmart.operators.merge import as_changes
 from retailmart.plans import cleaning
 from retailmart.schema import Table
-from retailmart.storage.scratch import temporary_copy
+from retailmart.storage.scratch import materialize
 from retailmart.storage.versions import Batch
 from retailmart.storage.warehouse import Warehouse
+from retailmart.streaming.journal import narrowed
 from retailmart.streaming.runner import StreamJob, stateful_job
 
 
@@ -44,7 +45,9 @@ def _set_aside(
     if cleaning.RULES[table].highest:
         warehouse.append(quarantine, cleaning.quarantined(arrived, table), batch)
         return
-    suspects = arrived.unionByName(warehouse.read_or_empty(table))
-    # From the copy Spark sees how few the conflicts are before it would shuffle the whole table.
-    with temporary_copy(warehouse.spark, verdicts.where("conflicting")) as conflicts:
-        warehouse.append(quarantine, cleaning.quarantined(suspects, table, conflicts), batch)
+    conflicts = materialize(verdicts.where("conflicting"))
+    suspects = arrived
+    if not conflicts.isEmpty():
+        withdrawn = narrowed(warehouse.read_or_empty(table), conflicts, *table.key)
+        suspects = arrived.unionByName(withdrawn)
+    warehouse.append(quarantine, cleaning.quarantined(suspects, table, conflicts), batch)

@@ -14,10 +14,13 @@ from retailmart.streaming.runner import StreamJob, file_stream
 
 
 def load_arrivals(loader: Loader, feed: Feed, folder: str) -> StreamJob:
-    """Append each file that lands under ``folder`` to staging once, judged as in a batch load."""
+    """Append each file that lands under ``folder`` to staging once, judged as in a batch load.
+
+    A file whose name starts with '_' or '.' counts as still being written, and has not landed yet.
+    """
 
     def apply(lines: DataFrame, batch: Batch) -> None:
-        replace(loader, batch=batch, append=True).load_lines(feed, lines)
+        replace(loader, batch=batch, append=True).load_lines(feed, lines, [folder])
 
     arrivals = read_lines(file_stream(loader.warehouse.spark), folder, feed.dialect)
     return StreamJob(loader.warehouse, f"load_{feed.name}", arrivals, apply)

@@ -9,7 +9,6 @@ from retailmart import tables
 from retailmart.functions.numbers import money_sum, or_zero
 from retailmart.operators.dedup import preference
 from retailmart.operators.frames import union_all
-from retailmart.operators.joins import matching
 from retailmart.operators.merge import as_changes
 from retailmart.plans.cleaning import RULES
 from retailmart.plans.star import purchase_day
@@ -27,6 +26,7 @@ from retailmart.schema import (
 )
 from retailmart.storage.versions import Batch
 from retailmart.storage.warehouse import Warehouse
+from retailmart.streaming.journal import Journal
 from retailmart.streaming.runner import StreamJob, stateful_job
 
 DAILY_ORDERS = Table(
@@ -66,7 +66,6 @@ PAID_ORDERS = Table(
         Field("payment_count", BIGINT),
     ),
     key=("order_id",),
-    sources=(ORDER_LEDGER,),
 )
 
 
@@ -115,15 +114,13 @@ def keep_paid_orders(
     A stream-stream join could not take back a replaced payment or a withdrawn order. So both
     streams feed one ledger, and the orders that a micro-batch touches are summed up again.
     """
+    ledger = Journal(ORDER_LEDGER)
 
     def apply(entries: DataFrame, batch: Batch) -> None:
-        warehouse.upsert(ORDER_LEDGER, as_changes(entries), batch)
-        if warehouse.is_current(PAID_ORDERS):
-            return
-        touched = warehouse.unseen_keys(PAID_ORDERS, ORDER_LEDGER)
+        ledger.record(warehouse, entries, batch)
         installments = F.when(F.col("is_payment"), F.col("payment_installments"))
         orders = (
-            matching(warehouse.read(ORDER_LEDGER), touched, "order_id")
+            ledger.as_of(warehouse, batch.number, entries, "order_id")
             .groupBy("order_id")
             .agg(
                 F.max("customer_id").alias("customer_id"),

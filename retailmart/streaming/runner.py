@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from retailmart.schema import Table
 from retailmart.session import apply_defaults
-from retailmart.storage.scratch import temporary_copy
+from retailmart.storage.scratch import scratch_scope, temporary_copy
 from retailmart.storage.versions import Batch
 from retailmart.storage.warehouse import Warehouse
 
@@ -56,11 +56,12 @@ def stateful_job(
     """A job that hands ``apply`` a stored copy of each micro-batch.
 
     A stateful micro-batch must be run exactly once and to its end, however often ``apply`` reads
-    it. The copy also belongs to the main session, where joins adapt to sizes and skew.
+    it. The copy also belongs to the main session, where joins adapt to sizes and skew. What
+    ``apply`` materializes is removed after each micro-batch.
     """
 
     def from_copy(rows: DataFrame, batch: Batch) -> None:
-        with temporary_copy(warehouse.spark, rows) as copy:
+        with scratch_scope(warehouse.spark), temporary_copy(warehouse.spark, rows) as copy:
             apply(copy, batch)
 
     return StreamJob(warehouse, name, updates, from_copy)

@@ -1,22 +1,26 @@
 """Sales figures that follow the stream of order items, corrections included.
 
-Each job stores what every order line currently contributes, so that it can take that back when a
-later version of the line wins. The other tables are static: clean rows that do not change for as
+Each job keeps a journal of what every order line contributes, so that it can take that back when
+a later version of the line wins. The other tables are static: clean rows that do not change for as
 long as the job's progress is kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailmart import tables
-from retailmart.operators.joins import matching
-from retailmart.operators.merge import ACTION, DELETED, KEPT, as_changes, with_merge_action
+from retailmart.operators.frames import union_all
+from retailmart.operators.merge import as_changes
 from retailmart.plans import cleaning, customer_sales, sales_reports, star
 from retailmart.schema import BIGINT, MONEY, MONEY_SUM, STRING, TIMESTAMP, Field, Table
+from retailmart.storage.scratch import materialize
 from retailmart.storage.versions import Batch
 from retailmart.storage.warehouse import Warehouse
+from retailmart.streaming.journal import Journal, narrowed
 from retailmart.streaming.runner import StreamJob, stateful_job
 
 CATEGORY_LINES = Table(
@@ -41,7 +45,6 @@ SALES_BY_CATEGORY = Table(
         Field("shipping_revenue", MONEY_SUM),
         Field("total_sales", MONEY_SUM),
     ),
-    sources=(CATEGORY_LINES,),
 )
 
 CUSTOMER_LINES = Table(
@@ -67,7 +70,6 @@ CUSTOMER_TOTALS = Table(
         Field("last_purchase", TIMESTAMP),
     ),
     key=("customer_id",),
-    sources=(CUSTOMER_LINES,),
 )
 
 
@@ -81,15 +83,23 @@ def keep_category_sales(
 ) -> StreamJob:
     """Keep ``SALES_BY_CATEGORY`` equal to the batch report over all items so far."""
     key = list(tables.ITEM_KEY)
+    _, *figures = SALES_BY_CATEGORY.columns
+    static = {
+        "order_id": materialize(star.placed_orders(orders, customers).select("order_id")),
+        "product_id": products.select("product_id", "product_category_name"),
+        "seller_id": sellers.select("seller_id"),
+    }
 
     def apply(items: DataFrame, batch: Batch) -> None:
-        sold = star.sold_items(items, orders, customers, products, sellers)
-        lines = items.select(key).join(sales_reports.with_category(sold), key, "left")
-        # A winning version that does not count as sold removes the line.
-        changes = as_changes(lines, delete_when=F.isnull("product_category"))
-        warehouse.upsert(CATEGORY_LINES, changes, batch)
-        if not warehouse.is_current(SALES_BY_CATEGORY):
-            warehouse.replace(SALES_BY_CATEGORY, _corrected_category_sales(warehouse))
+        placed, *parties = (narrowed(rows, items, on) for on, rows in static.items())
+        sold = sales_reports.with_category(star.sold_in(placed, items, *parties))
+        # A winning version that does not count as sold leaves its line without a category.
+        lines = items.select(key).join(sold, key, "left")
+        signed = _orders_before_and_after(warehouse, CATEGORY_LINES, items, lines, batch)
+        corrections = sales_reports.category_totals(signed.dropna(), "sign")
+        so_far = warehouse.read_or_empty(SALES_BY_CATEGORY).withColumn("sign", F.lit(1))
+        report = corrections.unionByName(so_far).groupBy("product_category").agg(*_net(figures))
+        warehouse.replace(SALES_BY_CATEGORY, report.where("product_count > 0"), batch)
 
     winners = cleaning.clean(staged_items, tables.ORDER_ITEMS)
     return stateful_job(warehouse, SALES_BY_CATEGORY.name, winners, apply)
@@ -100,42 +110,62 @@ def keep_customer_totals(
 ) -> StreamJob:
     """Keep ``CUSTOMER_TOTALS`` current.
 
-    A highest price cannot be taken back by subtraction, so the customers that a micro-batch
-    touches are summed up again from their stored lines.
+    A highest price cannot be taken back by subtraction. Only a customer whose dearest line has
+    become cheaper has all lines searched again.
     """
 
     def apply(items: DataFrame, batch: Batch) -> None:
-        warehouse.upsert(CUSTOMER_LINES, as_changes(customer_sales.purchases(items, orders)), batch)
-        if warehouse.is_current(CUSTOMER_TOTALS):
-            return
-        touched = warehouse.unseen_keys(CUSTOMER_TOTALS, CUSTOMER_LINES)
-        lines = matching(warehouse.read(CUSTOMER_LINES), touched, "customer_id")
-        warehouse.upsert(CUSTOMER_TOTALS, as_changes(customer_sales.customer_totals(lines)))
+        lines = customer_sales.purchases(items, narrowed(orders, items, "order_id"))
+        signed = _orders_before_and_after(warehouse, CUSTOMER_LINES, items, lines, batch)
+        corrections = materialize(customer_sales.customer_totals(signed, "sign"))
+        so_far = narrowed(warehouse.read_or_empty(CUSTOMER_TOTALS), corrections, "customer_id")
+        totals = materialize(_corrected_totals(so_far, corrections))
+
+        fallen = totals.where("price_fell")
+        if not fallen.isEmpty():
+            history = Journal(CUSTOMER_LINES).as_of(warehouse, batch.number, fallen, "customer_id")
+            others = totals.where("NOT price_fell").drop("price_fell")
+            totals = others.unionByName(customer_sales.customer_totals(history))
+        warehouse.upsert(CUSTOMER_TOTALS, as_changes(totals), batch)
 
     winners = cleaning.clean(staged_items, tables.ORDER_ITEMS, through="price")
     return stateful_job(warehouse, CUSTOMER_TOTALS.name, winners, apply)
 
 
-def _corrected_category_sales(warehouse: Warehouse) -> DataFrame:
-    """Whole orders are taken out and put in again, so even the distinct order count adds up."""
-    corrections = sales_reports.category_totals(_lines_of_changed_orders(warehouse), "sign")
-    so_far = warehouse.read_or_empty(SALES_BY_CATEGORY).withColumn("sign", F.lit(1))
-    _, *figures = SALES_BY_CATEGORY.columns
+def _orders_before_and_after(
+    warehouse: Warehouse, table: Table, items: DataFrame, lines: DataFrame, batch: Batch
+) -> DataFrame:
+    """Record the new ``lines``, and give all lines of the items' orders with a ``sign``.
+
+    It is -1 for the lines before the micro-batch and 1 for those after. As whole orders are taken
+    out and put in again, even counts of distinct orders add up.
+    """
+    journal = Journal(table)
+    before = materialize(journal.as_of(warehouse, batch.number - 1, items, "order_id"))
+    lines = materialize(table.conform(lines))
+    journal.record(warehouse, lines, batch)
+    after = before.join(lines, list(table.key), "left_anti").unionByName(lines)
+    return before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+
+
+def _corrected_totals(so_far: DataFrame, corrections: DataFrame) -> DataFrame:
+    """New customer totals, whose highest price is right unless ``price_fell``."""
+    price = F.col("highest_price")
+    stored = so_far.withColumns({"sign": F.lit(1), "stored_price": price})
+    taken_out = F.max(F.when(F.col("sign") < 0, price))
+    put_in = F.max(F.when((F.col("sign") > 0) & F.isnull("stored_price"), price))
+    fell = (taken_out == F.max("stored_price")) & (put_in < taken_out)
     return (
-        corrections.unionByName(so_far)
-        .groupBy("product_category")
-        .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in figures))
-        .where("product_count > 0")
+        union_all([stored, corrections])
+        .groupBy("customer_id")
+        .agg(
+            *_net(["item_count", "order_count", "customer_total_sales"]),
+            F.max(price).alias("highest_price"),
+            F.max("last_purchase").alias("last_purchase"),
+            F.coalesce(fell, F.lit(False)).alias("price_fell"),
+        )
     )
 
 
-def _lines_of_changed_orders(warehouse: Warehouse) -> DataFrame:
-    """As they were before the last micro-batch (``sign`` -1) and as they are now (``sign`` 1)."""
-    key = list(tables.ITEM_KEY)
-    reported = warehouse.seen_number(SALES_BY_CATEGORY, CATEGORY_LINES)
-    changes = warehouse.changes(CATEGORY_LINES, since=reported)
-    earlier = warehouse.read_as_seen_by(SALES_BY_CATEGORY, CATEGORY_LINES)
-    earlier = with_merge_action(matching(earlier, changes, "order_id"), changes, key)
-    signs = F.when(F.col(ACTION) == KEPT, F.lit([-1, 1])).otherwise(F.lit([-1]))
-    new = changes.where(F.col(ACTION) != DELETED).withColumn("sign", F.lit(1))
-    return earlier.withColumn("sign", F.explode(signs)).unionByName(new)
+def _net(figures: Sequence[str]) -> list[Column]:
+    return [F.sum(F.col("sign") * F.col(name)).alias(name) for name in figures]

@@ -12,6 +12,7 @@ from retailmart.schema import (
     DATE,
     INT,
     MONEY,
+    MONEY_SUM,
     SMALLINT,
     STRING,
     TIMESTAMP,
@@ -212,6 +213,7 @@ DIM_DATE = Table(
         Field("is_weekend", BOOLEAN, required=True),
     ),
     key=("date_key",),
+    bucketed=False,
 )
 
 
@@ -251,3 +253,29 @@ FACT_ORDER_ITEMS = Table(
 )
 
 STAR_TABLES = (DIM_DATE, *KEYED_DIMENSIONS, FACT_ORDER_ITEMS)
+
+ORDER_FULFILMENT = Table(
+    "star",
+    "order_fulfilment",
+    (
+        *ORDERS.pick("order_id"),
+        Field("customer_key", BIGINT, required=True),
+        *ORDERS.pick("order_status"),
+        Field("purchase_date_key", INT),
+        Field("delivered_date_key", INT),
+        Field("delivery_time_days", INT),
+        Field("item_count", BIGINT, required=True),
+        Field("total_sales", MONEY_SUM, required=True),
+        Field("paid", MONEY_SUM),
+        Field("payment_count", BIGINT),
+        Field("review_score", INT),
+    ),
+    key=("order_id",),
+    foreign_keys=(
+        ForeignKey("customer_key", DIM_CUSTOMERS),
+        ForeignKey("purchase_date_key", DIM_DATE, "date_key"),
+        ForeignKey("delivered_date_key", DIM_DATE, "date_key"),
+    ),
+    sources=(ORDERS, ORDER_PAYMENTS, ORDER_REVIEWS, FACT_ORDER_ITEMS, DIM_CUSTOMERS, DIM_DATE),
+    bucketed=False,
+)

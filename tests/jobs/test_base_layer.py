@@ -4,10 +4,12 @@ import pytest
 
 from retailmart import tables
 from retailmart.jobs import base_layer, measures, merging
+from retailmart.queries import increments, item_measures
 from retailmart.sources.extracts import Extracts
 from retailmart.storage.versions import Batch
 from tests.support.compare import values
-from tests.support.rows import frame, product, seller
+from tests.support.odd_data import write_extracts
+from tests.support.rows import LARGEST_AMOUNT, frame, item, payment, product, seller
 
 
 def test_strict_build_writes_a_table_whole_or_leaves_it_alone(spark, warehouse, caplog):
@@ -46,9 +48,87 @@ def test_same_rows_merged_again_under_another_name_change_nothing(spark, warehou
     extracts = Extracts(spark, odd_dir)
     base_layer.build_table(warehouse, table, extracts.staged(table))
     merging.merge_table(warehouse, table, extracts.next_batch(table), Batch("first"))
-    merged = warehouse.version(table).number
+    merged = warehouse.version(table)
 
     merging.merge_table(warehouse, table, extracts.next_batch(table), Batch("second"))
 
-    assert not warehouse.changes(table, since=0).isEmpty()
-    assert warehouse.changes(table, since=merged).isEmpty()
+    def actions(since):
+        return set(values(warehouse.read_with_actions(table, since), "merge_action"))
+
+    assert (actions(0), actions(merged.revision)) == ({"inserted", "updated", "kept"}, {"kept"})
+
+
+def test_rows_that_a_batch_cannot_merge_are_added_to_quarantine(spark, warehouse):
+    table, no_zip = tables.SELLERS, {"seller_zip_code_prefix": None}
+    staged = frame(spark, table, [seller(), seller("s2", **no_zip)])
+    base_layer.build_table(warehouse, table, staged)
+    batch = [seller(seller_city="A"), seller(seller_city="B"), seller("s3", **no_zip)]
+
+    merging.merge_table(warehouse, table, frame(spark, table, batch), Batch("next"))
+
+    assert values(warehouse.read(table), "seller_city") == ["Southtown"]
+    assert values(warehouse.read(tables.quarantine(table)), "seller_id", "quarantine_reason") == [
+        ("s1", "conflicting_versions"),
+        ("s1", "conflicting_versions"),
+        ("s2", "missing_seller_zip_code_prefix"),
+        ("s3", "missing_seller_zip_code_prefix"),
+    ]
+
+
+def test_item_too_dear_for_the_calculated_table_is_in_its_quarantine(spark, warehouse, tmp_path):
+    items = [item("o1"), item("o2", price=LARGEST_AMOUNT)]
+    folder = write_extracts(tmp_path, {"stg_order_items": items})
+
+    stored = item_measures.table(spark, folder, warehouse.root)
+
+    refused = warehouse.read(measures.CALCULATED_QUARANTINE)
+    assert values(stored, "order_id") == ["o1"]
+    assert values(refused, "price", "quarantine_reason") == [(LARGEST_AMOUNT, "amount_out_of_range")]
+
+
+# Per order: the value and installments of its stored and its new payment, and the installments
+# that win when both are cleaned together.
+RIVAL_PAYMENTS = {
+    "null loses to a stored negative": ((-5, 3), (None, 9), 3),
+    "stored null loses to a negative": ((None, 9), (-5, 3), 3),
+    "stored zero beats a negative": ((0, 9), (-5, 3), 9),
+    "tie goes to fewer installments": ((7, 3), (7, 2), 2),
+    "tie goes to stored null installments": ((7, None), (7, 0), 1),
+    "zero takes the place of null": ((None, 4), (0, 4), 4),
+}
+
+
+def rival_payments(side):
+    versions = ((name, *case[side]) for name, case in RIVAL_PAYMENTS.items())
+    return [payment(name, payment_value=v, payment_installments=n) for name, v, n in versions]
+
+
+@pytest.mark.parametrize(
+    "query, column",
+    [
+        (increments.merge_order_payments, "payment_installments"),
+        (increments.update_payment_counts, "calc_payment_count"),
+        (increments.refresh_calculated_items, "payment_count"),
+    ],
+)
+def test_payments_compete_as_delivered_in_every_job(spark, tmp_path, query, column):
+    extracts = {
+        "stg_order_items": [item(name) for name in RIVAL_PAYMENTS],
+        "stg_order_payments": rival_payments(0),
+        "next_order_payments": rival_payments(1),
+    }
+
+    result = query(spark, write_extracts(tmp_path, extracts))
+
+    winners = [(name, installments) for name, (_, _, installments) in RIVAL_PAYMENTS.items()]
+    assert values(result, "order_id", column) == winners
+
+
+def test_zero_that_replaces_a_null_counts_as_kept_but_beats_a_negative(spark, warehouse):
+    table = tables.ORDER_PAYMENTS
+    first, *later = (frame(spark, table, [payment(payment_value=v)]) for v in (None, 0, -5))
+    base_layer.build_table(warehouse, table, first)
+
+    for number, staged in enumerate(later):
+        counts = merging.merge_and_count(warehouse, {table: staged}, Batch("bank", number))
+        assert values(counts) == [("Order Payments", 0, 0, 1, 1)]

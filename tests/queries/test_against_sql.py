@@ -51,6 +51,7 @@ STATEMENTS = {
     "customer_sales_analysis": analyses.customer_sales_analysis,
     "daily_sales_calendar": reports.daily_sales_calendar,
     "dim_date": star.dim_date,
+    "fact_any_case": star.build_any_case,
     "fact_reconciliation": checks.fact_reconciliation,
     "frequent_category_sets": insights.frequent_category_sets,
     "item_margins": item_measures.margins,
@@ -75,6 +76,7 @@ STATEMENTS = {
     "top_products_per_category": reports.top_products_per_category,
     "update_delivery_days": increments.update_delivery_days,
     "update_payment_counts": increments.update_payment_counts,
+    "views_around_merges": increments.views_around_merges,
 }
 
 # Makes a few hundred rows take the paths of a large cluster: shuffled joins and sliced windows.
@@ -184,15 +186,28 @@ def test_refreshed_calculated_table_equals_a_rebuild_and_dates_what_changed(run,
     assert_matches_sql(updated, data_dir, "updated_calculated_items")
 
 
-def test_upserted_customers_keep_their_keys_and_new_ones_follow(run, data_dir):
-    dimension = run(increments.upsert_customers)
+@pytest.mark.parametrize(
+    "query, key, members",
+    [
+        (increments.upsert_customers, "customer_key", "merged_customers"),
+        (increments.upsert_products, "product_key", "merged_product_members"),
+    ],
+    ids=["customers", "products"],
+)
+def test_upserted_members_keep_their_keys_and_new_ones_follow(run, data_dir, query, key, members):
+    dimension = run(query)
+
+    assert_matches_sql(dimension.drop(key, "previous_key"), data_dir, members)
+    assert_dense(dimension, key)
+    assert_dense(dimension.where("merge_action != 'inserted'"), key)
+    for number, previous, action in values(dimension, key, "previous_key", "merge_action"):
+        assert previous == (None if action == "inserted" else number)
+
+
+def test_order_table_holds_each_order_of_a_known_customer(run, data_dir):
+    orders = run(star.order_fulfilment)
 
-    members = dimension.drop("customer_key", "previous_key")
-    assert_matches_sql(members, data_dir, "merged_customers")
-    assert_dense(dimension, "customer_key")
-    assert_dense(dimension.where("merge_action != 'inserted'"), "customer_key")
-    for key, previous, action in values(dimension, "customer_key", "previous_key", "merge_action"):
-        assert previous == (None if action == "inserted" else key)
+    assert_matches_sql(orders.drop("customer_key"), data_dir, "order_fulfilment")
 
 
 def test_merged_fact_equals_a_rebuild_and_keeps_its_keys(run, data_dir):

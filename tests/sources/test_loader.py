@@ -182,3 +182,49 @@ def test_trial_load_and_missing_delivery_leave_staging_alone(loader, inbox):
 
     assert values(loader.file_audit(), "loaded_rows") == [1]
     assert not loader.warehouse.exists(PAYMENTS.staging)
+
+
+def test_every_file_is_loaded_or_reported_whatever_it_is_called(loader, inbox):
+    names = ["_late.csv", ".hidden", "_held/1.csv", "12:30.csv", "[a]*{b}.csv", "ж" * 120 + ".csv"]
+    write_files(inbox, {"empty.csv": "", "_SUCCESS": "", **dict.fromkeys(names, payments_with(1))})
+
+    for paths in ([inbox], [inbox / name for name in ("empty.csv", *names)]):
+        loader.load(PAYMENTS, *map(str, paths))
+
+        expected = [("empty.csv", "loaded", 0, 0), *((name, "loaded", 1, 1) for name in names)]
+        assert_same_rows(loader.file_audit().select(*AUDIT_COLUMNS), expected)
+        assert values(loader.rejected_lines(), "file_name") == sorted(names)
+
+
+def test_files_of_one_name_in_two_subfolders_are_told_apart(loader, inbox):
+    sound = as_csv("order_reviews", [rows.review("r1")])
+
+    loader.load(REVIEWS, write_files(inbox, {"d1/r.csv": sound, "d2/r.csv": 'h\r\nr2,o2,4,"\r\n'}))
+
+    for status, expected in (("loaded", ("d1/r.csv", "r1")), ("keys_only", ("d2/r.csv", "r2"))):
+        assert values(loader.staged_from(REVIEWS, status), "file_name", "review_id") == [expected]
+
+
+def test_byte_order_mark_is_data_in_a_file_without_a_header(loader, inbox):
+    feed = replace(FEEDS["sellers"], dialect=Dialect(header=False))
+    ids = {"a é.txt": ["\ufeffs1", "s2"], "_b.txt": ["\ufeffs3"], "c.txt": ["s4", "\ufeffs5"]}
+    files = {name: "".join(f"{id_},1,A,AA\n" for id_ in own) for name, own in ids.items()}
+
+    loader.load(feed, write_files(inbox, files))
+
+    assert [row[0] for row in staged(loader, feed)] == sorted(sum(ids.values(), []))
+
+
+def test_flat_folder_needs_its_files_named_and_never_empties_staging(loader, inbox, caplog):
+    write_files(inbox, {"paid.csv": payments_with(0), "other.csv": payments_with(0)})
+    loader.load_all({"order_payments": str(inbox / "paid.csv")})
+
+    with pytest.raises(FileNotFoundError, match="no subfolder"):
+        loader.load_all(str(inbox))
+    with pytest.raises(FileNotFoundError, match="staging.orders: missing .*gone.csv"):
+        loader.load_all({"order_payments": [], "orders": [str(inbox / "gone.csv")]})
+    with pytest.raises(ValueError, match="payments"):
+        loader.load_all({"payments": str(inbox / "paid.csv")})
+
+    assert values(loader.warehouse.read(PAYMENTS.staging), "file_name") == ["paid.csv"]
+    assert "other.csv belongs to no feed" in caplog.text

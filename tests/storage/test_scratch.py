@@ -5,9 +5,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from retailmart.concurrency import together
 from retailmart.storage.scratch import (
     CHECKPOINT_SETTING,
     materialize,
+    result_only,
     shared_folder,
     temporary_split,
 )
@@ -48,3 +50,15 @@ def test_split_loses_no_row_and_is_removed_afterwards(spark):
         files = files_of(selected) + files_of(others)
 
     assert files and not any(file.exists() for file in files)
+
+
+def test_working_copies_of_any_thread_go_once_the_result_is_written(spark):
+    working_files = []
+
+    def compute():
+        (copy,) = together(spark, lambda: materialize(spark.range(3)))
+        working_files.extend(files_of(copy))
+        return copy.where("id > 0")
+
+    assert values(result_only(spark, compute), "id") == [1, 2]
+    assert working_files and not any(file.exists() for file in working_files)

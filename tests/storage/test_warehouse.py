@@ -8,11 +8,11 @@ from retailmart.operators.constraints import ConstraintError
 from retailmart.operators.frames import local_frame
 from retailmart.operators.merge import as_changes
 from retailmart.schema import INT, STRING, Field, Table
-from retailmart.storage import warehouse as storage
 from retailmart.storage.files import Files
 from retailmart.storage.versions import Batch, Version, VersionLog
 from retailmart.storage.warehouse import Warehouse
 from tests.support.compare import values
+from tests.support.shuffles import shuffled_rows
 
 NOTES = Table("test", "notes", (Field("id", INT, required=True), Field("text", STRING)), ("id",))
 JOURNAL = NOTES.unconstrained("test", "journal")
@@ -97,8 +97,7 @@ def test_append_is_refused_where_it_could_break_a_constraint_or_the_schema(wareh
         warehouse.append(JOURNAL.without("text"), notes(), Batch("monday"))
 
 
-def test_upserts_apply_in_order_and_survive_compaction(warehouse, notes, changes, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_PENDING_CHANGES", 3)
+def test_upserts_apply_in_order_and_survive_compaction(warehouse, notes, changes):
     warehouse.replace(NOTES, notes((1, "a"), (2, "a"), (3, "a")))
 
     warehouse.upsert(NOTES, changes((2, "b"), (3, None), (4, "b")), Batch("feed", 0))
@@ -106,37 +105,54 @@ def test_upserts_apply_in_order_and_survive_compaction(warehouse, notes, changes
     assert values(warehouse.read(NOTES)) == [(1, "a"), (2, "b"), (3, "c")]
 
     warehouse.upsert(NOTES, changes((1, None)), Batch("feed", 2))
+    warehouse.compact(NOTES)
     warehouse.upsert(NOTES, changes((9, "sent again")), Batch("feed", 1))
-    assert warehouse.version(NOTES).changes == []
+    assert len(warehouse.version(NOTES).paths) == 1
     assert values(warehouse.read(NOTES)) == [(2, "b"), (3, "c")]
 
 
+def test_upsert_shuffles_only_the_changes_and_a_read_nothing(spark, tmp_path, changes, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    warehouse = Warehouse(spark, str(tmp_path / "it's a ware house 100%"))
+    warehouse.replace(NOTES, spark.range(1000).selectExpr("int(id)", "'a' AS text"))
+    earlier = set(warehouse.read(NOTES).inputFiles())
+
+    assert shuffled_rows(spark, lambda: warehouse.upsert(NOTES, changes((7, "b")))) < 10
+
+    assert shuffled_rows(spark, warehouse.read_with_actions(NOTES, since=1).collect) == 0
+    assert len(earlier - set(warehouse.read(NOTES).inputFiles())) == 1 < len(earlier)
+    assert values(warehouse.read_by_key(NOTES), "text") == ["a"] * 999 + ["b"]
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
 def test_dependent_table_knows_what_it_has_not_seen(warehouse, notes, changes):
     warehouse.replace(NOTES, notes((1, "a"), (2, "a")))
     warehouse.replace(SUMMARY, notes())
-    assert warehouse.is_current(SUMMARY)
+    warehouse.rewrite(NOTES, warehouse.read(NOTES))
+    assert warehouse.changed_sources(SUMMARY) == []
 
-    warehouse.upsert(NOTES, changes((2, None), (3, "b")))
-    warehouse.compact(NOTES)
-    assert not warehouse.is_current(SUMMARY)
-    assert values(warehouse.unseen_keys(SUMMARY, NOTES), "id") == [2, 3]
+    warehouse.upsert(NOTES, changes((2, "b")))
+    warehouse.upsert(NOTES, changes((3, "c")))
+    assert warehouse.changed_sources(SUMMARY) == [NOTES]
+    assert values(warehouse.unseen_rows(SUMMARY, NOTES)) == [(2, "b"), (3, "c")]
 
-    warehouse.replace(NOTES, notes((4, "c")))
-    assert values(warehouse.unseen_keys(SUMMARY, NOTES), "id") == [1, 2, 4]
-    assert values(warehouse.read_as_seen_by(SUMMARY, NOTES), "id") == [1, 2]
+    for untraceable in (warehouse.upsert, warehouse.replace):
+        warehouse.replace(SUMMARY, notes())
+        untraceable(NOTES, changes((1, None)))
+        assert warehouse.unseen_rows(SUMMARY, NOTES) is None
 
 
-def test_folder_is_unused_only_when_no_dependent_needs_it_either(warehouse, notes):
+def test_folder_is_unused_only_when_no_release_shows_it_either(warehouse, notes):
     warehouse.replace(NOTES, notes((1, "a")))
-    warehouse.replace(SUMMARY, notes())
-    first_folders = sorted(Path(warehouse.root).glob("test/*/data/*"))
+    warehouse.release([NOTES])
+    (first_folder,) = Path(warehouse.root).glob("test/notes/data/*")
     warehouse.replace(NOTES, notes((2, "b")))
-    assert warehouse.unused_folders() == []
+    assert (warehouse.unused_folders(), values(warehouse.read(NOTES), "id")) == ([], [1])
 
-    warehouse.replace(SUMMARY, notes())
+    warehouse.release([NOTES])
 
-    assert warehouse.unused_folders() == list(map(str, first_folders))
-    assert [folder.exists() for folder in first_folders] == [True, True]
+    assert warehouse.unused_folders() == [str(first_folder)]
+    assert first_folder.exists()
 
 
 def test_latest_of_many_versions_is_found_and_its_number_cannot_be_taken_twice(spark, tmp_path):

@@ -18,6 +18,7 @@ from tests.support import rows
 from tests.support.compare import assert_same_rows, values
 from tests.support.deliveries import as_csv, write_files
 from tests.support.rows import day, frame, item, order, payment
+from tests.support.shuffles import shuffled_rows
 
 
 class Inbox:
@@ -158,6 +159,30 @@ def test_highest_price_falls_when_its_line_is_corrected(spark, warehouse, inbox)
     ]
 
 
+@pytest.mark.parametrize("kept", ["base table", "paid orders", "categories", "customers"])
+def test_small_batch_shuffles_no_history(spark, warehouse, inbox, configure, kept):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ids = [f"o{number}" for number in range(2000)]
+    placed, paid, items = map(inbox, (tables.ORDERS, tables.ORDER_PAYMENTS, tables.ORDER_ITEMS))
+    contents = map(order, ids), [rows.customer()], [rows.product()], [rows.seller()]
+    static = [frame(spark, *pair) for pair in zip(tables.SALES_TABLES[1:], contents)]
+    job = {
+        "base table": lambda: base_tables.keep_clean(warehouse, tables.ORDERS, placed.stream),
+        "paid orders": lambda: orders.keep_paid_orders(warehouse, placed.stream, paid.stream),
+        "categories": lambda: sales.keep_category_sales(warehouse, items.stream, *static),
+        "customers": lambda: sales.keep_customer_totals(warehouse, items.stream, static[0]),
+    }[kept]()
+    for staged, row in ((placed, order), (paid, payment), (items, item)):
+        staged.send(*map(row, ids))
+    assert shuffled_rows(spark, job.catch_up) > len(ids)
+
+    placed.send(order("o1", order_status="returned"))
+    paid.send(payment("o2", 2))
+    items.send(item("o3", price=11, shipping_limit_date=day(9)))
+
+    assert shuffled_rows(spark, job.catch_up) < 50
+
+
 def test_each_landing_file_is_loaded_once_however_old_it_is(warehouse, tmp_path):
     feed, loader, folder = FEEDS["order_items"], Loader(warehouse), tmp_path / "landing"
     good = as_csv(feed.name, [item()])

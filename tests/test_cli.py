@@ -8,7 +8,7 @@ from retailmart import tables
 from retailmart.cli import main
 from retailmart.sources.feeds import FEEDS
 from tests.support.compare import values
-from tests.support.deliveries import write_delivery, write_files
+from tests.support.deliveries import as_csv, write_delivery, write_files
 from tests.support.rows import customer, day, item, order, payment, product, review, seller
 
 
@@ -63,6 +63,32 @@ def test_warehouse_is_built_from_one_delivery_and_follows_the_next(warehouse, tm
     assert warehouse.read(FEEDS["order_items"].staging).count() == 2
 
 
+def test_named_files_build_a_warehouse_that_ignores_case_for_good(warehouse, tmp_path):
+    contents = {
+        "orders": [order("O1", "C1 "), order("o1 ", "c1")],
+        "customers": [customer()],
+        "products": map(product, ("P1", "p2", "p3", "P3"), ("Toys", "TOYS ", "toys", "games")),
+        "sellers": [seller()],
+        "order_items": [item("o1", n, product_id=f"p{n}") for n in (1, 2, 3)],
+        "order_payments": [payment(payment_value=-5)],
+    }
+    folder = write_files(tmp_path / "flat", {name: as_csv(name, r) for name, r in contents.items()})
+    paths = [f"{name}={folder}/{name}" for name in contents]
+    second = write_delivery(
+        tmp_path / "second",
+        order_items=[item("O1", 1, price=30, shipping_limit_date=day(9))],
+        order_payments=[payment("O1", payment_value=None, payment_installments=9)],
+    )
+
+    assert main(["build", warehouse.root, *paths, "--any-case"]) == 0
+    assert main(["update", warehouse.root, second, "--batch", "tuesday"]) == 0
+
+    ((category, *figures),) = values(warehouse.read_by_name("reports", "sales_by_category"))
+    assert category in ("Toys", "TOYS ") and figures == [1, 2, 40, 4, 44]
+    assert values(warehouse.read(tables.quarantine(tables.PRODUCTS)), "product_id") == ["P3", "p3"]
+    assert values(warehouse.read_by_name("base", "order_items"), "calc_payment_count") == [3, 3, 3]
+
+
 def test_feed_is_loaded_in_the_dialect_given(warehouse, tmp_path, capsys):
     folder = write_files(tmp_path / "inbox", {"1.txt": 's1;007;"A; B";AA\r\n'})
     dialect = ["--no-header", "--separator", ";", "--line-ending", "crlf", "--quoted"]
