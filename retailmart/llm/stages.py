@@ -7,7 +7,7 @@ and empty input are treated as each stage's operator describes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from retailmart.llm import corpus, quality_rules, queries, simhash
 from retailmart.llm.corpus import DOCUMENT_COLUMNS
 from retailmart.llm.substring_dedup import remove_repeated_passages
-from retailmart.storage.scratch import materialize
+from retailmart.storage.scratch import result_only
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -52,9 +52,12 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return queries.pieces_of(docs)
 
 
-def run_stages(spark: SparkSession, folder: str, stages: Iterable[Stage]) -> DataFrame:
-    """Apply stages to the folder's documents. Each result is written as Parquet and read again."""
-    rows = corpus.read_spread(spark, folder, "documents")
-    for stage in stages:
-        rows = materialize(stage(spark, rows, folder))
-    return rows
+def run_stages(spark: SparkSession, folder: str, stages: Sequence[Stage]) -> DataFrame:
+    """Apply stages to the folder's documents. Each result is written as Parquet and read again.
+
+    A stage's input and working copies are removed as soon as its result is written.
+    """
+    if not stages:
+        return corpus.read_spread(spark, folder, "documents")
+    *earlier, last = stages
+    return result_only(spark, lambda: last(spark, run_stages(spark, folder, earlier), folder))
