@@ -23,10 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailmart.llm import arrays
-from retailmart.llm.columns import document_key, text_of, unpacked
+from retailmart.llm.bloom import split_by_keys
+from retailmart.llm.columns import document_key, keyed_rows, text_of, unpacked
 from retailmart.llm.tasks import in_slices, prepare, with_computed
+from retailmart.operators.frames import union_all
 from retailmart.operators.joins import lookup
 from retailmart.session import shuffle_partitions
+from retailmart.storage.scratch import materialize
 
 MINIMISER_WORDS = 4
 # Sorting a bucket of this many windows takes about 100 MB.
@@ -65,15 +68,15 @@ def remove_repeated_passages(
     def count(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _repeated_spans(parcels, window, 2 * bucket_windows)
 
-    spans = (
+    spans = materialize(
         texts.mapInArrow(send, "bucket long, runs binary, strings binary")
         .groupBy("bucket")
         .applyInArrow(count, "id long, hash long, start int, end int")
         .groupBy(F.struct("id", "hash").alias("key"))
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    rows = lookup(rows, spans, "key", "left")
+    suspects, cleared = split_by_keys(keyed_rows(docs), spans)
+    rows = union_all([lookup(suspects, spans, "key", "left"), cleared])
     marked = F.struct(text_of("row.text").alias("text"), "spans")
     rows = with_computed(rows, marked, _cut, "rest string, n_words long, n_removed long")
     counts = {name: F.col(name) for name in ("n_words", "n_removed")}
