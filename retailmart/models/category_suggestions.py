@@ -23,6 +23,8 @@ FOLDS = 10
 MIN_LABELLED = 10
 # A model is handed to the tasks in rows of about this many categories, as many as it takes.
 CATEGORIES_PER_ROW = 1000
+# The models of so many categories, at 1 KB for all folds of one, are still broadcast.
+MAX_BROADCAST_CATEGORIES = 20_000
 # Keeps a measure that never varies from deciding alone.
 MIN_VARIANCE = 1e-3
 
@@ -49,16 +51,26 @@ def suggest_categories(products: DataFrame) -> DataFrame:
         cost = category["rarity"] + sum_of(map(or_zero, misfits))
         return F.struct(cost.alias("cost"), category["name"].alias("name"))
 
+    measured = rows.withColumns({name: F.col(name).cast(DOUBLE) for name in MEASURES})
     return (
-        rows.withColumns({name: F.col(name).cast(DOUBLE) for name in MEASURES})
-        .repartition(shuffle_partitions(products.sparkSession), "product_id")
-        .join(materialize(models), "fold")
+        _with_models(measured, materialize(models), categories)
         .withColumn("offer", F.array_min(F.transform("categories", offer)))
         .groupBy("product_id", _LABEL)
         .agg(F.min("offer")["name"].alias("suggested_category"))
     )
 
 
+def _with_models(products: DataFrame, models: DataFrame, categories: int) -> DataFrame:
+    """Join products to their fold's model, in all tasks rather than one for each fold."""
+    tasks = shuffle_partitions(products.sparkSession)
+    if categories <= MAX_BROADCAST_CATEGORIES:
+        return products.repartition(tasks, "product_id").join(F.broadcast(models), "fold")
+    salts = tasks // FOLDS + 1
+    salted = products.withColumn("salt", F.pmod(F.hash("product_id"), F.lit(salts)))
+    copies = models.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, ["fold", "salt"])
+
+
 def _moments(rows: DataFrame) -> DataFrame:
     """Per category and fold: its ``size``, and each measure's count, sum and sum of squares."""
     moments = [F.count("*").alias("size")]

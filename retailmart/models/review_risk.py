@@ -1,7 +1,7 @@
 """The chance that an order draws a score of 1 or 2, by logistic regression on order facts.
 
-All features are small whole numbers. The reviews are therefore counted per combination once, and
-the regression iterates over those counts instead of over the reviews.
+All features come from a few whole numbers. The reviews are therefore counted per combination once,
+and the regression iterates over those counts instead of over the reviews.
 """
 
 from __future__ import annotations
@@ -12,12 +12,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailmart.functions.numbers import clamped
+from retailmart.functions.numbers import log_scale, or_zero
 from retailmart.models.linear import feature_vector, linear_predictor
 from retailmart.operators.joins import lookup
 from retailmart.plans.item_measures import days_late, delivery_days
 from retailmart.plans.service import is_low_score, scored
 from retailmart.schema import DOUBLE
+from retailmart.session import shuffle_partitions
 from retailmart.storage.scratch import materialize
 
 RIDGE_PENALTY = 1e-3
@@ -31,7 +32,7 @@ def low_score_risk(
 
     Unless those have both low and other scores, there is no prediction and no row.
     """
-    features = _features()
+    spark, features = reviews.sparkSession, _features()
     sizes = items.groupBy("order_id").agg(F.count("*").alias("item_count"))
     facts = orders.join(sizes, "order_id", "left").select(
         "order_id", *(value.cast(DOUBLE).alias(name) for name, value in features.items())
@@ -43,28 +44,26 @@ def low_score_risk(
         (F.to_date("review_creation_date") < since.isoformat()).alias("is_past"),
     )
     rows = materialize(lookup(outcomes, facts, "order_id"))
-    later = rows.where("NOT is_past")
-
-    counts = rows.where("is_past").groupBy("is_low", *features).count()
-    # There are under 40,000 combinations. In a fixed order, they sum alike on every run.
-    counts = materialize(counts.repartition(1).sortWithinPartitions("is_low", *features))
-    if not counts.select(F.min("is_low") < F.max("is_low")).first()[0]:
+    past, later = rows.where("is_past"), rows.where("NOT is_past")
+    if not past.select(F.min("is_low") < F.max("is_low")).first()[0]:
         return _risks(later.limit(0), F.lit(0.0))
 
+    counts = past.groupBy("is_low", *features).count()
     label = F.col("is_low").cast(DOUBLE).alias("label")
+    examples = counts.select(label, "count", feature_vector(features))
+    tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     regression = LogisticRegression(weightCol="count", regParam=RIDGE_PENALTY, tol=TOLERANCE)
-    model = regression.fit(counts.select(label, "count", feature_vector(features)))
-    return _risks(later, linear_predictor(model, features))
+    return _risks(later, linear_predictor(regression.fit(examples.repartition(tasks)), features))
 
 
 def _features() -> dict[str, Column]:
     return {
         "undelivered": F.isnull("order_delivered_customer_date"),
         "canceled": F.col("order_status") == "canceled",
-        "late": clamped(days_late(), 0, 1),
-        "days_late": clamped(days_late(), 0, 10),
-        "delivery_days": clamped(delivery_days(), 0, 40),
-        "items": clamped("item_count", 0, 5),
+        "late": or_zero(days_late()) > 0,
+        "days_late": log_scale(days_late()),
+        "delivery_days": log_scale(delivery_days()),
+        "items": log_scale("item_count"),
     }
 
 

@@ -1,33 +1,37 @@
-"""Buyer segments by recency, frequency and spending, with k-means."""
+"""Buyer segments by recency, frequency and spending, with k-means.
+
+MLlib draws its starting centres by partition. Here they depend on the buyers alone, and so do the
+segments. Every iteration is one aggregation over all buyers.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailmart.concurrency import for_each
 from retailmart.functions.columns import sum_of
 from retailmart.functions.numbers import log_scale, money_sum, or_zero
-from retailmart.models.linear import feature_vector, steady
+from retailmart.models.linear import steady
 from retailmart.plans.star import purchase_day
-from retailmart.schema import INT
+from retailmart.session import shuffle_partitions
 from retailmart.storage.scratch import materialize
 
+BUYER = "customer_unique_id"
 MEASURES = ("recency_days", "order_count", "total_sales")
 
-# k-means can settle on a poor split, so the best of several starts is kept.
-SEEDS = (1, 2, 3)
+# k-means can settle on a poor split, so several starts are tried out on some buyers first.
+STARTS = 10
+STARTING_BUYERS = 2000
 MAX_ITERATIONS = 50
 # In standard deviations.
 TOLERANCE = 0.01
-BUYERS_PER_TASK = 100_000
 
 
 def buyer_profiles(sold: DataFrame) -> DataFrame:
     """Per buyer: days from their last purchase to anyone's last, their orders and their sales."""
     buyers = materialize(
-        sold.groupBy("customer_unique_id").agg(
+        sold.groupBy(BUYER).agg(
             F.max(F.unix_date(purchase_day())).alias("last_day"),
             F.count_distinct("order_id").alias("order_count"),
             money_sum("total_price").alias("total_sales"),
@@ -35,7 +39,7 @@ def buyer_profiles(sold: DataFrame) -> DataFrame:
     )
     (latest,) = buyers.select(or_zero(F.max("last_day"))).first()
     recency = (latest - F.col("last_day")).alias("recency_days")
-    return buyers.select("customer_unique_id", recency, "order_count", "total_sales")
+    return buyers.select(BUYER, recency, "order_count", "total_sales")
 
 
 def buyer_segments(sold: DataFrame, segments: int = 5) -> DataFrame:
@@ -43,33 +47,55 @@ def buyer_segments(sold: DataFrame, segments: int = 5) -> DataFrame:
     buyers = buyer_profiles(sold)
     logs = [log_scale(name) for name in MEASURES]
     moments = (F.array(F.avg(log), F.stddev_pop(log)) for log in logs)
-    count, *spreads = buyers.select(F.count("*"), *moments).first()
+    spreads = buyers.select(*moments).first()
     if not any(steady(deviation or 0) for _, deviation in spreads):
         return buyers.withColumn("segment", F.lit(0))
-    point = [_standardized(log, *spread) for log, spread in zip(logs, spreads)]
+    point = F.array([_standardized(log, *spread) for log, spread in zip(logs, spreads)])
+    tasks = shuffle_partitions(sold.sparkSession)
+    points = materialize(buyers.withColumn("point", point).repartition(tasks, BUYER))
 
-    # The starts are drawn by position, so positions must depend on nothing but the buyers.
-    examples = (
-        buyers.repartition(count // BUYERS_PER_TASK + 1, "customer_unique_id")
-        .sortWithinPartitions("customer_unique_id")
-        .select(feature_vector(point))
-    )
-    centres = sorted(_best_centres(examples, segments), key=lambda centre: centre[::-1])
-    distances = F.array([sum_of((x - c) ** 2 for x, c in zip(point, centre)) for centre in centres])
-    nearest = F.array_position("distances", F.array_min("distances")) - 1
-    measured = buyers.withColumn("distances", distances)
-    return measured.select(*buyers.columns, nearest.cast(INT).alias("segment"))
+    centres = _starting_centres(points, segments)
+    for _ in range(MAX_ITERATIONS):
+        earlier, centres = centres, _means(points, centres)
+        if np.abs(centres - earlier).max() <= TOLERANCE:
+            break
+    return points.select(*buyers.columns, _nearest(centres[np.lexsort(centres.T)]))
 
 
 def _standardized(value: Column, mean: float, deviation: float) -> Column:
     return (value - steady(mean)) / steady(deviation) if steady(deviation) else F.lit(0.0)
 
 
-def _best_centres(examples: DataFrame, segments: int) -> list[list[float]]:
-    def fit(seed: int) -> tuple[float, list[list[float]]]:
-        model = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(examples)
-        centres = [list(map(steady, centre)) for centre in model.clusterCenters()]
-        return model.summary.trainingCost, centres
+def _starting_centres(points: DataFrame, segments: int) -> np.ndarray:
+    """The best of several k-means runs on the buyers whose ids hash lowest."""
+    chosen = points.orderBy(F.xxhash64(BUYER), BUYER).limit(STARTING_BUYERS)
+    sample = np.array([row.point for row in chosen.select("point").collect()])
+    different = np.unique(sample, axis=0)
+
+    def settled(seed: int) -> tuple[float, list]:
+        centres = np.random.default_rng(seed).permutation(different)[:segments]
+        for _ in range(MAX_ITERATIONS):
+            distances = ((sample[:, None] - centres) ** 2).sum(axis=2)
+            nearest = distances.argmin(axis=1)
+            for segment in np.unique(nearest):
+                centres[segment] = sample[nearest == segment].mean(axis=0)
+        return distances.min(axis=1).sum(), centres.tolist()
+
+    return np.array(min(map(settled, range(STARTS)))[1])
+
+
+def _means(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """The mean of all buyers nearest to each centre. Decimals add up alike in any order."""
+    means = (F.avg(F.col("point")[axis].cast("decimal(14,8)")) for axis in range(len(MEASURES)))
+    moved = centres.copy()
+    for segment, *mean in points.groupBy(_nearest(centres)).agg(*means).collect():
+        moved[segment] = mean
+    return moved
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    def distance(centre: Column, segment: Column) -> Column:
+        squares = ((F.col("point")[axis] - centre[axis]) ** 2 for axis in range(len(MEASURES)))
+        return F.struct(sum_of(squares).alias("distance"), segment.alias("segment"))
 
-    _, centres = min(for_each(examples.sparkSession, SEEDS, fit))
-    return centres
+    return F.array_min(F.transform(F.lit(centres.tolist()), distance))["segment"].alias("segment")

@@ -1,5 +1,6 @@
 """The models, judged on rows that they have not learned from."""
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -87,13 +88,16 @@ def test_risk_ranks_low_reviews_above_the_others(spark, large_sample_dir):
     assert scored.low_risk.mean() == pytest.approx(scored.is_low.mean(), abs=0.03)
 
 
-def test_risk_does_not_depend_on_the_scores_it_predicts(spark, large_sample_dir):
+def test_risk_depends_neither_on_later_scores_nor_on_partitions(spark, large_sample_dir, configure):
     wanted = tables.ORDER_REVIEWS, tables.ORDERS, tables.ORDER_ITEMS
     reviews, *others = map(Extracts(spark, large_sample_dir).clean, wanted)
     is_past, score = F.year("review_creation_date") < PREDICT_SINCE.year, F.col("review_score")
     flipped = reviews.withColumn("review_score", F.when(is_past, score).otherwise(6 - score))
 
-    risks = [low_score_risk(rows, *others, PREDICT_SINCE) for rows in (reviews, flipped)]
+    risks = []
+    for rows, partitions in ((reviews, "3"), (flipped, "7")):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        risks.append(low_score_risk(rows, *others, PREDICT_SINCE))
 
     assert values(risks[0], "review_id", "low_risk") == values(risks[1], "review_id", "low_risk")
 
@@ -121,6 +125,20 @@ def test_product_never_learns_from_its_own_label(spark, monkeypatch):
     assert category_suggestions.suggest_categories(products.limit(9)).isEmpty()
 
 
+def test_products_are_never_dealt_by_fold_alone(spark, odd_dir, monkeypatch, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "25"})
+    products, results = Extracts(spark, odd_dir).clean(tables.PRODUCTS), []
+
+    for limit in (1000, 0):
+        monkeypatch.setattr(category_suggestions, "MAX_BROADCAST_CATEGORIES", limit)
+        suggested = category_suggestions.suggest_categories(products)
+        suggested.explain()
+        results.append(values(suggested))
+
+    assert not re.search(r"hashpartitioning\(fold#\w+, \d+\)", capsys.readouterr().out)
+    assert results[0] == results[1]
+
+
 def test_segments_are_compact_and_hold_their_nearest_buyers(sold):
     buyers = segments.buyer_segments(sold).toPandas()
 
@@ -132,10 +150,11 @@ def test_segments_are_compact_and_hold_their_nearest_buyers(sold):
     assert (distances.argmin(axis=1) == buyers.segment).mean() > 0.95
 
 
-def test_segments_have_exact_profiles_and_do_not_depend_on_partitioning(odd_sold, odd_dir):
+def test_segments_have_exact_profiles_and_ignore_partitioning(odd_sold, odd_dir, configure):
     buyers = segments.buyer_segments(odd_sold)
 
     assert_matches_sql(buyers.drop("segment"), odd_dir, "buyer_profiles")
+    configure({"spark.sql.shuffle.partitions": "7"})
     assert values(segments.buyer_segments(odd_sold.repartition(5))) == values(buyers)
 
 
