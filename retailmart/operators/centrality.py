@@ -22,7 +22,7 @@ from retailmart.storage.scratch import materialize
 # Members of a basket up to this size are linked directly, which bounds the links per input row.
 MAX_SMALL_BASKET = 200
 # How many of a member's large baskets become shared parts; any others are linked directly.
-MAX_SHARED_PARTS = 8
+MAX_SHARED_PARTS = 32
 
 ITERATIONS_PER_CHECKPOINT = 5
 
@@ -91,8 +91,8 @@ def page_rank(
 
 
 def _with_shared_parts(contents: DataFrame, nodes: int, max_small: int) -> Neighbourhoods:
-    uses = materialize(_basket_remainders(contents, max_small))
-    members = materialize(_remainder_members(uses, _holdings(contents)))
+    uses = materialize(basket_remainders(contents, max_small))
+    members = materialize(_remainder_members(materialize(possible_members(uses)), contents))
     shared, private = uses.where("is_shared"), uses.where("NOT is_shared")
     numbers = with_dense_key(materialize(shared.select("remainder").distinct()), "part", nodes)
 
@@ -110,8 +110,11 @@ def _with_shared_parts(contents: DataFrame, nodes: int, max_small: int) -> Neigh
     return Neighbourhoods(materialize(union_all(weights)), materialize(union_all(users)))
 
 
-def _basket_remainders(contents: DataFrame, max_small: int) -> DataFrame:
-    """Per node and basket, a ``remainder``: that basket without the node's larger shared ones."""
+def basket_remainders(contents: DataFrame, max_small: int) -> DataFrame:
+    """Per node and basket, a ``remainder``: that basket without the node's larger shared ones.
+
+    ``large`` lists all of the node's shared baskets.
+    """
     largest_first = Window.partitionBy("node").orderBy(F.desc("size"), "basket")
     large = (
         contents.where(F.col("size") > max_small)
@@ -124,16 +127,33 @@ def _basket_remainders(contents: DataFrame, max_small: int) -> DataFrame:
     larger = F.when(place > 0, F.slice("large", 1, place - 1)).otherwise(F.col("large"))
     remainder = F.struct("basket", F.coalesce(larger, F.array()).alias("without"))
     return lookup(contents, large, "node", "left").select(
-        "node", (place > 0).alias("is_shared"), remainder.alias("remainder")
+        "node",
+        F.coalesce("large", F.array()).alias("large"),
+        (place > 0).alias("is_shared"),
+        remainder.alias("remainder"),
     )
 
 
-def _remainder_members(uses: DataFrame, holdings: DataFrame) -> DataFrame:
-    remainders = materialize(uses.select("remainder", "remainder.basket").distinct())
-    candidates = holdings.join(remainders, "basket").select("remainder", "neighbour")
-    elsewhere = candidates.withColumn("basket", F.explode("remainder.without"))
-    counted_before = elsewhere.join(holdings, ["basket", "neighbour"], "left_semi")
-    return candidates.join(counted_before, ["remainder", "neighbour"], "left_anti")
+def possible_members(uses: DataFrame) -> DataFrame:
+    """Each remainder with the members of its basket that its left-out baskets do not rule out.
+
+    The test is part of the join, so overlapping baskets make no row for a neighbour they share. It
+    is ``settled`` unless the neighbour has more large baskets than are listed.
+    """
+    remainders = uses.select("remainder").distinct()
+    holders = uses.select("remainder.basket", F.col("node").alias("neighbour"), "large")
+    in_basket = F.col("basket") == F.col("remainder.basket")
+    found = holders.join(remainders, in_basket & ~F.arrays_overlap("large", "remainder.without"))
+    settled = (F.size("large") < MAX_SHARED_PARTS).alias("settled")
+    return found.select("remainder", "neighbour", settled)
+
+
+def _remainder_members(possible: DataFrame, contents: DataFrame) -> DataFrame:
+    doubtful = possible.where("NOT settled")
+    elsewhere = doubtful.withColumn("basket", F.explode("remainder.without"))
+    counted_before = elsewhere.join(_holdings(contents), ["basket", "neighbour"], "left_semi")
+    confirmed = doubtful.join(counted_before, ["remainder", "neighbour"], "left_anti")
+    return possible.where("settled").unionByName(confirmed).drop("settled")
 
 
 def _holdings(contents: DataFrame) -> DataFrame:

@@ -51,6 +51,17 @@ def test_page_rank_is_exact_however_baskets_are_handled(
     assert_same_rows(ranked, page_rank(BASKETS, iterations=6))
 
 
+def test_overlapping_large_baskets_make_far_fewer_rows_than_pairs(spark):
+    rng, size = random.Random(1), 1000
+    rows = [(basket, 500, node) for basket in range(20) for node in rng.sample(range(size), 500)]
+    contents = local_frame(spark, "basket int, size int, node int", rows)
+
+    members = centrality.possible_members(centrality.basket_remainders(contents, max_small=200))
+
+    ((settled, count),) = values(members.groupBy("settled").count())
+    assert settled and count < size**2 / 10
+
+
 @pytest.mark.parametrize(
     "min_count, min_share, needed", [(4, Fraction(0), 4), (1, Fraction(5, 13), 5), (14, 0, 14)]
 )
