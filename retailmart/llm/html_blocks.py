@@ -37,7 +37,7 @@ PART_NAMES = {
     "menu": "nav navigation navbar menu breadcrumb breadcrumbs pagination pager toolbar topbar",
     "header": "header masthead banner logo",
     "footer": "footer foot contentinfo copyright colophon legal",
-    "sidebar": "aside sidebar side complementary widget related recommended share social",
+    "sidebar": "aside sidebar side rail complementary widget related teaser share social",
     "notice": "notice cookie cookies consent gdpr alert dialog popup modal newsletter subscribe",
     "advert": "ad ads adsense advert adverts advertisement promo sponsor sponsored",
     "form": "form button select search login signup",
@@ -64,13 +64,18 @@ class Element:
     """A block-level element with the characters of plain text under it and in its children."""
 
     tag: str
-    part: str | None
+    attributes: str
     parent: Element | None
     chars: int = 0
     own_chars: int = 0
     has_headline: bool = False
+    article: Element | None = None
     context: frozenset[str] = frozenset()
 
+    @property
+    def look(self) -> tuple[str, str]:
+        return self.tag, self.attributes
+
 
 @dataclass(slots=True)
 class Block:
@@ -91,7 +96,7 @@ class Block:
 
 def leaf_blocks(page: str) -> list[Block]:
     """The blocks with visible text, in page order."""
-    elements = [Element("body", None, None)]
+    elements = [Element("body", "", None)]
     blocks, pieces, open_tags = [], [], Counter()
     current, in_link, link_chars = elements[0], False, 0
 
@@ -120,7 +125,7 @@ def leaf_blocks(page: str) -> list[Block]:
             elif tag != "hr":
                 while current.tag == "p" or current.tag in IMPLIED_ENDS.get(tag, ()):
                     close()
-                current = Element(tag, _part(tag, attributes), current, has_headline=tag == "h1")
+                current = Element(tag, attributes, current, has_headline=tag == "h1")
                 elements.append(current)
                 open_tags[tag] += 1
     _add_context(elements, blocks)
@@ -130,25 +135,46 @@ def leaf_blocks(page: str) -> list[Block]:
 def block_features(blocks: list[Block]) -> Iterator[tuple[str, ...]]:
     """For each block of one page, what its ancestors and its text are like."""
     free = [block for block in blocks if "furniture" not in block.element.context]
-    declares_main = any(block.declared_main for block in free)
-    densest = max((block.container for block in free), key=lambda e: e.own_chars, default=None)
+    declared = [block for block in free if block.declared_main]
+    centre = max((block.container for block in declared or free), key=_weight, default=None)
     for block in blocks:
-        element, container = block.element, block.container
-        place = "inside" if block.declared_main else "outside" if declares_main else "undeclared"
-        is_central = densest in (element, container, container.parent)
-        kind = "heading" if element.tag in HEADINGS else element.tag
+        element = block.element
+        place = "inside" if block.declared_main else "outside" if declared else "undeclared"
+        nearness = _nearness(block, centre) if centre else "far"
+        links = -(-3 * block.link_chars // len(block.text))
         traits = (
             f"parent:{element.tag}",
-            f"central:{is_central}",
-            f"central:{is_central}:{kind}",
+            nearness,
+            f"{nearness}:{element.tag}",
+            f"{nearness}:links:{links}",
             f"length:{min(len(block.text).bit_length(), 10)}",
-            f"links:{-(-3 * block.link_chars // len(block.text))}",
             f"sentence:{block.text[-1] in '.!?。'}",
             f"copyright:{'©' in block.text}",
         )
         yield place, *element.context, *(f"{place}:{trait}" for trait in traits)
 
 
+def _weight(container: Element) -> int:
+    """The text that a container holds directly, which counts more under the page's headline."""
+    parent = container.parent
+    headed = container.has_headline or (parent and parent.parent and parent.has_headline)
+    return container.own_chars * (4 if headed else 1)
+
+
+def _nearness(block: Block, centre: Element) -> str:
+    """Where a block lies as seen from the page's weightiest container."""
+    element, container = block.element, block.container
+    if centre in (element, container):
+        return "central"
+    if container.parent is centre:
+        return "nested"
+    if centre.article and element.article is centre.article:
+        return "same article"
+    if container.parent is centre.parent and container.look == centre.look:
+        return f"sibling {container.tag}"
+    return "above" if container is centre.parent else "far"
+
+
 def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
     """Each tag with the decoded text before it. An added ``hr`` ends the last block."""
     position = 0
@@ -184,9 +210,11 @@ def _add_context(elements: list[Element], blocks: list[Block]) -> None:
     for element in elements[1:]:
         # What holds the headline and most of the text wraps the page, whatever it is called.
         holds_page = element.has_headline and 2 * element.chars > elements[0].chars
-        may_wrap = element.tag in ("div", "form") and element.part not in (CONTENT, "header")
-        part = None if holds_page and may_wrap else element.part
+        part = _part(*element.look)
+        if holds_page and element.tag in ("div", "form") and part not in (CONTENT, "header"):
+            part = None
         element.context = _inherited(element.parent.context, element.tag, part)
+        element.article = element if element.tag == "article" else element.parent.article
 
 
 @lru_cache(maxsize=4096)

@@ -26,31 +26,39 @@ class _Page:
         self.phrases = 0
         self.names_content = self.chance(0.65)
         self.naming = self.random.choice((1.0, 1.0, 0.7, 0.0))
+        self.paragraph = "p" if self.chance(0.75) else "div"
         self.in_table = self.chance(0.15)
 
     def compose(self) -> tuple[str, str]:
         above = self.some_furniture("notice", "header", "menu", "form", "advert", "sidebar")
         article = self.article()
         below = self.some_furniture("comments", "form", "sidebar", "advert")
-        if self.names_content and self.naming == 1 and self.chance(0.4):
+        if self.names_content and self.chance(0.4):
             article, below = self.wrapped(CONTENT, article + below, named=True), ""
         page = above + article + below + self.some_furniture("menu", "footer", "notice")
         frame = self.random.choice(("{}", "{}", "<div>{}</div>"))
         return frame.format(page), "\n".join(self.lines)
 
     def article(self) -> str:
-        parts = [f"<h1>{self.line(2, 12)}</h1>"] if self.chance(0.85) else []
+        parts = [self.headline()] if self.chance(0.85) else []
         body = [self.passage() for _ in range(self.random.choice((1, 2, 4, 8, 12)))]
         if self.naming and self.chance(0.5):
             inset = self.furniture(self.random.choice(FURNITURE), named=True)
             body.insert(self.random.randint(0, len(body)), inset)
         holder = self.random.choice(("{}", "{}", "<div>{}</div>", "<section>{}</section>"))
-        parts.append(holder.format("".join(body)))
+        step = self.random.choice((3, len(body)))
+        parts += [holder.format("".join(body[at : at + step])) for at in range(0, len(body), step)]
         return self.wrapped(CONTENT, "".join(parts), self.names_content)
 
+    def headline(self) -> str:
+        headline = f"<h1>{self.line(2, 12)}</h1>"
+        if self.names_content and self.chance(0.3):
+            return f"<header>{headline}<p>{self.phrase(2, 8)}</p></header>"
+        return f"<div>{headline}</div>" if self.chance(0.1) else headline
+
     def passage(self) -> str:
         if self.chance(0.7):
-            tag = self.random.choice(("p", "p", "p", "p", "div", "blockquote", "pre"))
+            tag = self.random.choice((*[self.paragraph] * 6, "div", "blockquote", "pre"))
             return f"<{tag}>{self.line(1, self.random.choice((12, 60, 200)), '.')}</{tag}>"
         outer, inner = self.random.choice(
             [("", "h2"), ("", "h3"), ("ul", "li"), ("ol", "li"), ("table", "td"), ("dl", "dd")]
@@ -98,7 +106,7 @@ class _Page:
         name = names[0] if self.chance(0.5) else self.random.choice(names)
         if named and name in BLOCK_TAGS and self.chance(0.7):
             return f"<{name}>{inner}</{name}>"
-        attribute = f'class="{name if named else "box"}"'
+        attribute = f'class="{name if named else self.random.choice("uvwxyz")}"'
         if self.in_table:
             return f"<table><tr><td {attribute}>{inner}</table>"
         tag = self.random.choice(("div", "div", "section"))

@@ -13,6 +13,7 @@ FIRST, SECOND, REMARK = prose(1, 60), prose(2, 45), prose(3, 70)
 ARTICLE = f"<h1>A headline</h1><p>{FIRST}</p><h2>More</h2><p>Short.</p><p>{SECOND}</p>"
 MAIN_TEXT = f"A headline\n{FIRST}\nMore\nShort.\n{SECOND}"
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5))
+REPLY = f'<div><div><a href="/reader">A reader</a> wrote</div><p>{REMARK}</p></div>'
 
 LAYOUTS = {
     "semantic": f"""<header><h1>The Site</h1><nav><ul>{LINKS}</ul></nav></header>
@@ -30,6 +31,12 @@ LAYOUTS = {
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{ARTICLE}<tr><td>&copy; The Site</table>",
     "one big form": f"<form><nav><ul>{LINKS}</ul></nav><div id=content>{ARTICLE}</div></form>",
     "bare": ARTICLE,
+    "unnamed comments": f"""<main><article>{ARTICLE}</article>
+        <div class="c7"><h3>2 replies</h3>{REPLY}{REPLY}</div><ul>{LINKS}</ul></main>""",
+    "meaningless names": f"""<div class="a1">We use cookies. <a href="/ok">Accept</a></div>
+        <div class="a2">{ARTICLE}</div><div class="a3">{REPLY}{REPLY}</div>""",
+    "sections": f"""<nav>{LINKS}</nav><div class="story"><h1>A headline</h1>
+        <section><p>{FIRST}</section><section><h2>More</h2><p>Short.<p>{SECOND}</section></div>""",
 }
 
 
