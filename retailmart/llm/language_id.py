@@ -31,6 +31,8 @@ LEXICON_COUNT = 3
 # Training sequences are spliced from runs of words, so that they switch language now and then.
 MEAN_RUN_WORDS = 24
 SEQUENCE_WORDS = 96
+# Bounds a training passage in scripts that are written without spaces.
+CHARACTERS_PER_WORD = 16
 
 PREDICTIONS = (
     "lang_pred string, score double, spans array<struct<lang string, start long, end long>>"
@@ -61,8 +63,9 @@ class LanguageModel:
             starts = F.greatest(F.size(words) - words_per_document + 1, F.lit(1))
             return F.slice(words, F.pmod(F.hash(words), starts) + 1, words_per_document)
 
-        text = F.array_join(let(words_of(text_of("text")), passage), " ").alias("text")
-        passages = sample.select("lang", text).toArrow()
+        text = F.array_join(let(words_of(text_of("text")), passage), " ")
+        text = F.substring(text, 1, words_per_document * CHARACTERS_PER_WORD)
+        passages = sample.select("lang", text.alias("text")).toArrow()
         passages = passages.filter(pc.match_substring_regex(passages["text"], r"\pL"))
         return cls._fit_passages(passages.sort_by([("lang", "ascending"), ("text", "ascending")]))
 
