@@ -108,8 +108,11 @@ class Routing:
         top = ranked.limit(MAX_CROWDED).toArrow()
         total = pc.sum(top["windows"], min_count=0).as_py()
         buckets = max(math.ceil(total / bucket_windows), 4 * shuffle_partitions(texts.sparkSession))
-        crowded = top["key"].filter(pc.greater(top["windows"], total // buckets // 2))
-        return replace(self, buckets=buckets, crowded=crowded.drop_null().to_numpy())
+        crowded = top.filter(pc.greater(top["windows"], total // buckets // 2)).drop_null()
+        # A window that travels alone takes all its words along, where one in a run takes three.
+        alone = pc.sum(crowded["windows"], min_count=0).as_py()
+        buckets += alone * self.window // (3 * bucket_windows)
+        return replace(self, buckets=buckets, crowded=crowded["key"].to_numpy())
 
     def parcels(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The runs of some documents and their compressed strings, one row for each bucket."""
