@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import threading
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from retailmart import tables
 from retailmart.plans import cleaning, star
+from retailmart.plans.cleaning import BaseRows
 from retailmart.schema import Table
 from retailmart.session import apply_defaults
+from retailmart.storage.scratch import materialize
 
 
 class Extracts:
@@ -35,6 +40,18 @@ class Extracts:
         """The base rows of a table, computed on the fly."""
         return cleaning.clean(self.staged(table), table, through)
 
+    def clean_once(self, shared: Table) -> BaseRows:
+        """Like :meth:`clean`, but the rows of a table that several steps read are stored."""
+        lock, stored = threading.Lock(), cache(lambda: materialize(self.clean(shared)))
+
+        def rows(table: Table) -> DataFrame:
+            if table != shared:
+                return self.clean(table)
+            with lock:
+                return stored()
+
+        return rows
+
     def sold_items(self) -> DataFrame:
         """The fact rows with all attributes of their dimensions, computed on the fly."""
         return star.sold_items(*map(self.clean, tables.SALES_TABLES))
