@@ -1,19 +1,21 @@
 """Near-duplicate vectors: cross-polytope buckets propose pairs, and exact cosines verify them.
 
-Equal vectors are searched as one. Links are counted and reduced to stars inside the cells that find
-them, so a large group of near copies costs matrix products, spread over many tasks, but no row per
-pair.
+Links are counted and reduced to stars inside the cells that find them, so no pair becomes a row.
+Equal vectors are searched as one. A large group of near copies is not even compared pair by pair:
+vectors within half the linking angle of one centre all link, by the triangle inequality, and are
+counted as a clique.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailmart.llm import arrays
@@ -23,6 +25,10 @@ from retailmart.llm.tasks import with_computed
 from retailmart.operators.joins import lookup
 from retailmart.storage.scratch import materialize
 
+# Cliques form around the fullest buckets, each of which gives a few of its vectors for a centre.
+MAX_CLIQUES = 512
+VECTORS_PER_CENTRE = 16
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
@@ -47,13 +53,15 @@ def near_duplicate_vectors(
     rows = embeddings.select("vec_id", vector, F.when(usable, digest).alias("digest"))
 
     nodes = _hashed_nodes(rows.where("digest IS NOT NULL"), index)
-    payload = nodes.select("node", "copies", "embedding", "homes", "visits")
+    nodes = _with_cliques(nodes, _centres(nodes, cell_side // 4), min_cosine)
+    payload = nodes.select("node", "clique", "copies", "embedding", "homes", "visits")
 
     def verify(cells: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_links(batch, min_cosine, index) for batch in cells)
 
     cells = candidate_cells(nodes, payload, cell_side)
-    links = materialize(cells.mapInArrow(verify, "node long, root long, links long"))
+    verified = cells.mapInArrow(verify, "node long, root long, links long")
+    links = materialize(verified.union(_clique_links(nodes)))
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     groups = with_components(nodes.select("node", "digest", "copies", "first"), links.drop("links"))
     found = lookup(rows, lookup(groups, degrees, "node", "left"), "digest", "left")
@@ -66,19 +74,17 @@ def near_duplicate_vectors(
     )
 
 
-def _hashed_nodes(rows: DataFrame, index: CrossPolytope) -> DataFrame:
+def _hashed_nodes(usable: DataFrame, index: CrossPolytope) -> DataFrame:
     """One numbered ``node`` for each different vector, with its buckets."""
 
     def buckets(vectors: pa.Array) -> list[pa.Array]:
-        lengths = arrays.list_lengths(vectors)
         keys = np.empty((len(vectors), index.tables, index.probes), np.int64)
-        for length in np.unique(lengths).tolist():
-            values = vectors.filter(lengths == length).flatten().to_numpy()
-            keys[lengths == length] = index.buckets(_scaled(values.reshape(-1, length)))
+        for rows, matrix in _by_length(vectors):
+            keys[rows] = index.buckets(_scaled(matrix))
         parts = keys[:, :, :1], keys[:, :, 1:]
         return [arrays.to_lists(part.ravel(), np.full(len(part), part[0].size)) for part in parts]
 
-    nodes = rows.groupBy("digest", "embedding").agg(
+    nodes = usable.groupBy("digest", "embedding").agg(
         F.count("*").alias("copies"), F.min("vec_id").alias("first")
     )
     schema = "homes array<long>, visits array<long>"
@@ -86,6 +92,63 @@ def _hashed_nodes(rows: DataFrame, index: CrossPolytope) -> DataFrame:
     return materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
+def _centres(nodes: DataFrame, fewest: int) -> list[np.ndarray]:
+    """The mean directions of the fullest buckets of one table that hold over ``fewest`` nodes."""
+    housed = nodes.select(F.col("homes")[0].alias("bucket"), "digest", "embedding")
+    sizes = housed.groupBy("bucket").count().where(F.col("count") > fewest)
+    fullest = F.broadcast(sizes.orderBy(F.desc("count"), "bucket").limit(MAX_CLIQUES))
+    turn = F.row_number().over(Window.partitionBy("bucket").orderBy("digest"))
+    samples = (
+        housed.join(fullest, "bucket")
+        .withColumn("turn", turn)
+        .where(F.col("turn") <= VECTORS_PER_CENTRE)
+        .groupBy("bucket", "count")
+        .agg(F.sort_array(F.collect_list("embedding")).alias("vectors"))
+        .toArrow()
+        .sort_by([("count", "descending"), ("bucket", "ascending")])
+    )
+    return [_unit(np.array(vectors.as_py())).mean(axis=0) for vectors in samples["vectors"]]
+
+
+def _with_cliques(nodes: DataFrame, centres: list[np.ndarray], min_cosine: float) -> DataFrame:
+    """Add ``clique``: the first centre that is safely within half the linking angle, if any."""
+    if not centres:
+        return nodes.withColumn("clique", F.lit(None).cast("int"))
+    shared = nodes.sparkSession.sparkContext.broadcast(centres)
+    least = math.sqrt((1 + min_cosine) / 2) + 1e-9
+
+    def cliques(vectors: pa.Array) -> list[pa.Array]:
+        found = np.full(len(vectors), -1)
+        for rows, matrix in _by_length(vectors):
+            fitting = [n for n, centre in enumerate(shared.value) if len(centre) == matrix.shape[1]]
+            if fitting:
+                near = _unit(matrix) @ _unit(np.array([shared.value[n] for n in fitting])).T > least
+                found[rows] = np.where(near.any(axis=1), np.take(fitting, near.argmax(axis=1)), -1)
+        return [pa.array(found, mask=found < 0)]
+
+    return materialize(with_computed(nodes, F.col("embedding"), cliques, "clique int"))
+
+
+def _clique_links(nodes: DataFrame) -> DataFrame:
+    members = nodes.where("clique IS NOT NULL")
+    totals = F.min("node").alias("root"), F.sum("copies").alias("size")
+    cliques = lookup(members, members.groupBy("clique").agg(*totals), "clique")
+    return cliques.selectExpr("node", "root", "size - copies AS links")
+
+
+def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, which vectors have it and the matrix of those."""
+    lengths = arrays.list_lengths(vectors)
+    for length in np.unique(lengths).tolist():
+        rows = lengths == length
+        yield rows, vectors.filter(rows).flatten().to_numpy().reshape(-1, length)
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = _scaled(vectors)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _scaled(vectors: np.ndarray) -> np.ndarray:
     """Doubles, scaled without rounding so that their squares neither overflow nor vanish."""
     vectors = vectors.astype(float)
@@ -94,6 +157,8 @@ def _scaled(vectors: np.ndarray) -> np.ndarray:
 
 class _Members(NamedTuple):
     nodes: np.ndarray
+    # Equal for the nodes of one clique, and otherwise only for a node and itself.
+    settled: np.ndarray
     copies: np.ndarray
     vectors: np.ndarray
     buckets: np.ndarray
@@ -101,15 +166,17 @@ class _Members(NamedTuple):
 
 def _members(lists: pa.Array, index: CrossPolytope) -> Iterator[_Members]:
     """One side of each cell."""
-    nodes, copies, vectors, homes, visits = lists.flatten().flatten()
+    nodes, cliques, copies, vectors, homes, visits = lists.flatten().flatten()
     shape = len(nodes), index.tables
     homes = homes.flatten().to_numpy().reshape(*shape, 1)
     buckets = np.dstack([homes, visits.flatten().to_numpy().reshape(*shape, index.probes - 1)])
     nodes, copies, values = nodes.to_numpy(), copies.to_numpy(), vectors.flatten().to_numpy()
+    settled = np.where(cliques.is_valid(), ~cliques.fill_null(0).to_numpy(), nodes)
     value_offsets = arrays.offsets_of(arrays.list_lengths(vectors))
     for start, end in pairwise(arrays.offsets_of(arrays.list_lengths(lists)).tolist()):
         own = values[value_offsets[start] : value_offsets[end]].reshape(max(end - start, 1), -1)
-        yield _Members(nodes[start:end], copies[start:end], own, buckets[start:end])
+        cell = slice(start, end)
+        yield _Members(nodes[cell], settled[cell], copies[cell], own, buckets[cell])
 
 
 def _links(cells: pa.RecordBatch, min_cosine: float, index: CrossPolytope) -> pa.RecordBatch:
@@ -121,7 +188,8 @@ def _links(cells: pa.RecordBatch, min_cosine: float, index: CrossPolytope) -> pa
             continue
         left, right = _scaled(residents.vectors), _scaled(seekers.vectors)
         norms = np.sqrt(np.outer((left * left).sum(axis=1), (right * right).sum(axis=1)))
-        close = (left @ right.T / norms >= min_cosine) & (residents.nodes[:, None] != seekers.nodes)
+        close = left @ right.T / norms >= min_cosine
+        close &= residents.settled[:, None] != seekers.settled
         if close.any():
             one, other = _first_meetings(bucket, residents, seekers, *np.nonzero(close))
             ends = residents.nodes[one], seekers.nodes[other]

@@ -22,22 +22,27 @@ def candidate_cells(nodes: DataFrame, payload: DataFrame | None, side: int) -> D
     crowded bucket becomes a grid of cells for many tasks, and no pair is ever listed.
 
     The lists hold nodes, or their rows of ``payload``, which go only where they meet another.
+    Nodes with the same ``clique`` are known to be linked. Those of a bucket's largest clique are
+    not brought together, so the grid grows only with the nodes outside it.
     """
     entries = nodes.select(
-        "node", F.size("homes").alias("homes"), F.posexplode(F.concat("homes", "visits"))
-    ).selectExpr("node", "col AS bucket", "pos < homes AS at_home")
-    grids = (
-        entries.groupBy("bucket")
-        .agg(F.count_if("at_home").alias("residents"), F.count("*").alias("seekers"))
-        .where("residents > 0 AND seekers > 1")
-    )
+        "node", "clique", F.size("homes").alias("homes"), F.posexplode(F.concat("homes", "visits"))
+    ).selectExpr("node", "clique", "col AS bucket", "pos < homes AS at_home")
+
+    # The rows and columns of the others come first, and are the only ones that the clique meets.
+    is_inner = F.coalesce(F.col("clique") == F.col("largest"), F.lit(False))
 
-    height, width = F.ceil(F.col("residents") / side), F.ceil(F.col("seekers") / side)
-    own_row, own_column = (F.pmod(F.xxhash64("node"), size) for size in (height, width))
-    down = F.transform(F.sequence(F.lit(0), height - 1), lambda row: _seat(row, own_column, False))
-    across = F.transform(F.sequence(F.lit(0), width - 1), lambda col: _seat(own_row, col, True))
+    def own_and_met(axis: str) -> tuple[Column, Column]:
+        inner, outer = (F.ceil(F.col(f"{part}_{axis}") / side) for part in ("inner", "outer"))
+        drawn = F.pmod(F.xxhash64("node"), F.when(is_inner, inner).otherwise(outer))
+        met = F.when(is_inner, outer).otherwise(outer + inner)
+        return F.when(is_inner, outer + drawn).otherwise(drawn), _below(met)
+
+    (own_row, rows), (own_column, columns) = own_and_met("residents"), own_and_met("seekers")
+    down = F.transform(rows, lambda row: _seat(row, own_column, False))
+    across = F.transform(columns, lambda column: _seat(own_row, column, True))
     seats = F.when(F.col("at_home"), F.concat(down, across)).otherwise(down)
-    seated = lookup(entries, grids, "bucket").select("node", "bucket", F.inline(seats))
+    seated = lookup(entries, _crowds(entries), "bucket").select("node", "bucket", F.inline(seats))
 
     member = F.col("node")
     if payload is not None:
@@ -72,5 +77,23 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(nodes, known, "node", "left").withColumn("first", first).drop("least")
 
 
+def _crowds(entries: DataFrame) -> DataFrame:
+    """The residents and seekers in and outside the ``largest`` clique, where any have to meet."""
+    counts = F.count("*").alias("seekers"), F.count_if("at_home").alias("residents")
+    crowds = entries.groupBy("bucket").agg(*counts).where("residents > 0 AND seekers > 1")
+    cliques = entries.where("clique IS NOT NULL").groupBy("bucket", "clique").agg(*counts)
+    largest = F.max(F.struct("seekers", "residents", "clique")).alias("largest")
+    crowds = crowds.join(cliques.groupBy("bucket").agg(largest), "bucket", "left")
+    sizes = []
+    for axis in ("residents", "seekers"):
+        inner = F.zeroifnull(f"largest.{axis}")
+        sizes += [inner.alias(f"inner_{axis}"), (F.col(axis) - inner).alias(f"outer_{axis}")]
+    return crowds.select("bucket", F.col("largest.clique").alias("largest"), *sizes)
+
+
+def _below(count: Column) -> Column:
+    return F.array_remove(F.sequence(F.lit(0), count), count)
+
+
 def _seat(row: Column, column: Column, resident: bool) -> Column:
     return F.struct(row.alias("row"), column.alias("column"), F.lit(resident).alias("resident"))

@@ -65,6 +65,7 @@ def near_duplicate_groups(
         return (_links(batch, max_distance) for batch in cells)
 
     probing = nodes.select("node", *_buckets(F.col("node"), segments, max_distance // segments))
+    probing = probing.withColumn("clique", F.lit(None).cast("int"))
     links = candidate_cells(probing, None, cell_side).mapInArrow(verify, "node long, root long")
     groups = with_components(nodes, links).withColumnRenamed("node", "fingerprint")
     return lookup(rows, groups, "fingerprint").select(

@@ -7,7 +7,8 @@ from retailmart.llm.cross_polytope import CrossPolytope, hadamard
 from retailmart.llm.embedding_dedup import near_duplicate_vectors
 from retailmart.operators.frames import local_frame
 from tests.llm.support import by_id, lowest_reachable, with_clashes
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, values
+from tests.support.shuffles import shuffled_rows
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
 
@@ -48,7 +49,7 @@ def test_links_and_groups_equal_brute_force(spark, cell_side):
     chain = [loners[0]]
     for _ in range(12):
         chain.append(turned(rng, chain[-1], 0.96))
-    crowd = turned(rng, np.tile(loners[1], (70, 1)), 0.975)
+    crowd = np.vstack([turned(rng, np.tile(loners[1], (40, 1)), c) for c in (0.999, 0.988, 0.975)])
     close_calls = turned(rng, loners[2:12], 0.950001), turned(rng, loners[12:22], 0.949999)
     copies = crowd[:9], 3 * crowd[:3]
     vectors = rng.permutation(np.vstack([loners, chain, crowd, *copies, *close_calls]))
@@ -62,6 +63,22 @@ def test_links_and_groups_equal_brute_force(spark, cell_side):
     assert list(map(tuple, by_id(found, "vec_id"))) == expected
 
 
+def test_work_grows_in_proportion_to_a_group_of_near_copies(spark):
+    rng, work = np.random.default_rng(2), {}
+    centre = unit(rng.normal(size=16))
+    for size in (100, 400):
+        group = turned(rng, np.tile(centre, (size, 1)), 0.996)
+        rows = local_frame(spark, EMBEDDINGS, list(enumerate(group.tolist())))
+
+        def search():
+            found = near_duplicate_vectors(rows, cell_side=8)
+            assert set(values(found, "n_links", "component_id")) == {(size - 1, 0)}
+
+        work[size] = shuffled_rows(spark, search)
+
+    assert work[400] < 4.5 * work[100]
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = list(enumerate(unusable * 2))

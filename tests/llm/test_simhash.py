@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ import xxhash
 
 from retailmart.llm import simhash
 from retailmart.llm.neighbours import candidate_cells, lowest_linked
+from retailmart.operators.frames import local_frame
 from tests.llm.support import (
     ODD_TEXTS,
     by_id,
@@ -65,16 +67,17 @@ def test_empty_table(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).collect() == []
 
 
-def test_crowded_bucket_becomes_small_cells_in_which_each_pair_meets_once(spark):
-    nodes = spark.range(150).selectExpr(
-        "id AS node", "array(if(id < 100, 0, id)) AS homes", "array(if(id < 100, -1, 0)) AS visits"
-    )
+@pytest.mark.parametrize("clique", [range(0), range(20, 140), range(100), range(150)], ids=len)
+def test_crowded_bucket_becomes_small_cells_where_each_open_pair_meets_once(spark, clique):
+    rows = [(n, 7 if n in clique else None, [n // 100 * n], [-(n < 100)]) for n in range(150)]
+    nodes = local_frame(spark, "node long, clique int, homes array<long>, visits array<long>", rows)
 
     cells = candidate_cells(nodes, None, side=10).collect()
 
     met = [(one, other) for cell in cells for one in cell.residents for other in cell.seekers]
-    assert sorted(met) == [(one, other) for one in range(100) for other in range(150)]
-    assert max(len(cell.residents) + len(cell.seekers) for cell in cells) < 45
+    pairs = product(range(100), range(150))
+    assert sorted(met) == [pair for pair in pairs if not all(node in clique for node in pair)]
+    assert all(len(cell.residents) + len(cell.seekers) < 45 for cell in cells)
 
 
 def test_links_reduce_to_stars_around_the_lowest_node():
