@@ -11,12 +11,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailmart.llm.columns import WHITE_SPACE, let, text_of, with_fields, words_of
 from retailmart.session import apply_defaults
+from retailmart.storage.scratch import temporary_copy
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -30,6 +32,8 @@ CHARACTER_CLASSES = (
 )
 # What a document weighs. Its words get whole shares, which add up to the same in any order.
 DOCUMENT_WEIGHT = 1 << 26
+# The sizes of so many families are broadcast. Any other is too small a share to sway a reference.
+MAX_FAMILIES = 10_000
 
 
 @dataclass(frozen=True)
@@ -66,35 +70,36 @@ def fit_references(
     """References from all of ``docs`` with at least ``limits.min_words``, by ``lang``.
 
     Junk may be among them: class shares are medians, common words consist of letters, and each
-    document weighs the same. Null counts as the language "und". A language needs ``min_documents``
-    texts, and only the ``max_languages`` largest get a reference, which bounds what is collected.
+    family of copies and near copies weighs as one document. Null counts as the language "und". A
+    language needs ``min_documents`` such families, and only the ``max_languages`` largest get a
+    reference, which bounds what is collected.
     """
-    apply_defaults(docs.sparkSession)
+    spark = apply_defaults(docs.sparkSession)
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
     texts = docs.select(lang, text_of("text").alias("text"))
     texts = with_fields(texts, F.struct(words_of(F.col("text")).alias("words")))
     texts = texts.where(F.size("words") >= max(limits.min_words, 1))
+    texts = with_fields(texts, F.struct(_family(F.col("words")).alias("family")))
 
     # An exact median keeps a count per value, so the shares are rounded to thousandths.
-    shares = with_fields(texts, F.struct(_shares(_class_counts(F.col("text"))).alias("shares")))
-    medians = [F.median(F.round(shares.shares[i], 3)) for i in range(len(CHARACTER_CLASSES) + 1)]
-    languages = (
-        shares.groupBy("lang")
-        .agg(F.count("*").alias("documents"), F.array(*medians).alias("classes"))
-        .where(F.col("documents") >= min_documents)
-        .orderBy(F.desc("documents"), "lang")
-        .limit(max_languages)
-        .collect()
-    )
-    texts = texts.where(F.col("lang").isin([language.lang for language in languages]))
-    weights = _commonest_words(texts, common_words)
-    return [
-        Reference(
-            lang,
-            tuple(share / (sum(classes) or 1) for share in classes),
-            {word: weight / documents for word, weight in weights.get(lang, {}).items()},
+    shares = F.transform(_shares(_class_counts(F.col("text"))), lambda share: F.round(share, 3))
+    families = texts.select("lang", "family", shares.alias("shares")).groupBy("lang", "family")
+    families = families.agg(F.count("*").alias("members"), F.min("shares").alias("shares"))
+    medians = [F.median(F.col("shares")[i]) for i in range(len(CHARACTER_CLASSES) + 1)]
+    with temporary_copy(spark, families) as families:
+        languages = (
+            families.groupBy("lang")
+            .agg(F.count("*").alias("documents"), F.array(*medians).alias("classes"))
+            .where(F.col("documents") >= min_documents)
+            .orderBy(F.desc("documents"), "lang")
+            .limit(max_languages)
+            .collect()
         )
-        for lang, documents, classes in languages
+        texts = texts.where(F.col("lang").isin([language.lang for language in languages]))
+        words = _commonest_words(texts, families, common_words)
+    return [
+        Reference(lang, tuple(x / (sum(classes) or 1) for x in classes), words.get(lang, {}))
+        for lang, _, classes in languages
     ]
 
 
@@ -150,25 +155,37 @@ def jensen_shannon(one: Column, other: Column) -> Column:
     return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 
-def _commonest_words(texts: DataFrame, count: int) -> dict[str, dict[str, float]]:
-    """For each language, its commonest words and their shares summed over its documents."""
-    weight = F.round(DOCUMENT_WEIGHT / F.size("words")).cast("long").alias("weight")
+def _family(words: Column) -> Column:
+    """A number that copies share, and most near copies: two min-hashes of their word pairs."""
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
+    return let(pairs, lambda hashes: F.xxhash64(F.array_min(hashes), F.array_max(hashes)))
+
+
+def _commonest_words(
+    texts: DataFrame, families: DataFrame, count: int
+) -> dict[str, dict[str, float]]:
+    """For each language, its commonest words and their mean share of a document."""
+    largest = families.where("members > 1").orderBy(F.desc("members"), "lang", "family")
+    texts = texts.join(F.broadcast(largest.limit(MAX_FAMILIES)), ["lang", "family"], "left")
+    weight = F.round(DOCUMENT_WEIGHT / F.size("words") / F.coalesce("members", F.lit(1)))
+    # The empty word carries a document's whole weight, so it ranks first and gives the total.
+    occurrences = F.when(F.col("word") == "", F.col("n_words")).otherwise(1)
     # Depending on the sum keeps the pattern from being tried on every single occurrence.
-    is_spelled = F.when(F.col("weight") > 0, F.col("word")).rlike(r"^[\p{L}\p{M}]+\z")
+    is_spelled = F.when(F.col("weight") > 0, F.col("word")).rlike(r"^[\p{L}\p{M}]*\z")
     by_weight = Window.partitionBy("lang").orderBy(F.desc("weight"), "word")
     commonest = (
-        texts.select("lang", weight, "words")
-        .select("lang", "weight", F.explode("words").alias("word"))
+        texts.withColumns({"weight": weight.cast("long"), "n_words": F.size("words")})
+        .withColumn("word", F.explode(F.array_append("words", "")))
         .groupBy("lang", "word")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum(F.col("weight") * occurrences).alias("weight"))
         .where(is_spelled)
         .withColumn("rank", F.row_number().over(by_weight))
-        .where(F.col("rank") <= count)
+        .where(F.col("rank") <= count + 1)
     )
-    weights: dict[str, dict[str, float]] = {}
-    for row in sorted(commonest.collect()):
-        weights.setdefault(row.lang, {})[row.word] = row.weight / DOCUMENT_WEIGHT
-    return weights
+    shares = {}
+    for lang, (total, *words) in groupby(sorted(commonest.collect()), lambda row: row.lang):
+        shares[lang] = {row.word: row.weight / total.weight for row in words}
+    return shares
 
 
 def _best_fit(

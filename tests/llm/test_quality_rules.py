@@ -102,6 +102,16 @@ def test_prose_of_any_length_and_language_stays_and_junk_goes(spark, references)
         assert (row.class_distance, row.word_distance) == pytest.approx((by_class, by_word))
 
 
+def test_masses_of_copies_do_not_become_the_norm(spark):
+    clean = [prose(n, 400) for n in range(40)]
+    near_copies = [f"{junk(0, 300)} {n}" for n in range(100)]
+    docs = documents(spark, [*clean, *["spam " * 50] * 100, *near_copies])
+
+    judged = apply_rules(docs, fit_references(docs))
+
+    assert values(judged.where("kept"), "doc_id") == list(range(40))
+
+
 def test_without_references_only_the_base_rules_decide(spark):
     empty = documents(spark, [])
 
