@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,7 +25,7 @@ REPEAT_WINDOW = 8
 # Lower-case and caseless letters, capitals, digits, and the punctuation of running text. Any other
 # character but white space falls into one more class.
 CHARACTER_CLASSES = (
-    r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}",
+    r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
     r"\p{L}",
     r"\p{N}",
     r""".,;:'"()?!¿¡\p{Pd}\p{Pi}\p{Pf}""",
@@ -82,7 +82,7 @@ def fit_references(
     texts = with_fields(texts, F.struct(_family(F.col("words")).alias("family")))
 
     # An exact median keeps a count per value, so the shares are rounded to thousandths.
-    shares = F.transform(_shares(_class_counts(F.col("text"))), lambda share: F.round(share, 3))
+    shares = F.transform(_shares(_class_counts(F.col("words"))), lambda share: F.round(share, 3))
     families = texts.select("lang", "family", shares.alias("shares")).groupBy("lang", "family")
     families = families.agg(F.count("*").alias("members"), F.min("shares").alias("shares"))
     medians = [F.median(F.col("shares")[i]) for i in range(len(CHARACTER_CLASSES) + 1)]
@@ -119,7 +119,7 @@ def apply_rules(
     def judged(text: Column, words: Column) -> Column:
         counts = F.struct(
             F.size(words).cast("long").alias("n_words"),
-            _class_counts(text).alias("classes"),
+            _class_counts(words).alias("classes"),
             _repeat_words(words).cast("long").alias("n_repeat_words"),
         )
         return let(counts, lambda c: let(fit(words, c.classes), lambda f: verdict(text, c, f)))
@@ -157,8 +157,12 @@ def jensen_shannon(one: Column, other: Column) -> Column:
 
 def _family(words: Column) -> Column:
     """A number that copies share, and most near copies: two min-hashes of their word pairs."""
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
-    return let(pairs, lambda hashes: F.xxhash64(F.array_min(hashes), F.array_max(hashes)))
+    return let(_pair_hashes(words, 1), lambda h: F.xxhash64(F.array_min(h), F.array_max(h)))
+
+
+def _pair_hashes(items: Column, distance: int) -> Column:
+    later = F.slice(items, distance + 1, F.size(items))
+    return F.zip_with(items, later, lambda item, other: F.xxhash64(item, other))
 
 
 def _commonest_words(
@@ -237,7 +241,7 @@ def _tally(items: Column) -> Column:
     return let(F.sort_array(items), from_sorted)
 
 
-def _class_counts(text: Column) -> Column:
+def _class_counts(words: Column) -> Column:
     """The characters of each class. Each class is counted in what the one before it left."""
 
     def counts(rest: Column, size: Column, classes: Sequence[str]) -> Column:
@@ -250,9 +254,11 @@ def _class_counts(text: Column) -> Column:
             ),
         )
 
-    first, *others = CHARACTER_CLASSES
-    all_but_space = F.length(text) - _occurrences(text, " \t\n\v\f\r")
-    return counts(text, all_but_space, [WHITE_SPACE + first, *others])
+    def from_joined(joined: Column) -> Column:
+        # Unicode classes are slow to match, so the commonest letters are taken out before.
+        return counts(F.regexp_replace(joined, "[a-z]+", ""), F.length(joined), CHARACTER_CLASSES)
+
+    return let(F.array_join(words, ""), from_joined)
 
 
 def _occurrences(text: Column, characters: str) -> Column:
@@ -283,13 +289,16 @@ def _repeat_words(words: Column) -> Column:
         gaps = _steps(found, before=-REPEAT_WINDOW)
         return _total(F.transform(gaps, lambda gap: F.least(gap, F.lit(REPEAT_WINDOW))))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
+    # Hashes of 2, 4 and 8 words, each from two halves. The last ones run past the end.
+    hashes = words
+    for level in range(REPEAT_WINDOW.bit_length() - 1):
+        hashes = let(hashes, partial(_pair_hashes, distance=1 << level))
     entries = F.transform(
         starts, lambda i: F.struct(F.concat_ws(" ", window(i)).alias("words"), i.alias("start"))
     )
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
-        .when(F.size(F.array_distinct(hashes)) == F.size(words) - REPEAT_WINDOW + 1, 0)
+        .when(F.size(F.array_distinct(hashes)) == F.size(words), 0)
         .otherwise(let(let(F.sort_array(entries), repeated_starts), covered))
     )
 
