@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "x",
     "two words",
     "12 34 -- !!",
-    "\x00\x1c\x85   one　word",
+    "\x00\x1c\x85\xa0  one\u3000word",
     "\U0001f600 é ÉÀ İ ß 漢字",
     "y" * 5000,
 ]

@@ -63,7 +63,7 @@ def extract(spark, model):
         ("a<!-- <p>b</p> -->c<![if x]><?php y ?>d<!-- never closed <p>e", ["acd"]),
         ("<p title='1 > 0' class=it's>1 < 2</div></p>after<a href=\"", ["1 < 2", "after"]),
         ("<div>a<ul><li>b<li>c</ul>d</div><svg/>e<svg><text>f</text></svg>", [*"abcde"]),
-        (f"&#{'9' * 5000};", ["�"]),
+        (f"&#{'9' * 5000};", ["\ufffd"]),
     ],
     ids=["inline", "references", "unread", "comments", "stray signs", "nesting", "huge reference"],
 )
