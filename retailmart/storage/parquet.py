@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retailmart.operators.frames import empty_frame
+from retailmart.session import shuffle_partitions
 from retailmart.storage.files import Files, as_pattern
 
+INPUT_BYTES_PER_BUCKET = 16 << 20
 # How Spark ends the name of a bucket's file.
 _BUCKET_FILE = re.compile(r"_(\d+)\.c\d+\.[\w.]*parquet$")
 
@@ -30,6 +32,14 @@ class Buckets:
     count: int
     key: Sequence[str]
 
+    @staticmethod
+    def count_for(rows: DataFrame) -> int:
+        """One bucket for each shuffle partition, unless neither cores nor input need so many."""
+        spark, inputs = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+        size = sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
+        needed = max(spark.sparkContext.defaultParallelism, size // INPUT_BYTES_PER_BUCKET)
+        return min(shuffle_partitions(spark), needed)
+
     def of_row(self) -> Column:
         return F.pmod(F.hash(*self.key), F.lit(self.count))
 

@@ -28,7 +28,7 @@ from retailmart.concurrency import together
 from retailmart.operators.constraints import enforce
 from retailmart.operators.merge import ACTION, DELETED, KEPT, apply_changes
 from retailmart.schema import BIGINT, BOOLEAN, EXACT, STRING, Field, Table, collated, collation_of
-from retailmart.session import apply_defaults, shuffle_partitions
+from retailmart.session import apply_defaults
 from retailmart.storage.files import Files
 from retailmart.storage.parquet import Buckets, scan, write_split
 from retailmart.storage.scratch import temporary_copy
@@ -233,10 +233,9 @@ class Warehouse:
         self._publish(table, draft, batch)
 
     def compact(self, table: Table) -> None:
-        """Gather a table's files in one folder. Its rows stay the same."""
+        """Gather a table's files in one folder, in buckets that suit its size by now."""
         table = self.as_stored(table)
-        if len(self.version(table).paths) > 1:
-            self.rewrite(table, self.read(table))
+        self.rewrite(table, self.read(table))
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
         """Store the rows that the table already holds anew, possibly with further columns.
@@ -253,6 +252,7 @@ class Warehouse:
         if (release := releases.latest()).number:
             numbers = {**release.sources, str(table): draft.number}
             releases.add(Version(release.number + 1, sources=numbers))
+            self._renew_view(table)
 
     def write_files(self, table: Table, rows: DataFrame, buckets: Buckets | None = None) -> str:
         """Write rows to a new folder of the table, which no reader sees yet; returns its name."""
@@ -294,7 +294,7 @@ class Warehouse:
             schema=table.schema.jsonValue(),
             key=list(table.key),
             collation=collation,
-            buckets=shuffle_partitions(self.spark) if is_bucketed else 0,
+            buckets=Buckets.count_for(rows) if is_bucketed else 0,
             sources=self._source_revisions(table),
         )
 

@@ -83,7 +83,8 @@ def test_item_too_dear_for_the_calculated_table_is_in_its_quarantine(spark, ware
 
     refused = warehouse.read(measures.CALCULATED_QUARANTINE)
     assert values(stored, "order_id") == ["o1"]
-    assert values(refused, "price", "quarantine_reason") == [(LARGEST_AMOUNT, "amount_out_of_range")]
+    assert values(refused, "order_id", "price") == [("o2", LARGEST_AMOUNT)]
+    assert values(refused, "quarantine_reason") == ["amount_out_of_range"]
 
 
 # Per order: the value and installments of its stored and its new payment, and the installments
