@@ -176,12 +176,13 @@ def _nearness(block: Block, centre: Element) -> str:
 
 
 def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
-    """Each tag with the decoded text before it. An added ``hr`` ends the last block."""
-    position = 0
+    """Each tag with the decoded text before it. A blank line and the end count as ``hr``."""
+    position, tag = 0, ""
     while markup := _MARKUP.search(page, position):
-        slash, tag, attributes = markup.groups("")
-        tag = tag.lower()
-        yield _decoded(page[position : markup.start()]), bool(slash), tag, attributes
+        slash, name, attributes = markup.groups("")
+        text, earlier, tag = _decoded(page[position : markup.start()]), tag, name.lower()
+        is_blank_line = earlier == tag == "br" and not text.strip()
+        yield text, bool(slash), "hr" if is_blank_line else tag, attributes
         position = markup.end()
         if tag in UNREAD_TAGS and not slash and not attributes.endswith("/"):
             end = re.compile(rf"</{tag}[\s/>]", re.IGNORECASE).search(page, position)

@@ -77,9 +77,9 @@ class MainTextModel:
     def extract(self, pages: DataFrame) -> DataFrame:
         """Add or replace ``text``: the main blocks of the whole ``html``, one to a line.
 
-        Character references are decoded, and white space or ``<br>`` within a block becomes one
-        space. A page that is null or has no main text gives the empty string. Rows are treated one
-        by one, without a shuffle.
+        Character references are decoded, and white space or a single ``<br>`` within a block
+        becomes one space. A page that is null or has no main text gives the empty string. Rows are
+        treated one by one, without a shuffle.
         """
         shared = pages.sparkSession.sparkContext.broadcast(self)
         return with_computed(

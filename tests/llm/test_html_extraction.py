@@ -57,7 +57,7 @@ def extract(spark, model):
 @pytest.mark.parametrize(
     "html, texts",
     [
-        ("<p>a<b>b</b>\n\t c<br>d<p><i>e<P>f", ["ab c d", "e", "f"]),
+        ("<p>a<b>b</b>\n\t c<br>d<p><i>e<P>f<br> <br/>g", ["ab c d", "e", "f", "g"]),
         ("&lt;p&gt; &amp;amp; &#233;&#x1F600;&nbsp;&copy", ["<p> &amp; é😀 ©"]),
         ('<title>t</title><script>x="</p><p>y"</SCRIPT ><style>p{}</style>z', ["z"]),
         ("a<!-- <p>b</p> -->c<![if x]><?php y ?>d<!-- never closed <p>e", ["acd"]),
