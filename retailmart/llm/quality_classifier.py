@@ -23,10 +23,13 @@ from retailmart.llm.columns import text_of
 from retailmart.llm.sampling import bounded_sample
 from retailmart.llm.tasks import in_slices, prepare, with_computed
 from retailmart.operators.joins import matching
+from retailmart.storage.scratch import temporary_copy
 
 WORD_TERMS = 1024
 FORM_TERMS = 1024
 TERMS = WORD_TERMS + FORM_TERMS
+# The sample is bounded, and each task that works on it sends a matrix back.
+FITTING_TASKS = 4
 # So many cosines are held at once.
 BLOCK_PRODUCTS = 1 << 20
 # Cosines that differ by less than this are equal.
@@ -76,17 +79,20 @@ class QualityModel:
         sample = texts.join(F.broadcast(chosen), "doc_id")
         sample = sample.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
-        def half_precision_bags(texts: pa.Array) -> list[pa.Array]:
-            bags = _weighted(_term_counts(texts), rarity).astype(np.float16)
-            return [pa.array([bag.tobytes() for bag in bags], pa.binary())]
+        def packed_bags(texts: pa.Array) -> list[pa.Array]:
+            return [_packed(_weighted(_term_counts(texts), rarity))]
 
-        rows = with_computed(sample, F.col("text"), half_precision_bags, "bag binary")
-        rows = rows.drop("text").toArrow().sort_by("doc_id")
-        bags = arrays.to_bytes(rows["bag"].combine_chunks())[0].view(np.float16)
-        bags = bags.reshape(-1, TERMS).astype(np.float32)
-        basis = _leading_directions(bags, dimensions)
-        examples = _unit((bags @ basis).astype(float))
-        return cls(rarity, basis.astype(float), examples, rows["label"].to_numpy(), neighbours)
+        bags = with_computed(sample, F.col("text"), packed_bags, "bag binary").drop("text")
+        with temporary_copy(docs.sparkSession, bags) as bags:
+            basis = _leading_directions(bags.select("bag").coalesce(FITTING_TASKS), dimensions)
+
+            def embedded(packed: pa.Array) -> list[pa.Array]:
+                return [_packed(_unit(_unpacked(packed, TERMS) @ basis))]
+
+            examples = with_computed(bags, F.col("bag"), embedded, "vector binary")
+            examples = examples.drop("bag").toArrow().sort_by("doc_id")
+        vectors = _unpacked(examples["vector"].combine_chunks(), dimensions)
+        return cls(rarity, basis, vectors, examples["label"].to_numpy(), neighbours)
 
     def predict(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add ``score`` and ``predicted``, from the whole ``text`` and nothing else.
@@ -187,10 +193,30 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.sqrt(np.einsum("ij,ij->i", rows, rows)), ROUNDING)[:, None]
 
 
-def _leading_directions(bags: np.ndarray, count: int) -> np.ndarray:
+def _leading_directions(bags: DataFrame, count: int) -> np.ndarray:
     """The first right singular vectors, as columns, by randomized subspace iteration."""
-    basis = np.random.default_rng(0).standard_normal((TERMS, count + 16), np.float32)
+    image = np.random.default_rng(0).standard_normal((TERMS, count + 16))
     for _ in range(4):
-        basis = np.linalg.qr(bags.T @ (bags @ basis))[0]
-    reduced = bags @ basis
-    return basis @ np.linalg.eigh(reduced.T @ reduced)[1][:, -count:]
+        basis = np.linalg.qr(image)[0]
+        image = _gram_times(bags, basis)
+    return basis @ np.linalg.eigh(basis.T @ image)[1][:, -count:]
+
+
+def _gram_times(bags: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """``bags.T @ bags @ basis``, summed from one part for each task."""
+
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (_unpacked(batch["bag"], TERMS) for batch in batches)
+        total = sum((block.T @ (block @ basis) for block in blocks), np.zeros(basis.shape))
+        yield pa.record_batch({"part": [total.tobytes()]})
+
+    parts = (np.frombuffer(row.part) for row in bags.mapInArrow(part, "part binary").collect())
+    return sum(parts, np.zeros(basis.size)).reshape(basis.shape)
+
+
+def _packed(rows: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in rows], pa.binary())
+
+
+def _unpacked(rows: pa.Array, width: int) -> np.ndarray:
+    return arrays.to_bytes(rows)[0].view(float).reshape(-1, width)
