@@ -58,6 +58,17 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker for each task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = shared.value.encode(texts)
+        return [ids, shared.value.decode(ids)]
+
+    return with_computed(docs, text_of("text"), there_and_back, "ids array<int>, decoded string")
+
+
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
     """A byte-level BPE vocabulary. The merge of rank r turns ``pairs[r]`` into ``merged[r]``."""

@@ -121,9 +121,8 @@ def token_round_trip(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of what they decode to."""
-    vocabulary = corpus.vocabulary(tokenizer_dir)
-    encoded = bpe.encode(corpus.read_spread(spark, folder, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    docs = corpus.read_spread(spark, folder, "documents")
+    return bpe.round_trip(docs, corpus.vocabulary(tokenizer_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),

@@ -10,7 +10,7 @@ from retailmart.llm import bpe
 from retailmart.operators.frames import local_frame
 from tests.llm.support import ODD_TEXTS, by_id, documents, plan_of, prose, with_clashes
 
-FRAGMENTS = [*"'stdma1!\n\t é😀٣ 　\x1c\x85", "re", "ll", "ve", "  ", "<|", "<|endoftext|>"]
+FRAGMENTS = [*"'stdma1!\n\t é😀٣\xa0\u3000\x1c\x85", "re", "ll", "ve", "  ", "<|", "<|endoftext|>"]
 
 
 def expected_ids(tokenizer, texts):
@@ -51,6 +51,7 @@ def test_odd_rows_make_the_round_trip_in_one_pass_each(spark, vocabulary, tokeni
     assert [row.ids for row in rows] == expected_ids(tokenizer, texts)
     assert [row.decoded for row in rows] == [text or "" for text in texts]
     assert {row["a.b"] for row in rows} == {"extra"}
+    assert by_id(bpe.round_trip(docs, vocabulary)) == rows
     plan = plan_of(result.where("size(ids) > 1"), capsys)
     assert (plan.count("ArrowEvalPython"), plan.count("Exchange")) == (2, 0)
 
