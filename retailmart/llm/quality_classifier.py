@@ -32,6 +32,8 @@ TERMS = WORD_TERMS + FORM_TERMS
 FITTING_TASKS = 4
 # So many cosines are held at once.
 BLOCK_PRODUCTS = 1 << 20
+# A vote weighs its cosine to this power, so that a few close examples outvote many distant ones.
+SHARPNESS = 6
 # Cosines that differ by less than this are equal.
 ROUNDING = 1e-9
 
@@ -125,7 +127,7 @@ class QualityModel:
             cosines = vectors[block] @ self.examples.T
             least = np.maximum(np.partition(cosines, last, axis=1)[:, last] - ROUNDING, ROUNDING)
             rows, voters = np.nonzero(cosines >= least[:, None])
-            weights = cosines[rows, voters]
+            weights = cosines[rows, voters] ** SHARPNESS
             total = np.bincount(rows, weights, len(cosines))
             in_favour = np.bincount(rows, weights * self.labels[voters], len(cosines))
             np.divide(in_favour, total, out=scores[block], where=total > 0)

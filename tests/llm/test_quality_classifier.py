@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from retailmart.llm.quality_classifier import QualityModel
+from retailmart.llm.quality_classifier import SHARPNESS, QualityModel
 from retailmart.operators.frames import local_frame
 from tests.llm.support import ODD_TEXTS, by_id, documents, junk, prose, with_clashes
 from tests.support.compare import values
@@ -37,11 +37,21 @@ def test_score_is_the_weighted_vote_of_the_nearest_examples(spark, model):
 
     for score, vector in zip(scores, model.embed(pa.array(texts)), strict=True):
         nearest = sorted(zip(model.examples @ vector, model.labels), reverse=True)[:60]
-        cosines, labels = zip(*nearest)
-        assert score == pytest.approx(np.average(labels, weights=cosines), abs=1e-8)
+        weights, labels = zip(*((cosine**SHARPNESS, label) for cosine, label in nearest))
+        assert score == pytest.approx(np.average(labels, weights=weights), abs=1e-8)
     assert any(0.05 < score < 0.95 for score in scores)
 
 
+def test_two_examples_of_each_kind_of_junk_are_enough(spark):
+    docs = documents(spark, [*map(junk, range(8)), *map(prose, range(60))])
+    labels = local_frame(spark, LABELS, [(n, int(n >= 8)) for n in range(68)])
+    unseen = documents(spark, [*map(junk, range(100, 108)), prose(100)])
+
+    scored = QualityModel.fit(docs, labels).predict(unseen, threshold=0.3)
+
+    assert values(scored.where("predicted = 1"), "doc_id") == [8]
+
+
 def test_examples_that_tie_all_vote(spark):
     docs = documents(spark, [prose(0)] * 4)
     labels = local_frame(spark, LABELS, [(0, 1), (1, 0), (2, 0), (3, 0)])
