@@ -6,6 +6,7 @@ signs and a fast Hadamard transform stand in for a random rotation.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,10 @@ from retailmart.llm import arrays
 
 # A hash looks at this many rotated coordinates, so it behaves alike for vectors of any length.
 AXES = 64
+# A sketch holds the signs of that many coordinates under each of this many further rotations.
+SKETCH_WORDS = 4
+# The chance that the sketches of two vectors at just the wanted cosine lie too far apart.
+SKETCH_MISS = 1e-6
 
 
 @dataclass(frozen=True)
@@ -32,8 +37,7 @@ class CrossPolytope:
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """``[vector, table, probe]``: a vector's own bucket, then its neighbours' likeliest."""
         count, length = vectors.shape
-        padded = np.zeros((max(AXES, 1 << (length - 1).bit_length()), count), np.float32)
-        padded[:length] = vectors.T
+        padded = _padded(vectors)
         random = np.random.default_rng(self.seed)
         signs = random.choice(np.float32([-1, 1]), (self.tables, self.hashes, 3, len(padded), 1))
 
@@ -50,6 +54,14 @@ class CrossPolytope:
             buckets[:, table] = keys.view(np.int64)
         return buckets
 
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """``[vector, word]``: bits that differ between two vectors in proportion to their angle."""
+        padded = _padded(vectors)
+        random = np.random.default_rng([self.seed, SKETCH_WORDS])
+        signs = random.choice(np.float32([-1, 1]), (SKETCH_WORDS, 3, len(padded), 1))
+        bits = np.vstack([_rotated(padded, rotation)[:AXES] < 0 for rotation in signs])
+        return np.ascontiguousarray(np.packbits(bits, axis=0).T).view(np.int64)
+
     def _nearest_axes(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nearest signed axes of each point, and by how much each falls short of the first."""
         rows, sizes = np.arange(len(points)), np.abs(points, order="C")
@@ -61,6 +73,13 @@ class CrossPolytope:
         return (2 * axes + (values < 0)).astype(np.uint64), np.abs(values[:, :1]) - np.abs(values)
 
 
+def sketch_radius(min_cosine: float) -> int:
+    """The most bits in which the sketches of vectors this close differ, but for ``SKETCH_MISS``."""
+    bits, chance = AXES * SKETCH_WORDS, math.acos(min_cosine) / math.pi
+    odds = [math.comb(bits, n) * chance**n * (1 - chance) ** (bits - n) for n in range(bits + 1)]
+    return int(np.searchsorted(np.cumsum(odds), 1 - SKETCH_MISS))
+
+
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The unscaled Walsh-Hadamard transform of each column, whose length is a power of two."""
     length, count = columns.shape
@@ -70,6 +89,14 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
     return columns.reshape(length, count)
 
 
+def _padded(vectors: np.ndarray) -> np.ndarray:
+    """The vectors as columns, filled up with zeros to a power of two."""
+    count, length = vectors.shape
+    padded = np.zeros((max(AXES, 1 << (length - 1).bit_length()), count), np.float32)
+    padded[:length] = vectors.T
+    return padded
+
+
 def _rotated(columns: np.ndarray, rounds: np.ndarray) -> np.ndarray:
     for signs in rounds:
         columns = hadamard(columns * signs)

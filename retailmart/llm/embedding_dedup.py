@@ -1,6 +1,9 @@
 """Near-duplicate vectors: cross-polytope buckets propose pairs, and exact cosines verify them.
 
-Links are counted and reduced to stars inside the cells that find them, so no pair becomes a row.
+A vector probes some tens of buckets, and in a large table all of them are inhabited. So only a
+32-byte sketch goes there, and the vector follows where a sketch nearby looks alike. Links are then
+counted and reduced to stars inside the cells that find them.
+
 Equal vectors are searched as one. A large group of near copies is not even compared pair by pair:
 vectors within half the linking angle of one centre all link, by the triangle inequality, and are
 counted as a clique.
@@ -19,8 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailmart.llm import arrays
-from retailmart.llm.cross_polytope import CrossPolytope
-from retailmart.llm.neighbours import CELL_SIDE, candidate_cells, lowest_linked, with_components
+from retailmart.llm.cross_polytope import SKETCH_WORDS, CrossPolytope, sketch_radius
+from retailmart.llm.neighbours import (
+    CELL_SIDE,
+    candidate_cells,
+    lowest_linked,
+    merged_cells,
+    with_components,
+)
 from retailmart.llm.tasks import with_computed
 from retailmart.operators.joins import lookup
 from retailmart.storage.scratch import materialize
@@ -28,6 +37,8 @@ from retailmart.storage.scratch import materialize
 # Cliques form around the fullest buckets, each of which gives a few of its vectors for a centre.
 MAX_CLIQUES = 512
 VECTORS_PER_CENTRE = 16
+# Up to so many candidates of a cell are verified as single pairs; more stay together as a block.
+FEW_PAIRS = 16
 
 
 def near_duplicate_vectors(
@@ -54,12 +65,19 @@ def near_duplicate_vectors(
 
     nodes = _hashed_nodes(rows.where("digest IS NOT NULL"), index)
     nodes = _with_cliques(nodes, _centres(nodes, cell_side // 4), min_cosine)
-    payload = nodes.select("node", "clique", "copies", "embedding", "homes", "visits")
+    sketches = nodes.select("node", "clique", "sketch")
+    vectors = nodes.select(*sketches.columns, "copies", "embedding", "homes", "visits")
+    radius = sketch_radius(min_cosine)
+
+    def screen(cells: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_screened(batch, radius) for batch in cells)
 
     def verify(cells: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_links(batch, min_cosine, index) for batch in cells)
+        return (_links(batch, min_cosine, radius, index) for batch in cells)
 
-    cells = candidate_cells(nodes, payload, cell_side)
+    cells = candidate_cells(nodes, sketches, cell_side)
+    cells = cells.mapInArrow(screen, "bucket long, residents array<long>, seekers array<long>")
+    cells = merged_cells(cells, vectors)
     verified = cells.mapInArrow(verify, "node long, root long, links long")
     links = materialize(verified.union(_clique_links(nodes)))
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
@@ -75,19 +93,21 @@ def near_duplicate_vectors(
 
 
 def _hashed_nodes(usable: DataFrame, index: CrossPolytope) -> DataFrame:
-    """One numbered ``node`` for each different vector, with its buckets."""
+    """One numbered ``node`` for each different vector, with its buckets and its sketch."""
 
     def buckets(vectors: pa.Array) -> list[pa.Array]:
         keys = np.empty((len(vectors), index.tables, index.probes), np.int64)
+        sketches = np.empty((len(vectors), SKETCH_WORDS), np.int64)
         for rows, matrix in _by_length(vectors):
-            keys[rows] = index.buckets(_scaled(matrix))
-        parts = keys[:, :, :1], keys[:, :, 1:]
+            scaled = _scaled(matrix)
+            keys[rows], sketches[rows] = index.buckets(scaled), index.sketches(scaled)
+        parts = keys[:, :, :1], keys[:, :, 1:], sketches
         return [arrays.to_lists(part.ravel(), np.full(len(part), part[0].size)) for part in parts]
 
     nodes = usable.groupBy("digest", "embedding").agg(
         F.count("*").alias("copies"), F.min("vec_id").alias("first")
     )
-    schema = "homes array<long>, visits array<long>"
+    schema = "homes array<long>, visits array<long>, sketch array<long>"
     nodes = with_computed(nodes, F.col("embedding"), buckets, schema)
     return materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
@@ -155,44 +175,86 @@ def _scaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-class _Members(NamedTuple):
+class _Sketched(NamedTuple):
     nodes: np.ndarray
     # Equal for the nodes of one clique, and otherwise only for a node and itself.
     settled: np.ndarray
+    sketches: np.ndarray
+
+
+class _Members(NamedTuple):
+    sketched: _Sketched
     copies: np.ndarray
     vectors: np.ndarray
     buckets: np.ndarray
 
 
-def _members(lists: pa.Array, index: CrossPolytope) -> Iterator[_Members]:
+def _bounds(lists: pa.Array) -> Iterator[tuple[int, int]]:
+    return pairwise(arrays.offsets_of(arrays.list_lengths(lists)).tolist())
+
+
+def _sketched(lists: pa.Array) -> Iterator[_Sketched]:
     """One side of each cell."""
-    nodes, cliques, copies, vectors, homes, visits = lists.flatten().flatten()
-    shape = len(nodes), index.tables
+    nodes, cliques, sketches, *_ = lists.flatten().flatten()
+    nodes = nodes.to_numpy()
+    settled = np.where(cliques.is_valid(), ~cliques.fill_null(0).to_numpy(), nodes)
+    sketches = sketches.flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
+    for start, end in _bounds(lists):
+        yield _Sketched(nodes[start:end], settled[start:end], sketches[start:end])
+
+
+def _members(lists: pa.Array, index: CrossPolytope) -> Iterator[_Members]:
+    """One side of each cell, with its vectors."""
+    *_, copies, vectors, homes, visits = lists.flatten().flatten()
+    shape = len(copies), index.tables
     homes = homes.flatten().to_numpy().reshape(*shape, 1)
     buckets = np.dstack([homes, visits.flatten().to_numpy().reshape(*shape, index.probes - 1)])
-    nodes, copies, values = nodes.to_numpy(), copies.to_numpy(), vectors.flatten().to_numpy()
-    settled = np.where(cliques.is_valid(), ~cliques.fill_null(0).to_numpy(), nodes)
+    copies, values = copies.to_numpy(), vectors.flatten().to_numpy()
     value_offsets = arrays.offsets_of(arrays.list_lengths(vectors))
-    for start, end in pairwise(arrays.offsets_of(arrays.list_lengths(lists)).tolist()):
-        own = values[value_offsets[start] : value_offsets[end]].reshape(max(end - start, 1), -1)
-        cell = slice(start, end)
-        yield _Members(nodes[cell], settled[cell], copies[cell], own, buckets[cell])
+    for sketched, (start, end) in zip(_sketched(lists), _bounds(lists)):
+        own = values[value_offsets[start] : value_offsets[end]].reshape(end - start, -1)
+        yield _Members(sketched, copies[start:end], own, buckets[start:end])
 
 
-def _links(cells: pa.RecordBatch, min_cosine: float, index: CrossPolytope) -> pa.RecordBatch:
+def _look_alike(residents: _Sketched, seekers: _Sketched, radius: int) -> np.ndarray:
+    """``[resident, seeker]``: the sketches are close, and the two are not yet known to link."""
+    distances = np.zeros((len(residents.nodes), len(seekers.nodes)), np.int16)
+    for own, others in zip(residents.sketches.T, seekers.sketches.T):
+        distances += np.bitwise_count(own[:, None] ^ others)
+    return (distances <= radius) & (residents.settled[:, None] != seekers.settled)
+
+
+def _screened(cells: pa.RecordBatch, radius: int) -> pa.RecordBatch:
+    """The cells cut down to the nodes that look like one on the other side."""
+    found = []
+    sides = _sketched(cells["residents"]), _sketched(cells["seekers"])
+    for bucket, residents, seekers in zip(cells["bucket"].to_pylist(), *sides):
+        alike = _look_alike(residents, seekers, radius)
+        if np.count_nonzero(alike) > FEW_PAIRS:
+            parts = [(alike.any(axis=1), alike.any(axis=0))]
+        else:
+            parts = np.argwhere(alike)[:, :, None]
+        found += [(bucket, residents.nodes[one], seekers.nodes[other]) for one, other in parts]
+    side = pa.list_(pa.int64())
+    cell = pa.struct({"bucket": pa.int64(), "residents": side, "seekers": side})
+    return pa.RecordBatch.from_struct_array(pa.array(found, cell))
+
+
+def _links(
+    cells: pa.RecordBatch, min_cosine: float, radius: int, index: CrossPolytope
+) -> pa.RecordBatch:
     """For the linked nodes of each cell, their root there and the rows they link to."""
     found = [np.empty((3, 0), np.int64)]
     sides = _members(cells["residents"], index), _members(cells["seekers"], index)
-    for bucket, residents, seekers in zip(cells["bucket"].to_pylist(), *sides):
-        if not (len(residents.nodes) and len(seekers.nodes)):
-            continue
+    for buckets, residents, seekers in zip(cells["buckets"].to_pylist(), *sides):
         left, right = _scaled(residents.vectors), _scaled(seekers.vectors)
         norms = np.sqrt(np.outer((left * left).sum(axis=1), (right * right).sum(axis=1)))
         close = left @ right.T / norms >= min_cosine
-        close &= residents.settled[:, None] != seekers.settled
+        # Screening again makes the result the same however the cells were cut.
+        close &= _look_alike(residents.sketched, seekers.sketched, radius)
         if close.any():
-            one, other = _first_meetings(bucket, residents, seekers, *np.nonzero(close))
-            ends = residents.nodes[one], seekers.nodes[other]
+            one, other = _first_meetings(buckets, residents, seekers, np.argwhere(close).T)
+            ends = residents.sketched.nodes[one], seekers.sketched.nodes[other]
             nodes, roots = lowest_linked(*ends)
             weights = np.concatenate([seekers.copies[other], residents.copies[one]])
             links = np.bincount(np.searchsorted(nodes, np.concatenate(ends)), weights, len(nodes))
@@ -201,20 +263,21 @@ def _links(cells: pa.RecordBatch, min_cosine: float, index: CrossPolytope) -> pa
 
 
 def _first_meetings(
-    bucket: int, residents: _Members, seekers: _Members, one: np.ndarray, other: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that are this bucket's to count, so that each counts once among all buckets.
+    buckets: list[int], residents: _Members, seekers: _Members, pairs: np.ndarray
+) -> np.ndarray:
+    """The pairs that are these buckets' to count, so that each counts once among all buckets.
 
     A pair belongs to the first table in which one probes the home of the other, and there, if both
     do, to the home of the lower node.
     """
-    this_table = residents.buckets[0, :, 0].tolist().index(bucket)
-    for table in range(this_table + 1):
+    counted = []
+    for table in range(residents.buckets.shape[1]):
+        one, other = pairs
         own, others = residents.buckets[one, table], seekers.buckets[other, table]
-        elsewhere = (own == others[:, :1]).any(axis=1)
-        if table < this_table:
-            elsewhere |= (others == own[:, :1]).any(axis=1)
-        else:
-            elsewhere &= seekers.nodes[other] < residents.nodes[one]
-        one, other = one[~elsewhere], other[~elsewhere]
-    return one, other
+        visited, visiting = (others == own[:, :1]).any(axis=1), (own == others[:, :1]).any(axis=1)
+        is_lower = residents.sketched.nodes[one] < seekers.sketched.nodes[other]
+        counted.append(pairs[:, (own[:, :1] == buckets).any(axis=1) & (is_lower | ~visiting)])
+        pairs = pairs[:, ~(visited | visiting)]
+        if not pairs.size:
+            break
+    return np.hstack(counted)

@@ -43,14 +43,22 @@ def candidate_cells(nodes: DataFrame, payload: DataFrame | None, side: int) -> D
     across = F.transform(columns, lambda column: _seat(own_row, column, True))
     seats = F.when(F.col("at_home"), F.concat(down, across)).otherwise(down)
     seated = lookup(entries, _crowds(entries), "bucket").select("node", "bucket", F.inline(seats))
+    return _sides(seated, ["bucket", "row", "column"], payload)
 
-    member = F.col("node")
-    if payload is not None:
-        seated, member = lookup(seated, payload, "node"), F.struct(*payload.columns)
-    return seated.groupBy("bucket", "row", "column").agg(
-        F.collect_list(F.when(F.col("resident"), member)).alias("residents"),
-        F.collect_list(F.when(~F.col("resident"), member)).alias("seekers"),
-    )
+
+def merged_cells(cells: DataFrame, payload: DataFrame) -> DataFrame:
+    """Merge cells of the same ``residents`` and ``seekers``, and give those nodes their payload.
+
+    ``buckets`` lists where they met. Near copies meet in most tables, and now travel only once.
+    """
+    merged = cells.groupBy("residents", "seekers").agg(F.collect_list("bucket").alias("buckets"))
+    seated = merged.select(
+        F.sort_array("buckets").alias("buckets"),
+        F.array(F.col("residents")[0], F.col("seekers")[0]).alias("corner"),
+        F.size("residents").alias("residents"),
+        F.posexplode(F.concat("residents", "seekers")),
+    ).selectExpr("buckets", "corner", "col AS node", "pos < residents AS resident")
+    return _sides(seated, ["buckets", "corner"], payload)
 
 
 def lowest_linked(one_end: np.ndarray, other_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,6 +85,16 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(nodes, known, "node", "left").withColumn("first", first).drop("least")
 
 
+def _sides(seated: DataFrame, cell: list[str], payload: DataFrame | None) -> DataFrame:
+    member = F.col("node")
+    if payload is not None:
+        seated, member = lookup(seated, payload, "node"), F.struct(*payload.columns)
+    return seated.groupBy(cell).agg(
+        F.collect_list(F.when(F.col("resident"), member)).alias("residents"),
+        F.collect_list(F.when(~F.col("resident"), member)).alias("seekers"),
+    )
+
+
 def _crowds(entries: DataFrame) -> DataFrame:
     """The residents and seekers in and outside the ``largest`` clique, where any have to meet."""
     counts = F.count("*").alias("seekers"), F.count_if("at_home").alias("residents")

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from retailmart.llm.cross_polytope import CrossPolytope, hadamard
+from retailmart.llm.cross_polytope import CrossPolytope, hadamard, sketch_radius
 from retailmart.llm.embedding_dedup import near_duplicate_vectors
 from retailmart.operators.frames import local_frame
 from tests.llm.support import by_id, lowest_reachable, with_clashes
@@ -42,6 +42,31 @@ def test_recall_at_the_threshold_and_what_probing_adds(length):
     assert probed.any(axis=2).mean() > 1.5 * probed[:, :, 0].mean()
 
 
+@pytest.mark.parametrize("length", [2, 8, 64, 300])
+def test_sketches_pass_linking_vectors_and_stop_distant_ones(length):
+    rng = np.random.default_rng(length)
+    vectors = np.vstack([unit(rng.normal(size=(3000, length))), np.eye(length)])
+
+    def passing(cosine):
+        own, other = map(CrossPolytope().sketches, (vectors, turned(rng, vectors, cosine)))
+        distances = np.bitwise_count((own ^ other).view(np.uint64)).sum(axis=1)
+        return (distances <= sketch_radius(0.95)).mean()
+
+    assert passing(0.95) == 1
+    assert passing(0.5) < 0.001
+
+
+def test_buckets_full_of_strangers_change_no_link(spark):
+    rng = np.random.default_rng(3)
+    strangers = unit(rng.normal(size=(500, 64)))
+    vectors = np.vstack([strangers, turned(rng, strangers[:50], 0.96)])
+    rows = local_frame(spark, EMBEDDINGS, list(enumerate(vectors.tolist())))
+
+    found = near_duplicate_vectors(rows, index=CrossPolytope(hashes=1))
+
+    assert_same_rows(found, [(n, int(n % 500 < 50), n % 500, n < 500) for n in range(550)])
+
+
 @pytest.mark.parametrize("cell_side", [7, 512])
 def test_links_and_groups_equal_brute_force(spark, cell_side):
     rng = np.random.default_rng(1)
