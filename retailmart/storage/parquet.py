@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,12 @@ INPUT_BYTES_PER_BUCKET = 16 << 20
 _BUCKET_FILE = re.compile(r"_(\d+)\.c\d+\.[\w.]*parquet$")
 
 
+class BucketFile(NamedTuple):
+    path: str
+    bucket: int
+    size: int
+
+
 @dataclass(frozen=True)
 class Buckets:
     """Spark's own bucketing of files by the hash of ``key``.
@@ -43,12 +51,16 @@ class Buckets:
     def of_row(self) -> Column:
         return F.pmod(F.hash(*self.key), F.lit(self.count))
 
-    def of_files(self, files: Files, parent: str, paths: Sequence[str]) -> dict[str, int]:
-        """The bucket of each file that is among ``paths`` or in a folder among them."""
-        folders = [path for path in paths if not _BUCKET_FILE.search(path)]
-        inside = [f"{path}/{name}" for path in folders for name in files.names(f"{parent}/{path}")]
-        found = filter(None, map(_BUCKET_FILE.search, [*paths, *inside]))
-        return {match.string: int(match[1]) for match in found}
+    @staticmethod
+    def files_in(files: Files, parent: str, paths: Sequence[str]) -> Iterator[BucketFile]:
+        """Each file that is among ``paths`` or in a folder among them."""
+        named = set(paths)
+        folders = {posixpath.dirname(path) if _BUCKET_FILE.search(path) else path for path in named}
+        for folder in sorted(folders):
+            for location, size in files.sizes_under(f"{parent}/{folder}").items():
+                path = f"{folder}/{posixpath.basename(location)}"
+                if (match := _BUCKET_FILE.search(path)) and named & {folder, path}:
+                    yield BucketFile(path, int(match[1]), size)
 
     def write(self, rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
         location = Files(rows.sparkSession, folder).qualified(folder)

@@ -17,6 +17,7 @@ from __future__ import annotations
 import copy
 import dataclasses
 import logging
+import posixpath
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -40,6 +41,10 @@ log = logging.getLogger(__name__)
 _CHANGED_IN = "changed_in"
 _STAMPS = (Field(ACTION, STRING), Field(_CHANGED_IN, BIGINT))
 
+# New rows join their bucket's files below this size, so that small batches leave no small files.
+SMALL_FILE_SETTING = "spark.retailmart.upsert.smallFileBytes"
+SMALL_FILE_BYTES = 4 << 20
+
 
 class Warehouse:
     """The tables under one root folder.
@@ -211,7 +216,8 @@ class Warehouse:
     ) -> None:
         """Insert or replace rows by key; the ``merge_action`` 'deleted' removes the key instead.
 
-        Only the changes are shuffled, and only the buckets they fall into are written anew.
+        Only the changes are shuffled. A file is written anew if it holds a changed key, or if it is
+        small and changes fall into its bucket. So new keys cost no rewrite of a large table.
         """
         if self.holds(table, batch):
             return
@@ -311,17 +317,27 @@ class Warehouse:
     def _affected(
         self, table: Table, version: Version, changes: DataFrame
     ) -> tuple[Version, Version, bool]:
-        """The part of a version that changes fall into, the rest, and whether any deletes."""
+        """The part of a version to write anew, the rest, and whether any change deletes."""
         buckets, home = _buckets(version), self._home(table)
         by_bucket = changes.groupBy((buckets.of_row() if buckets else F.lit(0)).alias("bucket"))
         deletes = dict(by_bucket.agg(F.bool_or(F.col(ACTION) == DELETED)).collect())
-        affected, untouched = version.paths, []
-        if buckets and len(deletes) < buckets.count:
-            bucket_of = buckets.of_files(self._files, home, version.paths)
-            affected = [path for path, bucket in bucket_of.items() if bucket in deletes]
-            untouched = [path for path, bucket in bucket_of.items() if bucket not in deletes]
-        parts = version.having(paths=affected), version.having(paths=untouched)
-        return *parts, any(deletes.values())
+
+        stored = list(Buckets.files_in(self._files, home, version.paths)) if buckets else []
+        small = int(self.spark.conf.get(SMALL_FILE_SETTING, None) or SMALL_FILE_BYTES)
+        affected = {file.path for file in stored if file.bucket in deletes and file.size < small}
+        if large := [file.path for file in stored if file.bucket in deletes and file.size >= small]:
+            affected |= self._files_holding(table, version.having(paths=large), changes)
+        untouched = [file.path for file in stored if file.path not in affected]
+        rewritten = version.having(paths=sorted(affected)) if untouched else version
+        return rewritten, version.having(paths=untouched), any(deletes.values())
+
+    def _files_holding(self, table: Table, version: Version, rows: DataFrame) -> set[str]:
+        """Those of a version's files that hold the key of one of ``rows``. Only keys are read."""
+        key = list(table.key)
+        stored = self._scan_by_key(table, version).select(*key, "_metadata.file_name")
+        found = stored.join(rows.select(key), key, "left_semi").select("file_name").distinct()
+        names = {row.file_name for row in found.collect()}
+        return {path for path in version.paths if posixpath.basename(path) in names}
 
     def _written(self, table: Table, rows: DataFrame, draft: Version) -> Version:
         draft = draft.having(paths=[self.write_files(table, rows, _buckets(draft))])

@@ -10,7 +10,7 @@ from retailmart.operators.merge import as_changes
 from retailmart.schema import INT, STRING, Field, Table
 from retailmart.storage.files import Files
 from retailmart.storage.versions import Batch, Version, VersionLog
-from retailmart.storage.warehouse import Warehouse
+from retailmart.storage.warehouse import SMALL_FILE_SETTING, Warehouse
 from tests.support.compare import values
 from tests.support.shuffles import shuffled_rows
 
@@ -125,6 +125,34 @@ def test_upsert_shuffles_only_the_changes_and_a_read_nothing(spark, tmp_path, ch
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
+def test_large_file_is_written_anew_only_if_it_holds_a_changed_key(warehouse, changes, configure):
+    configure({SMALL_FILE_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    spark = warehouse.spark
+    warehouse.replace(NOTES, spark.range(1000).selectExpr("int(id)", "'a' AS text"))
+    built = set(warehouse.read(NOTES).inputFiles())
+
+    def upsert(ids, text):
+        warehouse.upsert(NOTES, changes(*((number, text) for number in ids)))
+        return len(built - set(warehouse.read(NOTES).inputFiles()))
+
+    assert upsert(range(1000, 1100), "b") == upsert(range(1050, 1100), "c") == 0
+    assert upsert([7], None) == 1
+    assert shuffled_rows(spark, lambda: upsert([8], "d")) < 10
+
+    texts = ["a"] * 8 + ["d"] + ["a"] * 991 + ["b"] * 50 + ["c"] * 50
+    expected = {row for row in enumerate(texts) if row[0] != 7}
+    for read in (warehouse.read, warehouse.read_by_key):
+        assert sorted(values(read(NOTES))) == sorted(expected)
+
+
+def test_small_batches_leave_one_file_in_each_bucket(warehouse, changes):
+    for start in range(0, 300, 100):
+        warehouse.upsert(NOTES, changes(*((start + number, "a") for number in range(100))))
+
+    assert len(warehouse.read(NOTES).inputFiles()) == warehouse.version(NOTES).buckets
+    assert warehouse.read(NOTES).count() == 300
+
+
 def test_dependent_table_knows_what_it_has_not_seen(warehouse, notes, changes):
     warehouse.replace(NOTES, notes((1, "a"), (2, "a")))
     warehouse.replace(SUMMARY, notes())

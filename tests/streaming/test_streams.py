@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from retailmart import tables
 from retailmart.sources.feeds import FEEDS
 from retailmart.sources.loader import Loader
-from retailmart.storage.warehouse import Warehouse
+from retailmart.storage.warehouse import SMALL_FILE_SETTING, Warehouse
 from retailmart.streaming import base_tables, landing, orders, sales
 from retailmart.streaming.runner import staged_stream
 from tests.support import rows
@@ -183,6 +183,21 @@ def test_small_batch_shuffles_no_history(spark, warehouse, inbox, configure, kep
     assert shuffled_rows(spark, job.catch_up) < 50
 
 
+def test_batch_of_new_keys_writes_no_history_again(warehouse, inbox, configure):
+    configure({SMALL_FILE_SETTING: "1"})
+    placed = inbox(tables.ORDERS)
+    job = base_tables.keep_clean(warehouse, tables.ORDERS, placed.stream)
+    placed.send(*(order(f"old{number}") for number in range(200)))
+    job.catch_up()
+    history = set(warehouse.read(tables.ORDERS).inputFiles())
+
+    placed.send(*(order(f"new{number}") for number in range(100)))
+    job.catch_up()
+
+    assert history < set(warehouse.read(tables.ORDERS).inputFiles())
+    assert warehouse.read(tables.ORDERS).count() == 300
+
+
 def test_each_landing_file_is_loaded_once_however_old_it_is(warehouse, tmp_path):
     feed, loader, folder = FEEDS["order_items"], Loader(warehouse), tmp_path / "landing"
     good = as_csv(feed.name, [item()])
