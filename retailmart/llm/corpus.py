@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmart.llm.bpe import Vocabulary
+from retailmart.llm.packing import pack, pieces_of
 from retailmart.llm.quality_classifier import QualityModel
 from retailmart.session import apply_defaults
 from retailmart.storage.files import Files
@@ -43,6 +44,11 @@ def vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return Vocabulary.load(os.path.join(folder, TOKENIZER_FILE))
 
 
+def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of the training sequences that hold ``docs``, each with its tokens."""
+    return pieces_of(pack(docs, vocabulary(tokenizer_dir), END_OF_DOCUMENT, SEQUENCE_TOKENS))
+
+
 def held_out_for_language() -> Column:
     """Marks the quarter of the documents whose language is never learned from."""
     return _fold(4) == 2

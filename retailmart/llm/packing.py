@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailmart.llm import arrays
@@ -83,6 +83,23 @@ def pack(
     return dealt.groupBy("group").applyInArrow(pack_group, SEQUENCES)
 
 
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """One row for each piece in the result of :func:`pack`, with its ``tokens`` and their checksum.
+
+    The pieces of a ``sequence_id``, joined in the order of ``offset``, are that sequence.
+    """
+
+    def with_tokens(piece: Column) -> Column:
+        start, length = (4 * piece.offset + 1).cast("int"), (4 * piece.length).cast("int")
+        return piece.withField("tokens", F.substring("tokens", start, length))
+
+    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_tokens)))
+    checksum = F.crc32("tokens").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "tokens"
+    )
+
+
 def arrange(lengths: Sequence[int], capacity: int, max_padding: float) -> list[Window]:
     """Windows that hold documents of the given lengths.
 

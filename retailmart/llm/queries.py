@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailmart.llm import bpe, corpus, packing, quality_rules, simhash
+from retailmart.llm import bpe, corpus, quality_rules, simhash
 from retailmart.llm.columns import text_of, words_of
 from retailmart.llm.embedding_dedup import near_duplicate_vectors
 from retailmart.llm.html_extraction import MainTextModel
@@ -94,20 +94,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return pieces_of(corpus.read(spark, folder, "documents"), tokenizer_dir)
-
-
-def pieces_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents and list the pieces, each with a checksum of its tokens in the sequence."""
-    vocabulary = corpus.vocabulary(tokenizer_dir)
-    sequences = packing.pack(docs, vocabulary, corpus.END_OF_DOCUMENT, corpus.SEQUENCE_TOKENS)
-
-    def with_checksum(piece: Column) -> Column:
-        start, length = (4 * piece.offset + 1).cast("int"), (4 * piece.length).cast("int")
-        return piece.withField("ids_crc32", F.crc32(F.substring("tokens", start, length)))
-
-    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum)))
-    return pieces["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return corpus.packed(corpus.read(spark, folder, "documents"), tokenizer_dir).drop("tokens")
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailmart.llm import corpus, quality_rules, queries, simhash
+from retailmart.llm import corpus, quality_rules, simhash
 from retailmart.llm.corpus import DOCUMENT_COLUMNS
 from retailmart.llm.substring_dedup import remove_repeated_passages
 from retailmart.storage.scratch import result_only
@@ -48,8 +48,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into sequences, and return where each piece lies."""
-    return queries.pieces_of(docs)
+    """Pack the documents into sequences, and return each piece with its place and its tokens."""
+    return corpus.packed(docs)
 
 
 def run_stages(spark: SparkSession, folder: str, stages: Sequence[Stage]) -> DataFrame:

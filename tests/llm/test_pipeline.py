@@ -1,6 +1,7 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -56,6 +57,12 @@ def test_run_packs_what_is_left_and_keeps_only_its_result(spark, folder, tokeniz
     assert packed[401] == len(tokenizer.encode(prose(401, 200))) + 1
     assert len(set(scratch.rglob("_SUCCESS")) - earlier) == 1
 
+    ids = {doc_id: [] for doc_id in packed}
+    for piece in pieces.orderBy("start").collect():
+        ids[piece.doc_id] += np.frombuffer(piece.tokens, "<u4").tolist()
+    texts = CLEAN | {400: f"{prose(400, 200)} ", 401: prose(401, 200)}
+    assert ids == {n: [*tokenizer.encode(text).ids, 1] for n, text in texts.items()}
+
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
 def test_stage_copes_with_odd_and_empty_input(spark, folder, name, stage):
