@@ -16,6 +16,7 @@ from retailmart.queries import (
     reports,
     star,
 )
+from retailmart.storage.warehouse import SMALL_FILE_SETTING
 from tests.support.compare import assert_matches_sql, sql_rows, values
 
 STATEMENTS = {
@@ -84,6 +85,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     MIN_HOT_ROWS_SETTING: "20",
+    SMALL_FILE_SETTING: "1",
 }
 
 
