@@ -8,7 +8,8 @@ small. Every text is judged within its own row, so no text or word of it is shuf
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby
@@ -16,7 +17,10 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailmart.llm.bloom import split_by_keys
 from retailmart.llm.columns import WHITE_SPACE, let, text_of, with_fields, words_of
+from retailmart.operators.frames import union_all
+from retailmart.operators.joins import lookup
 from retailmart.session import apply_defaults
 from retailmart.storage.scratch import temporary_copy
 
@@ -32,8 +36,6 @@ CHARACTER_CLASSES = (
 )
 # What a document weighs. Its words get whole shares, which add up to the same in any order.
 DOCUMENT_WEIGHT = 1 << 26
-# The sizes of so many families are broadcast. Any other is too small a share to sway a reference.
-MAX_FAMILIES = 10_000
 
 
 @dataclass(frozen=True)
@@ -77,16 +79,17 @@ def fit_references(
     spark = apply_defaults(docs.sparkSession)
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
     texts = docs.select(lang, text_of("text").alias("text"))
-    texts = with_fields(texts, F.struct(words_of(F.col("text")).alias("words")))
-    texts = texts.where(F.size("words") >= max(limits.min_words, 1))
-    texts = with_fields(texts, F.struct(_family(F.col("words")).alias("family")))
+    key = F.struct("lang", F.xxhash64("text").alias("hash"))
+    texts = with_fields(texts, F.struct(key.alias("key")))
 
     # An exact median keeps a count per value, so the shares are rounded to thousandths.
     shares = F.transform(_shares(_class_counts(F.col("words"))), lambda share: F.round(share, 3))
-    families = texts.select("lang", "family", shares.alias("shares")).groupBy("lang", "family")
-    families = families.agg(F.count("*").alias("members"), F.min("shares").alias("shares"))
+    profiles = _with_words(texts, limits).select(
+        "key", "lang", _family(F.col("words")).alias("family"), shares.alias("shares")
+    )
     medians = [F.median(F.col("shares")[i]) for i in range(len(CHARACTER_CLASSES) + 1)]
-    with temporary_copy(spark, families) as families:
+    with temporary_copy(spark, profiles) as profiles:
+        families = profiles.groupBy("lang", "family").agg(F.min("shares").alias("shares"))
         languages = (
             families.groupBy("lang")
             .agg(F.count("*").alias("documents"), F.array(*medians).alias("classes"))
@@ -96,7 +99,8 @@ def fit_references(
             .collect()
         )
         texts = texts.where(F.col("lang").isin([language.lang for language in languages]))
-        words = _commonest_words(texts, families, common_words)
+        with _with_members(texts, profiles) as texts:
+            words = _commonest_words(_with_words(texts, limits), common_words)
     return [
         Reference(lang, tuple(x / (sum(classes) or 1) for x in classes), words.get(lang, {}))
         for lang, _, classes in languages
@@ -165,13 +169,29 @@ def _pair_hashes(items: Column, distance: int) -> Column:
     return F.zip_with(items, later, lambda item, other: F.xxhash64(item, other))
 
 
-def _commonest_words(
-    texts: DataFrame, families: DataFrame, count: int
-) -> dict[str, dict[str, float]]:
+@contextmanager
+def _with_members(texts: DataFrame, profiles: DataFrame) -> Iterator[DataFrame]:
+    """Add the number of ``members`` of each text's family, which ``profiles`` has under its key.
+
+    Hardly any text that is alone in its family is shuffled.
+    """
+    family = ["lang", "family"]
+    sizes = profiles.groupBy(family).agg(F.count("*").alias("members")).where("members > 1")
+    shared = lookup(profiles, sizes, family).select("key", "members").distinct()
+    with temporary_copy(texts.sparkSession, shared) as shared:
+        suspects, cleared = split_by_keys(texts, shared)
+        yield union_all([lookup(suspects, shared, "key", "left"), cleared]).fillna(1, "members")
+
+
+def _with_words(texts: DataFrame, limits: Limits) -> DataFrame:
+    """The texts that are long enough to count, with their ``words``."""
+    texts = with_fields(texts, F.struct(words_of(F.col("text")).alias("words")))
+    return texts.where(F.size("words") >= max(limits.min_words, 1))
+
+
+def _commonest_words(texts: DataFrame, count: int) -> dict[str, dict[str, float]]:
     """For each language, its commonest words and their mean share of a document."""
-    largest = families.where("members > 1").orderBy(F.desc("members"), "lang", "family")
-    texts = texts.join(F.broadcast(largest.limit(MAX_FAMILIES)), ["lang", "family"], "left")
-    weight = F.round(DOCUMENT_WEIGHT / F.size("words") / F.coalesce("members", F.lit(1)))
+    weight = F.round(DOCUMENT_WEIGHT / F.size("words") / F.col("members"))
     # The empty word carries a document's whole weight, so it ranks first and gives the total.
     occurrences = F.when(F.col("word") == "", F.col("n_words")).otherwise(1)
     # Depending on the sum keeps the pattern from being tried on every single occurrence.

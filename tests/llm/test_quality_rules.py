@@ -112,6 +112,23 @@ def test_masses_of_copies_do_not_become_the_norm(spark):
     assert values(judged.where("kept"), "doc_id") == list(range(40))
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_each_of_very_many_families_weighs_as_one_document(spark, configure, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    kinds = [("thrice", 3)] * 10_000 + [("twice", 2)] * 1500 + [("once", 1)] * 1000
+    # Made-up texts: one word of letters, and 19 numbers that no other family has.
+    texts = [
+        " ".join([word, *(str(19 * n + i) for i in range(19))])
+        for n, (word, copies) in enumerate(kinds)
+        for _ in range(copies)
+    ]
+
+    (reference,) = fit_references(documents(spark, texts))
+
+    shares = {"thrice": 0.8 / 20, "twice": 0.12 / 20, "once": 0.08 / 20}
+    assert reference.words == pytest.approx(shares)
+
+
 def test_without_references_only_the_base_rules_decide(spark):
     empty = documents(spark, [])
 
