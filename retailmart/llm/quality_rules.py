@@ -3,16 +3,17 @@
 Base rules refuse texts that are very short or repeat themselves. The rest are compared with a
 reference for each language: one histogram of character classes, and one of the language's commonest
 words against all others. A text stays if, for some language, both Jensen-Shannon distances are
-small. Every text is judged within its own row, so no text or word of it is shuffled for that.
+small. Where its own language is too rare to have common words, the character classes alone count.
+Every text is judged within its own row, beside the references of the largest languages and its own.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from retailmart.llm.columns import WHITE_SPACE, let, text_of, with_fields, words
 from retailmart.operators.frames import union_all
 from retailmart.operators.joins import lookup
 from retailmart.session import apply_defaults
-from retailmart.storage.scratch import temporary_copy
+from retailmart.storage.scratch import materialize, temporary_copy
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -36,6 +37,12 @@ CHARACTER_CLASSES = (
 )
 # What a document weighs. Its words get whole shares, which add up to the same in any order.
 DOCUMENT_WEIGHT = 1 << 26
+# The fewest documents whose median outvotes a piece of junk, which would else vouch for itself.
+MEDIAN_DOCUMENTS = 3
+UNDETERMINED = "und"
+
+# ``shares`` ends with that of all other words. It and ``words`` are null for a rare language.
+_REFERENCE = "struct<lang string, classes array<double>, words array<string>, shares array<double>>"
 
 
 @dataclass(frozen=True)
@@ -62,23 +69,40 @@ class Reference:
     words: dict[str, float]
 
 
+@dataclass(frozen=True, eq=False)
+class References(Sequence[Reference]):
+    """The references of the ``largest`` languages, as a sequence, and those of all ``others``.
+
+    ``others`` has a ``lang`` and its ``reference`` in each row, and is None if there are none.
+    """
+
+    largest: Sequence[Reference]
+    others: DataFrame | None = None
+
+    def __getitem__(self, index: int) -> Reference:
+        return self.largest[index]
+
+    def __len__(self) -> int:
+        return len(self.largest)
+
+
 def fit_references(
     docs: DataFrame,
     common_words: int = 24,
     min_documents: int = 10,
     max_languages: int = 200,
     limits: Limits = Limits(),
-) -> list[Reference]:
+) -> References:
     """References from all of ``docs`` with at least ``limits.min_words``, by ``lang``.
 
     Junk may be among them: class shares are medians, common words consist of letters, and each
     family of copies and near copies weighs as one document. Null counts as the language "und". A
-    language needs ``min_documents`` such families, and only the ``max_languages`` largest get a
-    reference, which bounds what is collected.
+    language needs ``min_documents`` such families for common words; a named one with three gets
+    class shares. The references of the ``max_languages`` largest with common words are collected,
+    and all others are materialized.
     """
     spark = apply_defaults(docs.sparkSession)
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
-    texts = docs.select(lang, text_of("text").alias("text"))
+    texts = docs.select(_language(F.col("lang")).alias("lang"), text_of("text").alias("text"))
     key = F.struct("lang", F.xxhash64("text").alias("hash"))
     texts = with_fields(texts, F.struct(key.alias("key")))
 
@@ -88,23 +112,26 @@ def fit_references(
         "key", "lang", _family(F.col("words")).alias("family"), shares.alias("shares")
     )
     medians = [F.median(F.col("shares")[i]) for i in range(len(CHARACTER_CLASSES) + 1)]
-    with temporary_copy(spark, profiles) as profiles:
+    has_words = F.col("documents") >= min_documents
+    has_classes = (F.col("documents") >= MEDIAN_DOCUMENTS) & (F.col("lang") != UNDETERMINED)
+    total = F.coalesce(F.nullif(_total(F.col("classes")), F.lit(0.0)), F.lit(1.0))
+    reference = F.struct(
+        "lang",
+        F.transform("classes", lambda share: share / F.col("total")).alias("classes"),
+        *(F.when(has_words, F.col(name)).alias(name) for name in ("words", "shares")),
+    )
+    with temporary_copy(spark, profiles) as profiles, _with_members(texts, profiles) as texts:
         families = profiles.groupBy("lang", "family").agg(F.min("shares").alias("shares"))
         languages = (
             families.groupBy("lang")
             .agg(F.count("*").alias("documents"), F.array(*medians).alias("classes"))
-            .where(F.col("documents") >= min_documents)
-            .orderBy(F.desc("documents"), "lang")
-            .limit(max_languages)
-            .collect()
+            .where(has_words | has_classes)
+            .withColumn("total", total)
+            .join(_commonest_words(_with_words(texts, limits), common_words), "lang", "left")
+            .select("lang", "documents", reference.alias("reference"))
         )
-        texts = texts.where(F.col("lang").isin([language.lang for language in languages]))
-        with _with_members(texts, profiles) as texts:
-            words = _commonest_words(_with_words(texts, limits), common_words)
-    return [
-        Reference(lang, tuple(x / (sum(classes) or 1) for x in classes), words.get(lang, {}))
-        for lang, _, classes in languages
-    ]
+        with temporary_copy(spark, languages) as languages:
+            return _references(languages, max_languages)
 
 
 def apply_rules(
@@ -116,9 +143,22 @@ def apply_rules(
     that equal an earlier line) and ``n_repeat_words`` (words in 8-word windows that the text holds
     twice). ``base_failed`` marks too few words, so also null and empty texts, or too many repeated.
     ``reference`` is the language that fits best, with its ``class_distance`` and ``word_distance``;
-    ``lang`` plays no part, and ties go to the first name. These three are null for a text without
-    words, and without references, when only the base rules decide. Rows are judged one by one.
+    ties go to the first name. These three are null for a text without words, and without
+    references, when only the base rules decide. Rows are judged one by one.
+
+    A text is compared with the largest languages and with its own ``lang``. If that language has no
+    common words, ``word_distance`` is null and the character classes alone must fit. A text whose
+    ``lang`` is missing, null or "und" must always fit in both.
     """
+    is_labelled = "lang" in map(str.lower, docs.columns)
+    lang = _language(F.col("lang") if is_labelled else F.lit(None))
+    by_words = lang.isin([UNDETERMINED, *(reference.lang for reference in references)])
+    holder, own = f"own_{uuid.uuid4().hex}", F.lit(None).cast(_REFERENCE)
+    if isinstance(references, References) and references.others is not None:
+        rows = docs.select(F.struct("*").alias("row"), lang.alias("lang"))
+        rows = lookup(rows, references.others, "lang", "left")
+        docs, own = rows.select("row.*", F.col("reference").alias(holder)), F.col(holder)
+        by_words |= own.words.isNotNull()
 
     def judged(text: Column, words: Column) -> Column:
         counts = F.struct(
@@ -129,7 +169,8 @@ def apply_rules(
         return let(counts, lambda c: let(fit(words, c.classes), lambda f: verdict(text, c, f)))
 
     def fit(words: Column, classes: Column) -> Column:
-        return F.when(F.size(words) > 0, _best_fit(words, classes, references, limits))
+        best = _best_fit(words, classes, references, own, by_words, limits)
+        return F.when(F.size(words) > 0, best)
 
     def verdict(text: Column, counts: Column, best: Column) -> Column:
         repeats = 100 * counts.n_repeat_words > limits.max_repeat_percent * counts.n_words
@@ -146,7 +187,7 @@ def apply_rules(
         )
 
     fields = let(text_of("text"), lambda text: let(words_of(text), lambda w: judged(text, w)))
-    return with_fields(docs, fields)
+    return with_fields(docs, fields).drop(holder)
 
 
 def jensen_shannon(one: Column, other: Column) -> Column:
@@ -159,6 +200,10 @@ def jensen_shannon(one: Column, other: Column) -> Column:
     return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 
+def _language(label: Column) -> Column:
+    return F.coalesce(label.cast("string"), F.lit(UNDETERMINED))
+
+
 def _family(words: Column) -> Column:
     """A number that copies share, and most near copies: two min-hashes of their word pairs."""
     return let(_pair_hashes(words, 1), lambda h: F.xxhash64(F.array_min(h), F.array_max(h)))
@@ -189,8 +234,8 @@ def _with_words(texts: DataFrame, limits: Limits) -> DataFrame:
     return texts.where(F.size("words") >= max(limits.min_words, 1))
 
 
-def _commonest_words(texts: DataFrame, count: int) -> dict[str, dict[str, float]]:
-    """For each language, its commonest words and their mean share of a document."""
+def _commonest_words(texts: DataFrame, count: int) -> DataFrame:
+    """Each language's commonest ``words``, and their mean ``shares`` of a document and the rest."""
     weight = F.round(DOCUMENT_WEIGHT / F.size("words") / F.col("members"))
     # The empty word carries a document's whole weight, so it ranks first and gives the total.
     occurrences = F.when(F.col("word") == "", F.col("n_words")).otherwise(1)
@@ -205,19 +250,39 @@ def _commonest_words(texts: DataFrame, count: int) -> dict[str, dict[str, float]
         .where(is_spelled)
         .withColumn("rank", F.row_number().over(by_weight))
         .where(F.col("rank") <= count + 1)
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "weight"))).alias("ranked"))
     )
-    shares = {}
-    for lang, (total, *words) in groupby(sorted(commonest.collect()), lambda row: row.lang):
-        shares[lang] = {row.word: row.weight / total.weight for row in words}
-    return shares
+    total, common = F.col("ranked")[0].weight, F.slice("ranked", 2, count)
+    shares = F.transform(common.weight, lambda weight: weight / total)
+    shares = F.array_append(shares, F.greatest(1.0 - _total(shares), F.lit(0.0)))
+    return commonest.select("lang", common.word.alias("words"), shares.alias("shares"))
+
+
+def _references(languages: DataFrame, collected: int) -> References:
+    by_size = languages.where("reference.words IS NOT NULL").orderBy(F.desc("documents"), "lang")
+    largest = [
+        Reference(lang, tuple(classes), dict(zip(words, shares)))
+        for lang, classes, words, shares in by_size.limit(collected).select("reference.*").collect()
+    ]
+    others = languages.where(~F.col("lang").isin([reference.lang for reference in largest]))
+    return References(largest, None if others.isEmpty() else materialize(others.drop("documents")))
 
 
 def _best_fit(
-    words: Column, classes: Column, references: Sequence[Reference], limits: Limits
+    words: Column,
+    classes: Column,
+    references: Sequence[Reference],
+    own: Column,
+    by_words: Column,
+    limits: Limits,
 ) -> Column:
-    """The reference with the nearest words, of those within both limits if there are any."""
-    fields = "lang string, classes array<double>, words array<string>, shares array<double>"
-    table = F.array(*map(_literal, references)).cast(f"array<struct<{fields}>>")
+    """The reference with the nearest words, of those within both limits if there are any.
+
+    ``own`` is one more reference, or null. Unless ``by_words``, only the classes are compared.
+    """
+    table = F.array(*map(_literal, references)).cast(f"array<{_REFERENCE}>")
+    table = F.when(own.isNull(), table).otherwise(F.array_append(table, own))
     vocabulary = sorted({word for reference in references for word in reference.words})
     class_limit = F.sqrt(limits.class_distance**2 + limits.class_slack / _total(classes))
     word_limit = F.sqrt(limits.word_distance**2 + limits.word_slack / F.size(words))
@@ -227,12 +292,12 @@ def _best_fit(
         histogram = let(common, lambda c: F.array_append(c, F.size(words) - _total(c).cast("int")))
         return F.array(
             jensen_shannon(_shares(classes), reference.classes),
-            jensen_shannon(_shares(histogram), reference.shares),
+            F.when(by_words, jensen_shannon(_shares(histogram), reference.shares)),
         )
 
     def fit(reference: Column, pair: Column) -> Column:
         return F.struct(
-            ((pair[0] > class_limit) | (pair[1] > word_limit)).alias("too_far"),
+            ((pair[0] > class_limit) | (by_words & (pair[1] > word_limit))).alias("too_far"),
             pair[1].alias("word_distance"),
             pair[0].alias("class_distance"),
             reference.lang.alias("reference"),
@@ -241,7 +306,10 @@ def _best_fit(
     def fits(found: Column) -> Column:
         return F.transform(table, lambda r: let(distances(r, found), lambda pair: fit(r, pair)))
 
-    return F.array_min(let(_tally(F.filter(words, lambda word: word.isin(vocabulary))), fits))
+    def is_common(word: Column) -> Column:
+        return word.isin(vocabulary) | F.array_contains(own.words, word)
+
+    return F.array_min(let(_tally(F.filter(words, is_common)), fits))
 
 
 def _literal(reference: Reference) -> Column:

@@ -101,7 +101,8 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, its distance from the corpus's languages, and whether it stays."""
     docs = corpus.read_spread(spark, folder, "documents")
     references = quality_rules.fit_references(docs)
-    return quality_rules.apply_rules(docs.select("doc_id", "text"), references).drop("text")
+    judged = quality_rules.apply_rules(docs.select("doc_id", "text", "lang"), references)
+    return judged.drop("text", "lang")
 
 
 def token_round_trip(

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from retailmart.llm import queries, stages
 from retailmart.llm.quality_rules import apply_rules, fit_references
 from tests.llm.support import (
     LANGUAGES,
@@ -129,6 +130,41 @@ def test_each_of_very_many_families_weighs_as_one_document(spark, configure, bro
     assert reference.words == pytest.approx(shares)
 
 
+def test_languages_that_are_not_collected_are_judged_like_the_others(spark):
+    langs = [*LANGUAGES] * 13
+    texts = [prose(n, 400, lang) for n, lang in enumerate(langs)]
+    # The last text of each language is corrupted on purpose: it loses its function words.
+    texts[-3:] = [" ".join(word for word in text.split() if len(word) > 4) for text in texts[-3:]]
+    docs = with_clashes(documents(spark, texts, langs=langs), "reference")
+
+    joined = apply_rules(docs, fit_references(docs, max_languages=1))
+
+    collected = apply_rules(docs, fit_references(docs))
+    rows = by_id(joined)
+    assert joined.columns == collected.columns
+    assert [row.kept for row in rows] == [True] * 36 + [False] * 3
+    for row, expected in zip(rows[:36], by_id(collected)):
+        assert row.asDict() == pytest.approx(expected.asDict())
+
+
+def test_rare_languages_are_judged_by_base_rules_and_character_classes(spark, tmp_path):
+    clean = [("aa", prose(n, 400)) for n in range(12)]
+    clean += [("bb", prose(n, 400, "bb")) for n in range(5)] + [("cc", prose(0, 400, "cc"))]
+    # A made-up language that is written in capitals.
+    clean += [("dd", prose(n, 400, "cc").upper()) for n in range(3)]
+    poor = [("bb", junk(n, 400, "bb")) for n in (0, 1, 3)] + [("ee", junk(0, 400))]
+    langs, texts = zip(*clean, *poor)
+    docs = documents(spark, texts, langs=langs)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    rows = by_id(queries.rule_verdicts(spark, str(tmp_path)))
+    left = stages.filter_by_rules(spark, docs, str(tmp_path))
+
+    assert [row.kept for row in rows] == [True] * len(clean) + [False] * len(poor)
+    assert [row.word_distance is None for row in rows] == [lang != "aa" for lang in langs]
+    assert values(left, "doc_id") == list(range(len(clean)))
+
+
 def test_without_references_only_the_base_rules_decide(spark):
     empty = documents(spark, [])
 
