@@ -49,13 +49,21 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, max_documents: int = 1600, words_per_document: int = 64
+        cls,
+        docs: DataFrame,
+        max_documents: int = 1600,
+        words_per_document: int = 64,
+        characters_per_document: int | None = None,
     ) -> LanguageModel:
         """Learn from the ``text`` and ``lang`` of documents that have both, and a ``doc_id``.
 
         The fit sees at most ``max_documents``, shared evenly among the languages, and of each a
-        passage of at most ``words_per_document`` that starts anywhere in it.
+        passage of at most ``words_per_document`` that starts anywhere in it. Of a passage with
+        more than ``characters_per_document``, as in a script without spaces, it sees that many,
+        which again start anywhere. By default they are 16 for each of ``words_per_document``.
         """
+        if characters_per_document is None:
+            characters_per_document = words_per_document * CHARACTERS_PER_WORD
         labelled = docs.select("doc_id", F.col("lang").cast("string"), "text")
         sample = bounded_sample(labelled, "doc_id", max_documents, per="lang")
 
@@ -63,8 +71,11 @@ class LanguageModel:
             starts = F.greatest(F.size(words) - words_per_document + 1, F.lit(1))
             return F.slice(words, F.pmod(F.hash(words), starts) + 1, words_per_document)
 
-        text = F.array_join(let(words_of(text_of("text")), passage), " ")
-        text = F.substring(text, 1, words_per_document * CHARACTERS_PER_WORD)
+        def excerpt(text: Column) -> Column:
+            starts = F.greatest(F.length(text) - characters_per_document + 1, F.lit(1))
+            return F.substring(text, F.pmod(F.hash(text), starts) + 1, characters_per_document)
+
+        text = let(F.array_join(let(words_of(text_of("text")), passage), " "), excerpt)
         passages = sample.select("lang", text.alias("text")).toArrow()
         passages = passages.filter(pc.match_substring_regex(passages["text"], r"\pL"))
         return cls._fit_passages(passages.sort_by([("lang", "ascending"), ("text", "ascending")]))

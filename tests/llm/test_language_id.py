@@ -53,6 +53,31 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, model):
     assert (rows[-1].lang_pred, rows[-1].score) == ("bb", pytest.approx(0.6, abs=0.01))
 
 
+def test_script_without_spaces_is_learned_from_beyond_the_start_of_its_texts(spark):
+    def unspaced(seed, words, lang):
+        return prose(seed, words, lang).replace(" ", "")
+
+    langs = [*LANGUAGES] * 20
+    # Made-up texts whose first 1,100 characters say nothing about their language.
+    texts = ["0" * 1100 + unspaced(n, 1000, lang) for n, lang in enumerate(langs)]
+
+    model = LanguageModel.fit(documents(spark, texts, langs=langs))
+
+    unseen = documents(spark, [unspaced(100, 150, lang) for lang in LANGUAGES])
+    assert [row.lang_pred for row in by_id(model.predict(unseen))] == [*LANGUAGES]
+
+
+def test_passages_have_as_many_characters_as_allowed(spark, monkeypatch):
+    monkeypatch.setattr(LanguageModel, "_fit_passages", lambda table: table["text"].to_pylist())
+    texts = ["short", prose(1, 500, "cc").replace(" ", "")]
+    docs = documents(spark, texts, langs=["aa", "cc"])
+
+    whole, cut = LanguageModel.fit(docs, characters_per_document=50)
+
+    assert (whole, len(cut)) == ("short", 50)
+    assert texts[1].index(cut) > 0
+
+
 def test_nothing_to_learn_from_or_to_label(spark, model):
     blank = LanguageModel.fit(documents(spark, []))
 
