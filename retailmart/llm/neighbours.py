@@ -42,7 +42,9 @@ def candidate_cells(nodes: DataFrame, payload: DataFrame | None, side: int) -> D
     down = F.transform(rows, lambda row: _seat(row, own_column, False))
     across = F.transform(columns, lambda column: _seat(own_row, column, True))
     seats = F.when(F.col("at_home"), F.concat(down, across)).otherwise(down)
-    seated = lookup(entries, _crowds(entries), "bucket").select("node", "bucket", F.inline(seats))
+    # Spark takes the entries to be as few as the nodes, and would broadcast them by that estimate.
+    crowds = _crowds(entries).hint("merge")
+    seated = lookup(entries, crowds, "bucket").select("node", "bucket", F.inline(seats))
     return _sides(seated, ["bucket", "row", "column"], payload)
 
 
@@ -101,7 +103,7 @@ def _crowds(entries: DataFrame) -> DataFrame:
     crowds = entries.groupBy("bucket").agg(*counts).where("residents > 0 AND seekers > 1")
     cliques = entries.where("clique IS NOT NULL").groupBy("bucket", "clique").agg(*counts)
     largest = F.max(F.struct("seekers", "residents", "clique")).alias("largest")
-    crowds = crowds.join(cliques.groupBy("bucket").agg(largest), "bucket", "left")
+    crowds = crowds.join(cliques.groupBy("bucket").agg(largest).hint("merge"), "bucket", "left")
     sizes = []
     for axis in ("residents", "seekers"):
         inner = F.zeroifnull(f"largest.{axis}")

@@ -8,11 +8,13 @@ import xxhash
 from retailmart.llm import simhash
 from retailmart.llm.neighbours import candidate_cells, lowest_linked
 from retailmart.operators.frames import local_frame
+from retailmart.storage.scratch import materialize
 from tests.llm.support import (
     ODD_TEXTS,
     by_id,
     documents,
     lowest_reachable,
+    plan_of,
     prose,
     with_clashes,
     words_in,
@@ -80,6 +82,13 @@ def test_crowded_bucket_becomes_small_cells_where_each_open_pair_meets_once(spar
     assert all(len(cell.residents) + len(cell.seekers) < 45 for cell in cells)
 
 
+def test_bucket_entries_of_few_stored_nodes_are_not_broadcast(spark, capsys):
+    nodes = materialize(spark.range(100).selectExpr("id AS node", "int(id % 3) AS clique"))
+    probing = nodes.selectExpr("*", "array(node) AS homes", "sequence(node, node + 999) AS visits")
+
+    assert "Broadcast" not in plan_of(candidate_cells(probing, None, side=10), capsys)
+
+
 def test_links_reduce_to_stars_around_the_lowest_node():
     links = np.random.default_rng(0).integers(0, 200, (2, 150))
     pairs = set(zip(*links.tolist()))
