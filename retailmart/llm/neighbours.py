@@ -80,7 +80,7 @@ def lowest_linked(one_end: np.ndarray, other_end: np.ndarray) -> tuple[np.ndarra
 def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Replace each ``node``'s ``first`` by the least among all nodes that ``links`` tie it to."""
     labels = connected_components(links)
-    linked = materialize(lookup(labels, nodes.select("node", "first"), "node"))
+    linked = materialize(lookup(labels, nodes.select("node", "first").hint("merge"), "node"))
     least = linked.groupBy("component").agg(F.min("first").alias("least"))
     known = lookup(linked, least, "component").select("node", "least")
     first = F.coalesce("least", "first")

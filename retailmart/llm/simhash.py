@@ -68,7 +68,8 @@ def near_duplicate_groups(
     probing = probing.withColumn("clique", F.lit(None).cast("int"))
     links = candidate_cells(probing, None, cell_side).mapInArrow(verify, "node long, root long")
     groups = with_components(nodes, links).withColumnRenamed("node", "fingerprint")
-    return lookup(rows, groups, "fingerprint").select(
+    # A row for each document takes far more of the driver's memory than its Parquet size suggests.
+    return lookup(rows, groups.hint("merge"), "fingerprint").select(
         "doc_id",
         "key",
         "fingerprint",

@@ -65,6 +65,14 @@ def test_one_row_of_each_group_stays_even_without_a_unique_id(spark):
     assert values(kept, "text", "doc_id") == sorted((prose(seed), id_) for id_, seed in expected)
 
 
+def test_fingerprints_of_all_documents_are_not_broadcast(spark, capsys):
+    docs = documents(spark, [*drifting_copies(1, 10), prose(2)])
+
+    plan = plan_of(simhash.near_duplicate_groups(docs), capsys)
+
+    assert "SortMergeJoin [fingerprint" in plan and "BroadcastHashJoin [fingerprint" not in plan
+
+
 def test_empty_table(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).collect() == []
 
