@@ -7,9 +7,10 @@ from urllib.parse import urlparse
 import pytest
 
 from retailmart import tables
-from retailmart.jobs import base_layer
+from retailmart.jobs import base_layer, catalog
 from retailmart.storage.scratch import materialize
 from tests.support.rows import customer, frame, item, order, payment, product, seller
+from tests.support.shuffles import shuffled_rows
 
 ROWS = 1000
 # Made-up ids, so long that they outweigh all other columns wherever they travel.
@@ -44,3 +45,18 @@ def test_tables_and_working_copies_shrink_ids_that_never_repeat(built):
     for rows in (sellers, materialize(sellers)):
         size = sum(Path(urlparse(name).path).stat().st_size for name in rows.inputFiles())
         assert size < 0.7 * SELLER_BYTES
+
+
+@pytest.mark.parametrize(
+    "view, measure, passes",
+    [
+        ("customer_sales_analysis", "running_total_sales", 9),
+        ("category_delivery_analysis", "rolling_avg_10_deliveries", 6),
+    ],
+)
+def test_total_of_a_view_joins_its_tables_once(spark, built, view, measure, passes):
+    catalog.publish_view(built, view)
+
+    total = spark.table(view).selectExpr(f"sum({measure})")
+
+    assert shuffled_rows(spark, total.collect) // ROWS == passes
