@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from retailmart.concurrency import together
 from retailmart.functions.numbers import or_zero
 from retailmart.jobs import measures, star_schema
+from retailmart.operators.bloom import among
 from retailmart.operators.frames import union_all
-from retailmart.operators.joins import lookup, matching
+from retailmart.operators.joins import matching
 from retailmart.operators.keys import with_dense_key
 from retailmart.operators.merge import ACTION, INSERTED, as_changes, differences
 from retailmart.plans import item_measures, star
@@ -112,7 +113,7 @@ def _of_touched_orders(
         return matching(referring, causes[source], key).select("order_id")
 
     with temporary_copy(warehouse.spark, union_all(map(order_ids, causes)).distinct()) as touched:
-        yield lambda other: lookup(warehouse.read(other), touched, "order_id", "left_semi")
+        yield lambda other: among(warehouse.read(other), touched, "order_id")
 
 
 def _quarantine_unstorable(warehouse: Warehouse, table: Table, quarantine: Table) -> None:

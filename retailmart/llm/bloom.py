@@ -1,39 +1,5 @@
-"""A blocked Bloom filter in Spark SQL, which spares most rows the shuffle of a selective join."""
+"""The Bloom filter that the corpus operators share with the warehouse."""
 
-from __future__ import annotations
+from retailmart.operators.bloom import MAX_BLOCKS, split_by_keys
 
-import math
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# A block is one cache line of eight 64-bit words, and a key sets one bit in each word of one block.
-BLOCK_WORDS = 8
-# At this load about one absent key in a thousand is a possible hit.
-KEYS_PER_BLOCK = 32
-# Bounds the broadcast to 64 MB of bits. More keys only make for more possible hits.
-MAX_BLOCKS = 1 << 20
-
-
-def split_by_keys(
-    rows: DataFrame, keys: DataFrame, max_blocks: int = MAX_BLOCKS
-) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``key`` may be among the stored ``keys``, and those where it surely is not."""
-    blocks = min(max(math.ceil(keys.count() / KEYS_PER_BLOCK), 1), max_blocks)
-    block = F.pmod(F.xxhash64("key"), F.lit(blocks))
-    words = F.array(*(F.bit_or(bit) for bit in _bits()))
-    bloom = keys.groupBy(block.alias("block")).agg(words.alias("words"))
-
-    probed = rows.withColumn("block", block).join(F.broadcast(bloom), "block", "left")
-    are_set = [F.col("words")[word].bitwiseAND(bit) != 0 for word, bit in enumerate(_bits())]
-    is_possible = reduce(operator.and_, are_set, F.isnotnull("key") & F.isnotnull("words"))
-    return probed.where(is_possible)[rows.columns], probed.where(~is_possible)[rows.columns]
-
-
-def _bits() -> list[Column]:
-    """The key's bit in each word of its block."""
-    hashed = F.xxhash64(F.xxhash64("key"))
-    amounts = [F.shiftright(hashed, 6 * word).bitwiseAND(63) for word in range(BLOCK_WORDS)]
-    return [F.call_function("shiftleft", F.lit(1).cast("long"), n.cast("int")) for n in amounts]
+__all__ = ["MAX_BLOCKS", "split_by_keys"]

@@ -7,9 +7,13 @@ from urllib.parse import urlparse
 import pytest
 
 from retailmart import tables
-from retailmart.jobs import base_layer, catalog
+from retailmart.jobs import base_layer, catalog, merging, refreshing, star_schema
+from retailmart.operators.bloom import among
+from retailmart.schema import ANY_CASE, with_collation
 from retailmart.storage.scratch import materialize
-from tests.support.rows import customer, frame, item, order, payment, product, seller
+from retailmart.storage.versions import Batch
+from tests.support.compare import values
+from tests.support.rows import customer, day, frame, item, order, payment, product, seller
 from tests.support.shuffles import shuffled_rows
 
 ROWS = 1000
@@ -60,3 +64,23 @@ def test_total_of_a_view_joins_its_tables_once(spark, built, view, measure, pass
     total = spark.table(view).selectExpr(f"sum({measure})")
 
     assert shuffled_rows(spark, total.collect) // ROWS == passes
+
+
+def test_refresh_of_the_fact_shuffles_only_keys_of_untouched_orders(spark, built):
+    star_schema.build(built, built.read)
+    dearer = item("o1", seller_id=SELLER_IDS[1], price=11, shipping_limit_date=day(9))
+    batch = frame(spark, tables.ORDER_ITEMS, [dearer])
+    merging.merge_table(built, tables.ORDER_ITEMS, batch, Batch("next"))
+
+    assert shuffled_rows(spark, lambda: refreshing.refresh_fact(built)) < 6.5 * ROWS
+
+    assert values(built.read(tables.FACT_ORDER_ITEMS), "product_price") == [10] * (ROWS - 1) + [11]
+
+
+def test_touched_orders_are_found_in_any_spelling_of_their_collation(spark):
+    rows, touched = (
+        with_collation(frame(spark, tables.ORDERS, map(order, ids)), ANY_CASE)
+        for ids in (["O1 ", "o2"], ["o1"])
+    )
+
+    assert values(among(rows, touched, "order_id"), "order_id") == ["O1 "]
