@@ -124,7 +124,7 @@ def refresh_calculated_items(
     An item that changed keeps its ``created_at`` and has a later ``updated_at``.
     """
     warehouse = with_base_tables(spark, data_dir, output_dir, *tables.MEASURED_TABLES)
-    measures.build_table(warehouse, warehouse.read)
+    measures.build_table(warehouse, warehouse.read_by_key)
     _merge_next(warehouse, data_dir, *tables.MEASURED_TABLES)
     refreshing.refresh_calculated_items(warehouse)
     return warehouse.read(tables.CALCULATED_ITEMS)

@@ -7,14 +7,14 @@ from urllib.parse import urlparse
 import pytest
 
 from retailmart import tables
-from retailmart.jobs import base_layer, catalog, merging, refreshing, star_schema
+from retailmart.jobs import base_layer, catalog, measures, merging, refreshing, star_schema
 from retailmart.operators.bloom import among
 from retailmart.schema import ANY_CASE, with_collation
 from retailmart.storage.scratch import materialize
 from retailmart.storage.versions import Batch
 from tests.support.compare import values
 from tests.support.rows import customer, day, frame, item, order, payment, product, seller
-from tests.support.shuffles import shuffled_rows
+from tests.support.shuffles import shuffled_bytes, shuffled_rows
 
 ROWS = 1000
 # Made-up ids, so long that they outweigh all other columns wherever they travel.
@@ -84,3 +84,11 @@ def test_touched_orders_are_found_in_any_spelling_of_their_collation(spark):
     )
 
     assert values(among(rows, touched, "order_id"), "order_id") == ["O1 "]
+
+
+def test_calculated_table_leaves_the_items_own_columns_in_place(spark, built):
+    moved = shuffled_bytes(spark, lambda: measures.build_table(built, built.read_by_key))
+
+    assert moved < 0.5 * SELLER_BYTES
+    calculated = values(built.read(tables.CALCULATED_ITEMS), "seller_id", "payment_count")
+    assert calculated == [(seller_id, 3) for seller_id in sorted(SELLER_IDS)]

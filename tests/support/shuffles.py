@@ -3,10 +3,19 @@
 
 def shuffled_rows(spark, work):
     """Run ``work`` and return the number of rows that it wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
+
+
+def shuffled_bytes(spark, work):
+    """Run ``work`` and return the number of bytes that it wrote to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark, work):
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextStageId()
     work()
     context.listenerBus().waitUntilEmpty()
     stages = range(first, context.dagScheduler().nextStageId())
     known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
-    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in known)
+    return [context.statusStore().lastStageAttempt(n) for n in known]
