@@ -9,7 +9,7 @@ buyer against every product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailmart.operators.frames import union_all
@@ -22,6 +22,11 @@ from retailmart.storage.scratch import materialize
 # The whole catalogue counts as much as this many products bought from a category.
 CATALOGUE_WEIGHT = 5
 
+# Up to this many products of a buyer are gathered in one row, and scored in that row's task.
+MAX_PRODUCTS_PER_ROW = 100
+# The fronts of the shelves, which such buyers choose from, are broadcast up to this many rows.
+MAX_BROADCAST_PLACES = 200_000
+
 # A buyer who owns much of a shelf has its positions listed in runs of this length, across tasks.
 POSITIONS_PER_RUN = 1000
 
@@ -33,21 +38,76 @@ def recommend(sold: DataFrame, n: int = 10) -> DataFrame:
     """Per buyer, the ``n`` likeliest products not bought yet, with ``rank`` and probability."""
     category = F.concat(F.lit("category "), category_or_unknown()).alias("category")
     owned = materialize(sold.select(_BUYER, "product_id", category).distinct())
-    candidates = lookup(_positions_to_try(owned, n), _shelves(owned), ["shelf", "position"])
+    shelves, counts = _shelves(owned), owned.groupBy(_BUYER).count()
+    collectors = materialize(counts.where(F.col("count") > MAX_PRODUCTS_PER_ROW).select(_BUYER))
+    offers = [
+        _offers_in_place(lookup(owned, collectors, _BUYER, "left_anti"), shelves, n),
+        _offers_across_tasks(lookup(owned, collectors, _BUYER, "left_semi"), shelves, n),
+    ]
+    return union_all(_likeliest(rows, n) for rows in offers)
 
-    by_category = F.col("from_shelf") * F.col("shelf_share")
-    weight = F.when(F.col("shelf") != _CATALOGUE, by_category).otherwise(0)
-    chance = (weight + CATALOGUE_WEIGHT * F.col("share")) / (F.col("in_all") + CATALOGUE_WEIGHT)
+
+def _offers_in_place(owned: DataFrame, shelves: DataFrame, n: int) -> DataFrame:
+    """The scored and the owned products of buyers with few of them, partitioned by buyer."""
+    fronts = shelves.where(F.col("position") <= MAX_PRODUCTS_PER_ROW + n)
+    if fronts.count() <= MAX_BROADCAST_PLACES:
+        fronts = F.broadcast(fronts)
+
+    def is_on_shelf(category: Column) -> Column:
+        return F.col("shelf").isin(category, _CATALOGUE)
+
+    # Each owned product gets a row without a shelf, and each shelf a row for every position to try.
+    own_shelves = F.array_append(F.array_distinct("categories"), _CATALOGUE)
+    entries = F.concat(
+        F.transform("products", lambda product: _entry(product, F.lit(None))),
+        F.transform(own_shelves, lambda shelf: _entry(F.lit(None), shelf)),
+    )
+    tried = (
+        owned.groupBy(_BUYER)
+        .agg(
+            F.collect_list("product_id").alias("products"),
+            F.collect_list("category").alias("categories"),
+            F.count("*").alias("in_all"),
+        )
+        .select(_BUYER, "categories", "in_all", F.inline(entries))
+        .withColumn("from_shelf", F.size(F.filter("categories", is_on_shelf)))
+    )
+    positions = F.when(F.isnotnull("shelf"), F.sequence(F.lit(1), F.col("from_shelf") + n))
+    tried = tried.withColumn("position", F.explode_outer(positions))
+    return lookup(tried, fronts, ["shelf", "position"], "left").select(
+        _BUYER,
+        F.coalesce("owned_id", "product_id").alias("product_id"),
+        _chance().alias("score"),
+        F.when(F.isnull("shelf"), True).alias("is_owned"),
+    )
+
+
+def _entry(owned_id: Column, shelf: Column) -> Column:
+    return F.struct(owned_id.alias("owned_id"), shelf.alias("shelf"))
+
+
+def _offers_across_tasks(owned: DataFrame, shelves: DataFrame, n: int) -> DataFrame:
+    """The scored and the owned products of buyers with any number of them."""
+    candidates = lookup(_positions_to_try(owned, n), shelves.hint("merge"), ["shelf", "position"])
     offers = [
-        candidates.select(_BUYER, "product_id", chance.alias("score")),
+        candidates.select(_BUYER, "product_id", _chance().alias("score")),
         owned.select(_BUYER, "product_id", F.lit(True).alias("is_owned")),
     ]
+    return union_all(offers)
+
+
+def _chance() -> Column:
+    by_category = F.col("from_shelf") * F.col("shelf_share")
+    weight = F.when(F.col("shelf") != _CATALOGUE, by_category).otherwise(0)
+    return (weight + CATALOGUE_WEIGHT * F.col("share")) / (F.col("in_all") + CATALOGUE_WEIGHT)
+
+
+def _likeliest(offers: DataFrame, n: int) -> DataFrame:
     likeliest_first = Window.partitionBy(_BUYER).orderBy(F.desc("score"), "product_id")
     return (
-        union_all(offers)
-        .groupBy(_BUYER, "product_id")
+        offers.groupBy(_BUYER, "product_id")
         .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
-        .where("is_owned IS NULL")
+        .where("is_owned IS NULL AND score IS NOT NULL")
         .select(_BUYER, F.row_number().over(likeliest_first).alias("rank"), "product_id", "score")
         .where(F.col("rank") <= n)
     )

@@ -18,6 +18,7 @@ from retailmart.storage.scratch import materialize
 from tests.support.brute_force import page_rank
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_rows, values
 from tests.support.rows import frame, product
+from tests.support.shuffles import shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -184,6 +185,22 @@ def test_recommendations_are_the_best_of_scoring_every_product(odd_sold):
     assert_same_rows(recommendations.recommend(odd_sold), expected)
 
 
+def test_candidates_of_ordinary_buyers_are_not_shuffled_and_rank_alike(spark, monkeypatch):
+    bought = spark.range(500).selectExpr(
+        "string(id % 200) AS customer_unique_id",
+        "string(id * id % 97) AS product_id",
+        "string(id * id % 97 % 3) AS product_category_name",
+    )
+    found = []
+
+    moved = shuffled_rows(spark, lambda: found.extend(recommendations.recommend(bought).collect()))
+
+    assert moved < len(found) == 2000
+    monkeypatch.setattr(recommendations, "MAX_PRODUCTS_PER_ROW", 2)
+    monkeypatch.setattr(recommendations, "MAX_BROADCAST_PLACES", 0)
+    assert_same_rows(recommendations.recommend(bought), found)
+
+
 def test_recommendations_find_more_later_purchases_than_the_best_sellers_do(sold):
     is_past = F.year("order_purchase_timestamp") < PREDICT_SINCE.year
     pair = "customer_unique_id", "product_id"
