@@ -146,7 +146,7 @@ def merge_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """The fact after the next batch of items, orders and customers, with each row's earlier key."""
     fact = tables.FACT_ORDER_ITEMS
     warehouse = with_base_tables(spark, data_dir, output_dir, *tables.SALES_TABLES)
-    star_schema.build(warehouse, warehouse.read)
+    star_schema.build(warehouse, warehouse.read_by_key)
     before = warehouse.read_by_key(fact).selectExpr(*_ITEM_KEY, "order_item_key AS previous_key")
     _merge_next(warehouse, data_dir, tables.ORDER_ITEMS, tables.ORDERS, tables.CUSTOMERS)
     refreshing.refresh_star_schema(warehouse)

@@ -92,3 +92,16 @@ def test_calculated_table_leaves_the_items_own_columns_in_place(spark, built):
     assert moved < 0.5 * SELLER_BYTES
     calculated = values(built.read(tables.CALCULATED_ITEMS), "seller_id", "payment_count")
     assert calculated == [(seller_id, 3) for seller_id in sorted(SELLER_IDS)]
+
+
+def test_ids_of_the_fact_travel_only_to_their_own_dimension(spark, built):
+    for dimension in tables.KEYED_DIMENSIONS:
+        star_schema.build_dimension(built, dimension, built.read_by_key)
+
+    moved = shuffled_bytes(spark, lambda: star_schema.build_fact(built, built.read_by_key))
+
+    assert moved < 3 * SELLER_BYTES
+    fact = tables.FACT_ORDER_ITEMS
+    assert len(built.read(fact).inputFiles()) == built.version(fact).buckets
+    sold = values(star_schema.read_fact(built, tables.DIM_SELLERS), "order_id", "seller_id")
+    assert sold == sorted((f"o{n}", SELLER_IDS[n]) for n in range(ROWS))
