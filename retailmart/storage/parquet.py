@@ -18,7 +18,7 @@ from retailmart.operators.frames import empty_frame
 from retailmart.session import shuffle_partitions
 from retailmart.storage.files import Files, as_pattern
 
-INPUT_BYTES_PER_BUCKET = 16 << 20
+SMALL_INPUT_BYTES = 16 << 20
 # How Spark ends the name of a bucket's file.
 _BUCKET_FILE = re.compile(r"_(\d+)\.c\d+\.[\w.]*parquet$")
 
@@ -42,11 +42,15 @@ class Buckets:
 
     @staticmethod
     def count_for(rows: DataFrame) -> int:
-        """One bucket for each shuffle partition, unless neither cores nor input need so many."""
+        """One bucket for each shuffle partition, so rows grouped by key are written as they lie.
+
+        Only a small input is worth a second shuffle, into one bucket for each core.
+        """
         spark, inputs = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
         size = sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
-        needed = max(spark.sparkContext.defaultParallelism, size // INPUT_BYTES_PER_BUCKET)
-        return min(shuffle_partitions(spark), needed)
+        if size >= SMALL_INPUT_BYTES:
+            return shuffle_partitions(spark)
+        return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
     def of_row(self) -> Column:
         return F.pmod(F.hash(*self.key), F.lit(self.count))

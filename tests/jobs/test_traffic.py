@@ -10,6 +10,7 @@ from retailmart import tables
 from retailmart.jobs import base_layer, catalog, measures, merging, refreshing, star_schema
 from retailmart.operators.bloom import among
 from retailmart.schema import ANY_CASE, with_collation
+from retailmart.storage import parquet
 from retailmart.storage.scratch import materialize
 from retailmart.storage.versions import Batch
 from tests.support.compare import values
@@ -105,3 +106,16 @@ def test_ids_of_the_fact_travel_only_to_their_own_dimension(spark, built):
     assert len(built.read(fact).inputFiles()) == built.version(fact).buckets
     sold = values(star_schema.read_fact(built, tables.DIM_SELLERS), "order_id", "seller_id")
     assert sold == sorted((f"o{n}", SELLER_IDS[n]) for n in range(ROWS))
+
+
+def test_large_table_is_cleaned_and_bucketed_by_one_shuffle(
+    spark, warehouse, staged, configure, monkeypatch
+):
+    configure({"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism + 3)})
+    monkeypatch.setattr(parquet, "SMALL_INPUT_BYTES", 1000)
+    items = {tables.ORDER_ITEMS: materialize(staged[tables.ORDER_ITEMS])}
+
+    assert shuffled_rows(spark, lambda: base_layer.build(warehouse, items)) < 1.1 * ROWS
+
+    stored = warehouse.read(tables.ORDER_ITEMS)
+    assert len(stored.inputFiles()) == warehouse.version(tables.ORDER_ITEMS).buckets
