@@ -86,6 +86,16 @@ def sold_in(placed: DataFrame, items: DataFrame, *parties: DataFrame) -> DataFra
     return _with_parties(with_amounts(items, MONEY).where(~overflowed()), placed, *parties, "inner")
 
 
+def sold_or_not(
+    placed: DataFrame, items: DataFrame, products: DataFrame, sellers: DataFrame
+) -> DataFrame:
+    """Like :func:`sold_in`, but all items stay, and ``is_sold`` marks those that it returns."""
+    known = {"has_order": placed, "has_product": products, "has_seller": sellers}
+    marked = (rows.withColumn(name, F.lit(True)) for name, rows in known.items())
+    rows = _with_parties(with_amounts(items, MONEY), *marked, "left")
+    return rows.withColumn("is_sold", ~any_null(tuple(known)) & ~overflowed()).drop(*known)
+
+
 def fact_candidates(
     items: DataFrame, orders: DataFrame, customers: DataFrame, *parties: DataFrame
 ) -> DataFrame:

@@ -37,6 +37,14 @@ class Journal:
         return narrowed(known, wanted, on).groupBy(*key).agg(latest).select(*key, "latest.*")
 
 
+def for_lookup(table: DataFrame, batch_rows: DataFrame, on: str) -> DataFrame:
+    """As much of a table as a micro-batch should be joined to.
+
+    Narrowing it for a huge micro-batch would shuffle all of it, as the join itself does.
+    """
+    return table if batch_rows.count() > MAX_BROADCAST_IDS else narrowed(table, batch_rows, on)
+
+
 def narrowed(history: DataFrame, batch_rows: DataFrame, on: str) -> DataFrame:
     """The rows of a large table whose id occurs in the stored rows of a micro-batch.
 

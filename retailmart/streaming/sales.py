@@ -20,9 +20,11 @@ from retailmart.schema import BIGINT, MONEY, MONEY_SUM, STRING, TIMESTAMP, Field
 from retailmart.storage.scratch import materialize
 from retailmart.storage.versions import Batch
 from retailmart.storage.warehouse import Warehouse
-from retailmart.streaming.journal import Journal, narrowed
+from retailmart.streaming.journal import Journal, for_lookup, narrowed
 from retailmart.streaming.runner import StreamJob, stateful_job
 
+PLACED_ORDERS = Table("live", "placed_orders", tables.ORDERS.pick("order_id"))
+
 CATEGORY_LINES = Table(
     "live",
     "category_lines",
@@ -82,19 +84,22 @@ def keep_category_sales(
     sellers: DataFrame,
 ) -> StreamJob:
     """Keep ``SALES_BY_CATEGORY`` equal to the batch report over all items so far."""
-    key = list(tables.ITEM_KEY)
     _, *figures = SALES_BY_CATEGORY.columns
+    # The first start stores the orders of known customers for all later ones.
+    warehouse.replace(PLACED_ORDERS, star.placed_orders(orders, customers), Batch("static tables"))
     static = {
-        "order_id": materialize(star.placed_orders(orders, customers).select("order_id")),
+        "order_id": warehouse.read(PLACED_ORDERS),
         "product_id": products.select("product_id", "product_category_name"),
         "seller_id": sellers.select("seller_id"),
     }
 
     def apply(items: DataFrame, batch: Batch) -> None:
-        placed, *parties = (narrowed(rows, items, on) for on, rows in static.items())
-        sold = sales_reports.with_category(star.sold_in(placed, items, *parties))
+        placed, *parties = (for_lookup(rows, items, on) for on, rows in static.items())
+        judged = sales_reports.with_category(star.sold_or_not(placed, items, *parties))
         # A winning version that does not count as sold leaves its line without a category.
-        lines = items.select(key).join(sold, key, "left")
+        lines = judged.withColumns(
+            {name: F.when(F.col("is_sold"), F.col(name)) for name in CATEGORY_LINES.attributes}
+        )
         signed = _orders_before_and_after(warehouse, CATEGORY_LINES, items, lines, batch)
         corrections = sales_reports.category_totals(signed.dropna(), "sign")
         so_far = warehouse.read_or_empty(SALES_BY_CATEGORY).withColumn("sign", F.lit(1))

@@ -12,7 +12,7 @@ from retailmart import tables
 from retailmart.sources.feeds import FEEDS
 from retailmart.sources.loader import Loader
 from retailmart.storage.warehouse import SMALL_FILE_SETTING, Warehouse
-from retailmart.streaming import base_tables, landing, orders, sales
+from retailmart.streaming import base_tables, journal, landing, orders, sales
 from retailmart.streaming.runner import staged_stream
 from tests.support import rows
 from tests.support.compare import assert_same_rows, values
@@ -183,6 +183,26 @@ def test_small_batch_shuffles_no_history(spark, warehouse, inbox, configure, kep
     assert shuffled_rows(spark, job.catch_up) < 50
 
 
+def test_restart_with_a_huge_batch_shuffles_static_orders_once(
+    spark, warehouse, inbox, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(journal, "MAX_BROADCAST_IDS", 0)
+    placed, items = [order(f"o{number}") for number in range(2000)], inbox(tables.ORDER_ITEMS)
+    contents = placed, [rows.customer()], [rows.product()], [rows.seller()]
+    static = [frame(spark, *pair) for pair in zip(tables.SALES_TABLES[1:], contents)]
+
+    def start():
+        sales.keep_category_sales(warehouse, items.stream, *static).catch_up()
+
+    items.send(item("o1"), item("unknown"))
+    start()
+    items.send(item("o2"), item("o3", seller_id="unknown"))
+
+    assert shuffled_rows(spark, start) < 1.1 * len(placed)
+    assert values(warehouse.read(sales.SALES_BY_CATEGORY)) == [("toys", 2, 2, 20, 4, 24)]
+
+
 def test_batch_of_new_keys_writes_no_history_again(warehouse, inbox, configure):
     configure({SMALL_FILE_SETTING: "1"})
     placed = inbox(tables.ORDERS)
