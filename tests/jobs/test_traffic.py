@@ -119,3 +119,11 @@ def test_large_table_is_cleaned_and_bucketed_by_one_shuffle(
 
     stored = warehouse.read(tables.ORDER_ITEMS)
     assert len(stored.inputFiles()) == warehouse.version(tables.ORDER_ITEMS).buckets
+
+
+def test_no_form_of_the_measures_shuffles_the_items_own_columns(spark, built):
+    assert shuffled_bytes(spark, lambda: measures.build(built)) < 0.5 * SELLER_BYTES
+
+    items = built.read(built.as_stored(tables.ORDER_ITEMS))
+    names = [field.name for field in tables.CALCULATED_FIELDS]
+    assert values(items, *names) == [(12, 8, 4, 3)] * ROWS
