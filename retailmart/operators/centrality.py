@@ -24,6 +24,9 @@ MAX_SMALL_BASKET = 200
 # How many of a member's large baskets become shared parts; any others are linked directly.
 MAX_SHARED_PARTS = 32
 
+# About so many of the parts that a node belongs to are listed in one row.
+PARTS_PER_ROW = 1000
+
 ITERATIONS_PER_CHECKPOINT = 5
 
 
@@ -32,15 +35,18 @@ class Neighbourhoods:
     """The ``members`` of each part (part, neighbour, weight) and its ``users`` (part, node).
 
     A node's own part has the node's number. ``users`` is None if there are no other parts.
+    Where ``is_listed``, a row of ``members`` has a list of a neighbour's parts instead of one.
     """
 
     members: DataFrame
     users: DataFrame | None = None
+    is_listed: bool = False
 
     def sums(self, values: DataFrame) -> DataFrame:
         """Given a ``value`` per ``node``, the weighted ``total`` over each node's neighbours."""
         per_part = (
             lookup(self.members, values.withColumnRenamed("node", "neighbour"), "neighbour")
+            .withColumn("part", F.explode("parts") if self.is_listed else F.col("part"))
             .groupBy("part")
             .agg(F.sum(F.col("weight") * F.col("value")).alias("total"))
         )
@@ -50,10 +56,16 @@ class Neighbourhoods:
         return used.groupBy("node").agg(F.sum("total").alias("total"))
 
     def divided_by(self, divisors: DataFrame) -> Neighbourhoods:
-        """The same neighbourhoods, each weight divided by its neighbour's ``total``."""
+        """The same neighbourhoods, each weight divided by its neighbour's ``total``.
+
+        They are listed, because every iteration joins them and lists are far smaller to shuffle.
+        """
         members = lookup(self.members, divisors.withColumnRenamed("node", "neighbour"), "neighbour")
         weight = (F.col("weight") / F.col("total")).alias("weight")
-        return replace(self, members=materialize(members.select("part", "neighbour", weight)))
+        row = F.pmod(F.xxhash64("part"), F.ceil(F.col("total") / PARTS_PER_ROW)).alias("row")
+        parts = F.sort_array(F.collect_list("part")).alias("parts")
+        listed = members.groupBy("neighbour", weight, row).agg(parts).drop("row")
+        return replace(self, members=materialize(listed), is_listed=True)
 
 
 def page_rank(
@@ -65,7 +77,7 @@ def page_rank(
     """
     distinct = materialize(memberships.distinct())
     sizes = distinct.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = lookup(distinct, sizes, "basket")
+    shared = materialize(lookup(distinct, sizes, "basket"))
     nodes = materialize(shared.groupBy("member").agg(F.max("size").alias("size")))
     count, largest = nodes.select(F.greatest(F.count("*"), F.lit(1)), F.max("size")).first()
 
@@ -78,7 +90,7 @@ def page_rank(
     else:
         graph = _with_shared_parts(contents, count, max_small)
 
-    degrees = graph.sums(nodes.select("node", F.lit(1).alias("value")))
+    degrees = materialize(graph.sums(nodes.select("node", F.lit(1).alias("value"))))
     graph = graph.divided_by(degrees)
     scores = nodes.select("node", F.lit(1 / count).alias("value"))
     next_score = ((1 - damping) / count + damping * F.col("total")).alias("value")

@@ -13,6 +13,7 @@ from retailmart.operators.frames import local_frame
 from retailmart.operators.itemsets import frequent_sets
 from tests.support.brute_force import page_rank
 from tests.support.compare import assert_same_rows, values
+from tests.support.shuffles import shuffled_rows
 
 _rng = random.Random(5)
 # Overlapping baskets of all sizes, two equal ones, one with a repeat and one with a lone member.
@@ -77,3 +78,25 @@ def test_frequent_sets_are_all_that_meet_both_thresholds(memberships, min_count,
     found = frequent_sets(memberships, min_count, min_share)
 
     assert_same_rows(found, [(m, n, n / len(BASKETS)) for m, n in counts.items() if n >= needed])
+
+
+def test_further_iterations_of_page_rank_shuffle_no_single_links(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    memberships = spark.range(150).selectExpr("0 AS basket", "id AS member")
+
+    def moved(iterations):
+        return shuffled_rows(
+            spark, lambda: centrality.page_rank(memberships, iterations, 0.85).collect()
+        )
+
+    assert moved(6) - moved(1) < 150 * 149 / 2
+
+
+def test_page_rank_is_the_same_when_a_nodes_parts_take_several_rows(spark, monkeypatch):
+    rows = [(number, member) for number, basket in enumerate(BASKETS) for member in basket]
+    memberships = local_frame(spark, "basket long, member long", rows)
+    expected = centrality.page_rank(memberships, 2, 0.85).collect()
+
+    monkeypatch.setattr(centrality, "PARTS_PER_ROW", 2)
+
+    assert_same_rows(centrality.page_rank(memberships, 2, 0.85), expected)
