@@ -7,7 +7,15 @@ from urllib.parse import urlparse
 import pytest
 
 from retailmart import tables
-from retailmart.jobs import base_layer, catalog, measures, merging, refreshing, star_schema
+from retailmart.jobs import (
+    analyses,
+    base_layer,
+    catalog,
+    measures,
+    merging,
+    refreshing,
+    star_schema,
+)
 from retailmart.operators.bloom import among
 from retailmart.schema import ANY_CASE, with_collation
 from retailmart.storage import parquet
@@ -127,3 +135,10 @@ def test_no_form_of_the_measures_shuffles_the_items_own_columns(spark, built):
     items = built.read(built.as_stored(tables.ORDER_ITEMS))
     names = [field.name for field in tables.CALCULATED_FIELDS]
     assert values(items, *names) == [(12, 8, 4, 3)] * ROWS
+
+
+def test_preview_shuffles_only_the_customers_that_it_shows(spark, built):
+    first = analyses.CUSTOMER_VIEW.first(analyses.CUSTOMER_VIEW.rows(built.read), 3)
+
+    assert shuffled_rows(spark, first.collect) < 0.1 * ROWS
+    assert [row.customer_id for row in first.collect()] == ["c0", "c1", "c10"]
