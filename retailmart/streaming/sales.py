@@ -120,7 +120,7 @@ def keep_customer_totals(
     """
 
     def apply(items: DataFrame, batch: Batch) -> None:
-        lines = customer_sales.purchases(items, narrowed(orders, items, "order_id"))
+        lines = customer_sales.purchases(items, for_lookup(orders, items, "order_id"))
         signed = _orders_before_and_after(warehouse, CUSTOMER_LINES, items, lines, batch)
         corrections = materialize(customer_sales.customer_totals(signed, "sign"))
         so_far = narrowed(warehouse.read_or_empty(CUSTOMER_TOTALS), corrections, "customer_id")

@@ -203,6 +203,23 @@ def test_restart_with_a_huge_batch_shuffles_static_orders_once(
     assert values(warehouse.read(sales.SALES_BY_CATEGORY)) == [("toys", 2, 2, 20, 4, 24)]
 
 
+def test_huge_batch_meets_its_orders_without_narrowing_them_first(
+    spark, tmp_path, inbox, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ids, items = [f"o{number}" for number in range(500)], inbox(tables.ORDER_ITEMS)
+    placed = frame(spark, tables.ORDERS, map(order, ids))
+    items.send(*map(item, ids))
+
+    def moved(limit):
+        monkeypatch.setattr(journal, "MAX_BROADCAST_IDS", limit)
+        warehouse = Warehouse(spark, str(tmp_path / f"up-to-{limit}"))
+        job = sales.keep_customer_totals(warehouse, items.stream, placed)
+        return shuffled_rows(spark, job.catch_up)
+
+    assert moved(10) < moved(len(ids)) + 1.5 * len(ids)
+
+
 def test_batch_of_new_keys_writes_no_history_again(warehouse, inbox, configure):
     configure({SMALL_FILE_SETTING: "1"})
     placed = inbox(tables.ORDERS)
