@@ -79,8 +79,10 @@ def build_dimension(
         return
     (source,) = dimension.sources
     members = base(source).select(*dimension.key, *dimension.attributes)
+    members, buckets = warehouse.deal(dimension, members)
     with temporary_copy(warehouse.spark, members) as unnumbered:
-        warehouse.replace(dimension, with_dense_key(unnumbered, dimension.surrogate_key), run)
+        numbered = with_dense_key(unnumbered, dimension.surrogate_key)
+        warehouse.replace(dimension, numbered, run, dealt_into=buckets)
 
 
 def build_fact(warehouse: Warehouse, base: BaseRows, run: Batch | None = None) -> None:

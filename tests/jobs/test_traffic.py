@@ -142,3 +142,11 @@ def test_preview_shuffles_only_the_customers_that_it_shows(spark, built):
 
     assert shuffled_rows(spark, first.collect) < 0.1 * ROWS
     assert [row.customer_id for row in first.collect()] == ["c0", "c1", "c10"]
+
+
+def test_dimension_is_numbered_without_shuffling_its_members(spark, built):
+    def build():
+        star_schema.build_dimension(built, tables.DIM_SELLERS, built.read_by_key)
+
+    assert shuffled_rows(spark, build) < 0.1 * ROWS
+    assert values(built.read(tables.DIM_SELLERS), "seller_key") == list(range(1, ROWS + 1))
