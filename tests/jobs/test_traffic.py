@@ -17,7 +17,9 @@ from retailmart.jobs import (
     star_schema,
 )
 from retailmart.operators.bloom import among
+from retailmart.queries import reports
 from retailmart.schema import ANY_CASE, with_collation
+from retailmart.sources.extracts import Extracts
 from retailmart.storage import parquet
 from retailmart.storage.scratch import materialize
 from retailmart.storage.versions import Batch
@@ -150,3 +152,16 @@ def test_dimension_is_numbered_without_shuffling_its_members(spark, built):
 
     assert shuffled_rows(spark, build) < 0.1 * ROWS
     assert values(built.read(tables.DIM_SELLERS), "seller_key") == list(range(1, ROWS + 1))
+
+
+def test_publishing_the_reports_cleans_each_table_once(spark, empty_dir, monkeypatch):
+    cleaned, clean = [], Extracts.clean
+
+    def noted(extracts, table):
+        cleaned.append(table.name)
+        return clean(extracts, table)
+
+    monkeypatch.setattr(Extracts, "clean", noted)
+    reports.publish(spark, empty_dir)
+
+    assert sorted(cleaned) == sorted(table.name for table in tables.SALES_TABLES)
