@@ -40,6 +40,12 @@ DOCUMENT_WEIGHT = 1 << 26
 # The fewest documents whose median outvotes a piece of junk, which would else vouch for itself.
 MEDIAN_DOCUMENTS = 3
 UNDETERMINED = "und"
+# About so many documents suggest which words are counted singly: so many for each common word that
+# is asked for, up to a bound on their broadcast. The rest share pools. These change only the work.
+SAMPLE_DOCUMENTS = 5000
+LIKELY_PER_COMMON_WORD = 40
+MAX_LIKELY_WORDS = 200_000
+WORD_POOLS = 4096
 
 # ``shares`` ends with that of all other words. It and ``words`` are null for a rare language.
 _REFERENCE = "struct<lang string, classes array<double>, words array<string>, shares array<double>>"
@@ -102,9 +108,9 @@ def fit_references(
     and all others are materialized.
     """
     spark = apply_defaults(docs.sparkSession)
-    texts = docs.select(_language(F.col("lang")).alias("lang"), text_of("text").alias("text"))
+    plain = docs.select(_language(F.col("lang")).alias("lang"), text_of("text").alias("text"))
     key = F.struct("lang", F.xxhash64("text").alias("hash"))
-    texts = with_fields(texts, F.struct(key.alias("key")))
+    texts = with_fields(plain, F.struct(key.alias("key")))
 
     # An exact median keeps a count per value, so the shares are rounded to thousandths.
     shares = F.transform(_shares(_class_counts(F.col("words"))), lambda share: F.round(share, 3))
@@ -120,14 +126,20 @@ def fit_references(
         F.transform("classes", lambda share: share / F.col("total")).alias("classes"),
         *(F.when(has_words, F.col(name)).alias(name) for name in ("words", "shares")),
     )
-    with temporary_copy(spark, profiles) as profiles, _with_members(texts, profiles) as texts:
+    with (
+        temporary_copy(spark, profiles) as profiles,
+        _with_members(texts, profiles) as texts,
+        _commonest_words(
+            texts, _likely_words(plain, profiles.count(), common_words), common_words, limits
+        ) as commonest,
+    ):
         families = profiles.groupBy("lang", "family").agg(F.min("shares").alias("shares"))
         languages = (
             families.groupBy("lang")
             .agg(F.count("*").alias("documents"), F.array(*medians).alias("classes"))
             .where(has_words | has_classes)
             .withColumn("total", total)
-            .join(_commonest_words(_with_words(texts, limits), common_words), "lang", "left")
+            .join(commonest, "lang", "left")
             .select("lang", "documents", reference.alias("reference"))
         )
         with temporary_copy(spark, languages) as languages:
@@ -234,29 +246,80 @@ def _with_words(texts: DataFrame, limits: Limits) -> DataFrame:
     return texts.where(F.size("words") >= max(limits.min_words, 1))
 
 
-def _commonest_words(texts: DataFrame, count: int) -> DataFrame:
-    """Each language's commonest ``words``, and their mean ``shares`` of a document and the rest."""
+def _likely_words(texts: DataFrame, documents: int, count: int) -> DataFrame:
+    """Each ``word`` that a sample of the texts suggests could be among a language's commonest."""
+    sample = texts.sample(min(SAMPLE_DOCUMENTS / max(documents, 1), 1.0), seed=0)
+    by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    return (
+        sample.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
+        .groupBy("lang", "word")
+        .count()
+        .withColumn("rank", F.row_number().over(by_count))
+        .where(F.col("rank") <= LIKELY_PER_COMMON_WORD * count)
+        .orderBy("rank", "lang")
+        .limit(MAX_LIKELY_WORDS)
+        .select("word")
+        .distinct()
+    )
+
+
+@contextmanager
+def _commonest_words(
+    texts: DataFrame, likely: DataFrame, count: int, limits: Limits
+) -> Iterator[DataFrame]:
+    """Each language's commonest ``words``, and their mean ``shares`` of a document and the rest.
+
+    Only the ``likely`` words are weighed singly; the others are pooled by hash, so a task's counts
+    do not grow with its vocabulary. No word outweighs its pool. So the result is exact if each pool
+    is lighter than the last common word, and a language where that fails is counted word by word.
+    """
+    spark, likely = texts.sparkSession, F.broadcast(likely.withColumn("is_likely", F.lit(True)))
+    is_single = F.isnotnull("is_likely") | (F.col("word") == "")
+    word = F.when(is_single, F.col("word")).alias("word")
+    pool = F.when(~is_single, F.pmod(F.hash("word"), F.lit(WORD_POOLS))).alias("pool")
+    weight = F.sum("weight").alias("weight")
+    weights = _weighted_words(texts, limits).join(likely, "word", "left")
+    with temporary_copy(spark, weights.groupBy("lang", word, pool).agg(weight)) as weights:
+        found = _heaviest_words(weights, count)
+        pools = weights.where("pool IS NOT NULL").groupBy("lang").agg(F.max("weight").alias("most"))
+        least = F.zeroifnull(F.get("ranked", count).weight)
+        unsure = pools.join(found, "lang", "left").where(F.col("most") >= least).select("lang")
+        with temporary_copy(spark, unsure) as unsure:
+            if not unsure.isEmpty():
+                again = _weighted_words(lookup(texts, unsure, "lang", "left_semi"), limits)
+                recounted = _heaviest_words(again.groupBy("lang", "word").agg(weight), count)
+                found = found.join(unsure, "lang", "left_anti").unionByName(recounted)
+            total, common = F.col("ranked")[0].weight, F.slice("ranked", 2, count)
+            shares = F.transform(common.weight, lambda part: part / total)
+            shares = F.array_append(shares, F.greatest(1.0 - _total(shares), F.lit(0.0)))
+            yield found.select("lang", common.word.alias("words"), shares.alias("shares"))
+
+
+def _weighted_words(texts: DataFrame, limits: Limits) -> DataFrame:
+    """Each occurrence of a ``word``, with its ``lang`` and its ``weight``."""
     weight = F.round(DOCUMENT_WEIGHT / F.size("words") / F.col("members"))
     # The empty word carries a document's whole weight, so it ranks first and gives the total.
     occurrences = F.when(F.col("word") == "", F.col("n_words")).otherwise(1)
+    return (
+        _with_words(texts, limits)
+        .withColumns({"weight": weight.cast("long"), "n_words": F.size("words")})
+        .withColumn("word", F.explode(F.array_append("words", "")))
+        .select("lang", "word", (F.col("weight") * occurrences).alias("weight"))
+    )
+
+
+def _heaviest_words(weights: DataFrame, count: int) -> DataFrame:
+    """Per language, the empty word and the ``count`` heaviest words of letters, as ``ranked``."""
     # Depending on the sum keeps the pattern from being tried on every single occurrence.
     is_spelled = F.when(F.col("weight") > 0, F.col("word")).rlike(r"^[\p{L}\p{M}]*\z")
     by_weight = Window.partitionBy("lang").orderBy(F.desc("weight"), "word")
-    commonest = (
-        texts.withColumns({"weight": weight.cast("long"), "n_words": F.size("words")})
-        .withColumn("word", F.explode(F.array_append("words", "")))
-        .groupBy("lang", "word")
-        .agg(F.sum(F.col("weight") * occurrences).alias("weight"))
-        .where(is_spelled)
+    return (
+        weights.where(is_spelled)
         .withColumn("rank", F.row_number().over(by_weight))
         .where(F.col("rank") <= count + 1)
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "weight"))).alias("ranked"))
     )
-    total, common = F.col("ranked")[0].weight, F.slice("ranked", 2, count)
-    shares = F.transform(common.weight, lambda weight: weight / total)
-    shares = F.array_append(shares, F.greatest(1.0 - _total(shares), F.lit(0.0)))
-    return commonest.select("lang", common.word.alias("words"), shares.alias("shares"))
 
 
 def _references(languages: DataFrame, collected: int) -> References:

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from retailmart.llm import queries, stages
+from retailmart.llm import quality_rules, queries, stages
 from retailmart.llm.quality_rules import apply_rules, fit_references
 from tests.llm.support import (
     LANGUAGES,
@@ -18,6 +18,7 @@ from tests.llm.support import (
     words_in,
 )
 from tests.support.compare import values
+from tests.support.shuffles import shuffled_rows
 
 BASE = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
 
@@ -130,6 +131,31 @@ def test_each_of_very_many_families_weighs_as_one_document(spark, configure, bro
     assert reference.words == pytest.approx(shares)
 
 
+def test_rare_words_are_not_shuffled_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "SAMPLE_DOCUMENTS", 10)
+    monkeypatch.setattr(quality_rules, "WORD_POOLS", 64)
+    # Made-up texts: two common words, and 100 numbers that no other text has.
+    numbers = (" ".join(map(str, range(100 * n, 100 * n + 100))) for n in range(200))
+    docs = documents(spark, ["the " * 60 + "of " * 40 + rare for rare in numbers])
+    found = []
+
+    moved = shuffled_rows(spark, lambda: found.extend(fit_references(docs, common_words=2)))
+
+    assert moved < 200 * 100 / 3
+    assert found[0].words == pytest.approx({"the": 0.3, "of": 0.2}, rel=1e-5)
+
+
+@pytest.mark.parametrize("likely_words", [0, 40])
+def test_common_words_that_the_sample_misses_are_still_found(spark, monkeypatch, likely_words):
+    langs = [*LANGUAGES] * 12
+    docs = documents(spark, [prose(n, 200, lang) for n, lang in enumerate(langs)], langs=langs)
+    expected = list(fit_references(docs))
+
+    monkeypatch.setattr(quality_rules, "MAX_LIKELY_WORDS", likely_words)
+
+    assert list(fit_references(docs)) == expected
+
+
 def test_languages_that_are_not_collected_are_judged_like_the_others(spark):
     langs = [*LANGUAGES] * 13
     texts = [prose(n, 400, lang) for n, lang in enumerate(langs)]
